@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, as_column
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def empty_as_null(col: ColumnOrName) -> Column:

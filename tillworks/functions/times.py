@@ -1,5 +1,7 @@
 """Arithmetic on timestamps without a zone. Nothing here depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,12 +11,16 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 
+def instant(moment: datetime | str) -> Column:
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def plus_seconds(col: ColumnOrName, seconds: float) -> Column:
     return as_column(col) + F.make_dt_interval(secs=F.lit(seconds))
 
 
 def epoch_micros(col: ColumnOrName) -> Column:
-    return _micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), col)
+    return _micros_between(instant("1970-01-01"), col)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

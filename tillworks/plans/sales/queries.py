@@ -94,6 +94,11 @@ def sales_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select("lote", "pos", "cliente_id", "producto", "monto", discount("monto").alias("monto_final"))
 
 
+def discounted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the sales whose amount the discount changes."""
+    return sales_discount(spark, data_dir).where("monto_final < monto")
+
+
 def sales_at_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that reach the threshold, whether or not their customer is known."""
     return threshold_filter(read_table(spark, data_dir, "ventas"), "monto")
@@ -116,9 +121,10 @@ def sales_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return csv_scan(spark, filesystem.literal_path(path), sales.schema, multi_line=True)
 
 
-def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last edit of every customer id."""
-    return customers.current_customers(read_table(spark, data_dir, "clientes"))
+def written_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write run.log, and return the lines that a reader of the file gets."""
+    path = run_log_sink(report.report_counts(*_sales_and_customers(spark, data_dir)), _report_folders(spark, out_dir).logs)
+    return spark.read.text(filesystem.literal_path(path)).toDF("line")
 
 
 def customers_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -50,6 +50,11 @@ class VersionedTable:
             rows = latest_by_key(rows, self.key, "version")
         return rows.drop("version")
 
+    def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of the keys in ``wanted``. Other keys are dropped before versions are compared."""
+        rows = self.history(as_of).join(wanted.select(*self.key), self.key, "left_semi")
+        return latest_by_key(rows, self.key, "version").drop("version")
+
     def history(self, as_of: int | None = None) -> DataFrame:
         """Every row written since the last replacement, with its ``version``."""
         return self._load(self._live(as_of))

@@ -30,18 +30,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
-    filesystem, location = _locate(spark, join(literal_path(folder), pattern))
-    return filesystem.globStatus(location) or []
-
-
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths under ``folder`` that match ``pattern``, sorted."""
-    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+    filesystem, location = _locate(spark, join(literal_path(folder), pattern))
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    return len(_matches(spark, folder, pattern))
+def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    filesystem, location = _locate(spark, folder)
+    return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -27,6 +27,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 ENTRIES_PER_MAPPING_FILE = 100_000
+OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary}"
 
 
 def check_output_name(name: object) -> str:
@@ -38,8 +39,10 @@ def check_output_name(name: object) -> str:
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
     spark = df.sparkSession
-    n_own = filesystem.count_matches(spark, path, "{part-*,.*.crc,_SUCCESS,_temporary}")
-    if filesystem.is_file(spark, path) or filesystem.count_matches(spark, path, "*") > n_own:
+    if filesystem.exists(spark, path) and (
+        filesystem.is_file(spark, path)
+        or filesystem.count_children(spark, path) > filesystem.count_children(spark, path, OUTPUT_FILES)
+    ):
         raise FileExistsError(f"{path} holds something other than an earlier output and is left untouched")
     return df.write.mode("overwrite")
 

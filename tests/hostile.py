@@ -110,6 +110,8 @@ def tables(seed=0):
         token, next_token = (f"t{n}" if n else None, f"t{n + 1}") if n < 40 else odd_tokens
         return n * 3, token, rng.choice([None, [], *[[entry() for _ in range(3)]] * 2]), next_token, rng.choice([None, True, False])
 
+    last_page = (999, None, [{"job_id": 8, "name": "😀"}, {"job_id": 9, "name": "CAMPAÑA 10%"}], None, False)
+
     def spec():
         paths = ["", None, 5, *[f"p{n}" for n in range(40)]]
         parameters = [{"input_path": hot("p0", paths), "output_path": rng.choice(paths)} for _ in range(rng.randrange(3))]
@@ -167,7 +169,7 @@ def tables(seed=0):
         "clientes_files": folder(lambda: ".csv", [customer_file() for _ in range(6)] + ODD_CSV),
         "param_files": list(PARAMETERS.items()),
         "spec_files": folder(lambda: rng.choice([".JSON", ".json.bak", *[".json"] * 20]), [spec() for _ in range(90)] + ODD_OBJECTS),
-        "listing_pages": with_copies([page(n) for n in range(70)]),
+        "listing_pages": with_copies([page(n) for n in range(70)] + [last_page]),
         "mapping_files": mappings,
         "run_launches": launches,
         "run_polls": with_copies([poll(hot(7, range(85)), seq) for seq in range(600)]),
@@ -179,7 +181,9 @@ def tables(seed=0):
 def write_part(rows, data_dir, table, part):
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS.get(table, FILES_SCHEMA)), folder / f"{part}.parquet")
+    hidden = folder / "_unfinished"
+    pq.write_table(arrow_table(rows, SCHEMAS.get(table, FILES_SCHEMA)), hidden)
+    hidden.rename(folder / f"{part}.parquet")
 
 
 def write_tables(rows_by_table, data_dir, n_parts=3):

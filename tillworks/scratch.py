@@ -2,18 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources import filesystem
+from tillworks.sources.filesystem import TemporaryFolder
 
 MAX_PARALLEL_ACTIONS = 8
 
-_scratch_roots: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in this application's own scratch folder, which lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_roots:
-        _scratch_roots[application] = filesystem.new_temporary_folder(spark, shared_folder(spark), "tillworks")
-    return filesystem.join(_scratch_roots[application], f"{label}-{uuid.uuid4().hex}")
+    """A new path that lasts until the enclosing ``scratch_scope`` or, outside of one, the application ends."""
+    folder = _scope.get()
+    if folder is None:
+        application = spark.sparkContext.applicationId
+        if application not in _application_folders:
+            _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
+        folder = _application_folders[application]
+    return filesystem.join(folder.path, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own and remove it afterwards, so that long jobs don't pile them up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
@@ -54,5 +73,5 @@ def materialize(df: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -41,13 +41,18 @@ def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder under ``parent``. It is removed when the application ends."""
-    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``. At the latest, it is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"tillworks-{uuid.uuid4().hex}")
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, stored tables, and two ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.columns import Names
+from tillworks.scratch import scratch_scope
 from tillworks.sources import filesystem
 from tillworks.sources.tables import literal_rows
 from tillworks.sources.versioned import VersionedTable
@@ -55,8 +57,12 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, key: Names = ()) -> VersionedTable:
         return VersionedTable(self.spark, filesystem.join(self.store_dir, name), schema, key)
 
-    def _start(self, streams, on_batch, **trigger) -> StreamingQuery:
-        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    def _start(self, streams: Sequence[DataFrame], store: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                store(batch, batch_id)
+
+        writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         writer = writer.option("checkpointLocation", filesystem.join(self.store_dir, "checkpoint"))
         if self.spark.conf.get(STATE_STORE_SETTING, None):
             return writer.start()
@@ -109,7 +115,8 @@ class SettlingJob(StreamJob):
     def catch_up(self, *streams: DataFrame, drain: bool = True) -> DataFrame:
         """Process what has arrived. ``drain`` also releases what has not settled; leave it off if more will come."""
         self._start(streams, self._store, availableNow=True).awaitTermination()
-        self._release(drain)
+        with scratch_scope(self.spark):
+            self._release(drain)
         return self.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

@@ -89,7 +89,7 @@ def test_json_is_as_strict_as_the_standard_library(spark):
     for text in rng.choices(seeds, k=3000):
         at = rng.randrange(len(text) + 1)
         texts.append(text[:at] + rng.choice(["", *"{}[],:\"'\\/ \t\f\x00.0e-+N"]) + text[at + rng.randrange(2) :])
-    checks = [parse("text").isNotNull() for parse in (J.strict_object, J.strict_entries, J.strict_elements)]
+    checks = [parsed.isNotNull() for parsed in (J.strict_field("text", "c"), J.strict_entries("text"), J.strict_elements("text"))]
     expected = [(text, *[plain.strict_json(text, kind) is not None for kind in (dict, dict, list)]) for text in texts]
     J.allow_repeated_keys(spark)
     assert_same_rows(frame(spark, [(text,) for text in texts], "text string").select("text", *checks), expected)

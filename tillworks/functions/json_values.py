@@ -5,8 +5,12 @@ parse the pair '[<text>,<seal>]' instead. The seal is a hash of the text, and it
 element only if the text was exactly one value.
 """
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from tillworks.functions.columns import ColumnOrName, as_column
 
@@ -23,18 +27,24 @@ def _sealed(text: Column, opening: str, before_seal: str, after_seal: str) -> Co
     return F.when(text.rlike(rf"\A\s*+\{opening}"), pair)
 
 
-def _bind(value: Column, use) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def strict_object(col: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
+def strict_field(col: ColumnOrName, key: str) -> Column:
+    """If the text is exactly one JSON object, a struct whose ``value`` is the variant under ``key``; else null.
+
+    The object's other fields are checked but not built.
+    """
     text = as_column(col)
-    return _bind(
-        F.try_parse_json(_sealed(text, "{", "", "")),
-        lambda pair: F.when(json_integer(member(pair, "$[1]")) == F.xxhash64(text), member(pair, "$[0]")),
-    )
+    schema = ArrayType(StructType([StructField(key, VariantType())]))
+
+    def unseal(pair: Column) -> Column:
+        is_whole = json_integer(F.get(pair, 1)[key]) == F.xxhash64(text)
+        return F.when(is_whole, F.struct(F.get(pair, 0)[key].alias("value")))
+
+    return _bind(F.from_json(_sealed(text, "{", "{" + json.dumps(key) + ":", "}"), schema, STRICT_OPTIONS), unseal)
 
 
 def strict_elements(col: ColumnOrName) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.scratch import materialize
 
 JUMPS_PER_PASS = 3
+PASSES_PER_SEED = 4
 
 
 def connected_components(links: DataFrame, member: str, via: str) -> DataFrame:
@@ -41,15 +42,18 @@ def _component_labels(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the neighbour,
     or itself, with the lowest hash. A constant share of the nodes goes in each pass, also along chains.
+    The hashes last a few passes, so that a hub first takes a low one and then absorbs all its neighbours.
     """
     renamings = []
-    for seed in count():
+    for pass_no in count():
         proper = edges.where(F.col("node") != F.col("other"))
         ordered = proper.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
         edges = materialize(ordered.distinct())
         if edges.isEmpty():
             break
-        lowest = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("label")) for end in edges.columns])
+        seed = F.lit(pass_no // PASSES_PER_SEED)
+        ends = [F.struct(F.xxhash64(end, seed).alias("hash"), F.col(end).alias("label")) for end in edges.columns]
+        lowest = F.least(*ends)
         offers = edges.select(F.explode(F.array("node", "other")).alias("node"), lowest.alias("offer"))
         renaming = materialize(offers.groupBy("node").agg(F.min_by("offer.label", "offer.hash").alias("label")))
         renamings.append(renaming)

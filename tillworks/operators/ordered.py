@@ -6,6 +6,8 @@ group this is a plain window.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,13 +24,14 @@ class OrderedGroups:
     """Groups by ``keys`` in the ascending order of ``order``, nulls first. No keys means one group.
 
     ``sample_from`` only decides where hot groups are cut. It can be any table with these columns and
-    about the same distribution, such as the input before it is cleaned.
+    about the same distribution, such as the input before it is cleaned. ``row_weight`` makes slices shorter
+    for rows that each carry the work of many.
     """
 
-    def __init__(self, sample_from: DataFrame, keys: Names, order: Names):
+    def __init__(self, sample_from: DataFrame, keys: Names, order: Names, row_weight: int = 1):
         self.keys = as_list(keys)
         self.order = as_list(order)
-        self.cuts = skew.hot_cuts(sample_from, self.keys, self.order)
+        self.cuts = skew.hot_cuts(sample_from, self.keys, self.order, row_weight)
 
     def scan(
         self,
@@ -36,15 +39,17 @@ class OrderedGroups:
         sums: Columns | None = None,
         previous: Columns | None = None,
         following: Columns | None = None,
+        drop_copies: bool = False,
     ) -> DataFrame:
         """Add one column per entry.
 
         ``sums`` holds the total over the group's earlier rows, 0 for the first. ``previous`` and
         ``following`` hold the value at the adjacent row, null at the ends; they need a unique order.
+        ``drop_copies`` first keeps one of the rows that are equal in keys and order.
         """
         sums, previous, following = sums or {}, previous or {}, following or {}
-        rows = self._sliced(df)
         window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        rows = self._without_copies(df, window) if drop_copies else self._sliced(df)
         local = _window_columns(window, sums, previous, following)
         if not self.cuts:
             return rows.withColumns(local).drop("_slice")
@@ -68,42 +73,51 @@ class OrderedGroups:
         """Add row numbers that count from 1 in each group, without gaps."""
         return self.scan(df, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
-    def spans(self, df: DataFrame, value: str) -> DataFrame:
+    def spans(self, df: DataFrame, value: str, drop_copies: bool = False) -> DataFrame:
         """One row per maximal stretch of rows with the same ``value``; null is a value.
 
         Besides the keys and ``value`` it has ``span_no`` (from 1) and ``n_rows``. The structs ``first``,
         ``last`` and ``next`` hold the order columns of its first row, its last row and the row after it.
         """
-        here = F.struct(F.col(value), F.struct(*self.order).alias("place"))
         rows = self.scan(
             df.select(*self.keys, *self.order, value),
             sums={"_index": F.lit(1)},
-            previous={"_before": here},
-            following={"_after": here},
+            previous={"_before": F.col(value)},
+            following={"_after": F.col(value), "_goes_on": F.lit(True)},
+            drop_copies=drop_copies,
         )
-
-        def differs(neighbour: str) -> Column:
-            return F.col(neighbour).isNull() | ~F.col(neighbour)[value].eqNullSafe(F.col(value))
-
-        opens, closes = F.col("_opens"), F.col("_closes")
-        edges = rows.withColumns({"_opens": differs("_before"), "_closes": differs("_after")}).where(opens | closes)
-        edge = F.struct("_index", F.struct(*self.order).alias("place"))
+        marks = {
+            "_opens": (F.col("_index") == 0) | ~F.col("_before").eqNullSafe(F.col(value)),
+            "_closes": F.col("_goes_on").isNull() | ~F.col("_after").eqNullSafe(F.col(value)),
+        }
+        opens, closes, place = F.col("_opens"), F.col("_closes"), F.struct(*self.order)
+        edges = rows.withColumns(marks).where(opens | closes).drop("_before", "_after", "_goes_on")
         edges = self.scan(
             materialize(edges) if self.cuts else edges,
             sums={"_spans_before": closes.cast("int")},
-            previous={"_edge_before": edge},
+            previous={"_opening_place": place, "_opening_index": F.col("_index")},
+            following={"next": place},
         )
-        opening = F.when(opens, edge).otherwise(F.col("_edge_before"))
         return edges.where(closes).select(
             *self.keys,
             (F.col("_spans_before") + 1).alias("span_no"),
             value,
-            opening["place"].alias("first"),
-            F.struct(*self.order).alias("last"),
-            F.col("_after.place").alias("next"),
-            (F.col("_index") - opening["_index"] + 1).alias("n_rows"),
+            F.when(opens, place).otherwise(F.col("_opening_place")).alias("first"),
+            place.alias("last"),
+            "next",
+            F.when(opens, 1).otherwise(F.col("_index") - F.col("_opening_index") + 1).alias("n_rows"),
         )
 
+    def _without_copies(self, df: DataFrame, window: WindowSpec) -> DataFrame:
+        """Copies lie side by side once sorted, so dropping them takes no shuffle of its own.
+
+        No cut can divide a flood of copies, which shows as a repeated cut. That is reduced before the shuffle.
+        """
+        if len(set(self.cuts)) < len(self.cuts):
+            return self._sliced(df.distinct())
+        is_repeat = reduce(and_, [F.lag(name).over(window).eqNullSafe(F.col(name)) for name in [*self.order, "_slice"]])
+        return self._sliced(df).withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat")).drop("_is_repeat")
+
     def _sliced(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row, by a binary search of one step per bit."""
         position = skew.position(self.keys, self.order)

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
     """Every pair of rows whose texts differ by at most one inserted, deleted or replaced code point.
 
-    The result has the columns of both sides and ``distance``. Two texts share a key only if they match,
-    so the join never meets a block of candidates that merely begin or end alike.
+    The result has the columns of both sides and ``distance``. A right text is keyed by itself and by itself
+    with a gap in place of each character. A left text asks for the keys that one edit could give it, three
+    times as many, so it should be the smaller side. Texts share a key only if they match: the join never
+    meets a block of candidates that merely begin or end alike.
     """
-    matches = _gap_keys(left, left_col, "_left").join(_gap_keys(right, right_col, "_right"), "key")
+    whole, place = F.col("whole"), F.col("place")
+    shortened = F.xxhash64(F.overlay("text", F.lit(""), place, 1))
+    replaced, inserted, deleted = F.xxhash64(shortened, place), F.xxhash64(whole, place), shortened
+    edits = _places(left, left_col).select(whole.alias("_left"), F.explode(F.array(replaced, inserted, deleted)).alias("key"))
+    target = F.when(place > F.length("text"), whole).otherwise(replaced)
+    matches = edits.hint("shuffle_hash").join(_places(right, right_col).select(whole.alias("_right"), target.alias("key")), "key")
     pairs = (
         matches.select("_left", "_right")
         .distinct()
@@ -21,10 +28,7 @@ def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col:
     return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).drop("_left", "_right")
 
 
-def _gap_keys(df: DataFrame, col: str, text_hash: str) -> DataFrame:
-    """Hash every way to put one gap into a text: between two characters, or in place of one."""
-    texts = df.select(F.col(col).alias("text")).distinct().withColumn(text_hash, F.xxhash64("text"))
-    places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-    between = F.xxhash64(text_hash, "place")
-    instead = F.xxhash64(F.xxhash64(F.overlay("text", F.lit(""), "place", 1)), "place")
-    return places.select(text_hash, F.explode(F.array(between, instead)).alias("key"))
+def _places(df: DataFrame, col: str) -> DataFrame:
+    """Each distinct text with its hash, once for every character and once for the place after the last."""
+    texts = df.select(F.col(col).alias("text")).distinct().withColumn("whole", F.xxhash64("text"))
+    return texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))

@@ -3,12 +3,16 @@
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.tillworks.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 100_000
+MIN_SLICES = 4
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
@@ -23,6 +27,9 @@ class Cut:
     position: str
 
 
+_known_cuts: WeakKeyDictionary[DataFrame, dict[tuple, list[Cut]]] = WeakKeyDictionary()
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
@@ -32,35 +39,39 @@ def position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(key_hash(keys).alias("_key_hash"), *order)
 
 
-def hot_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """Cut a sorted sample of ``df`` into equal slices and return the cuts of keys that hold several.
+def hot_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_weight: int = 1) -> list[Cut]:
+    """The places that cut each key of ``df`` into slices of about equal size, in sorted order.
 
-    A slice stands for at least ``spark.tillworks.sliceRows`` rows. The sample has about
-    ``SAMPLES_PER_SLICE`` rows per slice and there are at most ``MAX_SLICES`` cuts, whatever the size of
-    ``df``. Cuts only balance the work: no result depends on where they fall.
+    A slice has at least ``spark.tillworks.sliceRows`` rows, each counted ``row_weight`` times, so most keys
+    have no cut. The cuts come from a sample of ``SAMPLES_PER_SLICE`` rows per slice, and there are at most
+    ``MAX_SLICES`` slices whatever the size of ``df``. No result depends on where the cuts fall.
     """
     settings = df.sparkSession.conf
+    min_rows = max(1, int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))) // row_weight)
+    max_slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    question = tuple(keys), tuple(order), min_rows, max_slices
+    answers = _known_cuts.setdefault(df, {})
+    if question not in answers:
+        answers[question] = _sample_cuts(df, *question)
+    return answers[question]
+
+
+def _sample_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int, max_slices: int) -> list[Cut]:
     n_rows = df.count()
-    n_slices = min(
-        n_rows // int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))),
-        SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
-        MAX_SLICES,
-    )
-    if n_slices < 3:
+    if n_rows < MIN_SLICES * min_rows:
         return []
-    sample = (
-        df.select(*keys, *order)
-        .sample(fraction=min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
-        .agg(F.sort_array(F.collect_list(position(keys, order))).alias("sample"))
-    )
-    places = F.transform(
-        F.sequence(F.lit(1), F.lit(n_slices - 1)),
-        lambda i: F.get("sample", (F.size("sample") * (i / n_slices)).cast("int")),
-    )
-    rows = sample.select(F.explode(F.array_compact(places)).alias("place"))
-    cuts = [Cut(*row) for row in rows.select("place._key_hash", F.to_json("place", POSITION_FORMAT)).collect()]
-    cuts_per_key = Counter(cut.key_hash for cut in cuts)
-    return [cut for cut in cuts if cuts_per_key[cut.key_hash] > 1]
+    slice_rows = max(min_rows, n_rows / max_slices)
+    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
+    sample = df.select(*keys, *order).sample(fraction=fraction, seed=0)
+    places = sample.agg(F.explode(F.sort_array(F.collect_list(position(keys, order)))).alias("place"))
+    rows = places.select("place._key_hash", F.to_json("place", POSITION_FORMAT)).collect()
+
+    cuts = []
+    for _, rows_of_key in groupby(rows, key=itemgetter(0)):
+        candidates = list(rows_of_key)
+        n_slices = round(len(candidates) / (fraction * slice_rows))
+        cuts += [Cut(*candidates[len(candidates) * i // n_slices]) for i in range(1, n_slices)]
+    return cuts
 
 
 def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:

@@ -24,6 +24,7 @@ NAME_COLUMNS = ("settings.name", "name")
 LISTING_ORDER = ["page_no", "pos"]
 MAPPING = ("name", "job_id")
 PREVIEW_ENTRIES = 400
+USUAL_PAGE_ENTRIES = 50
 
 
 def flatten_pages(pages: DataFrame, array_col: str = "jobs", page_col: Names = "page_no") -> DataFrame:
@@ -68,7 +69,9 @@ def export_catalog(pages: DataFrame, path: str) -> DataFrame:
 
 def snapshot(pages: DataFrame) -> DataFrame:
     """Every entry with its resolved name, whether it is usable, and its number in the whole listing."""
-    offsets = OrderedGroups(pages, [], "page_no").scan(distinct_pages(pages), sums={"n_before": F.size("jobs")})
+    filled = pages.where(F.size("jobs") > 0).select("page_no", "jobs")
+    in_order = OrderedGroups(pages, [], "page_no", row_weight=USUAL_PAGE_ENTRIES)
+    offsets = in_order.scan(filled, sums={"n_before": F.size("jobs")}, drop_copies=True)
     name = first_non_empty(*NAME_COLUMNS)
     return flatten_pages(offsets, "jobs", ["page_no", "n_before"]).select(
         *LISTING_ORDER,

@@ -15,6 +15,7 @@ from tillworks.sources import filesystem
 from tillworks.sources.sinks import table_sink
 
 LOG = ("cluster_id", "stream")
+CHUNK_WEIGHT = 20
 SEGMENT_BYTES = 1 << 20
 MAX_CONTINUATION_BYTES = 3
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
@@ -27,10 +28,14 @@ def decoded(chunks: DataFrame) -> DataFrame:
     return judged.withColumn("bytes", F.when(F.col("status") == "ok", F.unbase64("data")).otherwise(F.lit(b""))).drop("data")
 
 
+def in_log_order(chunks: DataFrame, keys: Names = LOG, order_by: Names = "seq") -> OrderedGroups:
+    return OrderedGroups(chunks, keys, order_by, row_weight=CHUNK_WEIGHT)
+
+
 def chunk_offsets(chunks: DataFrame) -> DataFrame:
     """The byte offset and size of every distinct chunk. Only sizes are shuffled, not the data."""
     sizes = decoded(chunks).select(*LOG, "seq", "status", F.octet_length("bytes").cast("long").alias("n_bytes"))
-    placed = OrderedGroups(chunks, LOG, "seq").scan(sizes.distinct(), sums={"start_offset": F.col("n_bytes")})
+    placed = in_log_order(chunks).scan(sizes, sums={"start_offset": F.col("n_bytes")}, drop_copies=True)
     return placed.select(*LOG, "seq", "status", "start_offset", "n_bytes")
 
 
@@ -44,8 +49,10 @@ def decode_log_chunks(
     next, so both can move the cut between them to the same character boundary.
     """
     keys, order = as_list(keys), as_list(order_by)
-    distinct = decoded(chunks).select(*keys, *order, "bytes").distinct()
-    placed = OrderedGroups(chunks, keys, order).scan(distinct, sums={"offset": F.octet_length("bytes")})
+    pieces = decoded(chunks).select(*keys, *order, "bytes")
+    placed = in_log_order(chunks, keys, order).scan(
+        pieces.withColumn("size", F.octet_length("bytes")), sums={"offset": F.col("size")}, drop_copies=True
+    )
 
     def segment_of(offset: str):
         return F.expr(f"({offset}) div {segment_bytes}")

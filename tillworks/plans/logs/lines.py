@@ -17,7 +17,7 @@ from tillworks.functions.text import mask_digits
 from tillworks.functions.times import MICROS_PER_SECOND, epoch_micros, plus_seconds
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.ranges import top_in_ranges
-from tillworks.plans.logs.chunks import LOG, decoded
+from tillworks.plans.logs.chunks import LOG, decoded, in_log_order
 from tillworks.plans.runs.outcomes import DEFAULT_TIMEOUT_S
 
 TAIL_LINES = 20
@@ -26,7 +26,7 @@ PROBLEM_LINE = r"(?s)\A[^ ]++ (WARN|ERROR) [^ ]+: (.*)\z"
 
 
 def line_blocks(chunks: DataFrame, logs: OrderedGroups, resume: DataFrame | None = None) -> DataFrame:
-    """Regroup distinct chunks with ``seq``, ``ts`` and ``bytes`` into blocks of whole lines.
+    """Regroup chunks with ``seq``, ``ts`` and ``bytes`` into blocks of whole lines.
 
     A block has ``lines_before``, its ``bytes``, and seq and ts of its ``first`` and ``last`` chunk. Only a
     log's final block can lack the closing line feed. To continue logs that were read in part, ``resume``
@@ -35,7 +35,8 @@ def line_blocks(chunks: DataFrame, logs: OrderedGroups, resume: DataFrame | None
     counted = chunks.withColumn("n_feeds", count_line_feeds("bytes"))
     if resume is not None:
         counted = counted.unionByName(resume, allowMissingColumns=True)
-    placed = logs.scan(counted, sums={"n_before": F.col("n_feeds")}).withColumn("rest", after_last_line_feed("bytes"))
+    placed = logs.scan(counted, sums={"n_before": F.col("n_feeds")}, drop_copies=True)
+    placed = placed.withColumn("rest", after_last_line_feed("bytes"))
     whole_lines = F.substring("bytes", 1, F.octet_length("bytes") - F.octet_length("rest"))
     halves = F.array(
         F.struct(F.col("n_before").alias("lines_before"), whole_lines.alias("piece")),
@@ -55,8 +56,7 @@ def line_blocks(chunks: DataFrame, logs: OrderedGroups, resume: DataFrame | None
 
 def read_blocks(chunks: DataFrame) -> DataFrame:
     """The blocks of a table of base64 chunks."""
-    distinct = decoded(chunks).select(*LOG, "seq", "ts", "bytes").distinct()
-    return line_blocks(distinct, OrderedGroups(chunks, LOG, "seq"))
+    return line_blocks(decoded(chunks).select(*LOG, "seq", "ts", "bytes"), in_log_order(chunks))
 
 
 def _with_lines(blocks: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def failure_excerpts(outcomes: DataFrame, outputs: DataFrame, n: int = EXCERPT_C
 def failure_reasons(failed: DataFrame, outputs: DataFrame, launches: DataFrame) -> DataFrame:
     """Failed runs grouped by the shape of the error in their output; null if it names none."""
     J.allow_repeated_keys(outputs.sparkSession)
-    errors = outputs.select("run_id", once(J.member(J.strict_object("body"), "$.error")).alias("error"))
+    errors = outputs.select("run_id", once(J.strict_field("body", "error")["value"]).alias("error"))
     reasons = errors.select("run_id", mask_digits(J.json_string("error")).alias("reason")).distinct()
     return (
         failed.join(reasons, "run_id", "left")
@@ -59,8 +59,8 @@ def timeout_causes(polls: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_S) -> Da
 
 def state_spans(polls: DataFrame) -> DataFrame:
     """The stretches that each run spent in one life-cycle state. Each ends where the next begins."""
-    stages = polls.select("run_id", "ts", "seq", "state.life_cycle_state").distinct()
-    spans = OrderedGroups(polls, "run_id", ["ts", "seq"]).spans(stages, "life_cycle_state")
+    stages = polls.select("run_id", "ts", "seq", "state.life_cycle_state")
+    spans = OrderedGroups(polls, "run_id", ["ts", "seq"]).spans(stages, "life_cycle_state", drop_copies=True)
     return spans.select(
         "run_id",
         "span_no",

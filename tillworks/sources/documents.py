@@ -20,8 +20,8 @@ def classify_documents(files: DataFrame, key: str = "name", allow_bom: bool = Tr
     J.allow_repeated_keys(files.sparkSession)
     is_json = F.col("file_name").endswith(".json")
     texts = files.select("file_name", (without_bom("body") if allow_bom else F.col("body")).alias("document"))
-    parsed = texts.withColumn("_object", once(F.when(is_json, J.strict_object("document"))))
-    named = parsed.withColumn(key, once(empty_as_null(J.json_string(J.member("_object", f"$['{key}']")))))
+    parsed = texts.withColumn("_object", once(F.when(is_json, J.strict_field("document", key))))
+    named = parsed.withColumn(key, once(empty_as_null(J.json_string("_object.value"))))
     status = F.when(~is_json, IGNORED).when(F.col("_object").isNull(), CORRUPT).when(F.col(key).isNull(), NAMELESS)
     return named.select("file_name", status.otherwise(VALID).alias("status"), key, "document")
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.binary import count_line_feeds, utf8_text
 from tillworks.functions.times import instant
 from tillworks.operators.joins import skewed_join
-from tillworks.operators.ordered import OrderedGroups
-from tillworks.plans.logs.chunks import LOG, decoded
+from tillworks.plans.logs.chunks import LOG, decoded, in_log_order
 from tillworks.plans.logs.lines import block_lines, line_blocks
 from tillworks.scratch import materialize
 from tillworks.sources.folders import scanned_file_name
@@ -106,7 +105,7 @@ class LogFollower(SettlingJob):
 
     @staticmethod
     def _blocks(chunks: DataFrame, resume: DataFrame | None = None) -> DataFrame:
-        return line_blocks(chunks.drop("version").distinct(), OrderedGroups(chunks, LOG, "seq"), resume)
+        return line_blocks(chunks.drop("version"), in_log_order(chunks), resume)
 
     def read(self) -> DataFrame:
         return self.lines.read()

@@ -26,6 +26,9 @@ STATEMENTS = {
     sales.sales_discount: sales_sql.SALES_DISCOUNT,
     sales.orphan_sales: sales_sql.ORPHAN_SALES,
     sales.duplicate_customer_ids: sales_sql.DUPLICATE_CUSTOMER_IDS,
+    sales.delivery_repeats: sales_sql.DELIVERY_REPEATS,
+    sales.sales_lateness: sales_sql.SALES_LATENESS,
+    sales.threshold_sensitivity: sales_sql.THRESHOLD_SENSITIVITY,
     sales.discount_cost_by_product: sales_sql.DISCOUNT_COST_BY_PRODUCT,
     sales.customer_report_totals: sales_sql.CUSTOMER_REPORT_TOTALS,
     sales.report_by_product_and_age: sales_sql.REPORT_BY_PRODUCT_AND_AGE,
@@ -43,9 +46,11 @@ STATEMENTS = {
     catalog.shadowed_jobs: catalog_sql.SHADOWED_JOBS,
     catalog.stale_mapping_audit: catalog_sql.STALE_MAPPING_AUDIT,
     catalog.mapping_history: catalog_sql.MAPPING_HISTORY,
+    catalog.output_path_conflicts: catalog_sql.OUTPUT_PATH_CONFLICTS,
     catalog.unused_jobs: catalog_sql.UNUSED_JOBS,
     runs.monitor_runs: runs_sql.MONITORED_RUNS,
     runs.deploy_then_monitor: runs_sql.RELEASE_REPORT,
+    runs.jobs_to_resume: runs_sql.JOBS_TO_RESUME,
     runs.run_outcomes: runs_sql.RUN_OUTCOMES,
     runs.run_log_paths: runs_sql.RUN_LOG_PATHS,
     runs.run_state_spans: runs_sql.RUN_STATE_SPANS,
@@ -55,6 +60,8 @@ STATEMENTS = {
     runs.timeout_causes: runs_sql.TIMEOUT_CAUSES,
     runs.handover_verdicts: runs_sql.HANDOVER_VERDICTS,
     runs.job_reliability: runs_sql.JOB_RELIABILITY,
+    runs.task_timeout_audit: runs_sql.TASK_TIMEOUT_AUDIT,
+    runs.cluster_usage: runs_sql.CLUSTER_USAGE,
     runs.job_concurrency_peaks: runs_sql.JOB_CONCURRENCY_PEAKS,
     logs.log_chunk_offsets: logs_sql.LOG_CHUNK_OFFSETS,
     streams.sales_report_stream: sales_sql.REPORT_ROWS,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import hostile, plain
 from tests.helpers import assert_same_rows, frame
-from tillworks.functions import json_values as J
+from tillworks.functions import json_values
 from tillworks.functions.amounts import discount
 from tillworks.functions.binary import after_last_line_feed, count_line_feeds, crc_shift, utf8_text
 from tillworks.functions.names import Selectors, name_contains, name_equals, name_in_list, name_regex
@@ -89,9 +89,9 @@ def test_json_is_as_strict_as_the_standard_library(spark):
     for text in rng.choices(seeds, k=3000):
         at = rng.randrange(len(text) + 1)
         texts.append(text[:at] + rng.choice(["", *"{}[],:\"'\\/ \t\f\x00.0e-+N"]) + text[at + rng.randrange(2) :])
-    checks = [parsed.isNotNull() for parsed in (J.strict_field("text", "c"), J.strict_entries("text"), J.strict_elements("text"))]
+    checks = [parsed.isNotNull() for parsed in (json_values.strict_field("text", "c"), json_values.strict_entries("text"), json_values.strict_elements("text"))]
     expected = [(text, *[plain.strict_json(text, kind) is not None for kind in (dict, dict, list)]) for text in texts]
-    J.allow_repeated_keys(spark)
+    json_values.allow_repeated_keys(spark)
     assert_same_rows(frame(spark, [(text,) for text in texts], "text string").select("text", *checks), expected)
 
 

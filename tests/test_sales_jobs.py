@@ -9,6 +9,7 @@ from tests.helpers import Stopped, assert_same_rows, frame, part_texts, read_csv
 from tillworks import cli
 from tillworks.plans.sales import queries, report, sql
 from tillworks.plans.sales.customers import customer_table
+from tillworks.plans.sales.editions import config_folders
 from tillworks.plans.sales.loads import SalesLoader
 from tillworks.plans.sales.maintenance import IncrementalReport, RefreshedReport
 from tillworks.plans.sales.report import ReportFolders
@@ -87,7 +88,7 @@ def test_each_usable_config_gets_its_own_report(spark, hostile_dir, tmp_path):
     usable = queries.sales_report_per_config(spark, hostile_dir, tmp_path).where("is_valid").collect()
     assert len(list(tmp_path.iterdir())) == len(usable) == 4
     for config in usable:
-        folders = report.config_folders(tmp_path, config.file_name)
+        folders = config_folders(tmp_path, config.file_name)
         assert len(read_csv_parts(Path(folders.reports, config.reporte_nombre))[1]) == config.filas_filtradas
         assert Path(folders.logs, "run.log").read_text().endswith(f": {config.filas_filtradas}\n")
 

@@ -18,6 +18,7 @@ def reaches(col: ColumnOrName, threshold: float = DEFAULT_THRESHOLD) -> Column:
 
 
 def is_finite(col: ColumnOrName) -> Column:
+    """False for NaN and both infinities, null for null."""
     amount = as_column(col)
     return (amount > float("-inf")) & (amount < float("inf"))
 

@@ -26,6 +26,7 @@ def utf8_text(col: ColumnOrName) -> Column:
 
 
 def count_line_feeds(col: ColumnOrName) -> Column:
+    """The number of LF bytes, whether or not the rest is valid UTF-8."""
     data = as_column(col)
     return F.octet_length(data) - F.octet_length(F.replace(data.cast("string"), F.lit("\n")))
 
@@ -50,7 +51,8 @@ def crc_shift(crc: Column, n_bytes: Column) -> Column:
     """
     exponent = F.pmod(n_bytes, F.lit(CRC_PERIOD))
     tables = [F.expr(f"array({','.join(f'{power}L' for power in table)})") for table in _powers_by_byte()]
-    factors = [F.get(table, F.shiftright(exponent, 8 * i).bitwiseAND(255).cast("int")) for i, table in enumerate(tables)]
+    digits = [F.shiftright(exponent, 8 * i).bitwiseAND(255).cast("int") for i in range(len(tables))]
+    factors = [F.get(table, digit) for table, digit in zip(tables, digits)]
     return F.aggregate(F.array_remove(F.array(*factors), CRC_ONE), crc, _product)
 
 

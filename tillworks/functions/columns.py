@@ -10,10 +10,12 @@ Names = str | Sequence[str]
 
 
 def as_column(col: ColumnOrName) -> Column:
+    """The column itself, or the one of that name."""
     return F.col(col) if isinstance(col, str) else col
 
 
 def as_list(names: Names) -> list[str]:
+    """One name or several, as a list."""
     return [names] if isinstance(names, str) else list(names)
 
 

@@ -13,6 +13,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN", "nan")
 
 _FIELD = r'(?>(?:"[^"]*+")++|[^",\r\n]*+)'
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
+_INTEGER = r"\A-?[0-9]++\z"
+_NUMBER = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 
 
 def is_well_formed(text: ColumnOrName) -> Column:
@@ -37,14 +39,15 @@ def _unquote(field: Column) -> Column:
 
 
 def missing_as_null(field: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """Null if the whole field is one of the tokens, else the field."""
     return F.when(~field.isin(*tokens), field)
 
 
 def plain_integer(field: Column) -> Column:
     """The value of an optional minus and digits within 64 bits, else null."""
-    return F.when(field.rlike(r"\A-?[0-9]++\z"), field.try_cast("long"))
+    return F.when(field.rlike(_INTEGER), field.try_cast("long"))
 
 
 def plain_number(field: Column) -> Column:
     """The value of a decimal number with an optional exponent, else null."""
-    return F.when(field.rlike(r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"), field.try_cast("double"))
+    return F.when(field.rlike(_NUMBER), field.try_cast("double"))

@@ -6,7 +6,7 @@ element only if the text was exactly one value.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -70,15 +70,16 @@ def member(value: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+def members(value: ColumnOrName, keys: Sequence[str]) -> Column:
+    """A struct of the variants under the case-sensitive ``keys`` if the value is an object, else null."""
+    return as_column(value).try_cast(StructType([StructField(key, VariantType()) for key in keys]))
+
+
 def is_absent(value: ColumnOrName) -> Column:
     """True for a missing value and for JSON's null."""
     return as_column(value).isNull() | F.is_variant_null(value)
 
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
 def json_string(value: ColumnOrName) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", as_column(value).cast("string"))

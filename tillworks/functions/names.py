@@ -14,6 +14,7 @@ def fold_case(col: ColumnOrName, ignore_case: bool = True) -> Column:
 
 
 def name_equals(col: ColumnOrName, value: str, ignore_case: bool = True) -> Column:
+    """The whole name."""
     return fold_case(col, ignore_case) == fold_case(F.lit(value), ignore_case)
 
 

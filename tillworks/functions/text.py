@@ -9,11 +9,13 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def empty_as_null(col: ColumnOrName) -> Column:
+    """Null for empty text. Text of only spaces is not empty."""
     text = as_column(col)
     return F.when(text != "", text)
 
 
 def first_non_empty(*cols: ColumnOrName) -> Column:
+    """The first text that is neither null nor empty, else null."""
     return F.coalesce(*map(empty_as_null, cols))
 
 

@@ -12,14 +12,22 @@ SECONDS_PER_DAY = 86_400
 
 
 def instant(moment: datetime | str) -> Column:
+    """A literal timestamp without a zone."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def plus_seconds(col: ColumnOrName, seconds: float) -> Column:
+    """The time that many seconds later."""
     return as_column(col) + F.make_dt_interval(secs=F.lit(seconds))
 
 
+def minus_days(col: ColumnOrName, days: float) -> Column:
+    """The time that many days of 24 hours earlier."""
+    return plus_seconds(col, -days * SECONDS_PER_DAY)
+
+
 def epoch_micros(col: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
     return _micros_between(instant("1970-01-01"), col)
 
 

@@ -1,8 +1,7 @@
 """Graph algorithms as iterated joins. Every pass is written to the shared folder, so lineage stays short.
 
 Nodes that share something (a name, a cluster, a path) are linked through it and never paired with each
-other. The joins inside the loops read stored tables on both sides, the shape in which adaptive execution
-splits a hot node's partition.
+other. The number of passes grows with the logarithm of the longest chain.
 """
 
 from functools import reduce
@@ -11,9 +10,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.scratch import materialize
+from tillworks.operators.joins import skewed_join
+from tillworks.scratch import materialize, materialize_if_large
+from tillworks.sizes import will_be_broadcast
 
-JUMPS_PER_PASS = 3
+BROADCAST_JUMPS_PER_PASS = 7
 PASSES_PER_SEED = 4
 
 
@@ -24,16 +25,18 @@ def connected_components(links: DataFrame, member: str, via: str) -> DataFrame:
     distinct members and ``via`` values in ``n_members`` and ``n_links``.
     """
     links = materialize(links.select(F.col(member).alias("node"), F.col(via).alias("via")).distinct())
-    hubs = materialize(links.where(F.col("via").isNotNull()).groupBy("via").agg(F.min("node").alias("other")))
-    labels = _component_labels(links.join(hubs, "via").select("node", "other"))
+    # The smallest member of each value owns it, and the others get one edge each to that owner.
+    owners = links.where(F.col("via").isNotNull()).groupBy("via").agg(F.min("node").alias("other"))
+    owners = materialize_if_large(owners)
+    labels = _component_labels(skewed_join(links, owners, "via").select("node", "other"))
 
-    owned = links.select("node", F.lit(0).alias("n_owned")).union(hubs.select("other", F.lit(1)))
+    owned = links.select("node", F.lit(0).alias("n_owned")).union(owners.select("other", F.lit(1)))
     members = owned.groupBy("node").agg(F.sum("n_owned").alias("n_owned")).join(labels, "node", "left")
     members = materialize(members.withColumn("label", F.coalesce("label", "node")))
     groups = members.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("n_members"), F.sum("n_owned").alias("n_links")
     )
-    described = members.join(materialize(groups), "label")
+    described = skewed_join(members, groups, "label")
     return described.select(F.col("node").alias(member), "group_id", "n_members", "n_links")
 
 
@@ -51,28 +54,36 @@ def _component_labels(edges: DataFrame) -> DataFrame:
         edges = materialize(ordered.distinct())
         if edges.isEmpty():
             break
-        seed = F.lit(pass_no // PASSES_PER_SEED)
-        ends = [F.struct(F.xxhash64(end, seed).alias("hash"), F.col(end).alias("label")) for end in edges.columns]
-        lowest = F.least(*ends)
-        offers = edges.select(F.explode(F.array("node", "other")).alias("node"), lowest.alias("offer"))
-        renaming = materialize(offers.groupBy("node").agg(F.min_by("offer.label", "offer.hash").alias("label")))
-        renamings.append(renaming)
-        for _ in range(2):
-            edges = edges.join(renaming, "node").select(F.col("other").alias("node"), F.col("label").alias("other"))
+        renamings.append(materialize(_lowest_neighbours(edges, seed=pass_no // PASSES_PER_SEED)))
+        edges = _renamed(edges, renamings[-1])
+    return reduce(_composed, reversed(renamings)) if renamings else edges.toDF("node", "label")
 
-    def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        chained = earlier.join(later.toDF("label", "final"), "label", "left")
-        return chained.select("node", F.coalesce("final", "label").alias("label"))
 
-    return reduce(compose, reversed(renamings)) if renamings else edges.toDF("node", "label")
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, label): of each node and its neighbours, the one with the lowest hash."""
+    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("label")) for end in edges.columns]
+    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer.label", "offer.hash").alias("label"))
+
+
+def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    one_end = skewed_join(edges, renaming.toDF("node", "new_node"), "node")
+    both_ends = skewed_join(one_end, renaming.toDF("other", "new_other"), "other", sample_from=edges)
+    return both_ends.select(F.col("new_node").alias("node"), F.col("new_other").alias("other"))
+
+
+def _composed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    chained = skewed_join(earlier, later.toDF("label", "final"), "label", "left")
+    return chained.select("node", F.coalesce("final", "label").alias("label"))
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
     """Follow (node, parent) rows to the node without a parent. Every parent must be a node itself.
 
     Returns (node, root, hops); the last two are null for a node whose chain runs into a loop. Pointer
-    jumping multiplies the distance covered by ``JUMPS_PER_PASS + 1`` in each pass.
+    jumping at least doubles the ``reach`` in each pass: all nodes fewer hops from a root have arrived.
     """
+    arrived = F.col("arrived")
     state = materialize(
         nodes.select(
             "node",
@@ -81,20 +92,28 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
             F.col("parent").isNull().alias("arrived"),
         )
     )
-    n_open_before = None
-    while (n_open := state.where(~F.col("arrived")).count()) not in (0, n_open_before):
-        n_open_before = n_open
-        jumps = state.toDF("start", "end", "length", "ends_at_root")
-        for _ in range(JUMPS_PER_PASS):
-            # A node that has arrived looks itself up: its root would be a hot key.
-            moving = ~F.col("arrived")
-            state = state.join(jumps, F.when(moving, F.col("ahead")).otherwise(F.col("node")) == F.col("start"), "left")
-            state = state.select(
-                "node",
-                F.when(moving, F.col("end")).otherwise(F.col("ahead")).alias("ahead"),
-                (F.col("hops") + F.when(moving, F.col("length")).otherwise(0)).alias("hops"),
-                (F.col("arrived") | F.col("ends_at_root")).alias("arrived"),
-            )
-        state = materialize(state)
-    arrived = F.col("arrived")
-    return state.select("node", F.when(arrived, F.col("ahead")).alias("root"), F.when(arrived, F.col("hops")).alias("hops"))
+    reach, n_open = 1, state.where(~arrived).count()
+    while n_open:
+        # A jump through a broadcast table needs no shuffle, and so costs far less than another pass.
+        n_jumps = BROADCAST_JUMPS_PER_PASS if will_be_broadcast(state) else 1
+        state = materialize(_jumped(state, n_jumps))
+        n_arrivals = n_open - state.where(~arrived).count()
+        # A chain that goes on has a node at every distance just covered. Without one, only loops are left.
+        if n_arrivals < reach * n_jumps:
+            break
+        reach, n_open = reach * (n_jumps + 1), n_open - n_arrivals
+    root, hops = F.when(arrived, F.col("ahead")), F.when(arrived, F.col("hops"))
+    return state.select("node", root.alias("root"), hops.alias("hops"))
+
+
+def _jumped(state: DataFrame, n_jumps: int) -> DataFrame:
+    """Move every pointer on to where its target pointed, ``n_jumps`` times. A root points at itself."""
+    jumps = state.toDF("ahead", "beyond", "length", "ends_at_root")
+    for _ in range(n_jumps):
+        state = skewed_join(state, jumps, "ahead", "left").select(
+            "node",
+            F.col("beyond").alias("ahead"),
+            (F.col("hops") + F.col("length")).alias("hops"),
+            F.col("ends_at_root").alias("arrived"),
+        )
+    return state

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType
 
 from tillworks.functions.columns import Names, as_list, verbatim
-from tillworks.operators.skew import hot_cuts, slices_of_key
+from tillworks.operators.skew import hot_keys, key_hash
+from tillworks.sizes import is_small, will_be_broadcast
+
+SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def skewed_join(
@@ -23,25 +26,33 @@ def skewed_join(
     """Join on columns of the same name and type, spreading the hot keys of ``many`` over several tasks.
 
     A hot key's rows are salted by the input partition they come from, which also separates exact copies
-    and is the same when a task is retried. Only the hot keys' ``lookup`` rows are replicated. ``how`` is
-    inner, left, left_semi or left_anti. ``sample_from`` is a cheaper table with the same hot keys.
+    and is the same when a task is retried. Only the hot keys' ``lookup`` rows are replicated. Hot keys
+    are not looked for if ``many`` is small or won't be shuffled.
+
+    ``how`` is one of ``SALTABLE_JOINS``. ``sample_from`` is a cheaper table with the same hot keys.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in SALTABLE_JOINS:
         raise ValueError(f"A salted join cannot be of type {how!r}")
     keys = as_list(on)
-    cuts = hot_cuts(many if sample_from is None else sample_from, keys)
-    matches = []
-    if cuts:
-        n_salts = slices_of_key(keys, cuts)
+    twins = {key: f"_lookup_{key}" for key in keys}
+    matches = [
+        F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin) for key, twin in twins.items()
+    ]
+    may_overload = not (is_small(many) or will_be_broadcast(lookup))
+    if may_overload and (slices := hot_keys(many if sample_from is None else sample_from, keys)):
+        n_salts = _number_of_salts(keys, slices)
         many = many.withColumn("_salt", F.spark_partition_id() % n_salts)
         lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         matches.append(F.col("_salt") == F.col("_lookup_salt"))
-    twins = {key: f"_lookup_{key}" for key in keys}
-    for key, twin in twins.items():
-        matches.append(F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin))
     return many.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", "_lookup_salt", *twins.values())
 
 
+def _number_of_salts(keys: list[str], slices: dict[int, int]) -> Column:
+    """One salt per slice of a hot key, and one for any other. Only hot rows pay for the search of the map."""
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {n_slices}' for hashed, n_slices in slices.items())})")
+    return F.when(key_hash(keys).isin(list(slices)), F.element_at(by_key, key_hash(keys))).otherwise(1)
+
+
 def inner_join(
     left: DataFrame,
     right: DataFrame,
@@ -68,6 +79,7 @@ def inner_join(
 
 
 def require_columns(df: DataFrame, *names: str) -> None:
+    """Raise unless ``df`` has all the named columns."""
     missing = [name for name in names if name not in df.columns]
     if missing:
         raise ValueError(f"Missing {missing} among the columns {df.columns}")

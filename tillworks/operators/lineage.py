@@ -1,15 +1,16 @@
 """Who feeds whom, given (node, path) rows of what each node writes and reads.
 
-A node feeds another if it writes a path that the other reads. A path with many writers and many readers
-stands for all their pairs, which are never listed.
+A node feeds another if it writes a path that the other reads. A path is quiet if it has few writers or few
+readers, so that its pairs are at most ``BUSY_PATH_ENDS`` times its rows. Any other path is busy, and stands
+for all its pairs, which are never listed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.graph import follow_parents
 from tillworks.operators.joins import skewed_join
-from tillworks.scratch import materialize
+from tillworks.scratch import in_parallel, materialize, materialize_if_large
 
 BUSY_PATH_ENDS = 16
 
@@ -20,67 +21,96 @@ def lineage(ends: DataFrame, nodes: DataFrame, busy_above: int = BUSY_PATH_ENDS)
     ``ends`` has the columns node, path and writes (false for a read). A source has no feeder; of equally
     near ones the smallest counts. Depth and source are null if no source reaches the node.
     """
-    ends = materialize(ends.select("node", "path", "writes").distinct())
-    is_busy = F.least(F.count_if("writes"), F.count_if(~F.col("writes"))) > busy_above
-    linking = ends.groupBy("path").agg(is_busy.alias("busy"), (F.min("writes") != F.max("writes")).alias("links"))
-    ends = materialize(skewed_join(ends, linking.where("links").drop("links"), "path"))
-    feeders = materialize(nodes.select("node").join(_feeders(ends), "node", "left").fillna({"n_feeders": 0}))
+    ends = materialize(_linking_ends(ends, busy_above))
+    feeders = materialize(_feeders(ends, nodes))
     return feeders.select("node", "n_feeders").join(_nearest_sources(ends, feeders), "node", "left")
 
 
-def _feeders(ends: DataFrame) -> DataFrame:
-    """Count each node's distinct feeders, and name the ``parent`` of one fed by a single quiet path's writer.
+def _linking_ends(ends: DataFrame, busy_above: int) -> DataFrame:
+    """The distinct ends of paths that are both written and read, with what kind of path each is on."""
+    ends = materialize_if_large(ends.select("node", "path", "writes").distinct())
+    n_writers, n_readers = F.count_if("writes"), F.count_if(~F.col("writes"))
+    paths = ends.groupBy("path").agg(
+        F.least(n_writers, n_readers).alias("n_fewer"), (n_writers > n_readers).alias("mostly_written")
+    )
+    return skewed_join(ends, paths.where(F.col("n_fewer") > 0), "path").select(
+        *ends.columns,
+        (F.col("n_fewer") > busy_above).alias("busy"),
+        (F.col("writes") == F.col("mostly_written")).alias("on_larger_side"),
+    )
 
-    Over quiet paths the pairs are few and are listed. Over busy paths, nodes with the same set of busy
-    paths form a class, and class sizes are added up. A pair that both ways find is counted once.
-    """
 
-    def busy_paths(writes: bool):
-        return F.sort_array(F.collect_list(F.when(F.col("writes") == writes, F.col("path"))))
+def _feeders(ends: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Count each node's distinct feeders, and name the ``parent`` of one fed by a single quiet path's writer."""
+    classes = ends.where("busy").groupBy("node").agg(_own_paths(True).alias("written"), _own_paths(False).alias("read"))
+    classes = materialize_if_large(classes)
+    counts = (
+        nodes.select("node", F.lit(0).alias("n_feeders"))
+        .unionByName(_quiet_pairs(ends, classes).withColumn("n_feeders", F.lit(1)), allowMissingColumns=True)
+        .unionByName(_busy_counts(classes), allowMissingColumns=True)
+    )
+    n_feeders = F.sum("n_feeders")
+    only_feeder = F.when(n_feeders == 1, F.min("parent"))
+    return counts.groupBy("node").agg(n_feeders.alias("n_feeders"), only_feeder.alias("parent"))
 
-    classes = ends.where("busy").groupBy("node").agg(busy_paths(True).alias("written"), busy_paths(False).alias("read"))
-    writer_classes = classes.groupBy("written").count().withColumn("path", F.explode("written"))
-    reader_classes = classes.select("read").distinct().withColumn("path", F.explode("read"))
-    feeding = reader_classes.join(writer_classes, "path").drop("path").distinct()
+
+def _own_paths(writes: bool) -> Column:
+    """Aggregate: the sorted paths that a node writes, or reads. They all come from its one document."""
+    return F.sort_array(F.collect_list(F.when(F.col("writes") == writes, F.col("path"))))
+
+
+def _busy_counts(classes: DataFrame) -> DataFrame:
+    """Feeders over busy paths. Nodes with the same busy paths form a class, and the classes' sizes are added up."""
+    writers = classes.groupBy("written").count().withColumn("path", F.explode("written"))
+    readers = classes.select("read").distinct().withColumn("path", F.explode("read"))
+    feeding = skewed_join(readers, writers, "path").drop("path").distinct()
     totals = feeding.groupBy("read").agg(F.sum("count").alias("n_writers"))
-    over_busy = skewed_join(classes, totals, "read").select(
-        "node", (F.col("n_writers") - F.arrays_overlap("read", "written").cast("int")).alias("n_feeders")
-    )
+    feeds_itself = F.arrays_overlap("read", "written").cast("int")
+    return skewed_join(classes, totals, "read").select("node", (F.col("n_writers") - feeds_itself).alias("n_feeders"))
 
-    quiet = ends.where(~F.col("busy")).join(classes, "node", "left")
-    writers = quiet.where("writes").select("path", F.col("node").alias("parent"), "written")
-    pairs = quiet.where(~F.col("writes")).select("path", "node", "read").join(writers, "path")
-    counted_above = F.coalesce(F.arrays_overlap("read", "written"), F.lit(False))
-    over_quiet = pairs.where((F.col("node") != F.col("parent")) & ~counted_above).select("node", "parent").distinct()
 
-    both = over_quiet.withColumn("n_feeders", F.lit(1)).unionByName(over_busy, allowMissingColumns=True)
-    n_feeders = F.sum("n_feeders")
-    return both.groupBy("node").agg(n_feeders.alias("n_feeders"), F.when(n_feeders == 1, F.min("parent")).alias("parent"))
+def _quiet_pairs(ends: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct (node, parent) pairs that a quiet path links and no busy one does."""
+    quiet = ends.where(~F.col("busy")).join(classes, "node", "left")
+    end = F.struct("node", "written", "read")
+    many = quiet.where("on_larger_side").select("path", "writes", end.alias("one"))
+    few = quiet.where(~F.col("on_larger_side")).select("path", end.alias("other"))
+    pairs = skewed_join(many, few, "path", sample_from=ends).select(
+        F.when(F.col("writes"), F.col("one")).otherwise(F.col("other")).alias("writer"),
+        F.when(F.col("writes"), F.col("other")).otherwise(F.col("one")).alias("reader"),
+    )
+    share_a_busy_path = F.coalesce(F.arrays_overlap("reader.read", "writer.written"), F.lit(False))
+    uncounted = pairs.where((F.col("reader.node") != F.col("writer.node")) & ~share_a_busy_path)
+    return uncounted.select("reader.node", F.col("writer.node").alias("parent")).distinct()
 
 
 def _nearest_sources(ends: DataFrame, feeders: DataFrame) -> DataFrame:
     """Shortest distances from the sources, by relaxing only what improved in the pass before.
 
-    Chains of single feeders are first collapsed onto the node they hang from, so the number of passes
+    Chains of single feeders are first collapsed onto the junction they hang from, so the number of passes
     depends on the junctions along a route and not on its length.
     """
     chains = follow_parents(feeders)
-    junctions = feeders.where(F.col("parent").isNull()).select("node")
-    reads = materialize(ends.where(~F.col("writes")).join(junctions, "node", "left_semi").select("node", "path"))
-    writes = ends.where("writes").join(chains, "node").groupBy(F.col("root").alias("node"), "path")
-    writes = materialize(writes.agg(F.min("hops").alias("hops")))
-
-    def route(depth, source):
-        return F.struct(depth.cast("long").alias("depth"), source.alias("source"))
+    junctions = feeders.where(F.col("parent").isNull())
+    inputs = ends.where(~F.col("writes")).join(junctions, "node", "left_semi").select("node", "path")
+    outputs = ends.where("writes").join(chains, "node").groupBy(F.col("root").alias("node"), "path")
+    reads, writes = in_parallel(
+        ends.sparkSession, lambda: materialize(inputs), lambda: materialize(outputs.agg(F.min("hops").alias("hops")))
+    )
 
     sources = feeders.where(F.col("n_feeders") == 0)
-    best = sources.select("node", route(F.lit(0), F.col("node")).alias("route"), F.lit(True).alias("improved"))
+    best = sources.select("node", _route(F.lit(0), F.col("node")).alias("route"), F.lit(True).alias("improved"))
     while not (frontier := best.where("improved")).isEmpty():
-        extended = route(F.col("route.depth") + F.col("hops") + 1, F.col("route.source"))
-        at_paths = writes.join(frontier, "node").groupBy("path").agg(F.min(extended).alias("route"))
+        extended = _route(F.col("route.depth") + F.col("hops") + 1, F.col("route.source"))
+        at_paths = skewed_join(writes, frontier, "node").groupBy("path").agg(F.min(extended).alias("route"))
         offers = skewed_join(reads, at_paths, "path").select("node", "route", F.lit(True).alias("improved"))
         candidates = best.withColumn("improved", F.lit(False)).unionByName(offers)
         winners = candidates.groupBy("node").agg(F.min(F.struct("route", "improved")).alias("winner"))
         best = materialize(winners.select("node", "winner.*"))
     reached = skewed_join(chains, best.select(F.col("node").alias("root"), "route"), "root")
     return reached.select("node", (F.col("route.depth") + F.col("hops")).alias("depth"), "route.source")
+
+
+def _route(depth: Column, source: Column) -> Column:
+    """Routes compare by their length, and then by the name of their source."""
+    return F.struct(depth.cast("long").alias("depth"), source.alias("source"))

@@ -15,10 +15,32 @@ from pyspark.sql.types import ArrayType
 
 from tillworks.functions.columns import Names, as_list
 from tillworks.operators import skew
-from tillworks.scratch import materialize
+from tillworks.scratch import checkpointed, materialize
 
 Columns = Mapping[str, Column]
 
+# monotonically_increasing_id() holds a row's place within its partition in this many low bits.
+PLACE_BITS = 33
+
+
+def sorted_and_numbered(df: DataFrame, order_by: Names, name: str) -> DataFrame:
+    """Sort a whole table once, and number its rows from 1 in the column ``name``.
+
+    The partitions of the result are in order, and so are the files written from it. Rows tied in
+    ``order_by`` are numbered in any order; a flood of them is split by the partition it came from.
+    """
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    rows = checkpointed(tagged.orderBy(*as_list(order_by), "_origin").drop("_origin"))
+    place = F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1)
+    placed = rows.withColumns({"_partition": F.spark_partition_id(), "_place": place})
+
+    # One row per partition, however large the table is.
+    sizes = placed.groupBy("_partition").count()
+    n_before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
+    offsets = F.broadcast(sizes.select("_partition", n_before.alias("_n_before")))
+    numbered = placed.join(offsets, "_partition").withColumn(name, F.col("_n_before") + F.col("_place") + 1)
+    return numbered.drop("_partition", "_place", "_n_before")
+
 
 class OrderedGroups:
     """Groups by ``keys`` in the ascending order of ``order``, nulls first. No keys means one group.
@@ -135,7 +157,7 @@ class OrderedGroups:
         """For each slice of a hot group, what the other slices of that group hand to it."""
         order = F.struct(*self.order)
         summaries = (
-            rows.where(skew.is_hot(self.keys, self.cuts))
+            rows.where(skew.key_hash(self.keys).isin(sorted({cut.key_hash for cut in self.cuts})))
             .groupBy(*self.keys, "_slice")
             .agg(
                 *[F.sum(column).alias(name) for name, column in sums.items()],

@@ -1,14 +1,39 @@
-"""The top rows within each of many ranges, without pairing every range with every row inside it."""
+"""Questions about many overlapping ranges, answered without pairing them with each other or with their rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import skewed_join
 from tillworks.operators.keyed import top_k
-from tillworks.scratch import materialize
+from tillworks.operators.ordered import OrderedGroups
+from tillworks.scratch import materialize, materialize_if_large
 
 BITS_PER_LEVEL = 4
 
 
+def overlap_timeline(
+    ranges: DataFrame, key: str, start: str, stop: str, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """One row per key and point, ``since``, at which one of its ranges [start, stop) begins or ends.
+
+    ``n_started`` ranges begin there, and ``n_open`` stay open ``until`` the next such point. This is a running
+    sum over starts (+1) and stops (-1). Empty ranges are left out. ``sample_from`` is a cheaper table with
+    the same keys and starts.
+    """
+    steps = F.explode(F.create_map(start, F.lit(1), stop, F.lit(-1))).alias("since", "step")
+    points = (
+        ranges.where(F.col(start) < F.col(stop))
+        .select(key, steps)
+        .groupBy(key, "since")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_started"))
+    )
+    starts = (ranges if sample_from is None else sample_from).withColumnRenamed(start, "since")
+    swept = OrderedGroups(starts, key, "since").scan(
+        points, sums={"n_before": F.col("change")}, following={"until": F.col("since")}
+    )
+    return swept.select(key, "since", "until", "n_started", (F.col("n_before") + F.col("change")).alias("n_open"))
+
+
 def top_in_ranges(
     points: DataFrame, ranges: DataFrame, key: str, rank_by: str, range_id: str, k: int, max_width: int
 ) -> DataFrame:
@@ -19,35 +44,37 @@ def top_in_ranges(
 
     The axis is divided into nested cells, as in a segment tree. Each cell keeps its own top ``k``, and a
     range is the exact union of a few cells per level, however many points and other ranges it overlaps.
+    A cell is named by ``bits``, the logarithm of its width, and by its number among the cells of that width.
     """
     n_levels = max(1, max_width.bit_length() // BITS_PER_LEVEL)
-    highest = [F.desc(rank_by)]
-    points = materialize(top_k(points, [key, "at"], highest, k, "_place").drop("_place"))
-
-    homes = F.array(*[F.shiftright("at", BITS_PER_LEVEL * level) for level in range(n_levels)])
-    housed = points.select(key, rank_by, F.posexplode(homes).alias("level", "cell"))
-    cells = top_k(housed, [key, "level", "cell"], highest, k).drop("place")
+    levels = [level * BITS_PER_LEVEL for level in range(n_levels)]
+    each_level, cell, highest = F.explode(F.lit(levels)), [key, "bits", "cell"], [F.desc(rank_by)]
 
-    covers = F.array(*[_cover(level, is_top=level == n_levels - 1) for level in range(n_levels)])
-    covered = ranges.select(range_id, key, F.posexplode(covers).alias("level", "cells"))
-    wanted = covered.select(range_id, key, "level", F.explode("cells").alias("cell"))
+    points = materialize(top_k(points, [key, "at"], highest, k, "_place").drop("_place"))
+    housed = points.withColumn("bits", each_level).withColumn("cell", F.expr("shiftright(at, bits)"))
+    best_of_cells = top_k(housed.select(*cell, rank_by), cell, highest, k).drop("place")
 
-    candidates = wanted.join(materialize(cells), [key, "level", "cell"]).select(range_id, key, rank_by)
-    return top_k(candidates, range_id, highest, k).drop("place").join(points, [key, rank_by])
+    covers = ranges.withColumn("bits", each_level).withColumn("cell", F.explode(_cover(top_bits=levels[-1])))
+    candidates = skewed_join(covers.select(range_id, *cell), best_of_cells, cell).select(range_id, key, rank_by)
+    chosen = top_k(candidates, range_id, highest, k).drop("place")
+    return skewed_join(materialize_if_large(chosen), points, [key, rank_by])
 
 
-def _cover(level: int, is_top: bool) -> Column:
+def _cover(top_bits: int) -> Column:
     """The cells of a level that lie inside [low, high] and whose parent does not."""
+    start, stop = _cells_inside("bits")
+    parent_start, parent_stop = (
+        F.shiftleft(bound, BITS_PER_LEVEL) for bound in _cells_inside(f"bits + {BITS_PER_LEVEL}")
+    )
+    has_parents = (F.col("bits") < top_bits) & (parent_start < parent_stop)
+    fringes = F.concat(_cells(start, parent_start), _cells(parent_stop, stop))
+    return F.when(has_parents, fringes).otherwise(_cells(start, stop))
+
 
-    def inside(bits: int) -> tuple[Column, Column]:
-        return F.shiftright(F.col("low") + (2**bits - 1), bits), F.shiftright(F.col("high") + 1, bits)
+def _cells_inside(bits: str) -> tuple[Column, Column]:
+    """The first cell that begins at or after ``low``, and the first that ends after ``high``."""
+    return F.expr(f"shiftright(low - 1, {bits}) + 1"), F.expr(f"shiftright(high + 1, {bits})")
 
-    def cells(start: Column, stop: Column) -> Column:
-        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
 
-    start, stop = inside(BITS_PER_LEVEL * level)
-    if is_top:
-        return cells(start, stop)
-    parent_start, parent_stop = (F.shiftleft(bound, BITS_PER_LEVEL) for bound in inside(BITS_PER_LEVEL * (level + 1)))
-    fringes = F.concat(cells(start, parent_start), cells(parent_stop, stop))
-    return F.when(parent_start < parent_stop, fringes).otherwise(cells(start, stop))
+def _cells(start: Column, stop: Column) -> Column:
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())

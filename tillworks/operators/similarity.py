@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import skewed_join
+
 
 def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
     """Every pair of rows whose texts differ by at most one inserted, deleted or replaced code point.
@@ -10,22 +12,23 @@ def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col:
     The result has the columns of both sides and ``distance``. A right text is keyed by itself and by itself
     with a gap in place of each character. A left text asks for the keys that one edit could give it, three
     times as many, so it should be the smaller side. Texts share a key only if they match: the join never
-    meets a block of candidates that merely begin or end alike.
+    meets a block of candidates that merely begin or end alike. Keys are hashes, so each pair is checked.
     """
     whole, place = F.col("whole"), F.col("place")
     shortened = F.xxhash64(F.overlay("text", F.lit(""), place, 1))
     replaced, inserted, deleted = F.xxhash64(shortened, place), F.xxhash64(whole, place), shortened
-    edits = _places(left, left_col).select(whole.alias("_left"), F.explode(F.array(replaced, inserted, deleted)).alias("key"))
-    target = F.when(place > F.length("text"), whole).otherwise(replaced)
-    matches = edits.hint("shuffle_hash").join(_places(right, right_col).select(whole.alias("_right"), target.alias("key")), "key")
-    pairs = (
-        matches.select("_left", "_right")
-        .distinct()
-        .join(left.withColumn("_left", F.xxhash64(left_col)), "_left")
-        .join(right.withColumn("_right", F.xxhash64(right_col)), "_right")
-    )
-    distance = F.levenshtein(left_col, right_col, 1).cast("long")
-    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).drop("_left", "_right")
+
+    asked_key = F.explode(F.array(replaced, inserted, deleted))
+    asked = _places(left, left_col).select(whole.alias("_left"), asked_key.alias("key"))
+    offered_key = F.when(place > F.length("text"), whole).otherwise(replaced)
+    offered = _places(right, right_col).select(whole.alias("_right"), offered_key.alias("key"))
+    # Spark's size estimate ignores the explosion into keys, and would broadcast far too much.
+    matches = asked.hint("shuffle_hash").join(offered, "key").select("_left", "_right").distinct()
+
+    with_left = skewed_join(left.withColumn("_left", F.xxhash64(left_col)), matches, "_left")
+    pairs = skewed_join(right.withColumn("_right", F.xxhash64(right_col)), with_left, "_right")
+    distance = F.levenshtein(left_col, right_col, 1).cast("long").alias("distance")
+    return pairs.select(*left.columns, *right.columns, distance).where(F.col("distance") >= 0)
 
 
 def _places(df: DataFrame, col: str) -> DataFrame:

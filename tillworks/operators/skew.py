@@ -1,6 +1,10 @@
-"""Find the keys that are too big for one task, and where to cut them."""
+"""Find the keys that are too big for one task, and where to cut them.
+
+A slice is the share of a key that one task takes: ``spark.tillworks.sliceRows`` rows, or more if the table
+would otherwise have over ``MAX_SLICES`` slices. A key that fills several slices is hot. Hot keys are found in
+a sample, and no result depends on what the sample shows: a miss only costs time.
+"""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -10,6 +14,8 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.sizes import is_small
+
 SLICE_ROWS_SETTING = "spark.tillworks.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MIN_SLICES = 4
@@ -18,6 +24,9 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 POSITION_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# Iterative jobs join the same table again and again, and should sample it only once.
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Cut:
@@ -27,10 +36,8 @@ class Cut:
     position: str
 
 
-_known_cuts: WeakKeyDictionary[DataFrame, dict[tuple, list[Cut]]] = WeakKeyDictionary()
-
-
 def key_hash(keys: Sequence[str]) -> Column:
+    """The number that stands for a key of any type. Without keys, all rows share one."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
@@ -39,24 +46,26 @@ def position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(key_hash(keys).alias("_key_hash"), *order)
 
 
-def hot_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_weight: int = 1) -> list[Cut]:
-    """The places that cut each key of ``df`` into slices of about equal size, in sorted order.
-
-    A slice has at least ``spark.tillworks.sliceRows`` rows, each counted ``row_weight`` times, so most keys
-    have no cut. The cuts come from a sample of ``SAMPLES_PER_SLICE`` rows per slice, and there are at most
-    ``MAX_SLICES`` slices whatever the size of ``df``. No result depends on where the cuts fall.
-    """
-    settings = df.sparkSession.conf
-    min_rows = max(1, int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))) // row_weight)
-    max_slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    question = tuple(keys), tuple(order), min_rows, max_slices
-    answers = _known_cuts.setdefault(df, {})
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of slices that each hot key fills, by its ``key_hash``. Takes one scan of the key columns."""
+    if is_small(df):
+        return {}
+    question = tuple(keys), *_slice_limits(df)
+    answers = _known_hot_keys.setdefault(df, {})
     if question not in answers:
-        answers[question] = _sample_cuts(df, *question)
+        answers[question] = _count_slices(df, *question)
     return answers[question]
 
 
-def _sample_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int, max_slices: int) -> list[Cut]:
+def hot_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], row_weight: int = 1) -> list[Cut]:
+    """The places, in sorted order, that cut each hot key into slices of about equal size.
+
+    Each row counts ``row_weight`` times. The sample has ``SAMPLES_PER_SLICE`` rows per slice, so its size
+    has a bound that does not depend on the size of ``df``.
+    """
+    if is_small(df):
+        return []
+    min_rows, max_slices = _slice_limits(df, row_weight)
     n_rows = df.count()
     if n_rows < MIN_SLICES * min_rows:
         return []
@@ -74,12 +83,19 @@ def _sample_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], min_r
     return cuts
 
 
-def is_hot(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
-    return key_hash(keys).isin(sorted({cut.key_hash for cut in cuts}))
-
-
-def slices_of_key(keys: Sequence[str], cuts: Sequence[Cut]) -> Column:
-    """The number of slices that each row's key fills: 1 unless it is hot."""
-    hottest_first = Counter(cut.key_hash for cut in cuts).most_common()
-    by_key = F.expr(f"map({', '.join(f'{hashed}L, {n_cuts + 1}' for hashed, n_cuts in hottest_first)})")
-    return F.when(is_hot(keys, cuts), F.element_at(by_key, key_hash(keys))).otherwise(1)
+def _slice_limits(df: DataFrame, row_weight: int = 1) -> tuple[int, int]:
+    """The fewest rows in a slice, and the most slices in a table."""
+    settings = df.sparkSession.conf
+    min_rows = max(1, int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))) // row_weight)
+    return min_rows, min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+
+
+def _count_slices(df: DataFrame, keys: Sequence[str], min_rows: int, max_slices: int) -> dict[int, int]:
+    fraction = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    sample = df.select(*keys).sample(fraction=fraction, seed=0).select(key_hash(keys).alias("key"))
+    # The rollup adds the size of the whole sample under a null key.
+    frequent = sample.rollup("key").count().where(F.col("count") > fraction * min_rows)
+    counts = dict(frequent.orderBy(F.desc("count"), "key").take(max_slices + 1))
+    samples_per_slice = max(fraction * min_rows, counts.pop(None, 0) / max_slices)
+    slices = {key: round(n_samples / samples_per_slice) for key, n_samples in counts.items()}
+    return {key: n_slices for key, n_slices in slices.items() if n_slices > 1}

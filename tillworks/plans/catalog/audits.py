@@ -1,13 +1,14 @@
-"""What deploying by name gets wrong over time: hidden jobs, mistyped names and jobs that nobody runs."""
+"""What deploying by name gets wrong over time: hidden jobs, mistyped names, idle jobs and shared outputs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import SECONDS_PER_DAY, plus_seconds
+from tillworks.functions.times import minus_days
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.similarity import within_one_edit
 from tillworks.plans.catalog.listing import LISTING_ORDER, distinct_pages, usable_entries
-from tillworks.scratch import materialize
+from tillworks.plans.catalog.specs import tasks
+from tillworks.scratch import materialize, materialize_if_large
 
 UNUSED_AFTER_DAYS = 30
 
@@ -40,8 +41,16 @@ def mistyped_names(names: DataFrame, jobs: DataFrame) -> DataFrame:
 def unused_jobs(jobs: DataFrame, names: DataFrame, launches: DataFrame, days: int = UNUSED_AFTER_DAYS) -> DataFrame:
     """Catalog jobs not started in the ``days`` up to the newest launch, and whether a spec still names them."""
     last_launches = launches.groupBy("job_id").agg(F.max("launched_ts").alias("last_launched_ts"))
-    cutoff = plus_seconds(launches.agg(F.max("launched_ts")).scalar(), -days * SECONDS_PER_DAY)
+    cutoff = minus_days(launches.agg(F.max("launched_ts")).scalar(), days)
     last = F.col("last_launched_ts")
-    idle = skewed_join(materialize(jobs), last_launches, "job_id", "left").where(last.isNull() | (last < cutoff))
+    dated = skewed_join(materialize_if_large(jobs), last_launches, "job_id", "left")
+    idle = dated.where(last.isNull() | (last < cutoff))
     marked = idle.join(names.withColumn("has_spec", F.lit(True)), "name", "left")
     return marked.withColumn("has_spec", F.col("has_spec").isNotNull())
+
+
+def output_conflicts(specs: DataFrame) -> DataFrame:
+    """One row per spec and output path that another spec writes too, with the path's number of writers."""
+    writes = materialize(tasks(specs).where(F.col("output_path") != "").select("output_path", "name").distinct())
+    shared = writes.groupBy("output_path").agg(F.count("*").alias("n_writers")).where(F.col("n_writers") > 1)
+    return skewed_join(writes, shared, "output_path")

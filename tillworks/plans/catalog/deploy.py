@@ -22,6 +22,7 @@ CHANGE_LINE_FORMAT = "%-6s %s -> %d"
 
 
 def stored_catalog(spark: SparkSession, store_dir: str) -> VersionedTable:
+    """The table in which deployments keep every job's id and last deployed document."""
     schema = "name string, job_id bigint, file_name string, spec string"
     return VersionedTable(spark, filesystem.join(store_dir, "catalog"), schema, "name")
 

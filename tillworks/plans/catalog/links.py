@@ -14,10 +14,8 @@ from tillworks.scratch import materialize
 
 def page_chains(pages: DataFrame) -> DataFrame:
     """For each page, the first page of its walk, its distance from it, and whether the walk reached an end."""
-    tokens = pages.select(
-        "page_no", empty_as_null("page_token").alias("token"), empty_as_null("next_page_token").alias("next"), "has_more"
-    )
-    tokens = materialize(tokens.distinct())
+    token, next_token = empty_as_null("page_token").alias("token"), empty_as_null("next_page_token").alias("next")
+    tokens = materialize(pages.select("page_no", token, next_token, "has_more").distinct())
     issuers = tokens.groupBy(F.col("next").alias("token")).agg(F.min("page_no").alias("issuer"))
     # A page whose parent is lost points at itself, and so has no head, like any other loop.
     parent = F.when(F.col("token").isNotNull(), F.coalesce("issuer", "page_no"))
@@ -38,7 +36,7 @@ def identity_groups(pages: DataFrame, mapping_entries: DataFrame) -> DataFrame:
 
 def lineage_depth(specs: DataFrame) -> DataFrame:
     """How many specs feed each spec through its input paths, and how far it lies from the nearest source."""
-    specs = materialize(specs)
+    specs = materialize(specs.select("name", "spec"))
     paths = F.explode(F.create_map(F.lit(False), "input_path", F.lit(True), "output_path")).alias("writes", "path")
     ends = tasks(specs).select(F.col("name").alias("node"), paths).where(F.col("path") != "")
     return lineage(ends, specs.select(F.col("name").alias("node"))).toDF("name", "n_feeders", "depth", "source_name")

@@ -46,6 +46,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def usable_entries(pages: DataFrame) -> DataFrame:
+    """(name, job_id, page_no, pos) for every entry with a name and an id."""
     return resolve_name(flatten_pages(pages)).select(*MAPPING, *LISTING_ORDER)
 
 
@@ -101,6 +102,8 @@ def selector_matches(jobs: DataFrame, selectors: Selectors) -> DataFrame:
 
 @dataclass(frozen=True)
 class Selection:
+    """The selected (name, job_id) rows, and the first entries of the listing."""
+
     jobs: DataFrame
     preview: DataFrame
 

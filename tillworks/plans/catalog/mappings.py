@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.ordered import OrderedGroups
-from tillworks.scratch import materialize
+from tillworks.scratch import materialize, materialize_if_large
 from tillworks.sources.documents import last_entries, parse_mappings
 from tillworks.sources.sinks import table_sink
 
@@ -19,7 +19,7 @@ def load_mappings(files: DataFrame, unreadable_path: str) -> DataFrame:
 
 def audit(entries: DataFrame, jobs: DataFrame) -> DataFrame:
     """Check each entry against the catalog: no_id, current, replaced, renamed or gone."""
-    entries = materialize(entries)
+    entries = materialize_if_large(entries)
     named = skewed_join(entries, jobs.withColumnRenamed("job_id", "catalog_job_id"), "name", "left")
     ids = jobs.select("job_id", F.lit(True).alias("id_is_listed")).distinct()
     status = (
@@ -35,7 +35,7 @@ def audit(entries: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def history(entries: DataFrame) -> DataFrame:
     """One row for each stretch of files over which a name kept its id. An id that returns starts a new one."""
-    known = materialize(entries.where(F.col("job_id").isNotNull()))
+    known = materialize_if_large(entries.where(F.col("job_id").isNotNull()))
     versions = OrderedGroups(known, "name", "file_name").spans(known, "job_id")
     return versions.select(
         "name",

@@ -169,7 +169,8 @@ def planned_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def deploy_job_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the specs into the catalog, and write the hand-over mapping and the change report."""
     store = output_dir(spark, out_dir)
-    return deploy.deploy(_pages(spark, data_dir), table_path(data_dir, "spec_files"), filesystem.join(store, "mapping"), store)
+    spec_dir, mapping_path = table_path(data_dir, "spec_files"), filesystem.join(store, "mapping")
+    return deploy.deploy(_pages(spark, data_dir), spec_dir, mapping_path, store)
 
 
 def mapping_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +209,11 @@ def unused_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unused_jobs(latest_entries(spark, data_dir), names, launches)
 
 
+def output_path_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specs that write to the same path, and so may overwrite each other's results."""
+    return audits.output_conflicts(specs.winning_specs(_spec_files(spark, data_dir)))
+
+
 def listing_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each walk through the listing from its tokens, and find the incomplete ones."""
     return links.page_chains(_pages(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions import json_values as J
+from tillworks.functions import json_values
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.keyed import latest_by_key
 from tillworks.operators.selection import distinct_names
@@ -27,6 +27,7 @@ def valid_specs(documents: DataFrame) -> DataFrame:
 
 
 def unusable_specs(documents: DataFrame) -> DataFrame:
+    """(file_name, status, document) for every classified file that is corrupt or nameless."""
     return documents.where(F.col("status").isin(CORRUPT, NAMELESS)).select("file_name", "status", "document")
 
 
@@ -46,15 +47,17 @@ def repository_names(files: DataFrame) -> DataFrame:
 
 
 def setting(path: str) -> Column:
-    return J.member(F.parse_json("spec"), path)
+    """The variant at a path such as '$.tasks' in the column ``spec``."""
+    return json_values.member(F.parse_json("spec"), path)
 
 
 def scan_specs(files: DataFrame, out_dir: str) -> DataFrame:
     """Say for each file whether it is used, and write the tables ``used`` and ``quarantine``."""
     documents = materialize(classify_documents(files))
+    winners = latest_by_key(valid_specs(documents), "name", "file_name")
     used, _ = in_parallel(
         files.sparkSession,
-        lambda: table_sink(latest_by_key(valid_specs(documents), "name", "file_name"), filesystem.join(out_dir, "used")),
+        lambda: table_sink(winners, filesystem.join(out_dir, "used")),
         lambda: table_sink(unusable_specs(documents), filesystem.join(out_dir, "quarantine")),
     )
     rivals = skewed_join(documents, used.select("name", F.col("file_name").alias("used_file")), "name", "left")
@@ -72,6 +75,6 @@ def tasks(specs: DataFrame) -> DataFrame:
     return specs.select("name", F.posexplode(elements).alias("task_no", "task")).select(
         "name",
         F.col("task_no").cast("long"),
-        *[J.json_string(J.member("task", path)).alias(name) for name, path in TASK_TEXTS.items()],
-        J.json_integer(J.member("task", "$.timeout_seconds")).alias("timeout_seconds"),
+        *[json_values.json_string(json_values.member("task", path)).alias(name) for name, path in TASK_TEXTS.items()],
+        json_values.json_integer(json_values.member("task", "$.timeout_seconds")).alias("timeout_seconds"),
     )

@@ -9,10 +9,12 @@ def strict_object(text: str) -> str:
 
 
 def string_at(document: str, path: str) -> str:
+    """The value at a path if it is a JSON string."""
     return f"CASE WHEN json_type({document}, '{path}') = 'VARCHAR' THEN json_extract_string({document}, '{path}') END"
 
 
 def integer_at(document: str, path: str) -> str:
+    """The value at a path if it is a JSON integer within 64 bits."""
     value = f"try_cast(json_extract_string({document}, '{path}') AS BIGINT)"
     return f"CASE WHEN json_type({document}, '{path}') IN ('BIGINT', 'UBIGINT') THEN {value} END"
 
@@ -115,7 +117,9 @@ FROM ({CATALOG}) c FULL JOIN ({WINNING_SPECS}) USING (name)
 
 DEPLOYMENT_PLAN = f"SELECT name, action, job_id, file_name FROM ({DEPLOYMENT})"
 
-PLANNED_CHANGES = f"SELECT rpad(action, 7, ' ') || name || ' -> ' || job_id AS line FROM ({DEPLOYMENT}) WHERE action <> 'keep'"
+PLANNED_CHANGES = f"""
+SELECT rpad(action, 7, ' ') || name || ' -> ' || job_id AS line FROM ({DEPLOYMENT}) WHERE action <> 'keep'
+"""
 
 MAPPING_ENTRIES = f"""
 SELECT file_name, name, {integer_at("value", "$")} AS job_id
@@ -157,3 +161,8 @@ FROM ({CATALOG})
 LEFT JOIN (SELECT job_id, max(launched_ts) AS last_launched_ts FROM run_launches GROUP BY job_id) USING (job_id)
 WHERE last_launched_ts IS NULL OR last_launched_ts < (SELECT max(launched_ts) FROM run_launches) - INTERVAL 30 DAY
 """
+
+OUTPUT_PATH_CONFLICTS = f"""
+SELECT output_path, name, count(*) OVER (PARTITION BY output_path) AS n_writers
+FROM (SELECT DISTINCT output_path, name FROM ({SPEC_TASKS}) WHERE output_path <> '') QUALIFY n_writers > 1
+"""

@@ -8,7 +8,7 @@ learned from; ``runs`` is the result of ``launch_outcomes``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import SECONDS_PER_DAY, plus_seconds
+from tillworks.functions.times import minus_days
 from tillworks.operators.joins import skewed_join
 from tillworks.plans.runs.outcomes import SUCCESS, is_bad
 from tillworks.scratch import materialize
@@ -33,11 +33,11 @@ def duration_forecast(launches: DataFrame, runs: DataFrame, days: int = PREDICTE
 
 
 def _predict(launches: DataFrame, runs: DataFrame, target: Column, days: int) -> DataFrame:
-    is_recent = F.col("launched_ts") >= plus_seconds(launches.agg(F.max("launched_ts")).scalar(), -days * SECONDS_PER_DAY)
+    """The launches of the last ``days``, each with a ``prediction`` of the target; null without any history."""
+    is_recent = F.col("launched_ts") >= minus_days(launches.agg(F.max("launched_ts")).scalar(), days)
     history = runs.where(~is_recent).select("job_id", target.alias("y")).where(F.col("y").isNotNull())
-    jobs = materialize(
-        history.groupBy("job_id").agg(F.count("*").alias("n"), F.sum("y").alias("total"), F.sum(F.col("y") ** 2).alias("squares"))
-    )
+    moments = F.count("*").alias("n"), F.sum("y").alias("total"), F.sum(F.col("y") ** 2).alias("squares")
+    jobs = materialize(history.groupBy("job_id").agg(*moments))
     mean, weight = _fit_prior(jobs)
     own = (F.col("total") + weight * mean) / (F.col("n") + weight)
     scored = skewed_join(launches.where(is_recent), jobs, "job_id", "left", sample_from=launches)

@@ -9,7 +9,7 @@ basket is paired with itself.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import SECONDS_PER_DAY, plus_seconds
+from tillworks.functions.times import minus_days
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.keyed import top_k
 from tillworks.operators.ordered import OrderedGroups
@@ -20,60 +20,92 @@ N_TASTES = 12
 N_PASSES = 4
 SMOOTHING_SHARE = 0.05
 PRIOR_CUSTOMERS = 50
-TASTES = range(N_TASTES)
+RANKS_PER_BLOCK = 1_024
 
 
 def training_sales(sales: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
     """The sales with a buyer, a product and a time, without the last ``held_out_days``."""
     usable = sales.where(F.col("cliente_id").isNotNull() & (F.col("producto") != ""))
-    return usable.where(F.col("fecha") < plus_seconds(usable.agg(F.max("fecha")).scalar(), -held_out_days * SECONDS_PER_DAY))
+    return usable.where(F.col("fecha") < minus_days(usable.agg(F.max("fecha")).scalar(), held_out_days))
 
 
 def recommend(sales: DataFrame, n: int = 5) -> DataFrame:
     """(cliente_id, place, producto): each buyer's ``n`` best products among those not bought in ``sales``."""
-    purchases = materialize(sales.groupBy("cliente_id", "producto").agg(F.count("*").alias("times")))
-    customers = _tastes(purchases)
-    ranking = _rank_products(purchases, customers)
-    wanted = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("n_bought") + n)))
-    candidates = skewed_join(wanted, ranking, ["taste", "rank"]).join(purchases, ["cliente_id", "producto"], "left_anti")
-    return top_k(candidates, "cliente_id", ["rank"], n).select("cliente_id", "place", "producto")
-
-
-def _tastes(purchases: DataFrame) -> DataFrame:
-    """(cliente_id, taste, n_bought). At the start, those who keep buying the same uncommon product share a taste."""
-    n_customers = purchases.agg(F.count_distinct("cliente_id")).scalar()
-    rarity = purchases.groupBy("producto").count().select("producto", F.ln((n_customers + 1) / F.col("count")).alias("rarity"))
+    purchases = _purchases(sales)
+    n_customers = purchases.select("cliente_id").distinct().count()
+    customers = _first_tastes(purchases, n_customers)
+    for _ in range(N_PASSES):
+        customers = _better_tastes(purchases, customers)
+    customers = materialize(customers)
+
+    ranking = materialize(_rank_products(purchases, customers, n_customers))
+    choices = top_k(_unbought_ranks(purchases, customers, ranking, n), "cliente_id", ["rank"], n)
+    named = skewed_join(materialize(choices), ranking, ["taste", "rank"])
+    return named.select("cliente_id", "place", "producto")
+
+
+def _purchases(sales: DataFrame) -> DataFrame:
+    """(cliente_id, producto, times, weight), stored in order so that sums per customer shrink before a shuffle."""
+    counted = sales.groupBy("cliente_id", "producto").agg(F.count("*").alias("times"))
+    return materialize(counted.orderBy("cliente_id", "producto").withColumn("weight", F.log2(1 + F.col("times"))))
+
+
+def _first_tastes(purchases: DataFrame, n_customers: int) -> DataFrame:
+    """(cliente_id, taste): at the start, those who keep buying the same uncommon product share a taste."""
+    rarities = purchases.groupBy("producto").agg(F.ln((n_customers + 1) / F.count("*")).alias("rarity"))
     fondness = F.struct((F.col("times") - 1) * F.col("rarity"), "rarity", "producto")
-    favourites = skewed_join(purchases, rarity, "producto").groupBy("cliente_id")
-    customers = favourites.agg(F.pmod(F.xxhash64(F.max(fondness)["producto"]), F.lit(N_TASTES)).alias("taste"))
+    taste = F.pmod(F.xxhash64(F.max(fondness)["producto"]), F.lit(N_TASTES))
+    return skewed_join(purchases, rarities, "producto").groupBy("cliente_id").agg(taste.alias("taste"))
 
-    weight = F.log2(1 + F.col("times"))
-    for _ in range(N_PASSES):
-        profiles = _profiles(purchases, customers, weight)
-        smoothed = [F.col("by_taste")[taste] + F.col("overall") * SMOOTHING_SHARE / N_TASTES for taste in TASTES]
-        totals = profiles.agg(*map(F.sum, smoothed)).first()
-        log_shares = F.array(*[F.ln(mass / total) for mass, total in zip(smoothed, totals)]).alias("log_shares")
-        fits = F.array(*[F.sum(weight * F.col("log_shares")[taste]) for taste in TASTES])
-        customers = (
-            skewed_join(purchases, profiles.select("producto", log_shares), "producto")
-            .groupBy("cliente_id")
-            .agg(fits.alias("fits"), F.count("*").alias("n_bought"))
-            .select("cliente_id", (F.array_position("fits", F.array_max("fits")) - 1).alias("taste"), "n_bought")
-        )
-    return materialize(customers)
+
+def _better_tastes(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """(cliente_id, taste, n_bought): move each customer to the taste under which their purchases are likeliest."""
+    profiles = _profiles(purchases, customers, F.col("weight"))
+    smoothed = [F.col("by_taste")[taste] + F.col("overall") * SMOOTHING_SHARE / N_TASTES for taste in range(N_TASTES)]
+    totals = profiles.agg(*map(F.sum, smoothed)).first()
+    log_shares = F.array(*[F.ln(mass / total) for mass, total in zip(smoothed, totals)]).alias("log_shares")
+    fits = F.array(*[F.sum(F.col("weight") * F.col("log_shares")[taste]) for taste in range(N_TASTES)])
+    return (
+        skewed_join(purchases, profiles.select("producto", log_shares), "producto")
+        .groupBy("cliente_id")
+        .agg(fits.alias("fits"), F.count("*").alias("n_bought"))
+        .select("cliente_id", (F.array_position("fits", F.array_max("fits")) - 1).alias("taste"), "n_bought")
+    )
 
 
 def _profiles(purchases: DataFrame, customers: DataFrame, weight: Column) -> DataFrame:
     """For each product, the summed weight of its purchases ``overall`` and ``by_taste``."""
-    by_taste = F.array(*[F.sum(F.when(F.col("taste") == taste, weight).otherwise(0)) for taste in TASTES])
-    labelled = skewed_join(purchases, customers, "cliente_id")
-    return materialize(labelled.groupBy("producto").agg(F.sum(weight).alias("overall"), by_taste.alias("by_taste")))
+    masses = skewed_join(purchases, customers, "cliente_id").groupBy("producto", "taste")
+    masses = masses.agg(F.sum(weight).alias("mass"))
+    by_taste = [F.sum(F.when(F.col("taste") == taste, F.col("mass")).otherwise(0)) for taste in range(N_TASTES)]
+    profiles = masses.groupBy("producto").agg(F.sum("mass").alias("overall"), F.array(*by_taste).alias("by_taste"))
+    return materialize(profiles)
 
 
-def _rank_products(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+def _rank_products(purchases: DataFrame, customers: DataFrame, n_customers: int) -> DataFrame:
     """(taste, rank, producto) by buyers within the taste. Small tastes lean on general popularity."""
     buyers = _profiles(purchases, customers, F.lit(1))
     scores = buyers.select("producto", "overall", F.posexplode("by_taste").alias("taste", "n_buyers"))
-    score = F.col("n_buyers") + PRIOR_CUSTOMERS * F.col("overall") / max(customers.count(), 1)
+    score = F.col("n_buyers") + PRIOR_CUSTOMERS * F.col("overall") / max(n_customers, 1)
     scores = scores.select(F.col("taste").cast("long"), (-score).alias("demerit"), "producto")
     return OrderedGroups(scores, "taste", ["demerit", "producto"]).numbered(scores, "rank").drop("demerit")
+
+
+def _unbought_ranks(purchases: DataFrame, customers: DataFrame, ranking: DataFrame, n: int) -> DataFrame:
+    """(cliente_id, taste, rank): the first ``n`` ranks that a customer has not bought, in each block of ranks.
+
+    Ranks beyond the number of purchases plus ``n`` cannot matter. Blocks bound what one row gathers.
+    """
+    rank, last_needed = F.col("rank"), F.col("n_bought") + n
+    with_taste = skewed_join(purchases, customers, "cliente_id")
+    bought = skewed_join(with_taste, ranking, ["taste", "producto"]).where(rank <= last_needed)
+    taken = bought.select("cliente_id", "taste", (rank - (rank - 1) % RANKS_PER_BLOCK).alias("start"), "rank")
+    starts = F.explode(F.sequence(F.lit(1), last_needed, F.lit(RANKS_PER_BLOCK))).alias("start")
+    blocks = (
+        taken.unionByName(customers.select("cliente_id", "taste", starts), allowMissingColumns=True)
+        .groupBy("cliente_id", "taste", "start")
+        .agg(F.collect_list("rank").alias("taken"))
+    )
+    n_tried = F.least(F.size("taken") + n, F.lit(RANKS_PER_BLOCK))
+    free = F.array_except(F.sequence("start", F.col("start") + n_tried - 1), "taken")
+    return blocks.select("cliente_id", "taste", F.explode(F.slice(free, 1, n)).alias("rank"))

@@ -26,7 +26,9 @@ def customer_segments(sales: DataFrame, k: int = N_SEGMENTS, threshold: float =
     )
     habits = [F.ln("n_sales"), F.ln("mean_monto"), F.col("kept_share")]
     moments = buyers.agg(*[F.array(F.avg(habit), F.stddev_pop(habit)) for habit in habits]).first()
-    standardised = [(habit - mean) / spread for habit, (mean, spread) in zip(habits, moments) if (spread or 0) > CONSTANT_BELOW]
+    standardised = [
+        (habit - mean) / spread for habit, (mean, spread) in zip(habits, moments) if (spread or 0) > CONSTANT_BELOW
+    ]
     if not standardised:
         return buyers.withColumn("segment", F.lit(0).cast("long"))
 

@@ -4,7 +4,7 @@ A log is one cluster and stream: its distinct chunks in ``seq`` order. No step p
 row or one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.binary import character_boundary, crc_shift, is_base64, utf8_text
@@ -24,11 +24,13 @@ REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 def decoded(chunks: DataFrame) -> DataFrame:
     """Replace ``data`` with its ``bytes`` and a ``status``: ok, or empty or invalid, which have no bytes."""
     data = F.coalesce("data", F.lit(""))
-    judged = chunks.withColumn("status", F.when(data == "", "empty").when(is_base64(data), "ok").otherwise("invalid"))
-    return judged.withColumn("bytes", F.when(F.col("status") == "ok", F.unbase64("data")).otherwise(F.lit(b""))).drop("data")
+    status = F.when(data == "", "empty").when(is_base64(data), "ok").otherwise("invalid")
+    content = F.when(F.col("status") == "ok", F.unbase64("data")).otherwise(F.lit(b""))
+    return chunks.withColumn("status", status).withColumn("bytes", content).drop("data")
 
 
 def in_log_order(chunks: DataFrame, keys: Names = LOG, order_by: Names = "seq") -> OrderedGroups:
+    """Each log's chunks in order. A chunk is as much work as ``CHUNK_WEIGHT`` ordinary rows."""
     return OrderedGroups(chunks, keys, order_by, row_weight=CHUNK_WEIGHT)
 
 
@@ -49,23 +51,36 @@ def decode_log_chunks(
     next, so both can move the cut between them to the same character boundary.
     """
     keys, order = as_list(keys), as_list(order_by)
-    pieces = decoded(chunks).select(*keys, *order, "bytes")
-    placed = in_log_order(chunks, keys, order).scan(
-        pieces.withColumn("size", F.octet_length("bytes")), sums={"offset": F.col("size")}, drop_copies=True
+    pieces = decoded(chunks).select(*keys, *order, "bytes", F.octet_length("bytes").alias("size"))
+    placed = in_log_order(chunks, keys, order).scan(pieces, sums={"offset": F.col("size")}, drop_copies=True)
+
+    start = F.when(F.col("segment_no") > 0, character_boundary("bytes", 0)).otherwise(0)
+    stop = character_boundary("bytes", segment_bytes)
+    segments = _overlapping_segments(placed, keys, segment_bytes).select(
+        *keys,
+        "segment_no",
+        "n_chunks",
+        (F.col("segment_no") * segment_bytes + start).alias("start_offset"),
+        F.substring("bytes", start + 1, stop - start).alias("bytes"),
     )
+    described = {"n_bytes": F.octet_length("bytes").cast("long"), "crc32": F.crc32("bytes"), "text": utf8_text("bytes")}
+    return segments.withColumns(described).drop("bytes")
+
 
-    def segment_of(offset: str):
+def _overlapping_segments(placed: DataFrame, keys: list[str], segment_bytes: int) -> DataFrame:
+    """Cut each log every ``segment_bytes``. Each segment runs ``MAX_CONTINUATION_BYTES`` into the next."""
+
+    def segment_of(offset: str) -> Column:
         return F.expr(f"({offset}) div {segment_bytes}")
 
     touched = F.sequence(
-        segment_of(f"greatest(offset - {MAX_CONTINUATION_BYTES}, 0)"),
-        segment_of("offset + greatest(octet_length(bytes) - 1, 0)"),
+        segment_of(f"greatest(offset - {MAX_CONTINUATION_BYTES}, 0)"), segment_of("offset + greatest(size - 1, 0)")
     )
-    nominal_start = F.col("segment_no") * segment_bytes
-    skipped = F.greatest(nominal_start - F.col("offset"), F.lit(0))
-    room = nominal_start + segment_bytes + MAX_CONTINUATION_BYTES - F.col("offset") - skipped
+    start_in_chunk = F.col("segment_no") * segment_bytes - F.col("offset")
+    skipped = F.greatest(start_in_chunk, F.lit(0))
+    room = start_in_chunk + segment_bytes + MAX_CONTINUATION_BYTES - skipped
     piece = F.nullif(F.substring("bytes", (skipped + 1).cast("int"), room.cast("int")), F.lit(b""))
-    joined = (
+    return (
         placed.withColumn("segment_no", F.explode(touched))
         .withColumn("piece", piece)
         .groupBy(*keys, "segment_no")
@@ -75,12 +90,6 @@ def decode_log_chunks(
         )
     )
 
-    start = F.when(F.col("segment_no") > 0, character_boundary("bytes", 0)).otherwise(0)
-    own = F.substring("bytes", start + 1, character_boundary("bytes", segment_bytes) - start)
-    trimmed = joined.select(*keys, "segment_no", "n_chunks", (nominal_start + start).alias("start_offset"), own.alias("bytes"))
-    described = {"n_bytes": F.octet_length("bytes").cast("long"), "crc32": F.crc32("bytes"), "text": utf8_text("bytes")}
-    return trimmed.withColumns(described).drop("bytes")
-
 
 def manifest(segments: DataFrame) -> DataFrame:
     """Size, CRC-32 and character counts of every whole log, combined from its segments."""

@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.binary import after_last_line_feed, count_line_feeds, utf8_text
 from tillworks.functions.names import name_contains
 from tillworks.functions.text import mask_digits
 from tillworks.functions.times import MICROS_PER_SECOND, epoch_micros, plus_seconds
+from tillworks.operators.joins import skewed_join
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.ranges import top_in_ranges
 from tillworks.plans.logs.chunks import LOG, decoded, in_log_order
 from tillworks.plans.runs.outcomes import DEFAULT_TIMEOUT_S
+from tillworks.scratch import materialize
 
 TAIL_LINES = 20
 LAST_READ_DELAY_S = 10
@@ -32,7 +34,7 @@ def line_blocks(chunks: DataFrame, logs: OrderedGroups, resume: DataFrame | None
     log's final block can lack the closing line feed. To continue logs that were read in part, ``resume``
     gives each one's last ``seq``, its ``n_feeds`` line feeds so far and the ``bytes`` after the last of them.
     """
-    counted = chunks.withColumn("n_feeds", count_line_feeds("bytes"))
+    counted = chunks.select(*LOG, "seq", "ts", "bytes", count_line_feeds("bytes").alias("n_feeds"))
     if resume is not None:
         counted = counted.unionByName(resume, allowMissingColumns=True)
     placed = logs.scan(counted, sums={"n_before": F.col("n_feeds")}, drop_copies=True)
@@ -56,10 +58,11 @@ def line_blocks(chunks: DataFrame, logs: OrderedGroups, resume: DataFrame | None
 
 def read_blocks(chunks: DataFrame) -> DataFrame:
     """The blocks of a table of base64 chunks."""
-    return line_blocks(decoded(chunks).select(*LOG, "seq", "ts", "bytes"), in_log_order(chunks))
+    return line_blocks(decoded(chunks), in_log_order(chunks))
 
 
 def _with_lines(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``lines``. The empty text after a closing line feed is not one."""
     split = blocks.withColumn("parts", F.split(F.replace(utf8_text("bytes"), F.lit("\r\n"), F.lit("\n")), "\n"))
     n_lines = F.size("parts") - (F.element_at("parts", -1) == "").cast("int")
     return split.withColumn("lines", F.slice("parts", 1, n_lines))
@@ -73,6 +76,7 @@ def block_lines(blocks: DataFrame) -> DataFrame:
 
 
 def log_lines(chunks: DataFrame) -> DataFrame:
+    """Every line of every log in a table of base64 chunks."""
     return block_lines(read_blocks(chunks))
 
 
@@ -85,9 +89,9 @@ def search(chunks: DataFrame, phrases: Sequence[str]) -> DataFrame:
     lines = _with_lines(read_blocks(chunks)).select("*", F.posexplode_outer("lines").alias("i", "text"))
     i, text, nothing = F.col("i"), F.col("text"), F.lit(None).cast("string")
 
-    def note(shift: int, line=nothing, before=nothing, after=nothing):
-        line_no = F.col("lines_before") + i + 1 + shift
-        return F.struct(line_no.alias("line_no"), line.alias("line"), before.alias("line_before"), after.alias("line_after"))
+    def note(shift: int, line: Column = nothing, before: Column = nothing, after: Column = nothing) -> Column:
+        line_no = (F.col("lines_before") + i + 1 + shift).alias("line_no")
+        return F.struct(line_no, line.alias("line"), before.alias("line_before"), after.alias("line_after"))
 
     is_hit = reduce(or_, [name_contains(text, phrase) for phrase in phrases])
     notes = F.array(
@@ -126,8 +130,10 @@ def run_windows(runs: DataFrame) -> DataFrame:
 
 def stderr_tails(runs: DataFrame, chunks: DataFrame, n: int = TAIL_LINES) -> DataFrame:
     """For each run, the last ``n`` lines that its cluster wrote to stderr while it ran."""
-    lines = log_lines(chunks.where(F.col("stream") == "stderr"))
+    windows, stderr = materialize(run_windows(runs)), chunks.where(F.col("stream") == "stderr")
+    wanted = skewed_join(stderr, windows.select("cluster_id").distinct(), "cluster_id", "left_semi")
+    lines = block_lines(line_blocks(decoded(wanted), in_log_order(stderr)))
     points = lines.select("cluster_id", "line_no", "line", epoch_micros("ts").alias("at"))
     longest_run = DEFAULT_TIMEOUT_S * MICROS_PER_SECOND
-    tails = top_in_ranges(points, run_windows(runs), "cluster_id", "line_no", "run_id", n, longest_run)
+    tails = top_in_ranges(points, windows, "cluster_id", "line_no", "run_id", n, longest_run)
     return tails.select("run_id", "line_no", "cluster_id", "line")

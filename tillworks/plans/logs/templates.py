@@ -5,11 +5,11 @@ enough other shapes differ from it in that word alone. Masking such words and re
 several variables emerge. Each step is a grouping, and no two shapes are ever compared.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import mask_digits
-from tillworks.functions.times import SECONDS_PER_DAY, epoch_micros, plus_seconds
+from tillworks.functions.times import epoch_micros, minus_days
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.plans.logs.lines import log_lines, run_windows
@@ -21,6 +21,7 @@ RARE_SHARE = 0.005
 NEW_WITHIN_DAYS = 7
 MIN_LIFT = 2.0
 CONFIDENCE_Z = 1.96
+SHAPE = ["log_level", "shape"]
 
 _HEADER = r"\A[^ ]++ ([A-Z]++) [^ ]+: "
 _WORD_OR_GAP = r"[\p{L}\p{M}\p{N}_#\x{FFFD}]++|[^\p{L}\p{M}\p{N}_#\x{FFFD}]++"
@@ -33,25 +34,8 @@ def mine_templates(chunks: DataFrame, failed: DataFrame) -> DataFrame:
     ``lift`` is their share against that of all lines. A template is ``suspicious`` if it is rare or new
     and the lift is at least ``MIN_LIFT`` even at the lower end of its 95% Wilson interval.
     """
-    lines = log_lines(chunks).where(F.trim("line") != "")
-    shaped = lines.select(
-        "cluster_id",
-        "ts",
-        F.regexp_extract("line", _HEADER, 1).alias("log_level"),
-        mask_digits(F.regexp_replace("line", _HEADER, "")).alias("shape"),
-    )
-    moments = ["cluster_id", "ts"]
-    marked = skewed_join(shaped, _failure_moments(chunks, failed), moments, "left", sample_from=chunks)
-    tallies = materialize(
-        marked.groupBy("log_level", "shape", "cluster_id").agg(
-            F.count("*").alias("n_lines"),
-            F.count("in_failure").alias("n_in_failures"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-    )
-    shape = ["log_level", "shape"]
-    templates = skewed_join(tallies, learn_templates(tallies.select(*shape).distinct()), shape)
+    tallies = materialize(_shape_tallies(chunks, failed))
+    templates = skewed_join(tallies, learn_templates(tallies.select(*SHAPE).distinct()), SHAPE)
     totals = templates.groupBy(F.nullif("log_level", F.lit("")).alias("log_level"), "template").agg(
         F.sum("n_lines").alias("n_lines"),
         F.count_distinct("cluster_id").alias("n_clusters"),
@@ -62,6 +46,24 @@ def mine_templates(chunks: DataFrame, failed: DataFrame) -> DataFrame:
     return _flagged(totals, tallies)
 
 
+def _shape_tallies(chunks: DataFrame, failed: DataFrame) -> DataFrame:
+    """Counts and times of the non-blank lines, by level, shape and cluster."""
+    lines = log_lines(chunks).where(F.trim("line") != "")
+    shaped = lines.select(
+        "cluster_id",
+        "ts",
+        F.regexp_extract("line", _HEADER, 1).alias("log_level"),
+        mask_digits(F.regexp_replace("line", _HEADER, "")).alias("shape"),
+    )
+    marked = skewed_join(shaped, _failure_moments(chunks, failed), ["cluster_id", "ts"], "left", sample_from=chunks)
+    return marked.groupBy(*SHAPE, "cluster_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count("in_failure").alias("n_in_failures"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def _failure_moments(chunks: DataFrame, failed: DataFrame) -> DataFrame:
     """The (cluster_id, ts) of the reads during which a failed run was live, by a running count of such runs."""
     reads = chunks.select("cluster_id", epoch_micros("ts").alias("at"), F.lit(0).alias("step"), "ts")
@@ -74,15 +76,18 @@ def _failure_moments(chunks: DataFrame, failed: DataFrame) -> DataFrame:
 
 
 def learn_templates(shapes: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
-    """Add the ``template`` of each distinct (log_level, shape)."""
+    """Add the ``template`` of each distinct (log_level, shape).
+
+    A form is a shape with some of its words masked. Every pass masks more, until one finds nothing to mask.
+    """
     state = shapes.withColumn("tokens", F.regexp_extract_all("shape", F.lit(_WORD_OR_GAP), 0))
+    masked = F.transform("tokens", lambda token, i: F.when(F.array_contains("places", i), VARIABLE).otherwise(token))
     while True:
-        forms = state.withColumn("form", F.xxhash64("log_level", "tokens"))
-        marked = skewed_join(forms, _variable_places(forms, min_variants), "form", "left")
-        masked = F.transform("tokens", lambda token, i: F.when(F.array_contains("places", i), VARIABLE).otherwise(token))
-        state = materialize(marked.select("log_level", "shape", masked.alias("tokens"), F.col("places").isNotNull().alias("changed")))
-        if state.where("changed").isEmpty():
-            return state.select("log_level", "shape", F.array_join("tokens", "").alias("template"))
+        forms = materialize(state.withColumn("form", F.xxhash64("log_level", "tokens")))
+        variables = materialize(_variable_places(forms, min_variants))
+        if variables.isEmpty():
+            return forms.select(*SHAPE, F.array_join("tokens", "").alias("template"))
+        state = skewed_join(forms, variables, "form", "left").select(*SHAPE, masked.alias("tokens"))
 
 
 def _variable_places(forms: DataFrame, min_variants: int) -> DataFrame:
@@ -92,16 +97,22 @@ def _variable_places(forms: DataFrame, min_variants: int) -> DataFrame:
     """
     hashes = F.transform("tokens", lambda token, i: F.xxhash64(token, i))
     whole = F.aggregate(hashes, F.xxhash64("log_level"), lambda total, each: total.bitwiseXOR(each))
-    distinct = forms.select("form", "log_level", "tokens").dropDuplicates(["form"]).withColumn("whole", whole)
-    slots = distinct.select("form", "whole", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("place", "token"))
-    slots = slots.withColumn("context", F.xxhash64(F.col("whole").bitwiseXOR(F.xxhash64("token", "place")), "place"))
-    is_masked = F.col("token") == VARIABLE
-    varying = slots.where(F.col("n_tokens") > 1).groupBy("context").agg(((F.count("*") >= min_variants) | F.bool_or(is_masked)).alias("varies"))
-    found = slots.where(~is_masked).join(varying.where("varies"), "context", "left_semi")
+    context = F.xxhash64(F.col("whole").bitwiseXOR(F.xxhash64("token", "place")), "place")
+    slots = (
+        forms.where(F.size("tokens") > 1)
+        .dropDuplicates(["form"])
+        .withColumn("whole", whole)
+        .select("form", "whole", F.posexplode("tokens").alias("place", "token"))
+        .select("form", "place", context.alias("context"), (F.col("token") == VARIABLE).alias("is_masked"))
+    )
+    varies = (F.count("*") >= min_variants) | F.bool_or("is_masked")
+    varying = slots.groupBy("context").agg(varies.alias("varies")).where("varies")
+    found = skewed_join(slots.where(~F.col("is_masked")), varying, "context", "left_semi")
     return found.groupBy("form").agg(F.collect_list("place").alias("places"))
 
 
 def _flagged(totals: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Compare each template's totals with those of all lines."""
     overall = tallies.agg(
         F.struct(
             F.sum("n_lines").alias("n_lines"),
@@ -109,16 +120,21 @@ def _flagged(totals: DataFrame, tallies: DataFrame) -> DataFrame:
             F.max("last_ts").alias("last_ts"),
         )
     )
-    n, z = F.col("n_lines"), CONFIDENCE_Z
-    share = F.col("n_in_failures") / n
-    lowest_share = (share + z**2 / (2 * n) - z * F.sqrt((share * (1 - share) + z**2 / (4 * n)) / n)) / (1 + z**2 / n)
-    is_rare = n < RARE_SHARE * F.col("overall.n_lines")
-    is_new = F.col("first_ts") > plus_seconds("overall.last_ts", -NEW_WITHIN_DAYS * SECONDS_PER_DAY)
-    goes_with_failures = (F.col("n_in_failures") > 0) & (lowest_share >= MIN_LIFT * F.col("overall.failure_share"))
+    n_lines, usual_share = F.col("n_lines"), F.col("overall.failure_share")
+    share = F.col("n_in_failures") / n_lines
+    is_rare = n_lines < RARE_SHARE * F.col("overall.n_lines")
+    is_new = F.col("first_ts") > minus_days("overall.last_ts", NEW_WITHIN_DAYS)
+    goes_with_failures = (share > 0) & (_wilson_lower_bound(share, n_lines) >= MIN_LIFT * usual_share)
     flags = {
-        "lift": F.try_divide(share, "overall.failure_share"),
+        "lift": F.try_divide(share, usual_share),
         "is_rare": is_rare,
         "is_new": is_new,
         "suspicious": (is_rare | is_new) & goes_with_failures,
     }
     return totals.withColumn("overall", overall.scalar()).withColumns(flags).drop("overall")
+
+
+def _wilson_lower_bound(share: Column, n: Column, z: float = CONFIDENCE_Z) -> Column:
+    """The lowest true share that could plausibly give ``share`` in ``n`` trials."""
+    margin = z * F.sqrt((share * (1 - share) + z**2 / (4 * n)) / n)
+    return (share + z**2 / (2 * n) - margin) / (1 + z**2 / n)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions import json_values as J
+from tillworks.functions import json_values
 from tillworks.functions.columns import once
 from tillworks.functions.text import mask_digits
 from tillworks.functions.times import seconds_between
@@ -15,6 +15,7 @@ EXCERPT_CHARS = 2000
 
 
 def excerpt(n: int = EXCERPT_CHARS) -> Column:
+    """The first ``n`` code points of a run's output."""
     return F.substring("body", 1, n).alias("excerpt")
 
 
@@ -27,9 +28,9 @@ def failure_excerpts(outcomes: DataFrame, outputs: DataFrame, n: int = EXCERPT_C
 
 def failure_reasons(failed: DataFrame, outputs: DataFrame, launches: DataFrame) -> DataFrame:
     """Failed runs grouped by the shape of the error in their output; null if it names none."""
-    J.allow_repeated_keys(outputs.sparkSession)
-    errors = outputs.select("run_id", once(J.strict_field("body", "error")["value"]).alias("error"))
-    reasons = errors.select("run_id", mask_digits(J.json_string("error")).alias("reason")).distinct()
+    json_values.allow_repeated_keys(outputs.sparkSession)
+    errors = outputs.select("run_id", once(json_values.strict_field("body", "error")["value"]).alias("error"))
+    reasons = errors.select("run_id", mask_digits(json_values.json_string("error")).alias("reason")).distinct()
     return (
         failed.join(reasons, "run_id", "left")
         .join(launches, "run_id", "left")

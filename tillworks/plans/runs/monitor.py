@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import skewed_join
@@ -14,12 +14,13 @@ from tillworks.plans.runs.outcomes import (
     DEFAULT_LOG_BASE,
     DEFAULT_TIMEOUT_S,
     FAILED,
+    LAUNCH_ORDER,
     NOT_LAUNCHED,
+    SUCCESS,
     is_bad,
     launch_outcomes,
     resolve_log_paths,
 )
-from tillworks.plans.runs.reliability import LAUNCH_ORDER
 from tillworks.scratch import in_parallel, materialize
 from tillworks.sources import filesystem
 from tillworks.sources.documents import last_entries, parse_mappings
@@ -29,10 +30,13 @@ from tillworks.sources.tables import literal_rows
 
 # The name under which the runner records a job that was started by its id.
 STARTED_BY_ID = "JOB"
+MAPPING_ENTRY = ["mapping_file", "name"]
 
 
 @dataclass(frozen=True)
 class Monitoring:
+    """The stored outcome table, and the number of its runs that failed or timed out."""
+
     outcomes: DataFrame
     n_bad: int
 
@@ -60,20 +64,16 @@ def monitor(
     spark = launches.sparkSession
     if job_id is not None:
         launches = launches.where(F.col("job_id") == job_id)
-        asked = literal_rows(spark, [(STARTED_BY_ID, job_id)], "name string, job_id bigint")
-        unlaunched = asked.join(launches.select("job_id").distinct(), "job_id", "left_anti")
+        asked, asked_by = literal_rows(spark, [(STARTED_BY_ID, job_id)], "name string, job_id bigint"), ["job_id"]
     elif mapping_dir is not None:
         entries = load_mappings(read_folder(spark, mapping_dir), filesystem.join(out_dir, "unreadable"))
-        entry = ["mapping_file", "name"]
-        unlaunched = entries.toDF(*entry, "job_id").join(launches.select(*entry).distinct(), entry, "left_anti")
+        asked, asked_by = entries.withColumnRenamed("file_name", "mapping_file"), MAPPING_ENTRY
     else:
         raise ValueError("Name either the mapping folder or one job id")
 
-    runs = launch_outcomes(launches, polls, timeout_s).join(outputs.select("run_id", excerpt()).distinct(), "run_id", "left")
-    shown = F.when(F.col("outcome") == FAILED, F.col("excerpt")).alias("excerpt")
-    table = runs.select("mapping_file", "name", "run_id", "job_id", "outcome", "cluster_id", shown).unionByName(
-        unlaunched.withColumn("outcome", F.lit(NOT_LAUNCHED)), allowMissingColumns=True
-    )
+    unlaunched = asked.join(launches.select(*asked_by).distinct(), asked_by, "left_anti")
+    launched = _with_excerpts(launch_outcomes(launches, polls, timeout_s), outputs)
+    table = launched.unionByName(unlaunched.withColumn("outcome", F.lit(NOT_LAUNCHED)), allowMissingColumns=True)
     paths = resolve_log_paths(polls, log_base).join(launches, "run_id", "left_semi")
     stored, _ = in_parallel(
         spark,
@@ -86,20 +86,53 @@ def monitor(
     return Monitoring(stored, n_bad)
 
 
-def release_report(mapping_path: str, pages: DataFrame, launches: DataFrame, polls: DataFrame, report_path: str) -> DataFrame:
+def _with_excerpts(runs: DataFrame, outputs: DataFrame) -> DataFrame:
+    joined = runs.join(outputs.select("run_id", excerpt()).distinct(), "run_id", "left")
+    if_failed = F.when(F.col("outcome") == FAILED, F.col("excerpt")).alias("excerpt")
+    return joined.select(*MAPPING_ENTRY, "run_id", "job_id", "outcome", "cluster_id", if_failed)
+
+
+def jobs_to_resume(entries: DataFrame, runs: DataFrame) -> DataFrame:
+    """What is left of each started hand-over: its entries that have neither succeeded nor a run still open.
+
+    The runner gives up at the first bad run, and starting the file again would repeat all jobs before it.
+    ``runs`` is the result of ``launch_outcomes``.
+    """
+    attempts = runs.groupBy(*MAPPING_ENTRY).agg(
+        F.count("*").alias("n_attempts"),
+        F.bool_or(F.col("outcome") == SUCCESS).alias("succeeded"),
+        F.max_by("outcome", F.struct(*LAUNCH_ORDER)).alias("outcome"),
+    )
+    handed = entries.withColumnRenamed("file_name", "mapping_file").where(F.col("job_id").isNotNull())
+    started = skewed_join(handed, runs.select("mapping_file").distinct(), "mapping_file", "left_semi")
+    tried = started.join(attempts, MAPPING_ENTRY, "left").fillna({"n_attempts": 0, "outcome": NOT_LAUNCHED})
+    left = tried.where((F.col("n_attempts") == 0) | (is_bad() & ~F.col("succeeded")))
+    return left.select(*MAPPING_ENTRY, "job_id", "n_attempts", F.col("outcome").alias("last_outcome"))
+
+
+def release_report(
+    mapping_path: str, pages: DataFrame, launches: DataFrame, polls: DataFrame, report_path: str
+) -> DataFrame:
     """The second stage of a release: write the latest run of every job in the mapping that the first left.
 
     It shares only that mapping with the deployment, so it can be restarted alone. It fails if the mapping
     is missing, unfinished or unreadable.
     """
-    spark = pages.sparkSession
-    if not (filesystem.is_file(spark, mapping_path) or filesystem.exists(spark, filesystem.join(mapping_path, "_SUCCESS"))):
-        raise FileNotFoundError(f"No finished mapping at {mapping_path}; deploy first")
-    parsed = materialize(parse_mappings(read_folder(spark, mapping_path)))
+    parsed = _read_hand_over(pages.sparkSession, mapping_path)
+    last_launches = latest_by_key(launches.select("job_id", *LAUNCH_ORDER), "job_id", LAUNCH_ORDER)
+    last_runs = launch_outcomes(last_launches, polls).select("job_id", "run_id", "outcome")
+    report = (
+        skewed_join(last_entries(parsed), last_runs, "job_id", "left", sample_from=parsed)
+        .join(catalog(pages).withColumnRenamed("job_id", "listed_job_id"), "name", "left")
+        .fillna({"outcome": NOT_LAUNCHED})
+    )
+    return table_sink(report.select("name", "listed_job_id", "run_id", "outcome"), report_path)
+
+
+def _read_hand_over(spark: SparkSession, path: str) -> DataFrame:
+    if not (filesystem.is_file(spark, path) or filesystem.exists(spark, filesystem.join(path, "_SUCCESS"))):
+        raise FileNotFoundError(f"No finished mapping at {path}; deploy first")
+    parsed = materialize(parse_mappings(read_folder(spark, path)))
     if broken := parsed.where(~F.col("readable")).first():
         raise ValueError(f"Unreadable mapping: {broken.file_name}")
-
-    latest = launch_outcomes(latest_by_key(launches.select("job_id", *LAUNCH_ORDER), "job_id", LAUNCH_ORDER), polls)
-    released = skewed_join(last_entries(parsed), latest.select("job_id", "run_id", "outcome"), "job_id", "left", sample_from=parsed)
-    report = released.join(catalog(pages).toDF("name", "listed_job_id"), "name", "left").fillna({"outcome": NOT_LAUNCHED})
-    return table_sink(report.select("name", "listed_job_id", "run_id", "outcome"), report_path)
+    return parsed

@@ -14,6 +14,7 @@ from tillworks.functions.times import instant, plus_seconds, seconds_between
 
 SUCCESS, FAILED, TIMEOUT, ACTIVE = "SUCCESS", "FAILED", "TIMEOUT", "ACTIVE"
 UNPOLLED, NOT_LAUNCHED = "UNPOLLED", "NOT_LAUNCHED"
+LAUNCH_ORDER = ["launched_ts", "run_id"]
 
 # The runner's settings: the only state that ends a run, how long it waits, and where logs go by default.
 TERMINATED = "TERMINATED"
@@ -31,10 +32,12 @@ def first_poll(condition: Column, *fields: Column | str) -> Column:
 
 
 def has_cluster() -> Column:
+    """True for a poll that names a cluster."""
     return F.col("cluster_instance.cluster_id") != ""
 
 
 def is_bad() -> Column:
+    """True for a run that failed or timed out."""
     return F.col("outcome").isin(FAILED, TIMEOUT)
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.plans.catalog.deploy import deploy
 from tillworks.plans.catalog.listing import catalog
 from tillworks.plans.catalog.specs import winning_specs
-from tillworks.plans.runs import diagnosis, monitor, outcomes, reliability
+from tillworks.plans.runs import capacity, diagnosis, monitor, outcomes, reliability
 from tillworks.scratch import output_dir
 from tillworks.sources import filesystem
+from tillworks.sources.documents import mapping_scan
 from tillworks.sources.folders import read_packed
 from tillworks.sources.tables import read_table, read_tables, table_path
 
@@ -20,6 +21,11 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.launch_outcomes(*read_tables(spark, data_dir, "run_launches", "run_polls"))
 
 
+def _jobs_and_specs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    pages, files = read_table(spark, data_dir, "listing_pages"), read_packed(spark, data_dir, "spec_files")
+    return catalog(pages), winning_specs(files)
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per run, with its times and first cluster."""
     return outcomes.run_outcomes(_polls(spark, data_dir))
@@ -41,7 +47,14 @@ def monitor_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return monitor.monitor(*tables, output_dir(spark, out_dir), table_path(data_dir, "mapping_files")).outcomes
 
 
-def deploy_then_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_deploy: bool = False) -> DataFrame:
+def jobs_to_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs of each started hand-over that still have to run, so that a retry can skip the others."""
+    return monitor.jobs_to_resume(mapping_scan(spark, table_path(data_dir, "mapping_files")), _runs(spark, data_dir))
+
+
+def deploy_then_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, skip_deploy: bool = False
+) -> DataFrame:
     """Deploy the specs, pass the mapping on through a file, and report each deployed job's latest run."""
     store = output_dir(spark, out_dir)
     mapping_path = filesystem.join(store, "mapping")
@@ -54,7 +67,8 @@ def deploy_then_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
 def failure_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed run with its result, its page link and the start of its output."""
     failed, outputs = outcomes.failed_runs(_polls(spark, data_dir)), read_table(spark, data_dir, "run_outputs")
-    return diagnosis.failure_excerpts(failed, outputs).select("run_id", "result_state", "run_page_url", "excerpt", "truncated")
+    excerpts = diagnosis.failure_excerpts(failed, outputs)
+    return excerpts.select("run_id", "result_state", "run_page_url", "excerpt", "truncated")
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +109,20 @@ def approx_run_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def job_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed job's peak of simultaneous runs against the limit in its spec."""
-    pages, launches, polls = read_tables(spark, data_dir, "listing_pages", "run_launches", "run_polls")
-    specs = winning_specs(read_packed(spark, data_dir, "spec_files"))
-    return reliability.concurrency_against_limits(catalog(pages), specs, reliability.peak_runs(launches, polls))
+    peaks = capacity.peak_runs(*read_tables(spark, data_dir, "run_launches", "run_polls"))
+    return capacity.concurrency_against_limits(*_jobs_and_specs(spark, data_dir), peaks)
+
+
+def task_timeout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the task timeouts in each deployed job's spec fit its runs and the runner's patience."""
+    return capacity.timeouts_against_durations(*_jobs_and_specs(spark, data_dir), _runs(spark, data_dir))
+
+
+def cluster_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each cluster was busy and idle, and how many runs it carried at once."""
+    return capacity.cluster_usage(run_outcomes(spark, data_dir))
 
 
 def shared_cluster_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs that share clusters, and so must be moved or maintained together."""
-    return reliability.cluster_groups(*read_tables(spark, data_dir, "run_launches", "run_polls"))
+    return capacity.cluster_groups(*read_tables(spark, data_dir, "run_launches", "run_polls"))

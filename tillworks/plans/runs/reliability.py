@@ -5,16 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.json_values import json_integer
-from tillworks.operators.graph import connected_components
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.sketches import percentiles
-from tillworks.plans.catalog.specs import setting
-from tillworks.plans.runs.outcomes import FAILED, SUCCESS, TIMEOUT, has_cluster, is_bad
-from tillworks.scratch import materialize
-
-LAUNCH_ORDER = ["launched_ts", "run_id"]
+from tillworks.plans.runs.outcomes import FAILED, LAUNCH_ORDER, SUCCESS, TIMEOUT, is_bad
+from tillworks.scratch import materialize, materialize_if_large
 
 
 def job_reliability(runs: DataFrame) -> DataFrame:
@@ -40,7 +35,7 @@ def duration_quantiles(runs: DataFrame, percents: Sequence[int] = (50, 95, 99))
 def failure_streaks(runs: DataFrame) -> DataFrame:
     """Each job's stretches of bad runs, and the launch that ended them. Open runs neither join nor break one."""
     finished = runs.where(is_bad() | (F.col("outcome") == SUCCESS))
-    finished = materialize(finished.select("job_id", *LAUNCH_ORDER, is_bad().alias("is_bad")))
+    finished = materialize_if_large(finished.select("job_id", *LAUNCH_ORDER, is_bad().alias("is_bad")))
     spans = OrderedGroups(finished, "job_id", LAUNCH_ORDER).spans(finished, "is_bad")
     return spans.where("is_bad").select(
         "job_id",
@@ -53,14 +48,16 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
 
 def handover_verdicts(runs: DataFrame) -> DataFrame:
     """For each hand-over file, where a runner that gives up at the first bad run stops, and its exit code."""
-    handed = materialize(runs.where(F.col("mapping_file").isNotNull()).select("mapping_file", *LAUNCH_ORDER, "name", "outcome"))
-    stops = handed.where(is_bad()).groupBy("mapping_file").agg(F.min(F.struct(*LAUNCH_ORDER, "name", "outcome")).alias("stop"))
+    launch = [*LAUNCH_ORDER, "name", "outcome"]
+    handed = materialize(runs.where(F.col("mapping_file").isNotNull()).select("mapping_file", *launch))
+    stops = handed.where(is_bad()).groupBy("mapping_file").agg(F.min(F.struct(*launch)).alias("stop"))
     no_stop = F.col("stop").isNull()
     before_stop = no_stop | (F.struct(*LAUNCH_ORDER) < F.struct("stop.launched_ts", "stop.run_id"))
+    has_passed = before_stop & (F.col("outcome") == SUCCESS)
     totals = (
         skewed_join(handed, stops, "mapping_file", "left")
         .groupBy("mapping_file", "stop")
-        .agg(F.count("*").alias("n_launches"), F.count_if(before_stop & (F.col("outcome") == SUCCESS)).alias("n_passed"))
+        .agg(F.count("*").alias("n_launches"), F.count_if(has_passed).alias("n_passed"))
     )
     return totals.select(
         "mapping_file",
@@ -69,38 +66,3 @@ def handover_verdicts(runs: DataFrame) -> DataFrame:
         *[F.col("stop")[name].alias(f"stop_{name}") for name in ("run_id", "name", "outcome")],
         F.when(~no_stop, 1).when(F.col("n_passed") == F.col("n_launches"), 0).cast("long").alias("exit_code"),
     )
-
-
-def peak_runs(launches: DataFrame, polls: DataFrame) -> DataFrame:
-    """For each job, the most runs that were live at once; a run lives from its launch until its last poll.
-
-    A running sum over starts (+1) and ends (-1) finds the peak without comparing runs with each other.
-    """
-    last_polls = polls.groupBy("run_id").agg(F.max("ts").alias("last_ts"))
-    lives = launches.join(last_polls, "run_id").where(F.col("last_ts") > F.col("launched_ts"))
-    steps = lives.select("job_id", F.explode(F.create_map("launched_ts", F.lit(1), "last_ts", F.lit(-1))).alias("ts", "step"))
-    instants = steps.groupBy("job_id", "ts").agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_started"))
-    timeline = OrderedGroups(launches.withColumnRenamed("launched_ts", "ts"), "job_id", "ts")
-    return (
-        timeline.scan(instants, sums={"n_live": F.col("change")})
-        .groupBy("job_id")
-        .agg(F.sum("n_started").alias("n_runs"), F.max(F.col("n_live") + F.col("change")).alias("peak_runs"))
-    )
-
-
-def concurrency_against_limits(jobs: DataFrame, specs: DataFrame, peaks: DataFrame) -> DataFrame:
-    """Compare each deployed job's peak with the ``max_concurrent_runs`` of its spec."""
-    limits = specs.select("name", json_integer(setting("$.max_concurrent_runs")).alias("max_concurrent_runs"))
-    deployed = materialize(jobs.join(limits, "name"))
-    exceeded = F.coalesce(F.col("peak_runs") > F.col("max_concurrent_runs"), F.lit(False))
-    return skewed_join(deployed, peaks, "job_id").select(
-        "name", "job_id", "n_runs", "peak_runs", "max_concurrent_runs", exceeded.alias("exceeded")
-    )
-
-
-def cluster_groups(launches: DataFrame, polls: DataFrame) -> DataFrame:
-    """Group the jobs that a chain of shared clusters ties together. A job without a cluster stands alone."""
-    placements = polls.where(has_cluster()).select("run_id", "cluster_instance.cluster_id").distinct()
-    uses = skewed_join(placements, launches.select("run_id", "job_id"), "run_id", sample_from=polls).drop("run_id")
-    links = uses.unionByName(launches.select("job_id"), allowMissingColumns=True)
-    return connected_components(links, "job_id", "cluster_id").toDF("job_id", "group_id", "n_jobs", "n_clusters")

@@ -1,6 +1,14 @@
 """What the queries about runs return, in plain DuckDB SQL. The tests compare each query with its statement."""
 
-from tillworks.plans.catalog.sql import CATALOG, MAPPING_ENTRIES, WINNING_SPECS, integer_at, strict_object, string_at
+from tillworks.plans.catalog.sql import (
+    CATALOG,
+    MAPPING_ENTRIES,
+    SPEC_TASKS,
+    WINNING_SPECS,
+    integer_at,
+    strict_object,
+    string_at,
+)
 
 NUMBERED_POLLS = """
 SELECT run_id, ts, state.life_cycle_state, state.result_state, run_page_url,
@@ -60,6 +68,15 @@ SELECT file_name, name, NULL, job_id, 'NOT_LAUNCHED', NULL, NULL FROM ({MAPPING_
 WHERE NOT EXISTS (FROM run_launches l WHERE l.mapping_file = m.file_name AND l.name = m.name)
 """
 
+JOBS_TO_RESUME = f"""
+SELECT file_name AS mapping_file, m.name, m.job_id, count(run_id) AS n_attempts,
+       coalesce(last(outcome ORDER BY launched_ts, run_id), 'NOT_LAUNCHED') AS last_outcome
+FROM ({MAPPING_ENTRIES}) m LEFT JOIN ({LAUNCH_OUTCOMES}) l ON l.mapping_file = m.file_name AND l.name = m.name
+WHERE m.job_id IS NOT NULL AND file_name IN (SELECT mapping_file FROM run_launches)
+GROUP BY file_name, m.name, m.job_id
+HAVING count(*) FILTER (outcome = 'SUCCESS') = 0 AND last_outcome IN ('FAILED', 'TIMEOUT', 'NOT_LAUNCHED')
+"""
+
 RELEASE_REPORT = f"""
 SELECT s.name, job_id AS listed_job_id, run_id, coalesce(outcome, 'NOT_LAUNCHED') AS outcome
 FROM ({WINNING_SPECS}) s LEFT JOIN ({CATALOG}) USING (name) LEFT JOIN ({LAUNCH_OUTCOMES}) USING (job_id)
@@ -67,7 +84,8 @@ QUALIFY row_number() OVER (PARTITION BY s.name ORDER BY launched_ts DESC, run_id
 """
 
 FAILURE_EXCERPTS = f"""
-SELECT run_id, result_state, run_page_url, excerpt, coalesce(length(body) > 2000, false) AS truncated FROM ({FAILED_RUNS})
+SELECT run_id, result_state, run_page_url, excerpt, coalesce(length(body) > 2000, false) AS truncated
+FROM ({FAILED_RUNS})
 """
 
 FAILURE_REASONS = f"""
@@ -97,7 +115,8 @@ FROM numbered GROUP BY run_id, span_no, life_cycle_state
 
 JOB_RELIABILITY = f"""
 SELECT job_id, count(*) FILTER (outcome = 'SUCCESS') AS n_success, count(*) FILTER (outcome = 'FAILED') AS n_failed,
-       count(*) FILTER (outcome = 'TIMEOUT') AS n_timeout, count(*) FILTER (outcome IN ('ACTIVE', 'UNPOLLED')) AS n_open,
+       count(*) FILTER (outcome = 'TIMEOUT') AS n_timeout,
+       count(*) FILTER (outcome IN ('ACTIVE', 'UNPOLLED')) AS n_open,
        n_success / nullif(n_success + n_failed + n_timeout, 0) AS success_rate, avg(duration_s) AS mean_success_s
 FROM ({LAUNCH_OUTCOMES}) GROUP BY job_id
 """
@@ -130,9 +149,35 @@ WITH lives AS (
 peaks AS (
     SELECT job_id, count(*) AS n_runs,
            max((SELECT count(*) FROM lives b
-                WHERE b.job_id = a.job_id AND b.launched_ts <= a.launched_ts AND a.launched_ts < b.last_ts)) AS peak_runs
+                WHERE b.job_id = a.job_id
+                  AND b.launched_ts <= a.launched_ts AND a.launched_ts < b.last_ts)) AS peak_runs
     FROM lives a GROUP BY job_id)
 SELECT name, job_id, n_runs, peak_runs, {integer_at("document", "$.max_concurrent_runs")} AS max_concurrent_runs,
        coalesce(peak_runs > max_concurrent_runs, false) AS exceeded
 FROM ({WINNING_SPECS}) JOIN ({CATALOG}) USING (name) JOIN peaks USING (job_id)
 """
+
+TASK_TIMEOUT_AUDIT = f"""
+SELECT name, job_id, allowed_s, longest_s,
+       CASE WHEN allowed_s IS NULL THEN 'no_limit' WHEN allowed_s > 7200 THEN 'outlasts_runner'
+            WHEN longest_s IS NULL THEN 'untested' WHEN longest_s < 0.8 * allowed_s THEN 'ok'
+            ELSE 'tight' END AS verdict
+FROM (SELECT name, CASE WHEN min(coalesce(timeout_seconds, 0)) > 0 THEN sum(timeout_seconds)::DOUBLE END AS allowed_s
+      FROM ({SPEC_TASKS}) GROUP BY name)
+JOIN ({CATALOG}) USING (name)
+LEFT JOIN (SELECT job_id, max(duration_s) AS longest_s FROM ({LAUNCH_OUTCOMES}) GROUP BY job_id) USING (job_id)
+"""
+
+CLUSTER_USAGE = f"""
+WITH lives AS (
+    SELECT cluster_id, epoch_us(start_ts) AS start, epoch_us(end_ts) AS stop,
+           max(epoch_us(end_ts)) OVER (
+               PARTITION BY cluster_id ORDER BY start_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+    FROM ({_RUNS}) WHERE cluster_id IS NOT NULL AND start_ts < end_ts)
+SELECT cluster_id, count(*) AS n_runs,
+       max((SELECT count(*) FROM lives b
+            WHERE b.cluster_id = a.cluster_id AND b.start <= a.start AND a.start < b.stop)) AS peak_runs,
+       sum(greatest(stop - greatest(start, busy_until), 0)) / 1e6 AS busy_s,
+       sum(greatest(start - busy_until, 0)) / 1e6 AS idle_s
+FROM lives a GROUP BY cluster_id
+"""

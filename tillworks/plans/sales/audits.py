@@ -1,26 +1,26 @@
-"""What the report's join drops silently, and what it multiplies."""
+"""What the deliveries repeat or bring late, and what the report's join drops silently or multiplies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import DEFAULT_THRESHOLD, reaches, sum_if
 from tillworks.operators.selection import threshold_filter
-from tillworks.plans.sales.weights import with_customer_rows
+from tillworks.plans.sales.editions import SALE_IDENTITY
+from tillworks.plans.sales.weights import with_weights
 
 
 def reconciliation(sales: DataFrame, customers: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Account for every sale by day: reported, or why not, and how many joined rows it became."""
-    by_amount = (
-        F.when(reaches("monto", threshold), "reported")
+    reason = (
+        F.when(F.col("weight") == 0, "no_customer")
+        .when(reaches("monto", threshold), "reported")
         .when(F.col("monto") < threshold, "below_threshold")
         .otherwise("no_amount")
     )
-    totals = sales.groupBy("cliente_id", F.to_date("fecha").alias("sale_date"), by_amount.alias("by_amount")).count()
-    reason = F.when(F.col("n_customer_rows") == 0, "no_customer").otherwise(F.col("by_amount"))
     return (
-        with_customer_rows(totals, customers, sales)
-        .groupBy("sale_date", reason.alias("reason"))
-        .agg(F.sum("count").alias("n_sales"), F.sum(F.col("count") * F.col("n_customer_rows")).alias("n_pairs"))
+        with_weights(sales, customers)
+        .groupBy(F.to_date("fecha").alias("sale_date"), reason.alias("reason"))
+        .agg(F.count("*").alias("n_sales"), F.sum("weight").alias("n_pairs"))
     )
 
 
@@ -53,3 +53,38 @@ def duplicate_customer_ids(sales: DataFrame, customers: DataFrame, threshold: fl
         (n_kept * surplus).alias("extra_rows"),
         (F.coalesce("kept_monto", F.lit(0)) * surplus).alias("extra_monto"),
     )
+
+
+def delivery_repeats(sales: DataFrame) -> DataFrame:
+    """Split each delivery's rows into new sales, sales sent again from an earlier place, and doubled rows."""
+    sizes = sales.groupBy("lote").agg(F.count("*").alias("n_rows"), F.count_distinct("pos").alias("n_places"))
+    first_deliveries = sales.groupBy(*SALE_IDENTITY).agg(F.min("lote").alias("lote"))
+    news = first_deliveries.groupBy("lote").agg(F.count("*").alias("n_new"))
+    counts = sizes.join(news, "lote", "left").fillna({"n_new": 0})
+    return counts.select(
+        "lote",
+        "n_rows",
+        "n_new",
+        (F.col("n_places") - F.col("n_new")).alias("n_resent"),
+        (F.col("n_rows") - F.col("n_places")).alias("n_doubled"),
+    )
+
+
+def lateness(sales: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Sales by how many days they lie before the newest sale of their delivery; null for undated ones.
+
+    This shows how long a day's report stays incomplete, and how much of its amount is still to come.
+    """
+    days = sales.groupBy("lote", F.to_date("fecha").alias("sale_date")).agg(
+        F.count("*").alias("n_sales"), sum_if(reaches("monto", threshold), "monto").alias("kept_monto")
+    )
+    days_late = F.date_diff(F.max("sale_date").over(Window.partitionBy("lote")), "sale_date")
+    return (
+        days.withColumn("days_late", days_late.cast("long"))
+        .groupBy("days_late")
+        .agg(
+            F.count("*").alias("n_deliveries"),
+            F.sum("n_sales").alias("n_sales"),
+            F.sum("kept_monto").alias("kept_monto"),
+        )
+    )

@@ -65,7 +65,9 @@ def check_deliveries(customer_files: DataFrame, sales_files: DataFrame) -> DataF
     )
 
     def verdicts(kind: str, records: DataFrame) -> DataFrame:
-        per_file = records.groupBy("file_name").agg(status.alias("status"), n_good.alias("n_good"), n_bad.alias("n_bad"))
+        per_file = records.groupBy("file_name").agg(
+            status.alias("status"), n_good.alias("n_good"), n_bad.alias("n_bad")
+        )
         return per_file.select(F.lit(kind).alias("kind"), "*")
 
     customers = verdicts("clientes", deliveries.csv_records(customer_files))

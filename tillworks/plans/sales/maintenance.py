@@ -13,7 +13,7 @@ from tillworks.operators.ordered import OrderedGroups
 from tillworks.operators.selection import threshold_filter
 from tillworks.plans.sales.customers import customer_table, delivered_customers
 from tillworks.plans.sales.report import sales_report
-from tillworks.plans.sales.weights import with_customer_rows
+from tillworks.plans.sales.weights import weighted_count, with_weights
 from tillworks.scratch import materialize
 from tillworks.sources import deliveries, filesystem
 from tillworks.sources.parameters import ReportParameters
@@ -55,13 +55,11 @@ class IncrementalReport:
         return running.withColumn("filtradas_to_date", F.col("earlier") + F.col("filas_filtradas")).drop("earlier")
 
     def _count(self, sales: DataFrame, customers: DataFrame) -> DataFrame:
-        per_buyer = sales.groupBy("lote", "cliente_id").agg(
-            F.count("*").alias("n_sales"), F.count_if(reaches("monto", self.threshold)).alias("n_kept")
-        )
-        return with_customer_rows(per_buyer, customers, sales).groupBy("lote").agg(
-            F.sum("n_sales").alias("n_sales"),
-            F.sum(F.col("n_sales") * F.col("n_customer_rows")).alias("filas_procesadas"),
-            F.sum(F.col("n_kept") * F.col("n_customer_rows")).alias("filas_filtradas"),
+        per_delivery = with_weights(sales, customers).groupBy("lote")
+        return per_delivery.agg(
+            F.count("*").alias("n_sales"),
+            F.sum("weight").alias("filas_procesadas"),
+            weighted_count(reaches("monto", self.threshold)).alias("filas_filtradas"),
         )
 
     def _finish_last_increment(self, sales: DataFrame, customers: DataFrame) -> None:

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.amounts import discount, reaches
 from tillworks.operators.joins import inner_join
 from tillworks.operators.selection import run_counts, threshold_filter
-from tillworks.plans.sales import audits, customers, estimates, loads, maintenance, report, summaries
+from tillworks.plans.sales import audits, customers, editions, estimates, loads, maintenance, report, summaries
 from tillworks.plans.sales.report import ReportFolders
 from tillworks.scratch import output_dir
 from tillworks.sources import filesystem
-from tillworks.sources.folders import read_packed
+from tillworks.sources.folders import read_packed, scan_folder
+from tillworks.sources.parameters import load_parameters
 from tillworks.sources.scans import csv_scan
 from tillworks.sources.sinks import csv_report_sink, run_log_sink, run_log_text, table_sink
 from tillworks.sources.tables import read_table, read_tables, read_whole_table, table_path
@@ -35,7 +36,7 @@ def _report_folders(spark: SparkSession, out_dir: str | None) -> ReportFolders:
 
 def sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the threshold report of the loaded sales and customers as CSV, then its run log."""
-    params = report.load_parameters(spark, table_path(data_dir, "param_files"))
+    params = load_parameters(spark, table_path(data_dir, "param_files"))
     return report.publish_report(*_with_all_columns(spark, data_dir), params, _report_folders(spark, out_dir))
 
 
@@ -51,8 +52,8 @@ def sales_report_inferred_schema(spark: SparkSession, data_dir: str, out_dir: st
 
 def sales_report_per_config(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every parameter file, and write the report and run log that each usable one asks for."""
-    configs = read_packed(spark, data_dir, "param_files")
-    return report.report_per_config(configs, *_with_all_columns(spark, data_dir), output_dir(spark, out_dir))
+    configs = scan_folder(spark, table_path(data_dir, "param_files"))
+    return editions.report_per_config(configs, *_with_all_columns(spark, data_dir), output_dir(spark, out_dir))
 
 
 def sales_report_in_order(
@@ -60,12 +61,12 @@ def sales_report_in_order(
 ) -> DataFrame:
     """Export the report in the order in which the sales arrived."""
     folder = _report_folders(spark, out_dir).reports
-    return report.report_in_order(*_sales_and_customers(spark, data_dir), folder, single_file=single_file)
+    return editions.report_in_order(*_sales_and_customers(spark, data_dir), folder, single_file=single_file)
 
 
 def sales_report_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a discounted report without repeated sales or repeated customers."""
-    return report.clean_report(*_sales_and_customers(spark, data_dir), output_dir(spark, out_dir))
+    return editions.clean_report(*_sales_and_customers(spark, data_dir), output_dir(spark, out_dir))
 
 
 def sales_report_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,7 +124,8 @@ def sales_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def written_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write run.log, and return the lines that a reader of the file gets."""
-    path = run_log_sink(report.report_counts(*_sales_and_customers(spark, data_dir)), _report_folders(spark, out_dir).logs)
+    counts = report.report_counts(*_sales_and_customers(spark, data_dir))
+    path = run_log_sink(counts, _report_folders(spark, out_dir).logs)
     return spark.read.text(filesystem.literal_path(path)).toDF("line")
 
 
@@ -163,6 +165,21 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_customer_ids(*_sales_and_customers(spark, data_dir))
 
 
+def delivery_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's rows are new sales, sales sent again, or doubled rows."""
+    return audits.delivery_repeats(read_table(spark, data_dir, "ventas"))
+
+
+def sales_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late sales arrive, and so how long a day's report stays incomplete."""
+    return audits.lateness(read_table(spark, data_dir, "ventas"))
+
+
+def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the report would hold at each of several thresholds."""
+    return summaries.threshold_sensitivity(*_sales_and_customers(spark, data_dir))
+
+
 def discount_cost_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the discount costs per product on reported sales."""
     return summaries.discount_cost_by_product(*_sales_and_customers(spark, data_dir))

@@ -1,30 +1,26 @@
 """The threshold report: which sales reached the threshold, and who made them."""
 
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillworks.functions.amounts import DEFAULT_THRESHOLD, discount, reaches
+from tillworks.functions.amounts import DEFAULT_THRESHOLD, reaches
 from tillworks.functions.columns import verbatim
 from tillworks.functions.text import empty_as_null
-from tillworks.operators.joins import inner_join, join_multiplicity, require_columns, skewed_join
-from tillworks.operators.ordered import OrderedGroups
+from tillworks.operators.joins import inner_join, join_multiplicity, require_columns
 from tillworks.operators.selection import threshold_filter
-from tillworks.plans.sales.customers import current_customers
 from tillworks.scratch import in_parallel, materialize
 from tillworks.sources import deliveries, filesystem
-from tillworks.sources.folders import is_packed, read_folder
+from tillworks.sources.deliveries import CUSTOMER_FIELDS, SALE_FIELDS
+from tillworks.sources.folders import read_folder
 from tillworks.sources.inference import infer_csv_records, infer_json_records
-from tillworks.sources.parameters import ReportParameters, read_all_parameters, read_parameters
+from tillworks.sources.parameters import ReportParameters, load_parameters
 from tillworks.sources.sinks import check_output_name, csv_report_sink, run_log_sink, table_sink
 from tillworks.sources.tables import literal_rows
 
-REPORT_COLUMNS = [*deliveries.SALE_FIELDS, *deliveries.CUSTOMER_FIELDS]
-SALE_IDENTITY = ["cliente_id", "producto", "monto", "fecha"]
+REPORT_COLUMNS = [*SALE_FIELDS, *CUSTOMER_FIELDS]
 COUNTS_SCHEMA = "filas_procesadas bigint, filas_filtradas bigint"
 
 
@@ -38,6 +34,7 @@ class ReportFolders:
 
     @classmethod
     def under(cls, out_dir: str) -> "ReportFolders":
+        """The three folders side by side in ``out_dir``."""
         return cls(*[filesystem.join(out_dir, name) for name in ("reports", "logs", "quarantine")])
 
 
@@ -58,9 +55,11 @@ def count_pairs(sales: DataFrame, customers: DataFrame, thresholds: list[float])
     Sales are counted per customer and multiplied by that customer's rows, so no pair is ever formed.
     """
     kept = {f"kept_{i}": F.count_if(reaches("monto", threshold)) for i, threshold in enumerate(thresholds)}
-    per_buyer = sales.groupBy("cliente_id").agg(F.count("*").alias("n_sales"), *[kept[name].alias(name) for name in kept])
+    per_buyer = sales.groupBy("cliente_id").agg(
+        F.count("*").alias("n_sales"), *[count.alias(name) for name, count in kept.items()]
+    )
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.coalesce(F.sum(F.col(name) * F.col("n_matches")), F.lit(0))
 
     weighted = join_multiplicity(per_buyer, customers, "cliente_id", "id")
@@ -79,25 +78,19 @@ def as_written(report: DataFrame) -> DataFrame:
     return report.withColumns({name: empty_as_null(verbatim(name)) for name in texts})
 
 
-def publish_report(sales: DataFrame, customers: DataFrame, params: ReportParameters, folders: ReportFolders) -> DataFrame:
+def publish_report(
+    sales: DataFrame, customers: DataFrame, params: ReportParameters, folders: ReportFolders
+) -> DataFrame:
     """Write the report and, only once it is complete, the run log. Returns the report's rows."""
     check_output_name(params.report_name)
-    report = as_written(sales_report(sales, customers, params))
+    report = sales_report(sales, customers, params)
     _, counts = in_parallel(
         sales.sparkSession,
         lambda: csv_report_sink(report, folders.reports, params.report_name),
         lambda: report_counts(sales, customers, params.threshold),
     )
     run_log_sink(counts, folders.logs)
-    return report
-
-
-def load_parameters(spark: SparkSession, path: str) -> ReportParameters:
-    """The parameters in the YAML file at ``path`` or, if that is a folder, in its base.yaml."""
-    files = read_folder(spark, path)
-    if is_packed(path) or not filesystem.is_file(spark, path):
-        return read_parameters(files)
-    return read_parameters(files, str(path).rpartition("/")[2])
+    return as_written(report)
 
 
 def report_from_files(
@@ -110,9 +103,9 @@ def report_from_files(
         lambda: materialize(deliveries.csv_records(read_folder(spark, customers_dir))),
         lambda: materialize(deliveries.json_records(read_folder(spark, sales_dir))),
     )
-    write_quarantine(customers, sales, folders)
-    good_sales = deliveries.good_records(sales).select(*deliveries.SALE_FIELDS)
-    good_customers = deliveries.good_records(customers).select(*deliveries.CUSTOMER_FIELDS)
+    _write_quarantine(customers, sales, folders)
+    good_sales = deliveries.good_records(sales).select(*SALE_FIELDS)
+    good_customers = deliveries.good_records(customers).select(*CUSTOMER_FIELDS)
     return publish_report(good_sales, good_customers, params, folders)
 
 
@@ -123,99 +116,18 @@ def report_with_inferred_schema(
     params = load_parameters(spark, params_path)
     customers, sales = in_parallel(
         spark,
-        lambda: infer_csv_records(read_folder(spark, customers_dir), ["id"]),
-        lambda: infer_json_records(read_folder(spark, sales_dir), ["cliente_id", "monto"]),
+        lambda: materialize(infer_csv_records(read_folder(spark, customers_dir), ["id"])),
+        lambda: materialize(infer_json_records(read_folder(spark, sales_dir), ["cliente_id", "monto"])),
     )
-    write_quarantine(customers, sales, folders)
-    good_sales, good_customers = (deliveries.good_records(each).select("record.*") for each in (sales, customers))
-    usual_first = [name for name in dict.fromkeys([*deliveries.SALE_FIELDS, *good_sales.columns]) if name in good_sales.columns]
-    return publish_report(good_sales.select(*map(verbatim, usual_first)), good_customers, params, folders)
+    _write_quarantine(customers, sales, folders)
+    good_sales = deliveries.good_records(sales).select("record.*")
+    good_customers = deliveries.good_records(customers).select("record.*")
+    usual = [name for name in SALE_FIELDS if name in good_sales.columns]
+    extra = [name for name in good_sales.columns if name not in SALE_FIELDS]
+    return publish_report(good_sales.select(*map(verbatim, usual + extra)), good_customers, params, folders)
 
 
-def write_quarantine(customer_records: DataFrame, sale_records: DataFrame, folders: ReportFolders) -> None:
+def _write_quarantine(customer_records: DataFrame, sale_records: DataFrame, folders: ReportFolders) -> None:
     bad_customers = deliveries.quarantined(customer_records).select(F.lit("clientes").alias("kind"), "*")
     bad_sales = deliveries.quarantined(sale_records).select(F.lit("ventas").alias("kind"), "*")
     table_sink(bad_customers.unionByName(bad_sales), folders.quarantine)
-
-
-def report_per_config(param_files: DataFrame, sales: DataFrame, customers: DataFrame, out_dir: str) -> DataFrame:
-    """Write a report and run log for every usable parameter file, and return one summary row per file.
-
-    The tables are joined once, at the lowest threshold, and all counts come from one aggregation.
-    """
-    spark = sales.sparkSession
-    configs = read_all_parameters(param_files)
-    usable = {name: params for name, params in configs.items() if params}
-    rows = [(name, False) for name in configs if name not in usable]
-    if usable:
-        thresholds = sorted({params.threshold for params in usable.values()})
-        widest, (n_pairs, n_kept) = in_parallel(
-            spark,
-            lambda: materialize(sales_report(sales, customers, ReportParameters(thresholds[0]))),
-            lambda: count_pairs(sales, customers, thresholds).first(),
-        )
-
-        def publish(name: str, params: ReportParameters) -> tuple:
-            folders = config_folders(out_dir, name)
-            counts = n_pairs, n_kept[thresholds.index(params.threshold)]
-            csv_report_sink(threshold_filter(widest, "monto", params.threshold), folders.reports, params.report_name)
-            run_log_sink(literal_rows(spark, [counts], COUNTS_SCHEMA), folders.logs)
-            return name, True, params.threshold, params.report_name, *counts
-
-        rows += in_parallel(spark, *[partial(publish, name, params) for name, params in usable.items()])
-    schema = f"file_name string, is_valid boolean, umbral_monto double, reporte_nombre string, {COUNTS_SCHEMA}"
-    return literal_rows(spark, rows, schema)
-
-
-def config_folders(out_dir: str, param_file: str) -> ReportFolders:
-    """Each parameter file has folders of its own, since two may ask for the same report name."""
-    return ReportFolders.under(filesystem.join(out_dir, "config-" + quote(param_file, safe="")))
-
-
-def report_in_order(
-    sales: DataFrame,
-    customers: DataFrame,
-    report_dir: str,
-    params: ReportParameters = ReportParameters(),
-    single_file: bool = False,
-) -> DataFrame:
-    """Export the report in the order in which the sales arrived, and return it with ``row_no``."""
-    report = sales_report(sales.select("lote", "pos", *deliveries.SALE_FIELDS), customers.select(*deliveries.CUSTOMER_FIELDS), params)
-    # Rows tied in the first four order columns are copies. Their input partition lets a flood of them be split.
-    order = ["lote", "pos", "nombre", "edad", "partition"]
-    rows = materialize(as_written(report).withColumn("partition", F.spark_partition_id()))
-    csv_report_sink(rows, report_dir, params.report_name, order, single_file, REPORT_COLUMNS)
-    return OrderedGroups(rows, [], order).numbered(rows, "row_no").select("row_no", *REPORT_COLUMNS)
-
-
-def clean_report(sales: DataFrame, customers: DataFrame, out_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """A discounted report that counts each sale once, against one current record per customer.
-
-    Besides the table ``report`` it writes what it left out of the sales that reach the threshold:
-    ``no_customer``, and ``repeats`` with the number of rows dropped at each place.
-    """
-    qualifying = threshold_filter(sales, "monto", threshold).select("lote", "pos", *SALE_IDENTITY)
-    distinct = qualifying.groupBy(*SALE_IDENTITY).agg(
-        F.min(F.struct("lote", "pos")).alias("first"), F.count("*").alias("n_copies")
-    )
-    buyers = current_customers(customers).withColumn("cliente_id", F.col("id"))
-    matched = materialize(skewed_join(distinct, buyers, "cliente_id", "left", sample_from=sales))
-
-    sale = ["first.lote", "first.pos", "cliente_id", "producto", "fecha", "monto"]
-    has_customer = F.col("id").isNotNull()
-    report = matched.where(has_customer).select(*sale, discount("monto").alias("monto_final"), "nombre", "edad")
-    stored, _, _ = in_parallel(
-        sales.sparkSession,
-        lambda: table_sink(report, filesystem.join(out_dir, "report")),
-        lambda: table_sink(matched.where(~has_customer).select(*sale), filesystem.join(out_dir, "no_customer")),
-        lambda: table_sink(_dropped_repeats(qualifying, matched), filesystem.join(out_dir, "repeats")),
-    )
-    return stored
-
-
-def _dropped_repeats(sales: DataFrame, distinct: DataFrame) -> DataFrame:
-    repeated = distinct.where(F.col("n_copies") > 1).select(*SALE_IDENTITY, "first")
-    places = skewed_join(sales, repeated, SALE_IDENTITY, match_nulls=True).groupBy(*sales.columns, "first").count()
-    is_shown = F.struct("lote", "pos") == F.col("first")
-    dropped = places.select(*sales.columns, (F.col("count") - is_shown.cast("int")).alias("n_dropped"))
-    return dropped.where(F.col("n_dropped") > 0)

@@ -35,7 +35,9 @@ DISCOUNTED_SALES = f"{SALES_DISCOUNT} WHERE monto > 100 AND isfinite(monto)"
 
 DISTINCT_SALES = f"SELECT DISTINCT cliente_id, producto, monto, fecha, {_NET} AS monto_final FROM ventas"
 
-JOINED_AND_KEPT_COUNTS = f"SELECT count(*) AS filas_procesadas, count(*) FILTER ({_KEPT}) AS filas_filtradas FROM {_PAIRS}"
+JOINED_AND_KEPT_COUNTS = f"""
+SELECT count(*) AS filas_procesadas, count(*) FILTER ({_KEPT}) AS filas_filtradas FROM {_PAIRS}
+"""
 
 SALES_RUN_LOG = f"""
 SELECT *, 'Job ejecutado correctamente.' || chr(10) || 'Filas procesadas: ' || filas_procesadas || chr(10)
@@ -96,6 +98,27 @@ LEFT JOIN ({SALES_AT_THRESHOLD}) ON id IS NOT DISTINCT FROM cliente_id
 GROUP BY id, n_rows, n_versions
 """
 
+DELIVERY_REPEATS = """
+SELECT lote, count(*) AS n_rows, count(*) FILTER (nth_of_sale = 1) AS n_new,
+       count(DISTINCT pos) FILTER (nth_place_of_sale > 1) AS n_resent, count(*) - count(DISTINCT pos) AS n_doubled
+FROM (SELECT *, row_number() OVER sale AS nth_of_sale, dense_rank() OVER sale AS nth_place_of_sale
+      FROM ventas WINDOW sale AS (PARTITION BY cliente_id, producto, monto, fecha ORDER BY lote, pos))
+GROUP BY lote
+"""
+
+SALES_LATENESS = f"""
+SELECT date_diff('day', fecha::DATE, newest::DATE) AS days_late, count(DISTINCT lote) AS n_deliveries,
+       count(*) AS n_sales, coalesce(sum(monto) FILTER ({_KEPT}), 0) AS kept_monto
+FROM (SELECT *, max(fecha) OVER (PARTITION BY lote) AS newest FROM ventas) GROUP BY days_late
+"""
+
+THRESHOLD_SENSITIVITY = f"""
+SELECT umbral_monto, count(monto) AS n_rows, count(DISTINCT id) AS n_customers, coalesce(sum(monto), 0) AS total_monto
+FROM (SELECT unnest([0, 10, 25, 50, 75, 100, 250, 500, 1000])::DOUBLE AS umbral_monto)
+LEFT JOIN (SELECT monto, id FROM {_PAIRS} WHERE NOT isnan(monto)) ON monto >= umbral_monto
+GROUP BY umbral_monto
+"""
+
 DISCOUNT_COST_BY_PRODUCT = f"""
 SELECT producto, count(*) AS n_rows, count(*) FILTER (monto > 100) AS n_discounted,
        count(*) FILTER (monto > 100 AND monto * 0.9 < 100) AS n_undercut, sum(monto) AS gross_monto,

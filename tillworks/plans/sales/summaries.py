@@ -1,49 +1,69 @@
-"""Summaries of reported sales. Each reduces the sales per customer before it meets the customer table."""
+"""Summaries of the report, computed without forming its rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import DEFAULT_THRESHOLD, DISCOUNT_ABOVE, DISCOUNT_FACTOR, discount, reaches, sum_if
-from tillworks.operators.joins import skewed_join
+from tillworks.operators.joins import join_multiplicity, skewed_join
 from tillworks.operators.keyed import top_k
 from tillworks.operators.selection import threshold_filter
 from tillworks.plans.sales.customers import current_customers
-from tillworks.plans.sales.weights import with_customer_rows
+from tillworks.plans.sales.weights import weighted_count, weighted_sum, with_weights
 
 AGE_BAND_YEARS = 10
-GRAINS_BY_GROUPING_ID = ["both", "product", "age", "total"]
+CANDIDATE_THRESHOLDS = (0, 10, 25, 50, 75, 100, 250, 500, 1000)
 
 
 def discount_cost_by_product(sales: DataFrame, customers: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """What the discount costs on the report's rows, and how often it takes a price under its own limit."""
-    amount, net = F.col("monto"), discount("monto")
+    amount, net, weight = F.col("monto"), discount("monto"), F.col("weight")
     is_discounted = amount > DISCOUNT_ABOVE
-    measures = {
-        "n_rows": F.count("*"),
-        "n_discounted": F.count_if(is_discounted),
-        "n_undercut": F.count_if(is_discounted & (net < DISCOUNT_ABOVE)),
-        "gross_monto": F.sum(amount),
-        "net_monto": F.sum(net),
-        "discount_monto": sum_if(is_discounted, amount * (1 - DISCOUNT_FACTOR)),
-    }
-    per_buyer = threshold_filter(sales, "monto", threshold).groupBy("producto", "cliente_id")
-    totals = per_buyer.agg(*[measure.alias(name) for name, measure in measures.items()])
-    reported = with_customer_rows(totals, customers, sales).where(F.col("n_customer_rows") > 0)
-    return reported.groupBy("producto").agg(*[F.sum(F.col(name) * F.col("n_customer_rows")).alias(name) for name in measures])
+    reported = with_weights(threshold_filter(sales, "monto", threshold), customers).where(weight > 0)
+    return reported.groupBy("producto").agg(
+        F.sum(weight).alias("n_rows"),
+        weighted_count(is_discounted).alias("n_discounted"),
+        weighted_count(is_discounted & (net < DISCOUNT_ABOVE)).alias("n_undercut"),
+        F.sum(amount * weight).alias("gross_monto"),
+        F.sum(net * weight).alias("net_monto"),
+        weighted_sum(is_discounted, amount * (1 - DISCOUNT_FACTOR)).alias("discount_monto"),
+    )
 
 
 def daily_counts(sales: DataFrame, customers: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The run log's two counts and the reported amount for each day of sale that has a joined row."""
     is_kept = reaches("monto", threshold)
-    measures = {
-        "filas_procesadas": F.count("*"),
-        "filas_filtradas": F.count_if(is_kept),
-        "kept_monto": sum_if(is_kept, "monto"),
-    }
-    per_buyer = sales.groupBy(F.to_date("fecha").alias("sale_date"), "cliente_id")
-    totals = per_buyer.agg(*[measure.alias(name) for name, measure in measures.items()])
-    joined = with_customer_rows(totals, customers, sales).where(F.col("n_customer_rows") > 0)
-    return joined.groupBy("sale_date").agg(*[F.sum(F.col(name) * F.col("n_customer_rows")).alias(name) for name in measures])
+    joined = with_weights(sales, customers).where(F.col("weight") > 0)
+    return joined.groupBy(F.to_date("fecha").alias("sale_date")).agg(
+        F.sum("weight").alias("filas_procesadas"),
+        weighted_count(is_kept).alias("filas_filtradas"),
+        weighted_sum(is_kept, F.col("monto")).alias("kept_monto"),
+    )
+
+
+def threshold_sensitivity(
+    sales: DataFrame, customers: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
+) -> DataFrame:
+    """The rows, distinct customers and amount that the report would have at each threshold, in one pass."""
+    reached = [reaches("monto", threshold) for threshold in thresholds]
+    per_buyer = sales.groupBy("cliente_id").agg(
+        F.array(*map(F.count_if, reached)).alias("counts"),
+        F.array(*[sum_if(is_kept, "monto") for is_kept in reached]).alias("amounts"),
+    )
+    weight = F.col("n_matches")
+    is_known = weight > 0
+    outcomes = [
+        F.struct(
+            F.lit(float(threshold)).alias("umbral_monto"),
+            sum_if(is_known, F.col("counts")[i] * weight).alias("n_rows"),
+            F.count(F.when(is_known & (F.col("counts")[i] > 0), F.col("cliente_id"))).alias("n_customers"),
+            sum_if(is_known, F.col("amounts")[i] * weight).alias("total_monto"),
+        )
+        for i, threshold in enumerate(thresholds)
+    ]
+    totals = join_multiplicity(per_buyer, customers, "cliente_id", "id").agg(F.array(*outcomes).alias("outcomes"))
+    return totals.select(F.inline("outcomes"))
 
 
 def customer_totals(sales: DataFrame, customers: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -63,23 +83,42 @@ def customer_totals(sales: DataFrame, customers: DataFrame, threshold: float = D
 
 
 def by_product_and_age(sales: DataFrame, customers: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The report by product and age band, with subtotals for each and a grand total."""
-    per_buyer = threshold_filter(sales, "monto", threshold).groupBy("producto", "cliente_id")
-    totals = per_buyer.agg(F.count("*").alias("n_sales"), F.sum("monto").alias("monto"))
-    age = F.col("edad")
-    band = F.when(age >= 0, age - age % AGE_BAND_YEARS).alias("age_band")
-    bands = customers.groupBy(F.col("id").alias("cliente_id"), band).agg(F.count("*").alias("weight"))
-    cube = (
-        skewed_join(totals, bands, "cliente_id", match_nulls=True, sample_from=sales)
-        .cube("producto", "age_band")
-        .agg(
-            F.get(F.lit(GRAINS_BY_GROUPING_ID), F.grouping_id().cast("int")).alias("grain"),
+    """The report by product and age band, with subtotals for each and a grand total.
+
+    Sales are first reduced to one row per buyer, or per buyer and product, so that counting those rows
+    counts distinct customers. A customer whose rows lie in several bands counts once across the bands.
+    """
+    kept, bands = threshold_filter(sales, "monto", threshold), _age_bands(customers)
+
+    def summary(keys: list[str], grain_by_band: str, grain_across_bands: str) -> DataFrame:
+        per_buyer = kept.groupBy(*keys, "cliente_id").agg(F.count("*").alias("n_sales"), F.sum("monto").alias("monto"))
+        weighed = skewed_join(per_buyer, bands, "cliente_id", match_nulls=True, sample_from=sales)
+        cells = weighed.groupBy(*keys, "age_band").agg(
             F.sum(F.col("n_sales") * F.col("weight")).alias("n_rows"),
-            F.count_distinct("cliente_id").alias("n_customers"),
+            F.count("cliente_id").alias("n_in_band"),
+            F.count_if(F.col("cliente_id").isNotNull() & F.col("is_first_band")).alias("n_in_first_band"),
             F.sum(F.col("monto") * F.col("weight")).alias("total_monto"),
         )
-    )
-    return cube.select("grain", "producto", "age_band", "n_rows", "n_customers", "total_monto")
+        by_band = F.grouping("age_band") == 0
+        return cells.groupingSets([[*keys, "age_band"], keys], *keys, "age_band").agg(
+            F.when(by_band, grain_by_band).otherwise(grain_across_bands).alias("grain"),
+            F.sum("n_rows").alias("n_rows"),
+            F.when(by_band, F.sum("n_in_band")).otherwise(F.sum("n_in_first_band")).alias("n_customers"),
+            F.sum("total_monto").alias("total_monto"),
+        )
+
+    per_product, overall = summary(["producto"], "both", "product"), summary([], "age", "total")
+    all_grains = per_product.unionByName(overall, allowMissingColumns=True)
+    return all_grains.select("grain", "producto", "age_band", "n_rows", "n_customers", "total_monto")
+
+
+def _age_bands(customers: DataFrame) -> DataFrame:
+    """(cliente_id, age_band, weight, is_first_band): how many of an id's rows lie in each band."""
+    age = F.col("edad")
+    band = F.when(age >= 0, age - age % AGE_BAND_YEARS).alias("age_band")
+    bands = customers.groupBy(F.col("id").alias("cliente_id"), band).agg(F.count("*").alias("weight"))
+    youngest_first = Window.partitionBy("cliente_id").orderBy("age_band")
+    return bands.withColumn("is_first_band", F.row_number().over(youngest_first) == 1)
 
 
 def top_customers_per_product(

@@ -1,16 +1,23 @@
-"""Totals over the report without forming it: aggregate the sales, then weigh them by their customer's rows."""
+"""Totals over the report without forming it: each sale is weighed by the number of its customer's rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.amounts import sum_if
 from tillworks.operators.joins import skewed_join
 
 
-def with_customer_rows(totals: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add ``n_customer_rows`` to totals of ``sales`` that are grouped by ``cliente_id`` and more columns.
+def with_weights(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``weight``, the number of times that the report's join repeats a sale: 0 for an unknown customer."""
+    weights = customers.groupBy(F.col("id").alias("cliente_id")).agg(F.count("*").alias("weight"))
+    return skewed_join(sales, weights, "cliente_id", "left", match_nulls=True).fillna({"weight": 0})
 
-    It is the number of times the report's join repeats each of those sales: 0 for an unknown customer.
-    """
-    per_id = customers.groupBy(F.col("id").alias("cliente_id")).agg(F.count("*").alias("n_customer_rows"))
-    weighed = skewed_join(totals, per_id, "cliente_id", "left", match_nulls=True, sample_from=sales)
-    return weighed.fillna({"n_customer_rows": 0})
+
+def weighted_count(condition: Column) -> Column:
+    """Aggregate: the number of joined rows whose sale meets the condition."""
+    return sum_if(condition, "weight")
+
+
+def weighted_sum(condition: Column, amount: Column) -> Column:
+    """Aggregate: the total amount of the joined rows whose sale meets the condition."""
+    return sum_if(condition, amount * F.col("weight"))

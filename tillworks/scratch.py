@@ -11,22 +11,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sizes import is_small
 from tillworks.sources import filesystem
 from tillworks.sources.filesystem import TemporaryFolder
 
 MAX_PARALLEL_ACTIONS = 8
+SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in SINGLE_MACHINE_MASTERS:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
     return context.getCheckpointDir()
@@ -70,6 +72,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(filesystem.literal_path(path))
 
 
+def materialize_if_large(df: DataFrame) -> DataFrame:
+    """Prepare ``df`` for an operator that samples it for hot keys, which it does only to a large input."""
+    return df if is_small(df) else materialize(df)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the partitions and the order of their rows stay as they are."""
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

@@ -1,14 +1,20 @@
 """A Spark session with the settings the jobs are tuned for. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # A second line of defence, for hot keys that sampling missed.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares the large side of a join its sort if every measured partition of the other side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative and streaming jobs build many plans, and the same ones again and again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
@@ -20,3 +26,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create the session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tillworks").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

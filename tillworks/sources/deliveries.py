@@ -10,39 +10,40 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions import csv_text
-from tillworks.functions import json_values as J
+from tillworks.functions import csv_text, json_values
 from tillworks.functions.columns import once
 from tillworks.functions.text import without_bom
 
 CUSTOMER_FIELDS = {"id": "bigint", "nombre": "string", "edad": "bigint"}
 SALE_FIELDS = {"cliente_id": "bigint", "producto": "string", "monto": "double"}
 
-Converter = Callable[[Column], Column]
-FROM_CSV: dict[str, Converter] = {
-    "bigint": csv_text.plain_integer,
-    "double": csv_text.plain_number,
-    "string": lambda text: text,
-}
-FROM_JSON: dict[str, Converter] = {"bigint": J.json_integer, "double": J.json_number, "string": J.json_string}
+# For each declared type, the conversion that gives null unless the delivered value is of that type.
+FROM_CSV = {"bigint": csv_text.plain_integer, "double": csv_text.plain_number, "string": lambda text: text}
+FROM_JSON = {"bigint": json_values.json_integer, "double": json_values.json_number, "string": json_values.json_string}
 
 
 def split_csv_files(files: DataFrame, accepts: Callable[[Column], Column]) -> DataFrame:
     """(file_name, header, rejection, pos, raw, fields) per record of the files whose header ``accepts`` takes."""
     text = without_bom("body")
-    split = files.select("file_name", once(F.when(csv_text.is_well_formed(text), csv_text.records(text))).alias("lines"))
-    headed = split.withColumn("header", csv_text.fields(F.get("lines", 0)))
-    rejection = F.when(F.col("lines").isNull(), "not valid CSV").when(accepts(F.col("header")), None).otherwise("unexpected header")
-    judged = headed.withColumn("rejection", rejection)
+    lines = F.when(csv_text.is_well_formed(text), csv_text.records(text))
+    split = files.select("file_name", once(lines).alias("lines"))
+    rejection = (
+        F.when(F.col("lines").isNull(), "not valid CSV")
+        .when(accepts(F.col("header")), None)
+        .otherwise("unexpected header")
+    )
+    judged = split.withColumn("header", csv_text.fields(F.get("lines", 0))).withColumn("rejection", rejection)
+
     body = F.when(F.col("rejection").isNull(), F.slice("lines", 2, F.size("lines")))
     records = judged.select("file_name", "header", "rejection", F.posexplode_outer(body).alias("pos", "raw"))
-    return records.withColumn("fields", once(F.transform(csv_text.fields("raw"), lambda field: csv_text.missing_as_null(field))))
+    fields = F.transform(csv_text.fields("raw"), lambda field: csv_text.missing_as_null(field))
+    return records.withColumn("fields", once(fields))
 
 
 def split_json_files(files: DataFrame) -> DataFrame:
     """(file_name, rejection, pos, element) per element of the files that are one strict JSON array."""
-    J.allow_repeated_keys(files.sparkSession)
-    parsed = files.select("file_name", once(J.strict_elements("body")).alias("elements"))
+    json_values.allow_repeated_keys(files.sparkSession)
+    parsed = files.select("file_name", once(json_values.strict_elements("body")).alias("elements"))
     judged = parsed.withColumn("rejection", F.when(F.col("elements").isNull(), "not a JSON array"))
     return judged.select("file_name", "rejection", F.posexplode_outer("elements").alias("pos", "element"))
 
@@ -52,18 +53,18 @@ def csv_records(files: DataFrame, schema: Mapping[str, str] = CUSTOMER_FIELDS) -
     records = split_csv_files(files, lambda header: header == F.lit(list(schema)))
     texts = {name: F.get("fields", place) for place, name in enumerate(schema)}
     typed = {name: FROM_CSV[kind](texts[name]) for name, kind in schema.items()}
+    absent = {name: text.isNull() for name, text in texts.items()}
     fault = F.when(F.size("fields") > len(schema), "too many fields")
-    return _judged(records, schema, typed, {name: text.isNull() for name, text in texts.items()}, fault, F.col("raw"))
+    return _judged(records, schema, typed, absent, fault, F.col("raw"))
 
 
 def json_records(files: DataFrame, schema: Mapping[str, str] = SALE_FIELDS) -> DataFrame:
     """Objects of JSON array files. Absent fields are null, others are ignored, and no type is coerced."""
-    elements = split_json_files(files)
-    values = {name: J.member("element", f"$['{name}']") for name in schema}
+    elements = split_json_files(files).withColumn("members", json_values.members("element", list(schema)))
+    values = {name: F.col("members")[name] for name in schema}
     typed = {name: FROM_JSON[kind](values[name]) for name, kind in schema.items()}
-    has_a_field = F.coalesce(*values.values()).isNotNull()
-    fault = F.when(F.col("pos").isNull() | has_a_field | J.is_object("element"), None).otherwise("not an object")
-    absent = {name: J.is_absent(value) for name, value in values.items()}
+    absent = {name: json_values.is_absent(value) for name, value in values.items()}
+    fault = F.when(F.col("pos").isNotNull() & F.col("members").isNull(), "not an object")
     return _judged(elements, schema, typed, absent, fault, F.to_json("element"))
 
 
@@ -75,9 +76,11 @@ def _judged(
     fault: Column,
     raw: Column,
 ) -> DataFrame:
+    """A record's reason is its file's rejection, else its own ``fault``, else its first field of a wrong type."""
     converted = records.withColumn("typed", once(F.struct(*[typed[name].alias(name) for name in schema])))
     misfits = [
-        F.when(F.col("typed")[name].isNull() & ~absent[name], f"{name} is not a {kind}") for name, kind in schema.items()
+        F.when(F.col("typed")[name].isNull() & ~absent[name], f"{name} is not a {kind}")
+        for name, kind in schema.items()
     ]
     explained = converted.withColumn("reason", F.coalesce("rejection", fault, *misfits))
     kept_raw = F.when(F.col("reason").isNotNull(), raw)
@@ -85,10 +88,12 @@ def _judged(
 
 
 def is_good() -> Column:
+    """True for a record without a fault; false for a bad one and for the row of a file without records."""
     return F.col("pos").isNotNull() & F.col("reason").isNull()
 
 
 def good_records(records: DataFrame) -> DataFrame:
+    """The records that can be loaded, with their file and place."""
     return records.where(is_good()).drop("reason", "raw")
 
 

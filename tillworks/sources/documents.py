@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions import json_values as J
+from tillworks.functions import json_values
 from tillworks.functions.columns import once
 from tillworks.functions.text import empty_as_null, without_bom
 from tillworks.sources.folders import read_folder
@@ -17,11 +17,11 @@ def classify_documents(files: DataFrame, key: str = "name", allow_bom: bool = Tr
     A file is ignored unless it ends in lower-case '.json', corrupt unless it is one strict JSON object,
     and nameless without a non-empty string under ``key``. The text is kept whole, unknown fields included.
     """
-    J.allow_repeated_keys(files.sparkSession)
+    json_values.allow_repeated_keys(files.sparkSession)
     is_json = F.col("file_name").endswith(".json")
     texts = files.select("file_name", (without_bom("body") if allow_bom else F.col("body")).alias("document"))
-    parsed = texts.withColumn("_object", once(F.when(is_json, J.strict_field("document", key))))
-    named = parsed.withColumn(key, once(empty_as_null(J.json_string("_object.value"))))
+    parsed = texts.withColumn("_object", once(F.when(is_json, json_values.strict_field("document", key))))
+    named = parsed.withColumn(key, once(empty_as_null(json_values.json_string("_object.value"))))
     status = F.when(~is_json, IGNORED).when(F.col("_object").isNull(), CORRUPT).when(F.col(key).isNull(), NAMELESS)
     return named.select("file_name", status.otherwise(VALID).alias("status"), key, "document")
 
@@ -43,13 +43,12 @@ def json_docs_scan(spark: SparkSession, folder: str, key: str = "name", on_corru
 
 def parse_mappings(files: DataFrame) -> DataFrame:
     """(file_name, place, name, job_id, readable) per written entry, and one nameless row per file without any."""
-    J.allow_repeated_keys(files.sparkSession)
-    parsed = files.select("file_name", once(J.strict_entries("body")).alias("entries"))
+    json_values.allow_repeated_keys(files.sparkSession)
+    parsed = files.select("file_name", once(json_values.strict_entries("body")).alias("entries"))
     marked = parsed.withColumn("readable", F.col("entries").isNotNull())
     entries = marked.select("file_name", "readable", F.posexplode_outer("entries").alias("place", "entry"))
-    return entries.select(
-        "file_name", "place", F.col("entry.key").alias("name"), J.json_integer("entry.value").alias("job_id"), "readable"
-    )
+    name, job_id = F.col("entry.key"), json_values.json_integer("entry.value")
+    return entries.select("file_name", "place", name.alias("name"), job_id.alias("job_id"), "readable")
 
 
 def last_entries(parsed: DataFrame) -> DataFrame:

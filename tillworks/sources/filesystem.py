@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
+    """The path of ``names`` under a folder, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -21,11 +22,13 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or a folder at exactly this path."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """False for a folder and for a missing path."""
     filesystem, location = _locate(spark, path)
     return filesystem.isFile(location)
 
@@ -37,6 +40,7 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """The number of files and folders directly in ``folder`` whose name matches a glob pattern."""
     filesystem, location = _locate(spark, folder)
     return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
@@ -51,6 +55,7 @@ class TemporaryFolder:
         self._filesystem.deleteOnExit(self._location)
 
     def remove(self) -> None:
+        """Remove the folder, which this object made, with all that was written into it."""
         self._filesystem.delete(self._location, True)
         self._filesystem.cancelDeleteOnExit(self._location)
 

@@ -14,6 +14,7 @@ from tillworks.sources.tables import FILES_SCHEMA, awaited, literal_rows, stream
 
 
 def is_packed(folder: str) -> bool:
+    """True for a Parquet table that stands for a folder."""
     return str(folder).rstrip("/").endswith(".parquet")
 
 
@@ -22,19 +23,27 @@ def scanned_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def read_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``folder``, which may also be a single file."""
     if not filesystem.exists(spark, folder):
-        if missing_ok:
-            return literal_rows(spark, [], FILES_SCHEMA)
         raise FileNotFoundError(folder)
     path = filesystem.literal_path(str(folder))
-    if not is_packed(folder):
-        return _as_files(spark.read.text(path, wholetext=True))
-    files = spark.read.schema(FILES_SCHEMA).parquet(path)
-    # Parsing costs far more than reading, so a pack of few files is spread over all cores first.
-    n_cores = spark.sparkContext.defaultParallelism
-    return files.repartition(n_cores, "file_name") if len(files.inputFiles()) < n_cores else files
+    if is_packed(folder):
+        return spark.read.schema(FILES_SCHEMA).parquet(path)
+    return _as_files(spark.read.text(path, wholetext=True))
+
+
+def read_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """The files of a folder, ready to be parsed. With ``missing_ok``, a missing folder has none.
+
+    Parsing costs far more than reading, so a pack of few Parquet files is spread over all cores first.
+    """
+    if missing_ok and not filesystem.exists(spark, folder):
+        return literal_rows(spark, [], FILES_SCHEMA)
+    files, n_cores = scan_folder(spark, folder), spark.sparkContext.defaultParallelism
+    if is_packed(folder) and len(files.inputFiles()) < n_cores:
+        return files.repartition(n_cores, "file_name")
+    return files
 
 
 def read_packed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,90 +1,97 @@
 """Delivered files without a declared schema: the columns and their types are found in the data.
 
-The readers return records like those of ``deliveries``, with all fields in the struct ``record``. A column
-gets the narrowest type that holds all its values, so nothing is lost. Columns that the caller needs as
-numbers are the exception: a few stray texts in them mark those records as bad.
+The readers return records like those of ``deliveries``, with all fields in the struct ``record``. One pass
+over the files tallies the kinds of values under each name, and a second converts them. A column gets the
+narrowest type that holds all its values, so nothing is lost. Columns that the caller needs as numbers are
+the exception: a few stray texts in them mark those records as bad.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillworks.functions import csv_text
-from tillworks.functions import json_values as J
-from tillworks.scratch import materialize
+from tillworks.functions import csv_text, json_values
+from tillworks.functions.columns import once
 from tillworks.sources.deliveries import split_csv_files, split_json_files
 
 MAX_COLUMNS = 1_000
 KINDS = ("bigint", "double", "boolean", "string")
+NUMBER_KINDS = ("bigint", "double")
 
 
 def infer_csv_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Records of CSV files with any header that has the ``required`` names. Headers may differ."""
     records = split_csv_files(files, lambda header: F.size(F.array_except(F.lit(list(required)), header)) == 0)
+    too_long = F.when(F.size("fields") > F.size("header"), "too many fields")
+    records = records.withColumn("reason", F.coalesce("rejection", too_long))
 
-    def cell(name: Column, place: Column) -> Column:
-        text = F.get("fields", place)
-        kind = (
-            F.when(csv_text.plain_integer(text).isNotNull(), "bigint")
-            .when(csv_text.plain_number(text).isNotNull(), "double")
-            .when(text.rlike(r"(?i)\A(true|false)\z"), "boolean")
-            .when(text.isNotNull(), "string")
-        )
-        return _cell(name, text, kind, place)
-
-    reason = F.coalesce("rejection", F.when(F.size("fields") > F.size("header"), "too many fields"))
-    return _typed(records.withColumns({"reason": reason, "cells": F.transform("header", cell)}), required)
+    cells = _usable(records).select("fields", F.posexplode("header").alias("place", "name"))
+    types = _column_types(cells.withColumn("kind", _csv_kind(F.get("fields", "place"))), required)
+    values = {name: F.get("fields", (F.array_position("header", name) - 1).cast("int")) for name in types}
+    return _typed(records, types, values, _csv_kind, required, F.col("raw"))
 
 
 def infer_json_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Objects of JSON array files, with every field that any of them has. Nested values become JSON text."""
-    elements = split_json_files(files)
+    fields = F.try_variant_get("element", "$", "map<string,variant>")
+    records = split_json_files(files).withColumn("fields", once(fields))
+    no_object = F.when(F.col("pos").isNotNull() & F.col("fields").isNull(), "not an object")
+    records = records.withColumn("reason", F.coalesce("rejection", no_object))
+
+    cells = records.select(F.explode("fields").alias("name", "value"), F.lit(0).alias("place"))
+    types = _column_types(cells.withColumn("kind", _json_kind(F.col("value"))), required)
+    values = {name: F.col("fields")[name] for name in types}
+    return _typed(records, types, values, _json_kind, required, F.to_json("element"))
 
-    def cell(entry: Column) -> Column:
-        value = entry["value"]
-        json_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-        kind = (
-            F.when(J.is_absent(value), None)
-            .when(json_type == "BIGINT", "bigint")
-            .when(json_type.isin("DECIMAL", "DOUBLE"), "double")
-            .when(json_type == "BOOLEAN", "boolean")
-            .otherwise("string")
-        )
-        return _cell(entry["key"], value.cast("string"), kind, F.lit(0))
 
-    entries = F.map_entries(F.try_variant_get("element", "$", "map<string,variant>"))
-    records = elements.withColumn("cells", F.transform(entries, cell))
-    reason = F.coalesce("rejection", F.when(F.col("pos").isNotNull() & F.col("cells").isNull(), "not an object"))
-    return _typed(records.withColumns({"reason": reason, "raw": F.to_json("element")}), required)
+def _usable(records: DataFrame) -> DataFrame:
+    return records.where(F.col("reason").isNull())
 
 
-def _cell(name: Column, text: Column, kind: Column, place: Column) -> Column:
-    return F.struct(name.alias("name"), text.alias("text"), kind.alias("kind"), place.alias("place"))
+def _csv_kind(text: Column) -> Column:
+    return (
+        F.when(csv_text.plain_integer(text).isNotNull(), "bigint")
+        .when(csv_text.plain_number(text).isNotNull(), "double")
+        .when(text.rlike(r"(?i)\A(true|false)\z"), "boolean")
+        .when(text.isNotNull(), "string")
+    )
 
 
-def _typed(records: DataFrame, required: Sequence[str]) -> DataFrame:
-    records = materialize(records.select("file_name", "pos", "reason", "raw", "cells"))
-    types = _column_types(records.where(F.col("reason").isNull()), required)
+def _json_kind(value: Column) -> Column:
+    json_type = F.schema_of_variant(value)
+    return (
+        F.when(json_type == "BIGINT", "bigint")
+        .when(json_type.startswith("DECIMAL") | (json_type == "DOUBLE"), "double")
+        .when(json_type == "BOOLEAN", "boolean")
+        .when(~json_values.is_absent(value), "string")
+    )
 
-    def cell_of(name: str) -> Column:
-        return F.try_element_at(F.filter("cells", lambda cell: cell["name"] == name), F.lit(-1))
 
-    fields = [cell_of(name)["text"].try_cast(kind).alias(alias) for alias, (name, kind) in _aliased(types).items()]
+def _typed(
+    records: DataFrame,
+    types: dict[str, str],
+    values: dict[str, Column],
+    kind_of: Callable[[Column], Column],
+    required: Sequence[str],
+    raw: Column,
+) -> DataFrame:
+    """Convert every column, and give a reason to the records whose required numbers are something else."""
+    fields = [values[name].try_cast(types[name]).alias(alias) for name, alias in _aliases(list(types)).items()]
     misfits = [
-        F.when(~cell_of(name)["kind"].isin("bigint", "double"), f"{name} is not a number")
+        F.when(~kind_of(values[name]).isin(*NUMBER_KINDS), f"{name} is not a number")
         for name in required
-        if types[name] in ("bigint", "double")
+        if types[name] in NUMBER_KINDS
     ]
-    reason = F.coalesce("reason", *misfits).alias("reason")
-    return records.select("file_name", "pos", F.struct(*fields).alias("record"), reason, "raw")
+    explained = records.withColumn("reason", F.coalesce("reason", *misfits))
+    kept_raw = F.when(F.col("reason").isNotNull(), raw)
+    return explained.select("file_name", "pos", F.struct(*fields).alias("record"), "reason", kept_raw.alias("raw"))
 
 
-def _column_types(records: DataFrame, required: Sequence[str]) -> dict[str, str]:
+def _column_types(cells: DataFrame, required: Sequence[str]) -> dict[str, str]:
     """Each column's type, in header order and then by name. A required column exists even without data."""
     tallies = (
-        records.select(F.inline("cells"))
-        .groupBy("name")
+        cells.groupBy("name")
         .agg(F.min("place").alias("place"), *[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS])
         .orderBy("place", "name")
         .take(MAX_COLUMNS + 1)
@@ -102,11 +109,11 @@ def _narrowest(tally: Row, is_required: bool) -> str:
     return "string" if n_numbers or tally.string else "boolean"
 
 
-def _aliased(types: dict[str, str]) -> dict[str, tuple[str, str]]:
+def _aliases(names: list[str]) -> dict[str, str]:
     """Spark ignores case in column names. Of names that differ only in case, all but one get a number."""
     aliases: dict[str, str] = {}
-    for name in sorted(types, key=lambda name: name != name.lower()):
+    for name in sorted(names, key=lambda name: name != name.lower()):
         taken = {alias.lower() for alias in aliases.values()}
-        options = (f"{name}.{n}" if n else name for n in range(len(types) + 1))
+        options = (f"{name}.{n}" if n else name for n in range(len(names) + 1))
         aliases[name] = next(option for option in options if option and option.lower() not in taken)
-    return {aliases[name]: (name, kind) for name, kind in types.items()}
+    return {name: aliases[name] for name in names}

@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import yaml
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import DEFAULT_THRESHOLD
+from tillworks.sources import filesystem
+from tillworks.sources.folders import is_packed, scan_folder
 from tillworks.sources.sinks import check_output_name
 
 DEFAULT_REPORT_NAME = "reporte.csv"
@@ -18,6 +20,8 @@ MAX_PARAMETER_FILES = 1_000
 
 @dataclass(frozen=True)
 class ReportParameters:
+    """The amount from which sales are reported, and the name of the report."""
+
     threshold: float = DEFAULT_THRESHOLD
     report_name: str = DEFAULT_REPORT_NAME
 
@@ -33,15 +37,21 @@ class ReportParameters:
 
     @classmethod
     def from_yaml(cls, text: str) -> "ReportParameters":
+        """Parse and check the text of a parameter file."""
         try:
             return cls.from_mapping(yaml.safe_load(text))
         except yaml.YAMLError as error:
             raise ValueError(f"The parameters are not valid YAML: {error}") from error
 
 
-def read_parameters(files: DataFrame, file_name: str = EVERYDAY_FILE) -> ReportParameters:
-    """The parameters in one file of a folder. Raises if it is missing or unusable."""
-    found = files.where(F.col("file_name") == file_name).first()
+def load_parameters(spark: SparkSession, path: str) -> ReportParameters:
+    """The parameters in the YAML file at ``path`` or, if that is a folder, in its base.yaml.
+
+    Raises if the file is missing or unusable.
+    """
+    is_folder = is_packed(path) or not filesystem.is_file(spark, path)
+    file_name = EVERYDAY_FILE if is_folder else str(path).rpartition("/")[2]
+    found = scan_folder(spark, path).where(F.col("file_name") == file_name).first()
     if found is None:
         raise FileNotFoundError(f"No parameter file named {file_name}")
     return ReportParameters.from_yaml(found.body)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampNTZType
 
 from tillworks.functions.columns import Names, as_list, verbatim
 from tillworks.sources import filesystem
@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 ENTRIES_PER_MAPPING_FILE = 100_000
 OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary}"
@@ -38,6 +37,7 @@ def check_output_name(name: object) -> str:
 
 
 def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites ``path``, unless that would destroy files that no output of ours would hold."""
     spark = df.sparkSession
     if filesystem.exists(spark, path) and (
         filesystem.is_file(spark, path)
@@ -54,6 +54,7 @@ def table_sink(df: DataFrame, path: str) -> DataFrame:
 
 
 def text_sink(lines: DataFrame, path: str) -> str:
+    """Write a single text column as a folder of lines, and return its path."""
     _replacing(lines, path).text(path)
     return path
 
@@ -77,14 +78,20 @@ def csv_report_sink(
         df = df.repartition(1).sortWithinPartitions(*order) if order else df.repartition(1)
     elif order:
         df = df.orderBy(*order)
-    cells = df.select(*[_csv_cell(df.schema[column]) for column in columns or df.columns])
-    _replacing(cells, path).options(**CSV_OPTIONS).csv(path)
+    _replacing(df.select(*csv_cells(df, columns)), path).options(**CSV_OPTIONS).csv(path)
     return path
 
 
+def csv_cells(df: DataFrame, columns: Sequence[str] | None = None) -> list[Column]:
+    """The columns as a report shows them. Formatting is most of a report's cost, and need be done only once."""
+    return [_csv_cell(df.schema[column]) for column in columns or df.columns]
+
+
 def _csv_cell(field: StructField) -> Column:
     """NaN is written as missing, and everyday numbers such as ten million without an exponent."""
     value = verbatim(field.name)
+    if isinstance(field.dataType, TimestampNTZType):
+        return value.cast("string").alias(field.name)
     if not isinstance(field.dataType, (DoubleType, FloatType)):
         return value
     text, size = value.cast("string"), F.abs(value)
@@ -94,6 +101,7 @@ def _csv_cell(field: StructField) -> Column:
 
 
 def run_log_text() -> Column:
+    """The text of run.log, from the columns of ``run_counts``."""
     return F.format_string(RUN_LOG_FORMAT, "filas_procesadas", "filas_filtradas")
 
 

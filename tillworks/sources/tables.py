@@ -32,6 +32,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table or packed folder lies in a data folder."""
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
@@ -41,6 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -56,6 +58,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The declared columns of a table, as a stream of the files that are added to it."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], max_files)
 
 

@@ -55,11 +55,12 @@ class VersionedTable:
         rows = self.history(as_of).join(wanted.select(*self.key), self.key, "left_semi")
         return latest_by_key(rows, self.key, "version").drop("version")
 
-    def history(self, as_of: int | None = None) -> DataFrame:
-        """Every row written since the last replacement, with its ``version``."""
-        return self._load(self._live(as_of))
+    def history(self, as_of: int | None = None, after: int | None = None) -> DataFrame:
+        """Every row written since the last replacement, or only ``after`` a version, with its ``version``."""
+        return self._load([write for write in self._live(as_of) if after is None or write.version > after])
 
     def written_in(self, version: int) -> DataFrame:
+        """The rows of one write."""
         return self._load([write for write in self._writes() if write.version == version]).drop("version")
 
     def append(self, rows: DataFrame, version: int | None = None) -> bool:
@@ -67,6 +68,7 @@ class VersionedTable:
         return self._write(rows, version, "part")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Like ``append``, but the rows are the whole table from this version on."""
         return self._write(rows, version, "full")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:

@@ -21,13 +21,16 @@ class CatalogStream(StreamJob):
         self.catalog = self.table("catalog", "name string, job_id bigint, page_no bigint", "name")
 
     def transform(self, pages: DataFrame) -> DataFrame:
+        """The state of a name is its last listed entry so far."""
         return latest_by_key(usable_entries(pages), "name", LISTING_ORDER)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the names that the batch listed."""
         if not self.catalog.upsert(batch, batch_id):
             run_through(batch)
 
     def read(self) -> DataFrame:
+        """(name, job_id, page_no) for every name ever listed."""
         return self.catalog.read()
 
 
@@ -45,9 +48,11 @@ class DeployStream(StreamJob):
         self.quarantine = self.table("quarantine", "file_name string, status string, document string")
 
     def transform(self, files: DataFrame) -> DataFrame:
+        """Check each file and find its name."""
         return classify_documents(files)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Quarantine the unusable files, upsert the others and rewrite the mapping."""
         documents = materialize(batch)
         in_parallel(
             self.spark,
@@ -58,7 +63,8 @@ class DeployStream(StreamJob):
 
     def _merged(self, specs: DataFrame, as_of: int) -> DataFrame:
         """The new rows of the names in ``specs``."""
-        rivals = self.deployed.lookup(specs, as_of).unionByName(specs.withColumn("n_files", F.lit(1)), allowMissingColumns=True)
+        arrived = specs.withColumn("n_files", F.lit(1))
+        rivals = self.deployed.lookup(specs, as_of).unionByName(arrived, allowMissingColumns=True)
         winners = rivals.groupBy("name").agg(
             F.max("job_id").alias("job_id"),
             F.max("file_name").alias("file_name"),
@@ -72,4 +78,5 @@ class DeployStream(StreamJob):
         return jobs.where(~is_new).unionByName(assign_ids(jobs.where(is_new), "name", "job_id", taken))
 
     def read(self) -> DataFrame:
+        """One row per deployed name, with its id, its winning file and its number of files."""
         return self.deployed.read().drop("spec")

@@ -11,21 +11,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.columns import Names
 from tillworks.scratch import scratch_scope
+from tillworks.session import default_settings
 from tillworks.sources import filesystem
 from tillworks.sources.tables import literal_rows
 from tillworks.sources.versioned import VersionedTable
 
 DEFAULT_INTERVAL = "10 seconds"
 DEFAULT_SETTLE = timedelta(days=3)
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+RELEASE_SCHEMA = "last_batch bigint, clock timestamp_ntz, horizon timestamp_ntz, is_drain boolean"
+
+# State lies on disk, not on the heap. Counting its rows for the metrics would cost one more read per write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 class StreamJob(ABC):
     """A stream whose micro-batches are written as table versions, so that a replayed batch changes nothing.
 
     There is no watermark, since no row may be dropped as late. A job that aggregates therefore keeps one
-    small state row per key, on disk in RocksDB unless the session names another state store.
+    small state row per key, on disk in RocksDB unless the session names another state store. The checkpoint
+    and the tables lie in ``store_dir``, and a new job on the same folder resumes where the last one stopped.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
@@ -55,22 +66,17 @@ class StreamJob(ABC):
         return self.read()
 
     def table(self, name: str, schema: str, key: Names = ()) -> VersionedTable:
+        """One of the job's tables, in a folder of that name."""
         return VersionedTable(self.spark, filesystem.join(self.store_dir, name), schema, key)
 
-    def _start(self, streams: Sequence[DataFrame], store: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
+    def _start(self, streams: Sequence[DataFrame], store: BatchHandler, **trigger) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 store(batch, batch_id)
 
         writer = self.transform(*streams).writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        writer = writer.option("checkpointLocation", filesystem.join(self.store_dir, "checkpoint"))
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.start(checkpointLocation=filesystem.join(self.store_dir, "checkpoint"))
 
 
 def run_through(batch: DataFrame) -> None:
@@ -94,6 +100,8 @@ class SettlingJob(StreamJob):
     Arrivals are stored at once, but output is released only when the newest event time, the clock, is
     ``settle`` past it. Rows that are less late than that are thus in place before anything is written, and
     each output row is written once. A row that is later still is not dropped: it corrects what was written.
+
+    A subclass names the table ``arrivals`` and the ``time_column`` in it that drives the clock.
     """
 
     arrivals: VersionedTable
@@ -102,13 +110,14 @@ class SettlingJob(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str, settle: timedelta = DEFAULT_SETTLE):
         super().__init__(spark, store_dir)
         self.settle = settle
-        self.releases = self.table("releases", "last_batch bigint, clock timestamp_ntz, horizon timestamp_ntz, is_drain boolean")
+        self.releases = self.table("releases", RELEASE_SCHEMA)
 
     @abstractmethod
     def write_release(self, release: Release, before: Release | None) -> None:
         """Write what became due since ``before`` under the release's version, unless that is done already."""
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the arrivals, then release what has settled."""
         self._store(batch, batch_id)
         self._release(drain=False)
 
@@ -130,16 +139,22 @@ class SettlingJob(StreamJob):
         if before:
             self.write_release(before, self._recorded(version - 1))
 
-        fresh = self.arrivals.history().where(F.col("version") > (before.last_batch if before else -1))
-        times = [fresh.agg(F.max(self.time_column)).first()[0], before and before.clock]
-        clock = max(filter(None, times), default=None)
+        clock = self._clock(before)
         if clock is None:
             return
-        horizon = max(filter(None, [clock if drain else clock - self.settle, before and before.horizon]))
+        horizon = clock if drain else clock - self.settle
+        if before:
+            horizon = max(horizon, before.horizon)
         release = Release(version + 1, self.arrivals.last_version(), clock, horizon, drain)
         row = release.last_batch, clock.isoformat(), horizon.isoformat(), drain
-        self.releases.replace(literal_rows(self.spark, [row], self.releases.schema), release.version)
+        self.releases.replace(literal_rows(self.spark, [row], RELEASE_SCHEMA), release.version)
         self.write_release(release, before)
 
+    def _clock(self, before: Release | None) -> datetime | None:
+        """The newest event time so far. Only the batches since the last release are read."""
+        fresh = self.arrivals.history(after=before.last_batch if before else None)
+        newest = fresh.agg(F.max(self.time_column)).first()[0]
+        return max(newest or before.clock, before.clock) if before else newest
+
     def _recorded(self, version: int) -> Release | None:
         return Release(version, *self.releases.written_in(version).first()) if version >= 0 else None

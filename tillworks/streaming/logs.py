@@ -16,6 +16,8 @@ from tillworks.sources.tables import awaited
 from tillworks.streaming.jobs import DEFAULT_SETTLE, Release, SettlingJob, StreamJob
 
 LOG_SCHEMA = "cluster_id string, stream string"
+# A cursor is owed while its unfinished line, in ``bytes``, has not been delivered by a drain.
+CURSOR_SCHEMA = f"{LOG_SCHEMA}, seq bigint, n_feeds bigint, bytes binary, is_owed boolean"
 
 
 def tail_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +25,8 @@ def tail_logs(spark: SparkSession, folder: str) -> DataFrame:
 
     Each file is read once, so a file must be complete when it appears.
     """
-    return spark.readStream.text(awaited(folder)).select(scanned_file_name().alias("file_name"), utf8_text("value").alias("line"))
+    lines = spark.readStream.text(awaited(folder))
+    return lines.select(scanned_file_name().alias("file_name"), utf8_text("value").alias("line"))
 
 
 class RolledLogs(StreamJob):
@@ -34,9 +37,11 @@ class RolledLogs(StreamJob):
         self.lines = self.table("lines", "file_name string, line string")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the lines of the new files."""
         self.lines.append(batch, batch_id)
 
     def read(self) -> DataFrame:
+        """(file_name, line) for every line read so far."""
         return self.lines.read()
 
 
@@ -54,12 +59,14 @@ class LogFollower(SettlingJob):
         super().__init__(spark, store_dir, settle)
         self.arrivals = self.table("chunks", f"{LOG_SCHEMA}, seq bigint, ts timestamp_ntz, bytes binary")
         self.lines = self.table("lines", f"{LOG_SCHEMA}, line_no bigint, line string", [*LOG, "line_no"])
-        self.cursors = self.table("cursors", f"{LOG_SCHEMA}, seq bigint, n_feeds bigint, bytes binary, is_owed boolean", LOG)
+        self.cursors = self.table("cursors", CURSOR_SCHEMA, LOG)
 
     def transform(self, chunks: DataFrame) -> DataFrame:
+        """Chunks are decoded once, as they arrive."""
         return decoded(chunks)
 
     def write_release(self, release: Release, before: Release | None) -> None:
+        """Write the lines that became due, and then move the cursors past them."""
         if self.cursors.last_version() >= release.version:
             return
         settled = self.arrivals.history(as_of=release.last_batch).where(F.col("ts") <= instant(release.horizon))
@@ -81,7 +88,8 @@ class LogFollower(SettlingJob):
         due = materialize(self._due(settled, before))
         firsts = due.groupBy(*LOG).agg(F.min("seq").alias("first_new_seq"))
         cursors = self.cursors.read() if release.is_drain else self.cursors.lookup(firsts)
-        cursors = materialize(cursors.join(firsts, list(LOG), "left").where(F.col("first_new_seq").isNotNull() | F.col("is_owed")))
+        has_work = F.col("first_new_seq").isNotNull() | F.col("is_owed")
+        cursors = materialize(cursors.join(firsts, list(LOG), "left").where(has_work))
 
         is_overtaken = F.coalesce(F.col("first_new_seq") < F.col("seq"), F.lit(False))
         resume = cursors.where(~is_overtaken).select(*LOG, "seq", "n_feeds", "bytes")
@@ -108,4 +116,5 @@ class LogFollower(SettlingJob):
         return line_blocks(chunks.drop("version"), in_log_order(chunks), resume)
 
     def read(self) -> DataFrame:
+        """(cluster_id, stream, line_no, line) for every delivered line."""
         return self.lines.read()

@@ -28,6 +28,7 @@ class StatusBoard(StreamJob):
         self.board = self.table("board", schema, "run_id")
 
     def transform(self, polls: DataFrame) -> DataFrame:
+        """The state of a run is its first time, its last poll and its first cluster."""
         latest = F.max(F.struct("ts", "seq", "state.life_cycle_state", "state.result_state"))
         return polls.groupBy("run_id").agg(
             F.min("ts").alias("start_ts"),
@@ -38,10 +39,12 @@ class StatusBoard(StreamJob):
         )
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the runs that the batch polled."""
         if not self.board.upsert(batch, batch_id):
             run_through(batch)
 
     def read(self) -> DataFrame:
+        """One row per run."""
         return self.board.read()
 
 
@@ -53,7 +56,11 @@ class OutcomeStream(SettlingJob):
     announced_schema = "run_id bigint, outcome string, start_ts timestamp_ntz, end_ts timestamp_ntz, cluster_id string"
 
     def __init__(
-        self, spark: SparkSession, store_dir: str, settle: timedelta = DEFAULT_SETTLE, timeout_s: float = DEFAULT_TIMEOUT_S
+        self,
+        spark: SparkSession,
+        store_dir: str,
+        settle: timedelta = DEFAULT_SETTLE,
+        timeout_s: float = DEFAULT_TIMEOUT_S,
     ):
         super().__init__(spark, store_dir, settle)
         self.timeout_s = timeout_s
@@ -61,9 +68,11 @@ class OutcomeStream(SettlingJob):
         self.announced = self.table("announced", self.announced_schema, "run_id")
 
     def transform(self, polls: DataFrame) -> DataFrame:
+        """The state of a run is the summary from which the batch job decides, too."""
         return polls.groupBy("run_id").agg(*summary_columns())
 
     def write_release(self, release: Release, before: Release | None) -> None:
+        """Announce the runs that ended by the horizon, unless the same was announced before."""
         if self.announced.last_version() >= release.version:
             return
         summaries = self.arrivals.history(as_of=release.last_batch)
@@ -85,9 +94,11 @@ class OutcomeStream(SettlingJob):
         return runs
 
     def is_wanted(self) -> Column:
+        """Which runs get a first announcement."""
         return F.lit(True)
 
     def read(self) -> DataFrame:
+        """One row per run that is no longer active."""
         return self.announced.read()
 
 
@@ -99,23 +110,32 @@ class FailureAlerts(OutcomeStream):
     """
 
     summary_schema = f"{SUMMARY_SCHEMA}, excerpt string"
-    announced_schema = "run_id bigint, job_id bigint, end_ts timestamp_ntz, result_state string, excerpt string, outcome string"
+    announced_schema = """
+        run_id bigint, job_id bigint, end_ts timestamp_ntz, result_state string, excerpt string, outcome string"""
 
     def __init__(
-        self, launches: DataFrame, store_dir: str, settle: timedelta = DEFAULT_SETTLE, timeout_s: float = DEFAULT_TIMEOUT_S
+        self,
+        launches: DataFrame,
+        store_dir: str,
+        settle: timedelta = DEFAULT_SETTLE,
+        timeout_s: float = DEFAULT_TIMEOUT_S,
     ):
         super().__init__(launches.sparkSession, store_dir, settle, timeout_s)
         self.launches = launches
 
     def transform(self, polls: DataFrame, outputs: DataFrame) -> DataFrame:
+        """A run's state also holds the excerpt of its output."""
         events = polls.unionByName(outputs.select("run_id", excerpt()), allowMissingColumns=True)
         return events.groupBy("run_id").agg(*summary_columns(), F.max("excerpt").alias("excerpt"))
 
     def describe(self, runs: DataFrame) -> DataFrame:
+        """Add the job of each run's launch."""
         return runs.join(self.launches.select("run_id", "job_id"), "run_id", "left")
 
     def is_wanted(self) -> Column:
+        """Only failures raise an alert."""
         return F.col("outcome") == FAILED
 
     def read(self) -> DataFrame:
+        """The alerts that stand."""
         return super().read().where(self.is_wanted()).drop("outcome")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import DEFAULT_THRESHOLD, discount
+from tillworks.plans.sales.editions import SALE_IDENTITY
 from tillworks.plans.sales.maintenance import STORED_REPORT_SCHEMA
-from tillworks.plans.sales.report import COUNTS_SCHEMA, SALE_IDENTITY, report_counts, sales_report
+from tillworks.plans.sales.report import COUNTS_SCHEMA, report_counts, sales_report
 from tillworks.plans.sales.summaries import daily_counts
 from tillworks.scratch import in_parallel
 from tillworks.sources import filesystem
@@ -25,6 +26,7 @@ class ReportStream(StreamJob):
         self.counts = self.table("counts", COUNTS_SCHEMA)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's report rows, and then add its counts to those before it."""
         _, added = in_parallel(
             self.spark,
             lambda: self.report.append(sales_report(batch, self.customers, self.params), batch_id),
@@ -35,6 +37,7 @@ class ReportStream(StreamJob):
         run_log_sink(self.counts.read(), filesystem.join(self.store_dir, "logs"))
 
     def read(self) -> DataFrame:
+        """The report's rows, each with its sale's ``lote`` and ``pos``."""
         return self.report.read()
 
 
@@ -48,11 +51,13 @@ class DailyCountsStream(StreamJob):
         self.days = self.table("days", f"sale_date date, {COUNTS_SCHEMA}, kept_monto double")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's totals to the table as it was before the batch. The table has only a row per day."""
         added = daily_counts(batch, self.customers, self.threshold)
         days = self.days.read(as_of=batch_id - 1).unionByName(added).groupBy("sale_date")
         self.days.replace(days.agg(*[F.sum(name).alias(name) for name in added.columns[1:]]), batch_id)
 
     def read(self) -> DataFrame:
+        """One row per day of sale."""
         return self.days.read()
 
 
@@ -61,7 +66,8 @@ class DedupStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.sales = self.table("sales", "cliente_id bigint, producto string, monto double, fecha timestamp_ntz, monto_final double")
+        schema = "cliente_id bigint, producto string, monto double, fecha timestamp_ntz, monto_final double"
+        self.sales = self.table("sales", schema)
 
     def transform(self, sales: DataFrame) -> DataFrame:
         """Unlike dropDuplicates, an aggregation shrinks a flood of copies before the shuffle.
@@ -73,8 +79,10 @@ class DedupStream(StreamJob):
         return seen.where("is_new").select(*SALE_IDENTITY, discount("monto").alias("monto_final"))
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the sales that the batch brought for the first time."""
         if not self.sales.append(batch, batch_id):
             run_through(batch)
 
     def read(self) -> DataFrame:
+        """Every distinct sale so far."""
         return self.sales.read()

@@ -1,22 +1,25 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import hostile
-from tests.helpers import settings
+from tests.helpers import run_query, settings
 from tillworks.operators.skew import SLICE_ROWS_SETTING
 from tillworks.session import build_session
 from tillworks.sizes import SMALL_INPUT_SETTING
 
 # Under these settings a few hundred rows take the paths of a huge table: nothing is broadcast and hot keys are split.
 TINY_SLICES = {SLICE_ROWS_SETTING: "5", SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+QUERIES_AT_ONCE = 5
 
 
 def pytest_addoption(parser):
     parser.addoption("--data", default="sf0.01,hostile", help="folders of TEST_DATA_DIR, 'hostile' or 'empty'")
+    parser.addoption("--seed", type=int, default=0, help="makes other hostile tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -27,22 +30,29 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     """A zone with daylight saving shows that no result depends on the session's time zone."""
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.sql.session.timeZone": "Europe/Madrid"},
-    )
+    local_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.session.timeZone": "Europe/Madrid",
+    }
+    session = build_session("local[*]", local_settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def hostile_dir(spark, tmp_path_factory):
-    return hostile.write_tables(hostile.tables(), tmp_path_factory.mktemp("hostile"))
+def hostile_tables(request):
+    return hostile.tables(request.config.getoption("seed"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    tables = {name: rows if name == "param_files" else [] for name, rows in hostile.tables().items()}
+def hostile_dir(spark, hostile_tables, tmp_path_factory):
+    return hostile.write_tables(hostile_tables, tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, hostile_tables, tmp_path_factory):
+    tables = {name: rows if name == "param_files" else [] for name, rows in hostile_tables.items()}
     return hostile.write_tables(tables, tmp_path_factory.mktemp("empty"))
 
 
@@ -51,7 +61,7 @@ def shop_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def data_dir(request, spark):
     """Each data set in turn. On the hostile one, slices are so small that its hot keys get split."""
     if request.param in ("hostile", "empty"):
@@ -61,6 +71,22 @@ def data_dir(request, spark):
         yield str(Path(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark, data_dir):
+    """Small jobs leave most cores idle, so the queries of a module's selected tests run several at a time."""
+    tests = [item for item in request.session.items if item.path == request.path and "result" in item.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {query: pool.submit(run_query, spark, data_dir, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query):
+    """What the test's parameter ``query`` returns on the data set."""
+    return started_queries[query].result()
+
+
 @pytest.fixture
 def tiny_slices(spark):
     with settings(spark, TINY_SLICES):

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -15,10 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Plan nodes that pair every row with every row, or that send rows through Python.
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+
+
+class QueryResult(NamedTuple):
+    dtypes: list
+    plan: str
+    rows: list
+
+
+def run_query(spark, data_dir, query):
+    result = query(spark, data_dir)
+    return QueryResult(result.dtypes, plan_of(result), result.collect())
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(plan):
+    assert not [node for node in UNSCALABLE_NODES if node in plan], plan
+
 
 def arrow_table(rows, schema):
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, rows, schema):
@@ -68,12 +92,16 @@ def assert_same_rows(actual, expected):
     def floats(row):
         return [1e300 if math.isnan(value) else value for value in row if isinstance(value, float)]
 
-    actual, expected = ([tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)] for rows in (actual, expected))
+    def tuples(rows):
+        return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
+
+    actual, expected = tuples(actual), tuples(expected)
     found, wanted = Counter(map(outline, actual)), Counter(map(outline, expected))
     surplus, missing = list(found - wanted)[:5], list(wanted - found)[:5]
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
     for left, right in zip(*(sorted(rows, key=lambda row: (outline(row), floats(row))) for rows in (actual, expected))):
-        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(floats(left), floats(right))), (left, right)
+        for a, b in zip(floats(left), floats(right)):
+            assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (left, right)
 
 
 @contextmanager

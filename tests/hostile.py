@@ -16,11 +16,19 @@ from tillworks.sources.tables import FILES_SCHEMA, SCHEMAS
 # Clocks in Europe go forward within the first hours after this moment.
 START = datetime(2025, 3, 30, 0, 30)
 NAN = float("nan")
-TEXTS = [None, "", " ", "Pelota", "pelota", " Red ", 'a,"b"', "dos\nlíneas", "cr\ronly", "c\\", "a:b", "😀", "\uffee", "Ñ" * 300]
-AMOUNTS = [None, NAN, 0.0, -0.0, -5.0, 0.0005, 49.99, 50.0, 50.005, 50.01, 99.99, 100.0, 100.01, 111.11, 111.12, 250.0, 1.25e7]
+BUYERS = [None, 2**40, -1, *range(1, 16)]
+TEXTS = [
+    *[None, "", " ", "Pelota", "pelota", " Red ", 'a,"b"', "dos\nlíneas", "cr\ronly", "c\\", "a:b"],
+    *["😀", "\uffee", "Ñ" * 300],
+]
+AMOUNTS = [
+    *[None, NAN, 0.0, -0.0, -5.0, 0.0005, 49.99, 50.0, 50.005, 50.01],
+    *[99.99, 100.0, 100.01, 111.11, 111.12, 250.0, 1.25e7],
+]
 NAMES = [
-    *["Cierre Diario", "CIERRE DIARIO", "Cierre Diaro", "cierre diario ", "Carga_AÑO fiscal", "exporta año 9", "CAMPAÑA 10%"],
-    *["campana", "Respaldo Nocturno", "Limpieza Semanal", " ", "a", "b", "ab", "ba", "😀", "😀x", 'con "comillas"\\', "ñ" * 200],
+    *["Cierre Diario", "CIERRE DIARIO", "Cierre Diaro", "cierre diario ", "Carga_AÑO fiscal", "exporta año 9"],
+    *["CAMPAÑA 10%", "campana", "Respaldo Nocturno", "Limpieza Semanal"],
+    *[" ", "a", "b", "ab", "ba", "😀", "😀x", 'con "comillas"\\', "ñ" * 200],
     *[f"tarea {n}" for n in range(25)],
 ]
 
@@ -35,20 +43,24 @@ ODD_CSV = [
     'id,nombre,edad\n1,stray"quote,3\n',
     'id,nombre,edad\n1,"a"b,3\n',
     'id,nombre,edad\n""\n,,\n,,,\n \n3\n3,x\n3,x,1,\n4,"""",007\n4,c\\,-0\n5,"c\\",5\n5, NA,na\n',
-    "id,nombre,edad\n+1,a,1\n 1,a,1\n1.0,a,1\n٣,a,1\n9223372036854775807,a,1\n9223372036854775808,a,1\n-9223372036854775808,a,1\n",
+    "id,nombre,edad\n+1,a,1\n 1,a,1\n1.0,a,1\n٣,a,1\n" + "".join(f"{n},a,1\n" for n in (2**63 - 1, 2**63, -(2**63))),
     'id,nombre,edad\n"6\n",a,1\n6,"' + 'x""' * 30_000 + '",1\n',
 ]
 ODD_SALES = [
-    *["", "[]", " [ ] ", "{}", "null", "[1,]", "[{}] x", "[{}][{}]", "[{}],[5]]", "[{'monto': 60}]", '[{"monto": NaN}]', "\ufeff[]"],
-    '[{"cliente_id": 1, "monto": 60}',
+    *["", "[]", " [ ] ", "{}", "null", "[1,]", "[{}] x", "[{}][{}]", "[{}],[5]]"],
+    *["[{'monto': 60}]", '[{"monto": NaN}]', "\ufeff[]", '[{"cliente_id": 1, "monto": 60}'],
     '[null, 3, "x", [], {}, [{"monto": 60}], {"Monto": "x"}, {"nota": {"monto": "x"}}]',
-    '[{"cliente_id": 1.0}, {"cliente_id": 1e0}, {"cliente_id": "1"}, {"cliente_id": true}, {"cliente_id": 9223372036854775808}]',
-    '[{"producto": 5}, {"producto": {}}, {"monto": "60"}, {"monto": false}, {"monto": 6e1}, {"monto": 123456789012345678901}]',
-    '[{"cliente_id": 1, "monto": "x", "monto": 70, "producto": "\\u00f1\\ud83d\\ude00"}, {"monto": 0.1234567890123456789}]',
+    """[{"cliente_id": 1.0}, {"cliente_id": 1e0}, {"cliente_id": "1"}, {"cliente_id": true},
+        {"cliente_id": 9223372036854775808}]""",
+    """[{"producto": 5}, {"producto": {}}, {"monto": "60"}, {"monto": false}, {"monto": 6e1},
+        {"monto": 123456789012345678901}]""",
+    """[{"cliente_id": 1, "monto": "x", "monto": 70, "producto": "\\u00f1\\ud83d\\ude00"},
+        {"monto": 0.1234567890123456789}]""",
 ]
 ODD_OBJECTS = [
-    *["", "{}", "[]", '[{"name": "a"}]', '{"name": "a",}', '{"name": "a"} x', '{"name": "a"}{}', "{'name': 'a'}", '{"name": "a"'],
-    *['{"name": 5}', '{"name": null}', '{"name": ""}', '{"Name": "a"}', '{"name": "a", "x": NaN}', '\ufeff\ufeff{"name": "a"}'],
+    *["", "{}", "[]", '[{"name": "a"}]', '{"name": "a",}', '{"name": "a"} x', '{"name": "a"}{}', "{'name': 'a'}"],
+    *['{"name": "a"', '{"name": 5}', '{"name": null}', '{"name": ""}', '{"Name": "a"}', '{"name": "a", "x": NaN}'],
+    '\ufeff\ufeff{"name": "a"}',
     '{"a": 1.0, "b": "2", "ab": true, "ba": 9223372036854775808, "": 9223372036854775807, "😀": {"a": 1}, " ": -4}',
 ]
 PARAMETERS = {
@@ -65,120 +77,177 @@ PARAMETERS = {
     "list.yaml": "- 1\n",
     "broken.yaml": "a: [\n",
 }
+OUTPUT_BODIES = [
+    *[None, '{"error": "cut 1', '{"error": 5}', '{"error": "fallo 12 de 3"}', '{"error": "fallo 4 de 56"}'],
+    *["😀" * 2000, "😀" * 2001],
+]
+LOG_PIECES = [
+    *["t WARN m: 12 Valores vacíos\n".encode(), b"t ERROR a:b: no existe 7: x\r\n", b"t WARN m: \n"],
+    *[b" WARN m: x\n", b"t WARN  m: x\n", b"t INFO m: ok\n", b"\n", b"\r", b"\r\r\n"],
+    *["😀ñ\ufffd\u2028".encode(), b"\xf1", b"\xf0\x9f", b"\x80" * 5, b"\xed\xa0\x80", b"x" * 90],
+]
+WITHOUT_BYTES = [None, "", "YQ", "YQ==\n", "Y Q=", "====", "YQ==YQ==", "ñQ="]
 
 
-def tables(seed=0):
-    rng = random.Random(seed)
+class Dice(random.Random):
+    """Random choices in which one value is hot."""
 
-    def hot(favourite, others):
-        return favourite if rng.random() < 1 / 3 else rng.choice(others)
+    def hot(self, favourite, others):
+        return favourite if self.random() < 1 / 3 else self.choice(others)
 
-    def with_copies(rows):
-        rows = rows + rng.sample(rows, len(rows) // 5) + rows[:1] * (len(rows) // 2)
-        return rng.sample(rows, len(rows))
+    def with_copies(self, rows):
+        """Shuffled, with some rows twice and a flood of copies of the first."""
+        rows = rows + self.sample(rows, len(rows) // 5) + rows[:1] * (len(rows) // 2)
+        return self.sample(rows, len(rows))
 
-    def folder(extension, bodies):
-        return [(f"{rng.choice('aZñ😀')}{n:03d}{extension()}", body) for n, body in enumerate(bodies)]
+    def folder(self, extension, bodies):
+        return [(f"{self.choice('aZñ😀')}{n:03d}{extension()}", body) for n, body in enumerate(bodies)]
 
-    def day():
-        return rng.choice([None, *[START + timedelta(days=n) for n in range(-30, 30, 9)]])
+    def day(self):
+        return self.choice([None, *[START + timedelta(days=n) for n in range(-30, 30, 9)]])
 
-    def name():
-        return hot("Cierre Diario", NAMES)
+    def job_name(self):
+        return self.hot("Cierre Diario", NAMES)
 
-    def job_id():
-        return hot(7, [-3, 2**62, *range(1, 60)])
+    def job_id(self):
+        return self.hot(7, [-3, 2**62, *range(1, 60)])
 
-    buyers = [None, 2**40, -1, *range(1, 16)]
-    sales = [(hot(7, buyers), hot("Pelota", TEXTS), rng.choice(AMOUNTS), day(), hot(30, range(-20, 200, 10)), n) for n in range(400)]
-    sales[0] = (7, "Pelota", 120.0, START, 30, 0)
-    customers = [(hot(3, buyers[:-4]), rng.choice(TEXTS), rng.choice([None, -1, 0, 9, 10, 999]), day()) for _ in range(30)]
 
-    def customer_file():
-        lines = [f'{hot(7, ["NA", *range(5, 22)])},"{rng.choice(["Ana", "a,b", ""])}",{rng.choice(["", 9, "x"])}' for _ in range(8)]
-        return rng.choice(["\n", "\r\n"]).join(["id,nombre,edad", *lines])
+def sale(dice, pos):
+    what = dice.hot(7, BUYERS), dice.hot("Pelota", TEXTS), dice.choice(AMOUNTS), dice.day()
+    return *what, dice.hot(30, range(-20, 200, 10)), pos
+
+
+def customer(dice):
+    return dice.hot(3, BUYERS[:-4]), dice.choice(TEXTS), dice.choice([None, -1, 0, 9, 10, 999]), dice.day()
+
+
+def customer_file(dice):
+    def record():
+        key = dice.hot(7, ["NA", *range(5, 22)])
+        name, age = dice.choice(["Ana", "a,b", ""]), dice.choice(["", 9, "x"])
+        return f'{key},"{name}",{age}'
+
+    records = [record() for _ in range(8)]
+    return dice.choice(["\n", "\r\n"]).join(["id,nombre,edad", *records])
+
+
+def sales_file(dice):
+    def element():
+        return {"monto": dice.choice(AMOUNTS[2:]), "cliente_id": dice.hot(7, BUYERS), "producto": dice.choice(TEXTS)}
+
+    return json.dumps([element() for _ in range(15)])
+
 
-    def sales_file():
-        return json.dumps([{"monto": rng.choice(AMOUNTS[2:]), "cliente_id": hot(7, buyers), "producto": rng.choice(TEXTS)} for _ in range(15)])
+def listed_entry(dice):
+    nested = dice.choice([None, {"name": None}, {"name": ""}, {"name": dice.job_name()}, {"name": dice.job_name()}])
+    job_id = dice.choice([0, None, *[dice.job_id()] * 6])
+    name = dice.choice([None, "", dice.job_name()])
+    return dice.choice([None, *[{"job_id": job_id, "name": name, "settings": nested}] * 9])
 
-    def entry():
-        nested = rng.choice([None, {"name": None}, {"name": ""}, {"name": name()}, {"name": name()}])
-        return rng.choice([None, *[{"job_id": rng.choice([0, None, *[job_id()] * 6]), "name": rng.choice([None, "", name()]), "settings": nested}] * 9])
 
-    def page(n):
-        odd_tokens = rng.choice([None, "", "lost", f"t{n + 1}", f"t{n + 2}", "t3", "t3"]), rng.choice([None, "", f"t{n + 1}", "t5"])
-        token, next_token = (f"t{n}" if n else None, f"t{n + 1}") if n < 40 else odd_tokens
-        return n * 3, token, rng.choice([None, [], *[[entry() for _ in range(3)]] * 2]), next_token, rng.choice([None, True, False])
+def page(dice, n):
+    """The first forty pages form one walk. The others have lost, shared or circular tokens."""
+    token = dice.choice([None, "", "lost", f"t{n + 1}", f"t{n + 2}", "t3", "t3"])
+    next_token = dice.choice([None, "", f"t{n + 1}", "t5"])
+    if n < 40:
+        token, next_token = f"t{n}" if n else None, f"t{n + 1}"
+    jobs = dice.choice([None, [], *[[listed_entry(dice) for _ in range(3)]] * 2])
+    return n * 3, token, jobs, next_token, dice.choice([None, True, False])
 
+
+def spec_file(dice):
+    def task(parameters):
+        timeout = dice.choice([0, 5, 1.5, "5"])
+        return {"task_key": "", "timeout_seconds": timeout, "notebook_task": {"base_parameters": parameters}}
+
+    paths = ["", None, 5, *[f"p{n}" for n in range(40)]]
+    ends = [{"input_path": dice.hot("p0", paths), "output_path": dice.choice(paths)} for _ in range(dice.randrange(3))]
+    tasks = [task(parameters) for parameters in ends]
+    tasks = dice.choice([*[tasks] * 6, [None, 4, {"notebook_task": "x"}, *tasks], {"task_key": "x"}, "[{}]"])
+    name = dice.job_name() + dice.choice(["", "", "", "s"])
+    document = {"name": name, "tasks": tasks, "max_concurrent_runs": dice.choice([1, 1, 3, "1", None])}
+    return dice.choice(["", "", "\ufeff"]) + json.dumps(document, ensure_ascii=dice.random() < 0.5)
+
+
+def mapping_file(dice):
+    entries = [f"{json.dumps(dice.job_name())}: {dice.choice(['null', 0, *[dice.job_id()] * 8])}" for _ in range(3)]
+    return "{" + ",".join(entries) + "}"
+
+
+def run_start(dice):
+    return START + timedelta(days=dice.choice([-40, -30, -28, 0, 0]), seconds=dice.choice([0, 10, 600, 3600]))
+
+
+def poll(dice, starts, seq):
+    run = dice.hot(7, range(85))
+    target = dice.choice([None, {"destination": "", "path": "x//"}, {"destination": "/", "path": "y"}, {"path": None}])
+    stage = dice.choice([None, "terminated", "PENDING", "RUNNING", "RUNNING", "TERMINATED", "TERMINATED"])
+    result = dice.choice([None, "SUCCESS", "SUCCESS", "FAILED", "SUCCESS_WITH_FAILURES"])
+    clusters = [f"c{n}" for n in range(1, 9)] + [f"own{run}"] * 20
+    return (
+        run,
+        seq,
+        starts[run] + timedelta(seconds=dice.choice([0, 0, 0, 10.25, 600, 3600, 7200, 7200.000001])),
+        dice.choice([None, *[{"life_cycle_state": stage, "result_state": result}] * 9]),
+        dice.choice([None, f"page {seq}"]),
+        dice.choice([None, {"cluster_id": ""}, {"cluster_id": dice.hot("c0", clusters)}]),
+        dice.choice([None, {"new_cluster": {"cluster_log_conf": {dice.choice(["dbfs", "s3", "volumes"]): target}}}]),
+    )
+
+
+def log(dice, starts, cluster, stream, n_pieces):
+    """One log cut at random bytes, with wide gaps in seq and read times near the limits of runs."""
+    data, seq, chunks = b"".join(dice.choices(LOG_PIECES, k=n_pieces)), -5, []
+    while data:
+        size, seq = dice.choice([1, 1, 2, 7, 60]), seq + dice.choice([1, 1, 10**12])
+        ts = dice.choice(starts) + timedelta(seconds=dice.choice([-0.000001, 0, 10, 20.25, 20.250001, 610]))
+        if dice.random() < 0.1:
+            chunks.append((cluster, stream, seq, ts, dice.choice(WITHOUT_BYTES)))
+        else:
+            chunks.append((cluster, stream, seq, ts, base64.b64encode(data[:size]).decode()))
+            data = data[size:]
+    return chunks
+
+
+def tables(seed=0):
+    """The rows of every table, by its name."""
+    dice = Dice(seed)
+    sales = [sale(dice, pos) for pos in range(400)]
+    sales[0] = (7, "Pelota", 120.0, START, 30, 0)
+    customers = [(7, "Mostrador", 30, START), (None, "Nadie", 20, None), *[customer(dice) for _ in range(30)]]
+    mappings = dice.folder(lambda: ".json", [mapping_file(dice) for _ in range(30)] + ODD_OBJECTS)
+    starts = [run_start(dice) for _ in range(90)]
+    launches = [
+        (run, dice.job_id(), dice.job_name(), dice.hot(mappings[0][0], [None, *dict(mappings)]), starts[run])
+        for run in range(5, 90)
+    ]
+    chunks = log(dice, starts, "c0", "stderr", 200)
+    for n in range(1, 7):
+        chunks += log(dice, starts, f"c{n}", "stdout", 25) + log(dice, starts, f"c{n}", "stderr", 25)
     last_page = (999, None, [{"job_id": 8, "name": "😀"}, {"job_id": 9, "name": "CAMPAÑA 10%"}], None, False)
 
-    def spec():
-        paths = ["", None, 5, *[f"p{n}" for n in range(40)]]
-        parameters = [{"input_path": hot("p0", paths), "output_path": rng.choice(paths)} for _ in range(rng.randrange(3))]
-        tasks = [{"task_key": "", "timeout_seconds": rng.choice([0, 5, 1.5, "5"]), "notebook_task": {"base_parameters": p}} for p in parameters]
-        tasks = rng.choice([*[tasks] * 6, [None, 4, {"notebook_task": "x"}, *tasks], {"task_key": "x"}, "[{}]"])
-        document = {"name": name() + rng.choice(["", "", "", "s"]), "tasks": tasks, "max_concurrent_runs": rng.choice([1, 1, 3, "1", None])}
-        return rng.choice(["", "", "\ufeff"]) + json.dumps(document, ensure_ascii=rng.random() < 0.5)
-
-    def mapping():
-        return "{" + ",".join(f"{json.dumps(name())}: {rng.choice(['null', 0, *[job_id()] * 8])}" for _ in range(3)) + "}"
-
-    mappings = folder(lambda: ".json", [mapping() for _ in range(30)] + ODD_OBJECTS)
-    starts = {run: START + timedelta(days=rng.choice([-40, -30, -28, 0, 0]), seconds=rng.choice([0, 10, 600, 3600])) for run in range(90)}
-    launches = [(run, job_id(), name(), hot(mappings[0][0], [None, *dict(mappings)]), starts[run]) for run in range(5, 90)]
-
-    def poll(run, seq):
-        target = rng.choice([None, {"destination": "", "path": "x//"}, {"destination": "/", "path": "y"}, {"path": None}])
-        state = {
-            "life_cycle_state": rng.choice([None, "terminated", "PENDING", "RUNNING", "RUNNING", "TERMINATED", "TERMINATED"]),
-            "result_state": rng.choice([None, "SUCCESS", "SUCCESS", "FAILED", "SUCCESS_WITH_FAILURES"]),
-        }
-        return (
-            run,
-            seq,
-            starts[run] + timedelta(seconds=rng.choice([0, 0, 0, 10.25, 600, 3600, 7200, 7200.000001])),
-            rng.choice([None, *[state] * 9]),
-            rng.choice([None, f"page {seq}"]),
-            rng.choice([None, {"cluster_id": ""}, {"cluster_id": hot("c0", [f"c{n}" for n in range(1, 9)] + [f"own{run}"] * 20)}]),
-            rng.choice([None, {"new_cluster": {"cluster_log_conf": {rng.choice(["dbfs", "s3", "volumes"]): target}}}]),
-        )
-
-    bodies = [None, '{"error": "cut 1', '{"error": 5}', '{"error": "fallo 12 de 3"}', '{"error": "fallo 4 de 56"}', "😀" * 2000, "😀" * 2001]
-
-    def log(cluster, stream, n_pieces):
-        pieces = [
-            *["t WARN m: 12 Valores vacíos\n".encode(), b"t ERROR a:b: no existe 7: x\r\n", b"t WARN m: \n", b" WARN m: x\n", b"t WARN  m: x\n"],
-            *[b"t INFO m: ok\n", b"\n", b"\r", b"\r\r\n", "😀ñ\ufffd ".encode(), b"\xf1", b"\xf0\x9f", b"\x80" * 5, b"\xed\xa0\x80", b"x" * 90],
-        ]
-        data, seq, chunks = b"".join(rng.choices(pieces, k=n_pieces)), -5, []
-        while data:
-            size, seq = rng.choice([1, 1, 2, 7, 60]), seq + rng.choice([1, 1, 10**12])
-            ts = rng.choice(list(starts.values())) + timedelta(seconds=rng.choice([-0.000001, 0, 10, 20.25, 20.250001, 610]))
-            if rng.random() < 0.1:
-                chunks.append((cluster, stream, seq, ts, rng.choice([None, "", "YQ", "YQ==\n", "Y Q=", "====", "YQ==YQ==", "ñQ="])))
-            else:
-                chunks.append((cluster, stream, seq, ts, base64.b64encode(data[:size]).decode()))
-                data = data[size:]
-        return chunks
-
-    logs = log("c0", "stderr", 200) + [chunk for n in range(1, 7) for stream in ("stdout", "stderr") for chunk in log(f"c{n}", stream, 25)]
+    def spec_extension():
+        return dice.choice([".JSON", ".json.bak", *[".json"] * 20])
+
     return {
-        "ventas": with_copies(sales),
-        "clientes": with_copies([(7, "Mostrador", 30, START), (None, "Nadie", 20, None), *customers]),
-        "ventas_files": folder(lambda: ".json", [sales_file() for _ in range(6)] + ODD_SALES),
-        "clientes_files": folder(lambda: ".csv", [customer_file() for _ in range(6)] + ODD_CSV),
+        "ventas": dice.with_copies(sales),
+        "clientes": dice.with_copies(customers),
+        "ventas_files": dice.folder(lambda: ".json", [sales_file(dice) for _ in range(6)] + ODD_SALES),
+        "clientes_files": dice.folder(lambda: ".csv", [customer_file(dice) for _ in range(6)] + ODD_CSV),
         "param_files": list(PARAMETERS.items()),
-        "spec_files": folder(lambda: rng.choice([".JSON", ".json.bak", *[".json"] * 20]), [spec() for _ in range(90)] + ODD_OBJECTS),
-        "listing_pages": with_copies([page(n) for n in range(70)] + [last_page]),
+        "spec_files": dice.folder(spec_extension, [spec_file(dice) for _ in range(90)] + ODD_OBJECTS),
+        "listing_pages": dice.with_copies([page(dice, n) for n in range(70)] + [last_page]),
         "mapping_files": mappings,
         "run_launches": launches,
-        "run_polls": with_copies([poll(hot(7, range(85)), seq) for seq in range(600)]),
-        "run_outputs": with_copies([(run, rng.choice(bodies)) for run in rng.sample(range(100), 70)]),
-        "log_chunks": with_copies([*logs, ("silent", "stdout", 0, START, None)]),
+        "run_polls": dice.with_copies([poll(dice, starts, seq) for seq in range(600)]),
+        "run_outputs": dice.with_copies([(run, dice.choice(OUTPUT_BODIES)) for run in dice.sample(range(100), 70)]),
+        "log_chunks": dice.with_copies([*chunks, ("silent", "stdout", 0, START, None)]),
     }
 
 
 def write_part(rows, data_dir, table, part):
+    """Add one file to a table, in such a way that a running stream never sees half of it."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     hidden = folder / "_unfinished"

@@ -69,7 +69,8 @@ def sales_file(body):
         if not isinstance(element, dict):
             return BAD
         buyer, product, amount = (element.get(name) for name in ("cliente_id", "producto", "monto"))
-        fits = (buyer is None or is_long(buyer)) and isinstance(product, str | None) and (amount is None or type(amount) in (int, float))
+        is_amount = amount is None or type(amount) in (int, float)
+        fits = (buyer is None or is_long(buyer)) and isinstance(product, str | None) and is_amount
         return (buyer, product, None if amount is None else float(amount)) if fits else BAD
 
     elements = strict_json(body, list)
@@ -145,7 +146,12 @@ def lineage(reads, writes):
     """(node, n_feeders, depth, source) from each node's sets of paths."""
     feeders = {node: {other for other in reads if other != node and writes[other] & reads[node]} for node in reads}
     routes = {node: (0, node) for node in reads if not feeders[node]}
-    while layer := {node: min(routes[f] for f in fed & routes.keys()) for node, fed in feeders.items() if node not in routes and fed & routes.keys()}:
+
+    def next_layer():
+        reached = {node: fed & routes.keys() for node, fed in feeders.items() if node not in routes}
+        return {node: min(routes[feeder] for feeder in fed) for node, fed in reached.items() if fed}
+
+    while layer := next_layer():
         routes |= {node: (depth + 1, source) for node, (depth, source) in layer.items()}
     return [(node, len(feeders[node]), *routes.get(node, (None, None))) for node in reads]
 

@@ -5,8 +5,10 @@ import zlib
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
+
 from tests import plain
-from tests.helpers import assert_same_rows, run_sql, stored_rows
+from tests.helpers import assert_same_rows, assert_scalable, run_sql, stored_rows
 from tillworks.plans.catalog import queries as catalog
 from tillworks.plans.catalog import sql as catalog_sql
 from tillworks.plans.logs import queries as logs
@@ -37,83 +39,70 @@ def lines(data_dir):
     return plain.log_lines(stored_rows(data_dir, "log_chunks"))
 
 
-def test_customers_csv_load(spark, data_dir):
-    expected = [(name, *fields) for name, _, *fields in delivered_customers(data_dir)]
-    assert_same_rows(sales.customers_csv_load(spark, data_dir), expected)
-
-
-def test_sales_json_load(spark, data_dir):
-    assert_same_rows(sales.sales_json_load(spark, data_dir), delivered_sales(data_dir))
+def loaded_customers(data_dir):
+    return [(name, *fields) for name, _, *fields in delivered_customers(data_dir)]
 
 
-def test_delivery_check(spark, data_dir):
-    expected = []
+def delivery_verdicts(data_dir):
     for kind, parse in (("clientes", plain.customer_file), ("ventas", plain.sales_file)):
         for file in stored_rows(data_dir, f"{kind}_files"):
             records = parse(file["body"])
             n_bad = (records or []).count(plain.BAD)
             status = "rejected" if records is None else "empty" if not records else "dirty" if n_bad else "clean"
-            expected.append((kind, file["file_name"], status, len(records or []) - n_bad, n_bad))
-    assert_same_rows(sales.delivery_check(spark, data_dir), expected)
+            yield kind, file["file_name"], status, len(records or []) - n_bad, n_bad
 
 
-def test_sales_report_from_files(spark, data_dir):
+def report_of_files(data_dir):
     threshold, _ = parameters(data_dir)["base.yaml"]
     by_id = defaultdict(list)
     for _, _, *customer in delivered_customers(data_dir):
         by_id[customer[0]].append(customer)
-    expected = [
+    return [
         (buyer, product or None, amount, *customer)
         for _, _, buyer, product, amount in delivered_sales(data_dir)
         if amount is not None and amount >= threshold
         for customer in by_id[buyer]
     ]
-    assert_same_rows(sales.sales_report_from_files(spark, data_dir), expected)
 
 
-def test_sales_report_per_config(spark, data_dir):
-    pairs = run_sql(data_dir, "SELECT monto FROM ventas JOIN clientes ON cliente_id IS NOT DISTINCT FROM id").fetchall()
-    expected = [
-        (name, True, *values, len(pairs), sum(amount is not None and amount >= values[0] for (amount,) in pairs))
-        if values
-        else (name, False, None, None, None, None)
-        for name, values in parameters(data_dir).items()
-    ]
-    assert_same_rows(sales.sales_report_per_config(spark, data_dir), expected)
+def config_summaries(data_dir):
+    joined = "SELECT monto FROM ventas JOIN clientes ON cliente_id IS NOT DISTINCT FROM id"
+    amounts = [amount for (amount,) in run_sql(data_dir, joined).fetchall()]
+    for name, values in parameters(data_dir).items():
+        if values:
+            n_kept = sum(amount is not None and amount >= values[0] for amount in amounts)
+            yield name, True, *values, len(amounts), n_kept
+        else:
+            yield name, False, None, None, None, None
 
 
-def test_customers_upsert(spark, data_dir):
+def upserted_customers(data_dir):
     old, new = old_and_new_customers(data_dir)
-    expected = [
-        (key, *values, "keep" if key not in new else "reset" if key in old else "create")
-        for key, values in (old | new).items()
-    ]
-    assert_same_rows(sales.customers_upsert(spark, data_dir), expected)
+    for key, values in (old | new).items():
+        yield key, *values, "keep" if key not in new else "reset" if key in old else "create"
 
 
-def test_sales_report_refresh(spark, data_dir):
+def refreshed_rows(data_dir):
     old, new = old_and_new_customers(data_dir)
-    expected = [
-        (sale["lote"], sale["pos"], key, sale["producto"], sale["monto"], *new[key], "updated" if key in old else "added")
-        for sale in stored_rows(data_dir, "ventas")
-        if (sale["monto"] or 0) >= 50 and (key := sale["cliente_id"]) in new and new[key] != old.get(key)
-    ]
-    assert_same_rows(sales.sales_report_refresh(spark, data_dir), expected)
+    for sale in stored_rows(data_dir, "ventas"):
+        key = sale["cliente_id"]
+        if (sale["monto"] or 0) >= 50 and key in new and new[key] != old.get(key):
+            change = "updated" if key in old else "added"
+            yield sale["lote"], sale["pos"], key, sale["producto"], sale["monto"], *new[key], change
 
 
-def test_mistyped_spec_names(spark, data_dir):
+def near_names(data_dir):
     jobs = dict(run_sql(data_dir, catalog_sql.CATALOG).fetchall())
     names = {name for _, name, _ in run_sql(data_dir, catalog_sql.NAMED_SPECS).fetchall()} - jobs.keys()
-    expected = [
+    return [
         (name, listed, job_id, int(name.lower() != listed.lower()))
         for name in names
         for listed, job_id in jobs.items()
         if plain.at_most_one_edit(name.lower(), listed.lower())
     ]
-    assert_same_rows(catalog.mistyped_spec_names(spark, data_dir), expected)
 
 
-def test_listing_page_chains(spark, data_dir):
+def page_walks(data_dir):
     pages = {page["page_no"]: page for page in stored_rows(data_dir, "listing_pages")}
     issuers = {pages[number]["next_page_token"]: number for number in sorted(pages, reverse=True)}
 
@@ -125,70 +114,97 @@ def test_listing_page_chains(spark, data_dir):
                 break
         return None, None
 
-    complete = {walk(number)[0] for number, page in pages.items() if not page["next_page_token"] and not page["has_more"]}
-    expected = [(number, *walk(number), walk(number)[0] in complete - {None}) for number in pages]
-    assert_same_rows(catalog.listing_page_chains(spark, data_dir), expected)
+    last_pages = [number for number, page in pages.items() if not page["next_page_token"] and not page["has_more"]]
+    complete = {walk(number)[0] for number in last_pages} - {None}
+    return [(number, *walk(number), walk(number)[0] in complete) for number in pages]
 
 
-def test_job_identity_groups(spark, data_dir):
+def identity_groups(data_dir):
     links = f"""
         SELECT job_id, name FROM ({catalog_sql.USABLE_ENTRIES})
         UNION SELECT job_id, name FROM ({catalog_sql.MAPPING_ENTRIES}) WHERE name <> '' AND job_id <> 0"""
-    assert_same_rows(catalog.job_identity_groups(spark, data_dir), plain.groups(run_sql(data_dir, links).fetchall()))
+    return plain.groups(run_sql(data_dir, links).fetchall())
 
 
-def test_shared_cluster_groups(spark, data_dir):
-    links = "SELECT DISTINCT job_id, nullif(cluster_instance.cluster_id, '') FROM run_launches LEFT JOIN run_polls USING (run_id)"
-    assert_same_rows(runs.shared_cluster_groups(spark, data_dir), plain.groups(run_sql(data_dir, links).fetchall()))
+def cluster_groups(data_dir):
+    links = """
+        SELECT DISTINCT job_id, nullif(cluster_instance.cluster_id, '')
+        FROM run_launches LEFT JOIN run_polls USING (run_id)"""
+    return plain.groups(run_sql(data_dir, links).fetchall())
 
 
-def test_job_lineage_depth(spark, data_dir):
+def spec_lineage(data_dir):
     names = [name for _, name, _ in run_sql(data_dir, catalog_sql.WINNING_SPECS).fetchall()]
     reads, writes = ({name: set() for name in names} for _ in range(2))
-    for name, read, written in run_sql(data_dir, f"SELECT name, input_path, output_path FROM ({catalog_sql.SPEC_TASKS})").fetchall():
+    paths = f"SELECT name, input_path, output_path FROM ({catalog_sql.SPEC_TASKS})"
+    for name, read, written in run_sql(data_dir, paths).fetchall():
         reads[name] |= {read} - {None, ""}
         writes[name] |= {written} - {None, ""}
-    assert_same_rows(catalog.job_lineage_depth(spark, data_dir), plain.lineage(reads, writes))
+    return plain.lineage(reads, writes)
 
 
-def test_log_reassembly(spark, data_dir):
-    expected = []
+def log_manifest(data_dir):
     for log, pieces in plain.log_pieces(stored_rows(data_dir, "log_chunks")).items():
         data = b"".join(piece for _, piece in pieces)
         text = data.decode(errors="replace")
-        expected.append((*log, len(pieces), len(data), zlib.crc32(data), len(text), text.count("\ufffd")))
-    assert_same_rows(logs.log_reassembly(spark, data_dir), expected)
+        yield *log, len(pieces), len(data), zlib.crc32(data), len(text), text.count("\ufffd")
 
 
-def test_follow_logs(spark, data_dir):
-    assert_same_rows(streams.follow_logs(spark, data_dir), [line[:4] for line in lines(data_dir)])
+def numbered_lines(data_dir):
+    return [line[:4] for line in lines(data_dir)]
 
 
-def test_log_search(spark, data_dir):
+def search_hits(data_dir):
     texts = {(cluster, stream, n): text for cluster, stream, n, text, _ in lines(data_dir)}
-    expected = [
+    return [
         (cluster, stream, n, text, texts.get((cluster, stream, n - 1)), texts.get((cluster, stream, n + 1)))
         for (cluster, stream, n), text in texts.items()
         if "valores vacíos" in text.lower() or "no existe" in text.lower()
     ]
-    assert_same_rows(logs.log_search(spark, data_dir), expected)
 
 
-def test_log_error_signatures(spark, data_dir):
+def error_signatures(data_dir):
     clusters = defaultdict(Counter)
     for cluster, _, _, text, _ in lines(data_dir):
         time, level, module, message = [*text.split(" ", 3), None, None, None][:4]
         if message is not None and time and level in ("WARN", "ERROR") and module[1:].endswith(":"):
             clusters[level, re.sub("[0-9]+", "#", message)][cluster] += 1
-    expected = [(*signature, counts.total(), len(counts)) for signature, counts in clusters.items()]
-    assert_same_rows(logs.log_error_signatures(spark, data_dir), expected)
+    return [(*signature, counts.total(), len(counts)) for signature, counts in clusters.items()]
 
 
-def test_failed_run_log_tail(spark, data_dir):
+def stderr_tails(data_dir):
     stderr = defaultdict(list)
     for cluster, stream, n, text, ts in lines(data_dir):
-        stderr[cluster] += [(n, text, ts)] if stream == "stderr" else []
-    expected = []
-    for run, cluster, start, end in run_sql(data_dir, f"SELECT run_id, cluster_id, start_ts, end_ts FROM ({runs_sql.FAILED_RUNS})").fetchall():
-        expected += [(run, n, cluster, text) for n, text, ts in stderr[cluster] if start <= ts <= end + timedelta(seconds=10)][-20:]
-    assert_same_rows(logs.failed_run_log_tail(spark, data_dir), expected)
+        if stream == "stderr":
+            stderr[cluster].append((n, text, ts))
+    failed = f"SELECT run_id, cluster_id, start_ts, end_ts FROM ({runs_sql.FAILED_RUNS})"
+    for run, cluster, start, end in run_sql(data_dir, failed).fetchall():
+        last_read = end + timedelta(seconds=10)
+        yield from [(run, n, cluster, text) for n, text, ts in stderr[cluster] if start <= ts <= last_read][-20:]
+
+
+BRUTE_FORCE = {
+    sales.customers_csv_load: loaded_customers,
+    sales.sales_json_load: delivered_sales,
+    sales.delivery_check: delivery_verdicts,
+    sales.sales_report_from_files: report_of_files,
+    sales.sales_report_per_config: config_summaries,
+    sales.customers_upsert: upserted_customers,
+    sales.sales_report_refresh: refreshed_rows,
+    catalog.mistyped_spec_names: near_names,
+    catalog.listing_page_chains: page_walks,
+    catalog.job_identity_groups: identity_groups,
+    catalog.job_lineage_depth: spec_lineage,
+    runs.shared_cluster_groups: cluster_groups,
+    logs.log_reassembly: log_manifest,
+    logs.log_search: search_hits,
+    logs.log_error_signatures: error_signatures,
+    logs.failed_run_log_tail: stderr_tails,
+    streams.follow_logs: numbered_lines,
+}
+
+
+@pytest.mark.parametrize("query", BRUTE_FORCE)
+def test_query_matches_brute_force(data_dir, query, result):
+    assert_same_rows(result.rows, BRUTE_FORCE[query](data_dir))
+    assert_scalable(result.plan)

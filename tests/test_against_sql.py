@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, assert_scalable, run_sql
 from tillworks.plans.catalog import queries as catalog
 from tillworks.plans.catalog import sql as catalog_sql
 from tillworks.plans.logs import queries as logs
@@ -98,10 +98,10 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(data_dir, query, result):
     expected = run_sql(data_dir, STATEMENTS[query])
-    result = query(spark, data_dir)
     types = [str(kind).lower() for kind in expected.types]
     assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result.rows, expected.fetchall())
+    assert_scalable(result.plan)

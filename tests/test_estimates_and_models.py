@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.helpers import assert_same_rows, frame, run_sql, stored_rows
 from tillworks.operators.sketches import frequent_items
-from tillworks.plans.learning import forecasts
+from tillworks.plans.learning import forecasts, recommendations
 from tillworks.plans.learning import queries as learning
 from tillworks.plans.logs import queries as logs
 from tillworks.plans.logs.templates import mine_templates
@@ -26,43 +26,50 @@ from tillworks.plans.sales.sql import SALES_AT_THRESHOLD
 from tillworks.sources.tables import SCHEMAS, read_tables
 
 HELD_OUT = timedelta(days=28)
+AMOUNTS = "SELECT producto, monto FROM ventas WHERE isfinite(monto)"
+DURATIONS = f"SELECT job_id, duration_s FROM ({LAUNCH_OUTCOMES}) WHERE outcome = 'SUCCESS'"
 
 
-def test_distinct_buyers(spark, data_dir):
-    exact = f"SELECT producto, count(*), count(DISTINCT cliente_id) FROM ({SALES_AT_THRESHOLD}) WHERE cliente_id IS NOT NULL GROUP BY 1"
+@pytest.mark.parametrize("query", [sales.approx_buyers_per_product])
+def test_distinct_buyers(data_dir, result):
+    exact = f"""
+        SELECT producto, count(*), count(DISTINCT cliente_id) FROM ({SALES_AT_THRESHOLD})
+        WHERE cliente_id IS NOT NULL GROUP BY 1"""
     truth = {(product, n_sales): n_buyers for product, n_sales, n_buyers in run_sql(data_dir, exact).fetchall()}
-    found = {row[:2]: row.approx_buyers for row in sales.approx_buyers_per_product(spark, data_dir).collect()}
-    assert found == pytest.approx(truth, rel=0.05, abs=2)
+    assert {row[:2]: row.approx_buyers for row in result.rows} == pytest.approx(truth, rel=0.05, abs=2)
 
 
 @pytest.mark.parametrize(
     ("query", "percents", "values"),
     [
-        (sales.approx_amount_quantiles, [25, 50, 75, 90, 99], "SELECT producto, monto FROM ventas WHERE isfinite(monto)"),
-        (runs.approx_run_duration_quantiles, [50, 95, 99], f"SELECT job_id, duration_s FROM ({LAUNCH_OUTCOMES}) WHERE outcome = 'SUCCESS'"),
+        (sales.approx_amount_quantiles, [25, 50, 75, 90, 99], AMOUNTS),
+        (runs.approx_run_duration_quantiles, [50, 95, 99], DURATIONS),
     ],
     ids=["amounts", "durations"],
 )
-def test_quantiles_are_close_in_rank(spark, data_dir, query, percents, values):
+def test_quantiles_are_close_in_rank(data_dir, result, percents, values):
     groups = dict(run_sql(data_dir, f"SELECT k, list(v ORDER BY v) FROM ({values}) t(k, v) GROUP BY k").fetchall())
-    rows = query(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in rows], [(key, pct, len(group)) for key, group in groups.items() for pct in percents])
-    for key, pct, n, estimate in rows:
+    sizes = [(key, pct, len(group)) for key, group in groups.items() for pct in percents]
+    assert_same_rows([row[:3] for row in result.rows], sizes)
+    for key, pct, n, estimate in result.rows:
         below, up_to = bisect_left(groups[key], estimate), bisect_right(groups[key], estimate)
         assert below < up_to and below <= n * (pct + 1) / 100 + 1 and up_to >= n * (pct - 1) / 100 - 1
 
 
-def test_frequent_purchases(spark, data_dir):
-    counts = Counter(run_sql(data_dir, "SELECT cliente_id, producto FROM ventas WHERE cliente_id IS NOT NULL AND producto IS NOT NULL").fetchall())
+@pytest.mark.parametrize("query", [sales.approx_frequent_purchases])
+def test_frequent_purchases(data_dir, result):
+    pairs = "SELECT cliente_id, producto FROM ventas WHERE cliente_id IS NOT NULL AND producto IS NOT NULL"
+    counts = Counter(run_sql(data_dir, pairs).fetchall())
     n = counts.total()
-    found = {row[:2]: row for row in sales.approx_frequent_purchases(spark, data_dir).collect()}
+    found = {row[:2]: row for row in result.rows}
     assert {pair for pair, count in counts.items() if count >= 0.0005 * n} <= found.keys()
     for pair, row in found.items():
         assert row.n_total == n and counts[pair] >= 0.00025 * n and abs(row.approx_sales - counts[pair]) <= 0.00025 * n
 
 
 def test_frequent_items_survive_a_sketch_that_overflows(spark):
-    items = spark.range(200_000, numPartitions=70).selectExpr("cast(if(id % 100 < 20, id % 100, id + 100) AS string) AS item")
+    item = "cast(if(id % 100 < 20, id % 100, id + 100) AS string) AS item"
+    items = spark.range(200_000, numPartitions=70).selectExpr(item)
     found = {row.item: row.estimate for row in frequent_items(items, "item", 0.01).collect()}
     assert found == pytest.approx({str(n): 2000 for n in range(20)}, abs=500)
 
@@ -76,9 +83,11 @@ def history_and_recent(data_dir, target):
     return history, {run: (job, y) for run, job, y, launched in rows if launched >= cutoff}
 
 
-def test_failure_risk_on_later_runs(spark, data_dir):
-    history, recent = history_and_recent(data_dir, "CASE outcome WHEN 'SUCCESS' THEN 0 WHEN 'FAILED' THEN 1 WHEN 'TIMEOUT' THEN 1 END")
-    risks = {row.run_id: row.risk for row in learning.run_failure_risk(spark, data_dir).collect()}
+@pytest.mark.parametrize("query", [learning.run_failure_risk])
+def test_failure_risk_on_later_runs(data_dir, result):
+    label = "CASE outcome WHEN 'SUCCESS' THEN 0 WHEN 'FAILED' THEN 1 WHEN 'TIMEOUT' THEN 1 END"
+    history, recent = history_and_recent(data_dir, label)
+    risks = {row.run_id: row.risk for row in result.rows}
     assert risks.keys() == recent.keys() and all(0 <= risk <= 1 for risk in risks.values())
     known = [(risks[run], history[job], y) for run, (job, y) in recent.items() if y is not None]
     if len(known) >= 100:
@@ -87,9 +96,10 @@ def test_failure_risk_on_later_runs(spark, data_dir):
         assert fmean((risk - y) ** 2 for risk, _, y in known) <= 1.05 * smoothed_error
 
 
-def test_duration_forecast_on_later_runs(spark, data_dir):
+@pytest.mark.parametrize("query", [learning.run_duration_forecast])
+def test_duration_forecast_on_later_runs(data_dir, result):
     history, recent = history_and_recent(data_dir, "ln(1 + duration_s)")
-    seconds = {row.run_id: row.predicted_s for row in learning.run_duration_forecast(spark, data_dir).collect()}
+    seconds = {row.run_id: row.predicted_s for row in result.rows}
     assert seconds.keys() == recent.keys() and all(0 <= each < math.inf for each in seconds.values())
     known = [(seconds[run], history[job], y) for run, (job, y) in recent.items() if y is not None]
     if len(known) >= 50:
@@ -102,35 +112,44 @@ def test_forecasts_never_see_the_runs_they_predict(spark, hostile_dir):
     launches, polls = read_tables(spark, hostile_dir, "run_launches", "run_polls")
     real = launch_outcomes(launches, polls)
     risks = forecasts.failure_risk(launches, real).collect()
-    altered = real.withColumn("outcome", F.when(F.col("run_id").isin([row.run_id for row in risks]), "FAILED").otherwise(F.col("outcome")))
+    is_predicted = F.col("run_id").isin([row.run_id for row in risks])
+    altered = real.withColumn("outcome", F.when(is_predicted, "FAILED").otherwise(F.col("outcome")))
     assert_same_rows(forecasts.failure_risk(launches, altered), risks)
     assert_same_rows(forecasts.failure_risk(launches, real, days=999).select("risk").distinct(), [(0.5,)])
     assert_same_rows(forecasts.duration_forecast(launches, real, days=999).select("predicted_s").distinct(), [(None,)])
 
 
-def test_customer_segments_are_compact(spark, data_dir):
-    rows = learning.customer_segments(spark, data_dir).collect()
-    habits = "SELECT cliente_id, count(*), avg(monto), avg((monto >= 50)::INT) FROM ventas WHERE cliente_id IS NOT NULL AND isfinite(monto) AND monto > 0 GROUP BY 1"
+@pytest.mark.parametrize("query", [learning.customer_segments])
+def test_customer_segments_are_compact(data_dir, result):
+    rows = result.rows
+    habits = """
+        SELECT cliente_id, count(*), avg(monto), avg((monto >= 50)::INT) FROM ventas
+        WHERE cliente_id IS NOT NULL AND isfinite(monto) AND monto > 0 GROUP BY 1"""
     assert_same_rows([row[:4] for row in rows], run_sql(data_dir, habits).fetchall())
     segments = np.array([row.segment for row in rows])
     assert set(segments) <= set(range(5))
     if len(rows) >= 100:
         points = np.array([(math.log(row.n_sales), math.log(row.mean_monto), row.kept_share) for row in rows])
         points = (points - points.mean(0)) / points.std(0)
-        distances = np.array([((points - points[segments == segment].mean(0)) ** 2).sum(1) for segment in range(5)])
+        centres = [points[segments == segment].mean(0) for segment in range(5)]
+        distances = np.array([((points - centre) ** 2).sum(1) for centre in centres])
         assert (distances.argmin(0) == segments).mean() >= 0.97
         assert distances[segments, np.arange(len(rows))].sum() <= 0.45 * (points**2).sum()
 
 
-def test_recommendations_beat_the_best_sellers(spark, data_dir):
-    rows = run_sql(data_dir, "SELECT cliente_id, producto, fecha FROM ventas WHERE cliente_id IS NOT NULL AND producto <> '' AND fecha IS NOT NULL").fetchall()
+@pytest.mark.parametrize("query", [learning.product_recommendations])
+def test_recommendations_beat_the_best_sellers(data_dir, result):
+    usable = """
+        SELECT cliente_id, producto, fecha FROM ventas
+        WHERE cliente_id IS NOT NULL AND producto <> '' AND fecha IS NOT NULL"""
+    rows = run_sql(data_dir, usable).fetchall()
     cutoff = max((row[2] for row in rows), default=datetime.max) - HELD_OUT
     earlier, later = {row[:2] for row in rows if row[2] < cutoff}, {row[:2] for row in rows if row[2] >= cutoff}
     n_buyers = Counter(product for _, product in earlier)
     best_sellers = sorted(n_buyers, key=lambda product: (-n_buyers[product], product))
 
     offers = defaultdict(dict)
-    for customer, place, product in learning.product_recommendations(spark, data_dir).collect():
+    for customer, place, product in result.rows:
         offers[customer][place] = product
     customers, hits, best_seller_hits = {customer for customer, _ in earlier}, 0, 0
     assert offers.keys() <= customers
@@ -144,21 +163,36 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
     assert len(customers) < 1000 or hits >= 1.2 * best_seller_hits
 
 
-def test_templates_cover_every_line(spark, data_dir):
+def test_a_customer_who_bought_nearly_everything_is_offered_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "RANKS_PER_BLOCK", 4)
+    products = [f"p{n:02d}" for n in range(30)]
+    purchases = [(1, product) for product in products] + [(2, product) for product in products[2:]]
+    offers = recommendations.recommend(frame(spark, purchases, "cliente_id bigint, producto string"))
+    assert_same_rows(offers, [(2, 1, "p00"), (2, 2, "p01")])
+
+
+@pytest.mark.parametrize("query", [logs.log_template_mining])
+def test_templates_cover_every_line(data_dir, result):
     n_lines = sum(bool(text.strip(" ")) for *_, text, _ in plain.log_lines(stored_rows(data_dir, "log_chunks")))
-    assert sum(row.n_lines for row in logs.log_template_mining(spark, data_dir).collect()) == n_lines
+    assert sum(row.n_lines for row in result.rows) == n_lines
 
 
 def test_planted_templates_are_found_and_the_failing_one_is_flagged(spark):
     # Made-up log lines: routine ones every day, and on the last day an error during a failed run.
     words = ["norte", "sur", "este", "oeste", "web"]
-    routine = "".join(f"t INFO {a}: copiado {a}/{b} en {len(a + b)} ms\n" for a in words for b in words) + "t INFO m: todo listo\n"
+    copies = "".join(f"t INFO {a}: copiado {a}/{b} en {len(a + b)} ms\n" for a in words for b in words)
     fault = "".join(f"t ERROR m: falta la columna {word}\n" for word in words)
+    texts = [copies + "t INFO m: todo listo\n"] * 29 + [fault]
     days = [datetime(2025, 1, 1) + timedelta(days=n) for n in range(30)]
-    chunks = [("c", "stderr", n, day, base64.b64encode((fault if n == 29 else routine).encode()).decode()) for n, day in enumerate(days)]
-    failed = frame(spark, [(1, "c", days[29], days[29])], "run_id bigint, cluster_id string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    chunks = [("c", "stderr", n, days[n], base64.b64encode(text.encode()).decode()) for n, text in enumerate(texts)]
+    run_schema = "run_id bigint, cluster_id string, start_ts timestamp_ntz, end_ts timestamp_ntz"
+    failed = frame(spark, [(1, "c", days[29], days[29])], run_schema)
     mined = mine_templates(frame(spark, chunks, SCHEMAS["log_chunks"]), failed)
     assert_same_rows(
         mined.select("log_level", "template", "n_lines", "suspicious"),
-        [("INFO", "copiado <*>/<*> en # ms", 725, False), ("INFO", "todo listo", 29, False), ("ERROR", "falta la columna <*>", 5, True)],
+        [
+            ("INFO", "copiado <*>/<*> en # ms", 725, False),
+            ("INFO", "todo listo", 29, False),
+            ("ERROR", "falta la columna <*>", 5, True),
+        ],
     )

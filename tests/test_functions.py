@@ -77,7 +77,8 @@ def test_allowed_names_never_multiply_rows(spark):
 
 
 def test_elapsed_time_ignores_daylight_saving(spark):
-    times = frame(spark, [(datetime(2025, 3, 30, 1), datetime(2025, 3, 30, 4, 0, 0, 1))], "a timestamp_ntz, b timestamp_ntz")
+    night = datetime(2025, 3, 30, 1), datetime(2025, 3, 30, 4, 0, 0, 1)
+    times = frame(spark, [night], "a timestamp_ntz, b timestamp_ntz")
     assert times.select(seconds_between("a", "b")).first()[0] == 10800.000001
 
 
@@ -89,7 +90,11 @@ def test_json_is_as_strict_as_the_standard_library(spark):
     for text in rng.choices(seeds, k=3000):
         at = rng.randrange(len(text) + 1)
         texts.append(text[:at] + rng.choice(["", *"{}[],:\"'\\/ \t\f\x00.0e-+N"]) + text[at + rng.randrange(2) :])
-    checks = [parsed.isNotNull() for parsed in (json_values.strict_field("text", "c"), json_values.strict_entries("text"), json_values.strict_elements("text"))]
+    checks = [
+        json_values.strict_field("text", "c").isNotNull(),
+        json_values.strict_entries("text").isNotNull(),
+        json_values.strict_elements("text").isNotNull(),
+    ]
     expected = [(text, *[plain.strict_json(text, kind) is not None for kind in (dict, dict, list)]) for text in texts]
     json_values.allow_repeated_keys(spark)
     assert_same_rows(frame(spark, [(text,) for text in texts], "text string").select("text", *checks), expected)
@@ -97,14 +102,18 @@ def test_json_is_as_strict_as_the_standard_library(spark):
 
 def test_byte_functions_cope_with_invalid_utf8(spark):
     rng = random.Random(2)
-    samples = [bytes(rng.choices(b"\nA\x80\x9f\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff", k=rng.randrange(8))) for _ in range(3000)]
-    result = frame(spark, [(data,) for data in samples], "b binary").select(utf8_text("b"), count_line_feeds("b"), after_last_line_feed("b"))
-    assert_same_rows(result, [(data.decode(errors="replace"), data.count(b"\n"), data.rpartition(b"\n")[2]) for data in samples])
+    alphabet = b"\nA\x80\x9f\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"
+    samples = [bytes(rng.choices(alphabet, k=rng.randrange(8))) for _ in range(3000)]
+    rows = frame(spark, [(data,) for data in samples], "b binary")
+    expected = [(data.decode(errors="replace"), data.count(b"\n"), data.rpartition(b"\n")[2]) for data in samples]
+    assert_same_rows(rows.select(utf8_text("b"), count_line_feeds("b"), after_last_line_feed("b")), expected)
 
 
 def test_checksums_of_pieces_combine(spark):
     tails = [bytes(n) for n in (0, 1, 255, 256, 70_000, 20_000_000)]
-    pieces = frame(spark, [(zlib.crc32(b"head"), zlib.crc32(tail), len(tail)) for tail in tails], "a bigint, b bigint, n bigint")
+    rows = [(zlib.crc32(b"head"), zlib.crc32(tail), len(tail)) for tail in tails]
+    pieces = frame(spark, rows, "a bigint, b bigint, n bigint")
     far_and_back = crc_shift(crc_shift(F.col("a"), F.col("n") + 2**50), F.lit(-(2**50)))
-    result = pieces.select(crc_shift(F.col("a"), F.col("n")).bitwiseXOR(F.col("b")), far_and_back.bitwiseXOR(F.col("b")))
+    directly = crc_shift(F.col("a"), F.col("n"))
+    result = pieces.select(directly.bitwiseXOR(F.col("b")), far_and_back.bitwiseXOR(F.col("b")))
     assert_same_rows(result, [(zlib.crc32(b"head" + tail),) * 2 for tail in tails])

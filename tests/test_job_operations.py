@@ -28,16 +28,20 @@ def pages(spark):
 
 
 def test_deploying_twice_changes_no_id_or_document(spark, pages, tmp_path):
-    specs = write_files(tmp_path / "specs", {"1.json": '{"name": "año", "x": 1}', "2.json": '{"name": "c"}', "3.json": "{", "4.json": "{}"})
+    bodies = {"1.json": '{"name": "año", "x": 1}', "2.json": '{"name": "c"}', "3.json": "{", "4.json": "{}"}
+    specs = write_files(tmp_path / "specs", bodies)
     mapping, store = str(tmp_path / "mapping"), str(tmp_path / "store")
     first = deploy(pages, specs, mapping, store)
     new_id = first.where("name = 'c'").first().job_id
     assert read_mapping_parts(mapping) == {"año": 2, "c": new_id}
-    assert sorted("".join(part_texts(tmp_path / "store/changes")).splitlines()) == [f"create c -> {new_id}", "reset  año -> 2"]
-    assert_same_rows(spark.read.parquet(f"{store}/skipped").drop("document"), [("3.json", "corrupt"), ("4.json", "nameless")])
+    changes = "".join(part_texts(tmp_path / "store/changes")).splitlines()
+    assert sorted(changes) == [f"create c -> {new_id}", "reset  año -> 2"]
+    skipped = spark.read.parquet(f"{store}/skipped").drop("document")
+    assert_same_rows(skipped, [("3.json", "corrupt"), ("4.json", "nameless")])
 
     stored = stored_catalog(spark, store).read().collect()
-    assert_same_rows(deploy(pages, specs, mapping, store).select("name", "action"), [("a", "keep"), ("año", "reset"), ("c", "reset")])
+    second = deploy(pages, specs, mapping, store)
+    assert_same_rows(second.select("name", "action"), [("a", "keep"), ("año", "reset"), ("c", "reset")])
     assert_same_rows(stored_catalog(spark, store).read(), stored)
 
     deploy(pages, str(tmp_path / "missing"), mapping, store)
@@ -46,7 +50,8 @@ def test_deploying_twice_changes_no_id_or_document(spark, pages, tmp_path):
 
 
 def test_a_strict_deployment_stops_at_a_corrupt_spec(spark, hostile_dir, tmp_path):
-    arguments = [f"--data={hostile_dir}", f"--specs={hostile_dir}/spec_files.parquet", f"--out={tmp_path}", f"--mapping={tmp_path}/ids.json"]
+    inputs = [f"--data={hostile_dir}", f"--specs={hostile_dir}/spec_files.parquet"]
+    arguments = [*inputs, f"--out={tmp_path}", f"--mapping={tmp_path}/ids.json"]
     assert cli.main(["deploy", *arguments, "--strict"]) == cli.EXIT_BAD_INPUT
     assert not list(tmp_path.iterdir())
 
@@ -54,10 +59,12 @@ def test_a_strict_deployment_stops_at_a_corrupt_spec(spark, hostile_dir, tmp_pat
 def test_listing_replaces_the_hand_over_only_when_asked(spark, hostile_dir, tmp_path):
     hand_over = tmp_path / "ids.json"
     hand_over.write_text("{}")
-    arguments = ["list", f"--data={hostile_dir}", f"--out={tmp_path}", f"--mapping={hand_over}", "--name=Cierre Diario", "--match-case"]
+    paths = [f"--data={hostile_dir}", f"--out={tmp_path}", f"--mapping={hand_over}"]
+    arguments = ["list", *paths, "--name=Cierre Diario", "--match-case"]
     assert cli.main(arguments) == 0
     assert hand_over.read_text() == "{}" and not (tmp_path / "full_mapping").exists()
-    assert "".join(part_texts(tmp_path / "listing")).count("\n") == len(run_sql(hostile_dir, catalog_sql.LISTED_ENTRIES).fetchall())
+    n_entries = len(run_sql(hostile_dir, catalog_sql.LISTED_ENTRIES).fetchall())
+    assert "".join(part_texts(tmp_path / "listing")).count("\n") == n_entries
 
     assert cli.main([*arguments, "--write-mapping", "--write-full-mapping"]) == 0
     assert list(json.loads(hand_over.read_text())) == ["Cierre Diario"]
@@ -79,15 +86,22 @@ def test_scans_report_the_files_they_cannot_use(spark, hostile_dir, tmp_path):
     assert_same_rows(used, run_sql(hostile_dir, catalog_sql.WINNING_SPECS).fetchall())
 
     catalog.mapping_files_scan(spark, hostile_dir, tmp_path)
-    unreadable = [(file["file_name"],) for file in stored_rows(hostile_dir, "mapping_files") if plain.strict_json(file["body"], dict) is None]
+    files = stored_rows(hostile_dir, "mapping_files")
+    unreadable = [(file["file_name"],) for file in files if plain.strict_json(file["body"], dict) is None]
     assert_same_rows(spark.read.parquet(str(tmp_path / "unreadable")), unreadable)
 
 
 def test_outcomes_at_and_around_the_deadline(spark):
     def poll(run, seconds, stage, result=None):
-        return {"run_id": run, "seq": int(seconds), "ts": NOON + timedelta(seconds=seconds), "state": {"life_cycle_state": stage, "result_state": result}}
-
-    endings = [poll(1, 60, "TERMINATED", "SUCCESS"), poll(2, 60.000001, "TERMINATED", "SUCCESS"), poll(3, 5, "TERMINATED"), poll(4, 5, "SKIPPED")]
+        state = {"life_cycle_state": stage, "result_state": result}
+        return {"run_id": run, "seq": int(seconds), "ts": NOON + timedelta(seconds=seconds), "state": state}
+
+    endings = [
+        poll(1, 60, "TERMINATED", "SUCCESS"),
+        poll(2, 60.000001, "TERMINATED", "SUCCESS"),
+        poll(3, 5, "TERMINATED"),
+        poll(4, 5, "SKIPPED"),
+    ]
     polls = frame(spark, [poll(run, 0, "RUNNING") for run in (1, 2, 3, 4)] + endings, SCHEMAS["run_polls"])
 
     def outcomes(**options):
@@ -104,7 +118,8 @@ def test_monitoring_exits_with_the_overall_result(spark, hostile_dir, tmp_path):
     assert (tmp_path / "verdict.txt").read_text().startswith("FAILED")
     assert not spark.read.parquet(str(tmp_path / "log_paths")).isEmpty()
     assert cli.main([*arguments, "--job-id=123456"]) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "outcomes")), [(None, "JOB", None, 123456, "NOT_LAUNCHED", None, None)])
+    stored = spark.read.parquet(str(tmp_path / "outcomes"))
+    assert_same_rows(stored, [(None, "JOB", None, 123456, "NOT_LAUNCHED", None, None)])
 
 
 def test_a_release_restarts_at_its_second_stage(spark, hostile_dir, tmp_path):
@@ -123,7 +138,8 @@ def test_segments_of_any_size_make_up_the_whole_log(spark, hostile_dir, tiny_sli
     for log, pieces in plain.log_pieces(stored_rows(hostile_dir, "log_chunks")).items():
         data = b"".join(piece for _, piece in pieces)
         assert "".join(row.text for row in rows if row[:2] == log) == data.decode(errors="replace")
-        assert (totals[log].n_chunks, totals[log].n_bytes, totals[log].crc32) == (len(pieces), len(data), zlib.crc32(data))
+        total = totals[log]
+        assert (total.n_chunks, total.n_bytes, total.crc32) == (len(pieces), len(data), zlib.crc32(data))
 
 
 def test_chunks_that_are_not_base64_are_quarantined(spark, hostile_dir, tmp_path):

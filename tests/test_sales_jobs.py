@@ -5,7 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import Stopped, assert_same_rows, frame, part_texts, read_csv_parts, run_sql, stop_before, write_files
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    part_texts,
+    read_csv_parts,
+    run_sql,
+    stop_before,
+    write_files,
+)
 from tillworks import cli
 from tillworks.plans.sales import queries, report, sql
 from tillworks.plans.sales.customers import customer_table
@@ -28,7 +37,8 @@ def small_shop(tmp_path):
       {"cliente_id": 9, "producto": "Red", "monto": 75},
       {"cliente_id": "C-1", "producto": "Red", "monto": 75}
     ]"""
-    write_files(tmp_path, {"p.yaml": "umbral_monto: 50\nreporte_nombre: dia.csv", "c.csv": "id,nombre,edad\n1,Inés,31\n2,Teo,NA\n3,Uma,40\n"})
+    customers = "id,nombre,edad\n1,Inés,31\n2,Teo,NA\n3,Uma,40\n"
+    write_files(tmp_path, {"p.yaml": "umbral_monto: 50\nreporte_nombre: dia.csv", "c.csv": customers})
     write_files(tmp_path / "sales", {"a.json": sales, "cut.json": '[{"monto": 99'})
     paths = {"params": "p.yaml", "customers": "c.csv", "sales": "sales", "reports": "reports", "logs": "logs"}
     return ["report", *[f"--{option}={tmp_path / name}" for option, name in paths.items()]]
@@ -36,10 +46,13 @@ def small_shop(tmp_path):
 
 def test_report_from_files_to_files(spark, small_shop, tmp_path):
     assert cli.main(small_shop) == 0
-    assert read_csv_parts(tmp_path / "reports/dia.csv") == (report.REPORT_COLUMNS, [["1", "Raqueta", "180.5", "1", "Inés", "31"]])
-    assert (tmp_path / "logs/run.log").read_text() == "Job ejecutado correctamente.\nFilas procesadas: 2\nFilas filtradas: 1\n"
+    header, records = read_csv_parts(tmp_path / "reports/dia.csv")
+    assert header == report.REPORT_COLUMNS and records == [["1", "Raqueta", "180.5", "1", "Inés", "31"]]
+    run_log = (tmp_path / "logs/run.log").read_text()
+    assert run_log == "Job ejecutado correctamente.\nFilas procesadas: 2\nFilas filtradas: 1\n"
     quarantine = spark.read.parquet(str(tmp_path / "logs/quarantine")).drop("raw")
-    assert_same_rows(quarantine, [("ventas", "a.json", 3, "cliente_id is not a bigint"), ("ventas", "cut.json", None, "not a JSON array")])
+    expected = [("ventas", "a.json", 3, "cliente_id is not a bigint"), ("ventas", "cut.json", None, "not a JSON array")]
+    assert_same_rows(quarantine, expected)
 
 
 def test_inferred_report_passes_extra_fields_through(spark, small_shop, tmp_path):

@@ -39,7 +39,8 @@ def test_csv_report_is_the_text_that_pandas_writes(spark, tmp_path):
 
 def test_ordered_csv_parts_follow_their_names(spark, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        path = csv_report_sink(spark.range(999, -1, -1).selectExpr("id", "-id AS x"), tmp_path, "r", "id", columns=["x"])
+        backwards = spark.range(999, -1, -1).selectExpr("id", "-id AS x")
+        path = csv_report_sink(backwards, tmp_path, "r", "id", columns=["x"])
     assert len(part_texts(path)) > 1
     assert read_csv_parts(path) == (["x"], [[str(-n)] for n in range(1000)])
 
@@ -71,7 +72,8 @@ def test_parameter_defaults_apply_only_to_absent_keys():
 
 
 def test_csv_scan_infers_wide_types_and_missing_values(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": "id,edad,peso,alta,socio\n1,NA,1.5,2025-01-06,True\n2,30,2,2025-01-07,false\n"})
+    text = "id,edad,peso,alta,socio\n1,NA,1.5,2025-01-06,True\n2,30,2,2025-01-07,false\n"
+    folder = write_files(tmp_path, {"a.csv": text})
     typed = csv_scan(spark, folder, na_values=["NA"])
     assert [kind for _, kind in typed.dtypes] == ["bigint", "bigint", "double", "string", "boolean"]
     assert_same_rows(typed, [(1, None, 1.5, "2025-01-06", True), (2, 30, 2.0, "2025-01-07", False)])
@@ -82,7 +84,8 @@ def test_csv_scan_infers_wide_types_and_missing_values(spark, tmp_path):
 
 
 def test_json_array_scan_follows_its_schema(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.json": '[\n {"monto": 5, "producto": "a"},\n {"producto": "b"}\n]', "b.json": "[]"})
+    text = '[\n {"monto": 5, "producto": "a"},\n {"producto": "b"}\n]'
+    folder = write_files(tmp_path, {"a.json": text, "b.json": "[]"})
     assert_same_rows(json_array_scan(spark, folder, "producto string, monto double"), [("a", 5.0), ("b", None)])
 
 
@@ -119,7 +122,8 @@ def test_a_large_mapping_is_written_as_several_objects(spark, tmp_path, monkeypa
 def test_random_csv_is_read_like_the_standard_library_reads_it(spark):
     rng = random.Random(9)
     pieces = ["1", "-2", "a", " ", ",", ",", "\n", "\r\n", '"', '""', '"a,\n"', "NA", "\\", "\r", "\x85"]
-    files = [{"file_name": str(n), "body": "id,nombre,edad\n" + "".join(rng.choices(pieces, k=rng.randrange(9)))} for n in range(4000)]
+    bodies = ["id,nombre,edad\n" + "".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(4000)]
+    files = [{"file_name": str(n), "body": body} for n, body in enumerate(bodies)]
     records = deliveries.good_records(deliveries.csv_records(frame(spark, files, FILES_SCHEMA)))
     assert_same_rows(records, plain.good_records(files, plain.customer_file))
 

@@ -4,10 +4,10 @@ import base64
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests import hostile, plain
 from tests.helpers import Stopped, assert_same_rows, run_sql, stop_before, stored_rows, write_files
+from tillworks import cli
 from tillworks.plans.sales import sql as sales_sql
 from tillworks.sources.folders import stream_folder
 from tillworks.sources.tables import read_table, stream_table, table_path
@@ -48,13 +48,15 @@ def lose_last_commit(store):
 
 
 @pytest.mark.parametrize(("job", "static", "streamed", "statement"), JOBS, ids=[case[0].__name__ for case in JOBS])
-def test_result_after_shuffled_batches_and_a_replay(spark, hostile_dir, tmp_path, job, static, streamed, statement):
-    inbox, store, tables = tmp_path / "inbox", tmp_path / "store", hostile.tables()
+def test_result_after_shuffled_batches_and_a_replay(
+    spark, hostile_tables, hostile_dir, tmp_path, job, static, streamed, statement
+):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
 
     def restart_with(*parts):
         for table in streamed:
             for part in parts:
-                hostile.write_part(tables[table][part::3], inbox, table, part)
+                hostile.write_part(hostile_tables[table][part::3], inbox, table, part)
         started = job(read_table(spark, hostile_dir, static) if static else spark, store)
         return started.catch_up(*[stream_of(spark, inbox, table) for table in streamed])
 
@@ -75,7 +77,8 @@ def test_log_chunks_in_any_order_end_as_the_right_lines(spark, hostile_dir, tmp_
     with stop_before(monkeypatch, follower.cursors), pytest.raises(Stopped):
         follower.catch_up(stream, drain=False)
     hostile.write_part(chunks[2::3], tmp_path, "log_chunks", 2)
-    assert_same_rows(LogFollower(spark, tmp_path / "store").catch_up(stream), [line[:4] for line in plain.log_lines(chunks)])
+    restarted = LogFollower(spark, tmp_path / "store")
+    assert_same_rows(restarted.catch_up(stream), [line[:4] for line in plain.log_lines(chunks)])
 
 
 def test_chunks_within_the_settling_time_deliver_each_line_once(spark, shop_dir, tmp_path):
@@ -94,17 +97,24 @@ def test_a_running_follower_holds_back_an_unfinished_line(spark, tmp_path):
     query = follower.follow(stream_of(spark, tmp_path, "log_chunks"), interval="100 milliseconds")
     try:
         for seq, (data, lines) in enumerate([(b"uno\r\na\xc3", ["uno"]), (b"\xb1o\n", ["uno", "año"])]):
-            hostile.write_part([("c", "stdout", seq, NOON, base64.b64encode(data).decode())], tmp_path, "log_chunks", seq)
+            chunk = "c", "stdout", seq, NOON, base64.b64encode(data).decode()
+            hostile.write_part([chunk], tmp_path, "log_chunks", seq)
             query.processAllAvailable()
             assert [row.line for row in sorted(follower.lines.history().collect())] == lines
     finally:
         query.stop()
 
 
+def test_the_tail_command_drains_the_logs_when_its_time_is_up(spark, hostile_dir, tmp_path):
+    assert cli.main(["tail", f"--data={hostile_dir}", f"--out={tmp_path}", "--seconds=1"]) == 0
+    expected = [line[:4] for line in plain.log_lines(stored_rows(hostile_dir, "log_chunks"))]
+    assert_same_rows(LogFollower(spark, tmp_path).read(), expected)
+
+
 def test_each_outcome_is_announced_once_and_silent_runs_time_out(spark, tmp_path):
     def deliver(part, *polls):
         rows = [
-            {"run_id": run, "seq": hours, "ts": NOON + hours * HOUR, "state": {"life_cycle_state": stage, "result_state": "SUCCESS"}}
+            (run, hours, NOON + hours * HOUR, {"life_cycle_state": stage, "result_state": "SUCCESS"})
             for run, hours, stage in polls
         ]
         hostile.write_part(rows, tmp_path, "run_polls", part)

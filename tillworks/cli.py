@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,10 @@ from tillworks.plans.sales import report
 from tillworks.session import build_session
 from tillworks.sources import filesystem
 from tillworks.sources.sinks import table_sink
-from tillworks.sources.tables import read_table, read_tables
+from tillworks.sources.tables import read_table, read_tables, stream_table
 from tillworks.streaming import queries as stream_queries
+from tillworks.streaming.jobs import DEFAULT_INTERVAL
+from tillworks.streaming.logs import LogFollower
 
 log = logging.getLogger("tillworks")
 
@@ -28,6 +31,7 @@ EXIT_BAD_INPUT = 2
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the ``queries`` modules, by name. Each takes a session and a data folder."""
     modules = sales_queries, catalog_queries, run_queries, log_queries, stream_queries, learning_queries
     return {
         name: function
@@ -81,6 +85,18 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> None:
     run_queries.deploy_then_monitor(spark, args.data, args.out, args.skip_deploy).groupBy("outcome").count().show()
 
 
+def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the log chunks into the line table OUT/lines, and drain the logs when the time is up."""
+    follower = LogFollower(spark, args.out, timedelta(seconds=args.settle))
+    chunks = stream_table(spark, args.data, "log_chunks", stream_queries.FILES_PER_BATCH)
+    running = follower.follow(chunks, interval=args.interval)
+    try:
+        running.awaitTermination(args.seconds)
+    finally:
+        running.stop()
+    log.info("The logs have %d lines", follower.catch_up(chunks).count())
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any named query, store its rows in OUT/result and show the first of them."""
     query = named_queries()[args.name]
@@ -89,6 +105,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. Its name and help come from the function that runs it."""
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -136,6 +153,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_release).add_argument("--skip-deploy", action="store_true", help="restart at the second stage")
 
+    sub = command(_tail)
+    sub.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between looks for new chunks")
+    sub.add_argument("--settle", type=float, default=0, help="seconds to wait for late chunks before writing a line")
+    sub.add_argument("--seconds", type=int, help="how long to follow (default: until stopped)")
+
     purposes = "\n".join(f"{name}: {query.__doc__}" for name, query in named_queries().items())
     sub = command(_query, epilog=purposes, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -143,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit code: 0, 1 if a monitored run was bad, or 2 for unusable input."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)

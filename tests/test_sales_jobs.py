@@ -1,7 +1,9 @@
 """What the sales jobs write, and how they behave when they are stopped or run again."""
 
+import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,15 @@ def test_report_from_files_to_files(spark, small_shop, tmp_path):
     assert_same_rows(quarantine, expected)
 
 
+def test_a_single_file_is_the_report_that_pandas_writes(spark, small_shop, tmp_path):
+    sales = [{"cliente_id": n * 7 % 5, "producto": f"p{n}", "monto": 250.5 - 10 * n} for n in range(30)]
+    write_files(tmp_path, {"c.csv": 'id,nombre,edad\n3,Uma,40\n1,"Sanz, Inés",31\n4,Teo,9\n3,Ana,18\n'})
+    write_files(tmp_path / "sales", {"a.json": json.dumps(sales)})
+    assert cli.main([*small_shop, "--single-file"]) == 0
+    merged = pd.DataFrame(sales).merge(pd.read_csv(tmp_path / "c.csv"), left_on="cliente_id", right_on="id")
+    assert part_texts(tmp_path / "reports/dia.csv") == [merged.query("monto >= 50").to_csv(index=False)]
+
+
 def test_inferred_report_passes_extra_fields_through(spark, small_shop, tmp_path):
     write_files(tmp_path, {"c.csv": "id,nombre,socio,Nombre\n1,Inés,true,I\n2,Teo,,T\n"})
     assert cli.main([*small_shop, "--infer-schema"]) == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plan_of, settings
-from tillworks.operators.joins import skewed_join
+from tillworks.operators.joins import inner_join, skewed_join
 from tillworks.operators.ordered import OrderedGroups, sorted_and_numbered
 from tillworks.operators.skew import hot_keys
 from tillworks.plans.logs.lines import log_lines
@@ -83,6 +83,12 @@ def test_a_hot_key_of_exact_copies_is_joined_by_many_tasks(spark, tiny_slices, p
     assert largest_partition_share(skewed_join(many, lookup, "key")) < 1 / 8
 
 
+def test_a_hot_key_among_the_partners_is_joined_by_many_tasks(spark, tiny_slices, plain_shuffles):
+    joined = inner_join(spark.range(-1, 30_000).toDF("ref"), with_a_hot_third(spark), "ref", "key")
+    assert largest_partition_share(joined) < 1 / 8
+    assert_same_rows(joined.select("id"), zip(range(30_000)))
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, tiny_slices, plain_shuffles):
     rows = with_a_hot_third(spark)
     numbered = OrderedGroups(rows, "key", "id").numbered(rows, "n")

@@ -105,6 +105,19 @@ def test_a_running_follower_holds_back_an_unfinished_line(spark, tmp_path):
         query.stop()
 
 
+def test_a_release_does_not_read_batches_that_are_done(spark, tmp_path):
+    follower, stream = LogFollower(spark, tmp_path / "store", settle=HOUR), stream_of(spark, tmp_path, "log_chunks")
+    for seq in range(3):
+        chunk = "c", "stdout", seq, NOON + 2 * seq * HOUR, base64.b64encode(b"%d\n" % seq).decode()
+        hostile.write_part([chunk], tmp_path, "log_chunks", seq)
+        if seq == 2:
+            # Damage made up for the test: reading the first batch again would fail.
+            for part in (tmp_path / "store/chunks").glob("0000000000-*/*.parquet"):
+                part.write_bytes(b"damaged")
+        follower.catch_up(stream, drain=seq == 2)
+    assert_same_rows(follower.read().select("line_no", "line"), [(1, "0"), (2, "1"), (3, "2")])
+
+
 def test_the_tail_command_drains_the_logs_when_its_time_is_up(spark, hostile_dir, tmp_path):
     assert cli.main(["tail", f"--data={hostile_dir}", f"--out={tmp_path}", "--seconds=1"]) == 0
     expected = [line[:4] for line in plain.log_lines(stored_rows(hostile_dir, "log_chunks"))]

@@ -44,8 +44,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the threshold report and its run log from delivered files."""
     folders = report.ReportFolders(args.reports, args.logs, args.quarantine or filesystem.join(args.logs, "quarantine"))
-    job = report.report_with_inferred_schema if args.infer_schema else report.report_from_files
-    job(spark, args.params, args.customers, args.sales, folders)
+    inputs = args.params, args.customers, args.sales
+    report.report_from_files(spark, *inputs, folders, args.infer_schema, args.single_file)
     log.info("The report is in %s", args.reports)
 
 
@@ -125,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--logs", required=True, help="folder for run.log")
     sub.add_argument("--quarantine", help="table for unusable input (default: LOGS/quarantine)")
     sub.add_argument("--infer-schema", action="store_true", help="infer types and pass extra fields through")
+    sub.add_argument("--single-file", action="store_true", help="write one part, in the order of the input")
 
     sub = command(_deploy)
     sub.add_argument("--specs", required=True, help="folder of job specs")

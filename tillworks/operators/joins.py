@@ -22,29 +22,42 @@ def skewed_join(
     how: str = "inner",
     match_nulls: bool = False,
     sample_from: DataFrame | None = None,
+    both_sides: bool = False,
 ) -> DataFrame:
     """Join on columns of the same name and type, spreading the hot keys of ``many`` over several tasks.
 
     A hot key's rows are salted by the input partition they come from, which also separates exact copies
     and is the same when a task is retried. Only the hot keys' ``lookup`` rows are replicated. Hot keys
-    are not looked for if ``many`` is small or won't be shuffled.
+    are not looked for in a side that is small or won't be shuffled.
 
-    ``how`` is one of ``SALTABLE_JOINS``. ``sample_from`` is a cheaper table with the same hot keys.
+    ``how`` is one of ``SALTABLE_JOINS``. ``sample_from`` is a cheaper table with the same hot keys as
+    ``many``. An inner join with ``both_sides`` also spreads the hot keys of ``lookup``.
     """
-    if how not in SALTABLE_JOINS:
-        raise ValueError(f"A salted join cannot be of type {how!r}")
-    keys = as_list(on)
-    twins = {key: f"_lookup_{key}" for key in keys}
+    if how not in SALTABLE_JOINS or (both_sides and how != "inner"):
+        raise ValueError(f"This salted join cannot be of type {how!r}")
+    keys, salts = as_list(on), []
+    if (both_sides or not is_small(many)) and not will_be_broadcast(lookup):
+        hot_in_many = hot_keys(many if sample_from is None else sample_from, keys)
+        hot_in_lookup = hot_keys(lookup, keys) if both_sides else {}
+        if hot_in_many:
+            many, lookup = _salted(many, lookup, _number_of_salts(keys, hot_in_many), "_salt")
+            salts.append("_salt")
+        if hot_in_lookup:
+            lookup, many = _salted(lookup, many, _number_of_salts(keys, hot_in_lookup), "_second_salt")
+            salts.append("_second_salt")
+
+    twins = {name: f"_lookup_{name}" for name in keys + salts}
     matches = [
-        F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin) for key, twin in twins.items()
+        F.col(name).eqNullSafe(F.col(twin)) if match_nulls and name in keys else F.col(name) == F.col(twin)
+        for name, twin in twins.items()
     ]
-    may_overload = not (is_small(many) or will_be_broadcast(lookup))
-    if may_overload and (slices := hot_keys(many if sample_from is None else sample_from, keys)):
-        n_salts = _number_of_salts(keys, slices)
-        many = many.withColumn("_salt", F.spark_partition_id() % n_salts)
-        lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        matches.append(F.col("_salt") == F.col("_lookup_salt"))
-    return many.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", "_lookup_salt", *twins.values())
+    return many.join(lookup.withColumnsRenamed(twins), matches, how).drop(*salts, *twins.values())
+
+
+def _salted(hot: DataFrame, partners: DataFrame, n_salts: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``hot`` one of its key's salts, and each row of ``partners`` all of them."""
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return hot.withColumn(salt, F.spark_partition_id() % n_salts), partners.withColumn(salt, every_salt)
 
 
 def _number_of_salts(keys: list[str], slices: dict[int, int]) -> Column:
@@ -75,7 +88,7 @@ def inner_join(
         return df.select(*columns, _comparable(verbatim(key), key_type).alias("_key"))
 
     many, lookup = keyed(left, left_on, left.columns, suffixes[0]), keyed(right, right_on, right_names, suffixes[1])
-    return skewed_join(many, lookup, "_key", match_nulls=match_nulls).drop("_key")
+    return skewed_join(many, lookup, "_key", match_nulls=match_nulls, both_sides=True).drop("_key")
 
 
 def require_columns(df: DataFrame, *names: str) -> None:

@@ -63,7 +63,7 @@ def _busy_counts(classes: DataFrame) -> DataFrame:
     """Feeders over busy paths. Nodes with the same busy paths form a class, and the classes' sizes are added up."""
     writers = classes.groupBy("written").count().withColumn("path", F.explode("written"))
     readers = classes.select("read").distinct().withColumn("path", F.explode("read"))
-    feeding = skewed_join(readers, writers, "path").drop("path").distinct()
+    feeding = skewed_join(readers, writers, "path", both_sides=True).drop("path").distinct()
     totals = feeding.groupBy("read").agg(F.sum("count").alias("n_writers"))
     feeds_itself = F.arrays_overlap("read", "written").cast("int")
     return skewed_join(classes, totals, "read").select("node", (F.col("n_writers") - feeds_itself).alias("n_feeders"))

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,8 +85,13 @@ def snapshot(pages: DataFrame) -> DataFrame:
 
 
 def preview_entries(pages: DataFrame, n: int = PREVIEW_ENTRIES) -> DataFrame:
-    """The first ``n`` entries of the listing, and whether there are more."""
-    first_pages = distinct_pages(pages).orderBy("page_no").limit(n + 1)
+    """The first ``n`` entries of the listing, and whether there are more.
+
+    They lie on the first ``n + 1`` pages that list anything. Of all other pages only the number is shuffled.
+    """
+    numbers = pages.where(F.size("jobs.job_id") > 0).select("page_no").distinct()
+    last_needed = numbers.orderBy("page_no").limit(n + 1).agg(F.max("page_no")).scalar()
+    first_pages = distinct_pages(pages.where(F.col("page_no") <= last_needed))
     head = preview(flatten_pages(first_pages), LISTING_ORDER, n, "entry_no")
     return head.select("entry_no", "job_id", first_non_empty(*NAME_COLUMNS).alias("name"), "truncated")
 
@@ -128,15 +134,17 @@ def list_and_select(
     if repo_only and spec_dir is None:
         raise ValueError("repo_only needs the folder of the specs")
     allowed = repository_names(read_folder(spark, spec_dir, missing_ok=True)) if repo_only else None
-    _, everything = in_parallel(
-        spark,
-        lambda: json_sink(flatten_pages(distinct_pages(pages)), filesystem.join(out_dir, "listing")),
-        lambda: materialize(catalog(pages)),
-    )
-    selected = select_by_name(everything, "name", selectors, allowed)
+    everything = materialize(catalog(pages))
+
+    def select() -> DataFrame:
+        jobs = select_by_name(everything, "name", selectors, allowed)
+        if write_mapping:
+            jobs = materialize(jobs)
+            json_sink(jobs, mapping_path or filesystem.join(out_dir, "mapping"), MAPPING)
+        return jobs
+
+    exports = [partial(json_sink, flatten_pages(distinct_pages(pages)), filesystem.join(out_dir, "listing"))]
     if write_full_mapping:
-        json_sink(everything, filesystem.join(out_dir, "full_mapping"), MAPPING)
-    if write_mapping:
-        selected = materialize(selected)
-        json_sink(selected, mapping_path or filesystem.join(out_dir, "mapping"), MAPPING)
+        exports.append(partial(json_sink, everything, filesystem.join(out_dir, "full_mapping"), MAPPING))
+    selected, *_ = in_parallel(spark, select, *exports)
     return Selection(selected, preview_entries(pages, n_preview))

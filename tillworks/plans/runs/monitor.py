@@ -130,7 +130,7 @@ def release_report(
 
 
 def _read_hand_over(spark: SparkSession, path: str) -> DataFrame:
-    if not (filesystem.is_file(spark, path) or filesystem.exists(spark, filesystem.join(path, "_SUCCESS"))):
+    if not (filesystem.is_file(spark, path) or filesystem.is_finished(spark, path)):
         raise FileNotFoundError(f"No finished mapping at {path}; deploy first")
     parsed = materialize(parse_mappings(read_folder(spark, path)))
     if broken := parsed.where(~F.col("readable")).first():

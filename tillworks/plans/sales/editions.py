@@ -20,6 +20,7 @@ from tillworks.plans.sales.report import (
     sales_report,
 )
 from tillworks.scratch import in_parallel, materialize, materialize_if_large
+from tillworks.sizes import spread_if_small
 from tillworks.sources import filesystem
 from tillworks.sources.deliveries import CUSTOMER_FIELDS, SALE_FIELDS
 from tillworks.sources.parameters import ReportParameters, read_all_parameters
@@ -47,7 +48,7 @@ def _publish_all(
     """The tables are joined and formatted once, at the lowest threshold, and one aggregation gives all counts."""
     spark = sales.sparkSession
     thresholds = sorted({params.threshold for params in configs.values()})
-    widest = sales_report(sales, customers, ReportParameters(thresholds[0]))
+    widest = sales_report(spread_if_small(sales, "monto"), customers, ReportParameters(thresholds[0]))
     formatted, (n_pairs, n_kept) = in_parallel(
         spark,
         lambda: materialize(widest.select(*csv_cells(widest), F.col("monto").alias("_amount"))),

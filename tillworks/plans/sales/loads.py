@@ -37,20 +37,25 @@ class SalesLoader:
 
     def load(self, files: DataFrame) -> DataFrame:
         """Load the files not seen before, and return the whole sales table."""
-        self._finish_last_load(files)
+        version = self.claimed.last_version()
+        if version > self.sales.last_version():
+            self._write(self._claimed_in(version, files), version)
         unseen = files.select("file_name").join(self.claimed.read(), "file_name", "left_anti")
         if not unseen.isEmpty():
-            self.claimed.append(unseen)
-            self._finish_last_load(files)
+            version += 1
+            self.claimed.append(unseen, version)
+            # The first load takes every file, and picking them by name could shuffle all their bodies.
+            self._write(files if version == 0 else self._claimed_in(version, files), version)
         return self.sales.read()
 
-    def _finish_last_load(self, files: DataFrame) -> None:
-        version = self.claimed.last_version()
-        if version > self.sales.last_version():
-            due = files.join(self.claimed.written_in(version), "file_name", "left_semi")
-            records = materialize(deliveries.json_records(due))
-            self.quarantine.append(deliveries.quarantined(records), version)
-            self.sales.append(deliveries.good_records(records), version)
+    def _claimed_in(self, version: int, files: DataFrame) -> DataFrame:
+        return files.join(self.claimed.written_in(version), "file_name", "left_semi")
+
+    def _write(self, files: DataFrame, version: int) -> None:
+        """The sales are written last, so that their version marks the load as finished."""
+        records = materialize(deliveries.json_records(files))
+        self.quarantine.append(deliveries.quarantined(records), version)
+        self.sales.append(deliveries.good_records(records), version)
 
 
 def check_deliveries(customer_files: DataFrame, sales_files: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ class IncrementalReport:
     def _finish_last_increment(self, sales: DataFrame, customers: DataFrame) -> None:
         version = self.entries.last_version()
         if version > self.report.last_version():
-            due = sales.join(self.entries.written_in(version), "lote", "left_semi")
+            due = skewed_join(sales, self.entries.written_in(version).select("lote"), "lote", "left_semi")
             self.report.append(sales_report(due, customers, ReportParameters(self.threshold)), version)
 
 

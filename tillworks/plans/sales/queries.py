@@ -47,7 +47,8 @@ def sales_report_from_files(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def sales_report_inferred_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report from delivered files with inferred types, passing every extra field through."""
-    return report.report_with_inferred_schema(spark, *_input_folders(data_dir), _report_folders(spark, out_dir))
+    folders = _report_folders(spark, out_dir)
+    return report.report_from_files(spark, *_input_folders(data_dir), folders, infer_schema=True)
 
 
 def sales_report_per_config(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The threshold report: which sales reached the threshold, and who made them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tillworks.functions.text import empty_as_null
 from tillworks.operators.joins import inner_join, join_multiplicity, require_columns
 from tillworks.operators.selection import threshold_filter
 from tillworks.scratch import in_parallel, materialize
+from tillworks.sizes import spread_if_small
 from tillworks.sources import deliveries, filesystem
 from tillworks.sources.deliveries import CUSTOMER_FIELDS, SALE_FIELDS
 from tillworks.sources.folders import read_folder
@@ -79,55 +81,67 @@ def as_written(report: DataFrame) -> DataFrame:
 
 
 def publish_report(
-    sales: DataFrame, customers: DataFrame, params: ReportParameters, folders: ReportFolders
+    sales: DataFrame,
+    customers: DataFrame,
+    params: ReportParameters,
+    folders: ReportFolders,
+    one_file_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write the report and, only once it is complete, the run log. Returns the report's rows."""
+    """Write the report and, only once it is complete, the run log. Returns the report's rows.
+
+    With ``one_file_by``, the report is a single file in the order of those columns, which it leaves out.
+    """
     check_output_name(params.report_name)
-    report = sales_report(sales, customers, params)
-    _, counts = in_parallel(
-        sales.sparkSession,
-        lambda: csv_report_sink(report, folders.reports, params.report_name),
-        lambda: report_counts(sales, customers, params.threshold),
-    )
+    require_columns(sales, "monto")
+    report = sales_report(spread_if_small(sales, "monto"), customers, params)
+    shown = report.drop(*one_file_by)
+
+    def write_report() -> None:
+        csv_report_sink(report, folders.reports, params.report_name, one_file_by, bool(one_file_by), shown.columns)
+
+    _, counts = in_parallel(sales.sparkSession, write_report, lambda: report_counts(sales, customers, params.threshold))
     run_log_sink(counts, folders.logs)
-    return as_written(report)
+    return as_written(shown)
 
 
 def report_from_files(
-    spark: SparkSession, params_path: str, customers_dir: str, sales_dir: str, folders: ReportFolders
+    spark: SparkSession,
+    params_path: str,
+    customers_dir: str,
+    sales_dir: str,
+    folders: ReportFolders,
+    infer_schema: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
-    """The daily job: YAML parameters, customer CSV and sales JSON in; report, run log and quarantine out."""
+    """The daily job: YAML parameters, customer CSV and sales JSON in; report, run log and quarantine out.
+
+    With ``infer_schema``, types are found in the data and every extra field of either input is reported.
+    ``single_file`` writes the report through one task, in the order of the delivered records.
+    """
     params = load_parameters(spark, params_path)
+    customer_files, sales_files = read_folder(spark, customers_dir), read_folder(spark, sales_dir)
     customers, sales = in_parallel(
         spark,
-        lambda: materialize(deliveries.csv_records(read_folder(spark, customers_dir))),
-        lambda: materialize(deliveries.json_records(read_folder(spark, sales_dir))),
+        lambda: materialize(_customer_records(customer_files, infer_schema)),
+        lambda: materialize(_sale_records(sales_files, infer_schema)),
     )
-    _write_quarantine(customers, sales, folders)
-    good_sales = deliveries.good_records(sales).select(*SALE_FIELDS)
-    good_customers = deliveries.good_records(customers).select(*CUSTOMER_FIELDS)
-    return publish_report(good_sales, good_customers, params, folders)
+    bad_customers = deliveries.quarantined(customers).select(F.lit("clientes").alias("kind"), "*")
+    bad_sales = deliveries.quarantined(sales).select(F.lit("ventas").alias("kind"), "*")
+    table_sink(bad_customers.unionByName(bad_sales), folders.quarantine)
 
+    place = [F.struct("file_name", "pos").alias("_place")] if single_file else []
+    good_sales = deliveries.good_records(sales).select("record.*", *place)
+    good_customers = deliveries.good_records(customers).select("record.*", *place)
+    return publish_report(good_sales, good_customers, params, folders, ["_place_x", "_place_y"] if single_file else [])
 
-def report_with_inferred_schema(
-    spark: SparkSession, params_path: str, customers_dir: str, sales_dir: str, folders: ReportFolders
-) -> DataFrame:
-    """Like ``report_from_files``, but types are inferred and every extra field of either input is reported."""
-    params = load_parameters(spark, params_path)
-    customers, sales = in_parallel(
-        spark,
-        lambda: materialize(infer_csv_records(read_folder(spark, customers_dir), ["id"])),
-        lambda: materialize(infer_json_records(read_folder(spark, sales_dir), ["cliente_id", "monto"])),
-    )
-    _write_quarantine(customers, sales, folders)
-    good_sales = deliveries.good_records(sales).select("record.*")
-    good_customers = deliveries.good_records(customers).select("record.*")
-    usual = [name for name in SALE_FIELDS if name in good_sales.columns]
-    extra = [name for name in good_sales.columns if name not in SALE_FIELDS]
-    return publish_report(good_sales.select(*map(verbatim, usual + extra)), good_customers, params, folders)
 
+def _customer_records(files: DataFrame, infer_schema: bool) -> DataFrame:
+    if infer_schema:
+        return infer_csv_records(files, required=["id"])
+    return deliveries.csv_records(files).withColumn("record", F.struct(*CUSTOMER_FIELDS)).drop(*CUSTOMER_FIELDS)
 
-def _write_quarantine(customer_records: DataFrame, sale_records: DataFrame, folders: ReportFolders) -> None:
-    bad_customers = deliveries.quarantined(customer_records).select(F.lit("clientes").alias("kind"), "*")
-    bad_sales = deliveries.quarantined(sale_records).select(F.lit("ventas").alias("kind"), "*")
-    table_sink(bad_customers.unionByName(bad_sales), folders.quarantine)
+
+def _sale_records(files: DataFrame, infer_schema: bool) -> DataFrame:
+    if infer_schema:
+        return infer_json_records(files, required=["cliente_id", "monto"], first=list(SALE_FIELDS))
+    return deliveries.json_records(files).withColumn("record", F.struct(*SALE_FIELDS)).drop(*SALE_FIELDS)

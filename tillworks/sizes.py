@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.tillworks.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
+MAX_TASKS_FOR_SMALL_INPUT = 8
 
 
 def is_small(df: DataFrame) -> bool:
@@ -20,3 +21,10 @@ def will_be_broadcast(df: DataFrame) -> bool:
     """True if ``df`` passes the size check after which Spark broadcasts it in a join."""
     n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return n_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_if_small(df: DataFrame, by: str) -> DataFrame:
+    """Share out a small table of few files, so that costly work on its rows does not all fall to one core."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_cores, MAX_TASKS_FOR_SMALL_INPUT)
+    return df.repartition(n_tasks, by) if is_small(df) and len(df.inputFiles()) < n_tasks else df

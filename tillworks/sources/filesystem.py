@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ def literal_path(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
+    """Hadoop's objects for the file system that holds a path, and for the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -33,10 +35,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Paths under ``folder`` that match ``pattern``, sorted."""
-    filesystem, location = _locate(spark, join(literal_path(folder), pattern))
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """True once Spark has marked a folder as completely written."""
+    return exists(spark, join(folder, "_SUCCESS"))
+
+
+def names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder in descending order, none if it is missing. Each is fetched only when needed."""
+    filesystem, pattern = _locate(spark, join(literal_path(folder), "*"))
+    return (status.getPath().getName() for status in reversed(filesystem.globStatus(pattern) or []))
 
 
 def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:

@@ -32,8 +32,11 @@ def infer_csv_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
     return _typed(records, types, values, _csv_kind, required, F.col("raw"))
 
 
-def infer_json_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Objects of JSON array files, with every field that any of them has. Nested values become JSON text."""
+def infer_json_records(files: DataFrame, required: Sequence[str], first: Sequence[str] = ()) -> DataFrame:
+    """Objects of JSON array files, with every field that any of them has. Nested values become JSON text.
+
+    Those of the names in ``first`` that occur come first, and the others follow by name.
+    """
     fields = F.try_variant_get("element", "$", "map<string,variant>")
     records = split_json_files(files).withColumn("fields", once(fields))
     no_object = F.when(F.col("pos").isNotNull() & F.col("fields").isNull(), "not an object")
@@ -41,6 +44,7 @@ def infer_json_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
 
     cells = records.select(F.explode("fields").alias("name", "value"), F.lit(0).alias("place"))
     types = _column_types(cells.withColumn("kind", _json_kind(F.col("value"))), required)
+    types = {name: types[name] for name in [*first, *types] if name in types}
     values = {name: F.col("fields")[name] for name in types}
     return _typed(records, types, values, _json_kind, required, F.to_json("element"))
 

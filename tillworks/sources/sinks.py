@@ -26,7 +26,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 ENTRIES_PER_MAPPING_FILE = 100_000
-OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary}"
+# What a finished or an interrupted write leaves in its folder.
+OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,.spark-staging-*,__magic*}"
 
 
 def check_output_name(name: object) -> str:

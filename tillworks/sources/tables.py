@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,6 @@ def awaited(path: str) -> str:
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few settings or totals as a table that is part of the plan and needs no Python worker."""
     fields = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    text = json.dumps([dict(zip(fields.names, row)) for row in rows], default=datetime.isoformat)
     table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
     return table if rows else table.limit(0)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillworks.sources import filesystem
 from tillworks.sources.tables import literal_rows
 
 COMPACT_AFTER = 32
-_FINISHED = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|part)-\w+)/_SUCCESS")
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|part)-\w+")
 
 
 class _Write(NamedTuple):
@@ -39,8 +40,7 @@ class VersionedTable:
 
     def last_version(self) -> int:
         """The newest finished version, or -1 if there is none."""
-        writes = self._writes()
-        return writes[-1].version if writes else -1
+        return next((write.version for write in self._finished()), -1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at a version."""
@@ -52,16 +52,16 @@ class VersionedTable:
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows of the keys in ``wanted``. Other keys are dropped before versions are compared."""
-        rows = self.history(as_of).join(wanted.select(*self.key), self.key, "left_semi")
+        rows = self.history(as_of).join(wanted.select(*self.key).distinct(), self.key, "left_semi")
         return latest_by_key(rows, self.key, "version").drop("version")
 
-    def history(self, as_of: int | None = None, after: int | None = None) -> DataFrame:
-        """Every row written since the last replacement, or only ``after`` a version, with its ``version``."""
-        return self._load([write for write in self._live(as_of) if after is None or write.version > after])
+    def history(self, as_of: int | None = None, since: int = 0) -> DataFrame:
+        """Every row written from the last replacement on, or only ``since`` a version, with its ``version``."""
+        return self._load(self._live(as_of, since))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows of one write."""
-        return self._load([write for write in self._writes() if write.version == version]).drop("version")
+        return self.history(as_of=version, since=version).drop("version")
 
     def append(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add rows as the given or the next version. Returns false if that version was there already."""
@@ -73,7 +73,7 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Write one row per changed key. Now and then the whole table is written, to keep reads short."""
-        if len(self._live(None)) < COMPACT_AFTER:
+        if len(self._live()) < COMPACT_AFTER:
             return self.append(rows, version)
         newest = self._conformed(rows).withColumn("version", F.lit(self.last_version() + 1))
         return self.replace(latest_by_key(newest.unionByName(self.history()), self.key, "version"), version)
@@ -82,22 +82,32 @@ class VersionedTable:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
 
     def _write(self, rows: DataFrame, version: int | None, kind: str) -> bool:
-        finished = [write.version for write in self._writes()]
-        if version in finished:
+        if version is None:
+            version = self.last_version() + 1
+        elif self._live(as_of=version, since=version):
             return False
-        version = max(finished, default=-1) + 1 if version is None else version
         path = filesystem.join(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
         writer = self._conformed(rows).withColumn("version", F.lit(version).cast("long")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return True
 
-    def _writes(self) -> list[_Write]:
-        markers = map(_FINISHED.fullmatch, filesystem.glob(self.spark, self.path, "*/_SUCCESS"))
-        return [_Write(int(found["version"]), found["kind"] == "full", found["path"]) for found in markers if found]
-
-    def _live(self, as_of: int | None) -> list[_Write]:
-        writes = [write for write in self._writes() if as_of is None or write.version <= as_of]
-        return writes[max((i for i, write in enumerate(writes) if write.is_full), default=0) :]
+    def _finished(self, as_of: int | None = None, since: int = 0) -> Iterator[_Write]:
+        """The finished writes between two versions, newest first, so that older ones need not be looked at."""
+        for found in filter(None, map(_FOLDER_NAME.fullmatch, filesystem.names_from_last(self.spark, self.path))):
+            write = _Write(int(found["version"]), found["kind"] == "full", filesystem.join(self.path, found[0]))
+            if write.version < since:
+                return
+            if (as_of is None or write.version <= as_of) and filesystem.is_finished(self.spark, write.path):
+                yield write
+
+    def _live(self, as_of: int | None = None, since: int = 0) -> list[_Write]:
+        """The finished writes that no later one between the two versions has replaced."""
+        writes = []
+        for write in self._finished(as_of, since):
+            writes.append(write)
+            if write.is_full:
+                break
+        return writes
 
     def _load(self, writes: list[_Write]) -> DataFrame:
         schema = f"{self.schema}, version bigint"

@@ -18,7 +18,7 @@ from tillworks.sources.versioned import VersionedTable
 
 DEFAULT_INTERVAL = "10 seconds"
 DEFAULT_SETTLE = timedelta(days=3)
-RELEASE_SCHEMA = "last_batch bigint, clock timestamp_ntz, horizon timestamp_ntz, is_drain boolean"
+RELEASE_SCHEMA = "last_batch bigint, first_open bigint, clock timestamp_ntz, horizon timestamp_ntz, is_drain boolean"
 
 # State lies on disk, not on the heap. Counting its rows for the metrics would cost one more read per write.
 STATE_SETTINGS = {
@@ -85,10 +85,14 @@ def run_through(batch: DataFrame) -> None:
 
 
 class Release(NamedTuple):
-    """What one release covers: the batches up to ``last_batch``, and event times up to ``horizon``."""
+    """What one release covers: the batches up to ``last_batch``, and event times up to ``horizon``.
+
+    Batches before ``first_open`` hold nothing that it leaves for later.
+    """
 
     version: int
     last_batch: int
+    first_open: int
     clock: datetime
     horizon: datetime
     is_drain: bool
@@ -101,11 +105,13 @@ class SettlingJob(StreamJob):
     ``settle`` past it. Rows that are less late than that are thus in place before anything is written, and
     each output row is written once. A row that is later still is not dropped: it corrects what was written.
 
-    A subclass names the table ``arrivals`` and the ``time_column`` in it that drives the clock.
+    A subclass names the table ``arrivals`` and the ``time_column`` in it that drives the clock. A row stays
+    open until the horizon is ``open_for`` past that time.
     """
 
     arrivals: VersionedTable
     time_column: str
+    open_for = timedelta(0)
 
     def __init__(self, spark: SparkSession, store_dir: str, settle: timedelta = DEFAULT_SETTLE):
         super().__init__(spark, store_dir)
@@ -116,6 +122,10 @@ class SettlingJob(StreamJob):
     def write_release(self, release: Release, before: Release | None) -> None:
         """Write what became due since ``before`` under the release's version, unless that is done already."""
 
+    def pending(self, release: Release, before: Release | None) -> DataFrame:
+        """The arrivals in the batches that are new or were left open, so that a release need not read all."""
+        return self.arrivals.history(as_of=release.last_batch, since=before.first_open if before else 0)
+
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the arrivals, then release what has settled."""
         self._store(batch, batch_id)
@@ -138,23 +148,24 @@ class SettlingJob(StreamJob):
         before = self._recorded(version)
         if before:
             self.write_release(before, self._recorded(version - 1))
-
-        clock = self._clock(before)
-        if clock is None:
-            return
+        if release := self._next_release(before, drain):
+            self.releases.replace(literal_rows(self.spark, [release[1:]], RELEASE_SCHEMA), release.version)
+            self.write_release(release, before)
+
+    def _next_release(self, before: Release | None, drain: bool) -> Release | None:
+        """The bounds of the next release, or None while nothing with a time has arrived. They never move back."""
+        timed = self.arrivals.history(since=before.first_open if before else 0).dropna(subset=self.time_column)
+        newest_by_batch = dict(timed.groupBy("version").agg(F.max(self.time_column)).collect())
+        if not newest_by_batch:
+            return None
+        # The batch that holds the newest time is always open, so the clock is among these.
+        clock = max(newest_by_batch.values())
         horizon = clock if drain else clock - self.settle
         if before:
             horizon = max(horizon, before.horizon)
-        release = Release(version + 1, self.arrivals.last_version(), clock, horizon, drain)
-        row = release.last_batch, clock.isoformat(), horizon.isoformat(), drain
-        self.releases.replace(literal_rows(self.spark, [row], RELEASE_SCHEMA), release.version)
-        self.write_release(release, before)
-
-    def _clock(self, before: Release | None) -> datetime | None:
-        """The newest event time so far. Only the batches since the last release are read."""
-        fresh = self.arrivals.history(after=before.last_batch if before else None)
-        newest = fresh.agg(F.max(self.time_column)).first()[0]
-        return max(newest or before.clock, before.clock) if before else newest
+        first_open = min(batch for batch, newest in newest_by_batch.items() if newest >= horizon - self.open_for)
+        version = before.version + 1 if before else 0
+        return Release(version, self.arrivals.last_version(), first_open, clock, horizon, drain)
 
     def _recorded(self, version: int) -> Release | None:
         return Release(version, *self.releases.written_in(version).first()) if version >= 0 else None

@@ -69,9 +69,8 @@ class LogFollower(SettlingJob):
         """Write the lines that became due, and then move the cursors past them."""
         if self.cursors.last_version() >= release.version:
             return
-        settled = self.arrivals.history(as_of=release.last_batch).where(F.col("ts") <= instant(release.horizon))
-        settled = settled.where(F.octet_length("bytes") > 0)
-        blocks = materialize(self._continued(settled, release, before) if before else self._blocks(settled))
+        settled = _settled(self.pending(release, before), release)
+        blocks = materialize(self._continued(settled, release, before) if before else _blocks(settled))
 
         is_finished = F.substring("bytes", -1, 1) == F.lit(b"\n")
         self.lines.append(block_lines(blocks if release.is_drain else blocks.where(is_finished)), release.version)
@@ -95,26 +94,33 @@ class LogFollower(SettlingJob):
         resume = cursors.where(~is_overtaken).select(*LOG, "seq", "n_feeds", "bytes")
         overtaken = cursors.where(is_overtaken).select(*LOG, "first_new_seq")
         if overtaken.isEmpty():
-            return self._blocks(due, resume)
-        blocks = self._blocks(due.unionByName(skewed_join(settled, overtaken, LOG, "left_semi")), resume)
-        marked = skewed_join(blocks, overtaken, LOG, "left", sample_from=settled)
+            return _blocks(due, resume)
+        released = self._released(before)
+        blocks = _blocks(due.unionByName(skewed_join(released, overtaken, LOG, "left_semi")), resume)
+        marked = skewed_join(blocks, overtaken, LOG, "left", sample_from=due.unionByName(released))
         return marked.where(F.coalesce(F.col("last.seq") >= F.col("first_new_seq"), F.lit(True))).drop("first_new_seq")
 
-    @staticmethod
-    def _due(settled: DataFrame, before: Release) -> DataFrame:
+    def _due(self, settled: DataFrame, before: Release) -> DataFrame:
         """The chunks that have settled since the last release, and the unseen ones that came too late for it."""
-        was_ripe, was_there = F.col("ts") <= instant(before.horizon), F.col("version") <= before.last_batch
-        chunk = [*LOG, "seq"]
-        seen = settled.where(was_ripe & was_there).select(*chunk).distinct()
-        overdue = settled.where(was_ripe & ~was_there)
+        was_ripe = F.col("ts") <= instant(before.horizon)
+        overdue = settled.where(was_ripe & (F.col("version") > before.last_batch))
         if overdue.isEmpty():
             return settled.where(~was_ripe)
-        return settled.where(~was_ripe).unionByName(overdue.distinct().join(seen, chunk, "left_anti"))
+        seen = self._released(before).select(*LOG, "seq").distinct()
+        return settled.where(~was_ripe).unionByName(overdue.distinct().join(seen, seen.columns, "left_anti"))
 
-    @staticmethod
-    def _blocks(chunks: DataFrame, resume: DataFrame | None = None) -> DataFrame:
-        return line_blocks(chunks.drop("version"), in_log_order(chunks), resume)
+    def _released(self, release: Release) -> DataFrame:
+        """All chunks up to a release. Only a chunk that breaks the order makes the job look this far back."""
+        return _settled(self.arrivals.history(as_of=release.last_batch), release)
 
     def read(self) -> DataFrame:
         """(cluster_id, stream, line_no, line) for every delivered line."""
         return self.lines.read()
+
+
+def _settled(chunks: DataFrame, release: Release) -> DataFrame:
+    return chunks.where((F.col("ts") <= instant(release.horizon)) & (F.octet_length("bytes") > 0))
+
+
+def _blocks(chunks: DataFrame, resume: DataFrame | None = None) -> DataFrame:
+    return line_blocks(chunks, in_log_order(chunks), resume)

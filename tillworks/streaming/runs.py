@@ -64,6 +64,7 @@ class OutcomeStream(SettlingJob):
     ):
         super().__init__(spark, store_dir, settle)
         self.timeout_s = timeout_s
+        self.open_for = timedelta(seconds=timeout_s)
         self.arrivals = self.table("summaries", self.summary_schema)
         self.announced = self.table("announced", self.announced_schema, "run_id")
 
@@ -75,7 +76,7 @@ class OutcomeStream(SettlingJob):
         """Announce the runs that ended by the horizon, unless the same was announced before."""
         if self.announced.last_version() >= release.version:
             return
-        summaries = self.arrivals.history(as_of=release.last_batch)
+        summaries = self.pending(release, before)
         if before:
             # A run that was not due last time has its deadline after that horizon, or has changed since.
             was_open = F.col("last_ts") >= plus_seconds(instant(before.horizon), -self.timeout_s)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.helpers import assert_same_rows, frame, run_sql, stored_rows
+from tests.helpers import assert_same_rows, frame, run_sql, settings, stored_rows
 from tillworks.operators.sketches import frequent_items
 from tillworks.plans.learning import forecasts, recommendations
 from tillworks.plans.learning import queries as learning
@@ -74,6 +74,13 @@ def test_frequent_items_survive_a_sketch_that_overflows(spark):
     assert found == pytest.approx({str(n): 2000 for n in range(20)}, abs=500)
 
 
+def test_frequent_items_cope_with_more_partitions_than_sketches(spark):
+    items = frame(spark, [("a",), ("a",), ("b",)], "item string")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(frequent_items(items, "item", 0.5), [("a", 2, 3)])
+        assert frequent_items(items.where("item = 'c'"), "item", 0.5).isEmpty()
+
+
 def history_and_recent(data_dir, target):
     rows = run_sql(data_dir, f"SELECT run_id, job_id, {target}, launched_ts FROM ({LAUNCH_OUTCOMES})").fetchall()
     cutoff = max((row[3] for row in rows), default=datetime.max) - HELD_OUT

@@ -96,9 +96,10 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, tiny_slices, plain_shuffle
     assert numbered.where("n <> if(key = -1, id / 3 + 1, 1)").isEmpty()
 
 
-def test_a_flood_of_copies_is_sorted_by_many_tasks(spark, plain_shuffles):
+def test_a_flood_of_copies_is_sorted_by_many_tasks(spark, tiny_slices):
     keys = with_a_hot_third(spark).drop("id")
-    numbered = sorted_and_numbered(keys, "key", "n")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        numbered = sorted_and_numbered(keys, "key", "n")
     assert largest_partition_share(numbered) < 1 / 8
     assert [(row.n, row.key) for row in numbered.collect()] == list(enumerate(sorted(r.key for r in keys.collect()), 1))
 

@@ -42,8 +42,10 @@ def _linking_ends(ends: DataFrame, busy_above: int) -> DataFrame:
 
 def _feeders(ends: DataFrame, nodes: DataFrame) -> DataFrame:
     """Count each node's distinct feeders, and name the ``parent`` of one fed by a single quiet path's writer."""
-    classes = ends.where("busy").groupBy("node").agg(_own_paths(True).alias("written"), _own_paths(False).alias("read"))
-    classes = materialize_if_large(classes)
+    busy = ends.where("busy")
+    classes = busy.groupBy("node").agg(_own_paths(True).alias("written"), _own_paths(False).alias("read"))
+    # Mostly no path is busy. Told so, Spark plans none of the steps that deal with them.
+    classes = classes.limit(0) if busy.isEmpty() else materialize(classes)
     counts = (
         nodes.select("node", F.lit(0).alias("n_feeders"))
         .unionByName(_quiet_pairs(ends, classes).withColumn("n_feeders", F.lit(1)), allowMissingColumns=True)

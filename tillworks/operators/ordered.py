@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 from tillworks.functions.columns import Names, as_list
 from tillworks.operators import skew
 from tillworks.scratch import checkpointed, materialize
+from tillworks.sizes import is_small, n_small_tasks
 
 Columns = Mapping[str, Column]
 
@@ -29,8 +30,11 @@ def sorted_and_numbered(df: DataFrame, order_by: Names, name: str) -> DataFrame:
     The partitions of the result are in order, and so are the files written from it. Rows tied in
     ``order_by`` are numbered in any order; a flood of them is split by the partition it came from.
     """
-    tagged = df.withColumn("_origin", F.spark_partition_id())
-    rows = checkpointed(tagged.orderBy(*as_list(order_by), "_origin").drop("_origin"))
+    order = [*as_list(order_by), "_origin"]
+    # Left to itself, Spark would merge the ranges of a flood again, because copies compress to almost nothing.
+    n_ranges = n_small_tasks(df) if is_small(df) else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_ranges, *order)
+    rows = checkpointed(ranged.sortWithinPartitions(*order).drop("_origin"))
     place = F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1)
     placed = rows.withColumns({"_partition": F.spark_partition_id(), "_place": place})
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.keyed import top_k
 from tillworks.operators.ordered import OrderedGroups
-from tillworks.scratch import materialize, materialize_if_large
+from tillworks.scratch import in_parallel, materialize, materialize_if_large
 
 BITS_PER_LEVEL = 4
 
@@ -55,7 +55,11 @@ def top_in_ranges(
     best_of_cells = top_k(housed.select(*cell, rank_by), cell, highest, k).drop("place")
 
     covers = ranges.withColumn("bits", each_level).withColumn("cell", F.explode(_cover(top_bits=levels[-1])))
-    candidates = skewed_join(covers.select(range_id, *cell), best_of_cells, cell).select(range_id, key, rank_by)
+    # Both sides are stored first: Spark's size estimate ignores their explosion, and would broadcast too much.
+    wanted, offered = in_parallel(
+        points.sparkSession, lambda: materialize(covers.select(range_id, *cell)), lambda: materialize(best_of_cells)
+    )
+    candidates = skewed_join(wanted, offered, cell).select(range_id, key, rank_by)
     chosen = top_k(candidates, range_id, highest, k).drop("place")
     return skewed_join(materialize_if_large(chosen), points, [key, rank_by])
 

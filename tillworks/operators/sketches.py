@@ -30,7 +30,8 @@ def frequent_items(df: DataFrame, item: str, min_share: float) -> DataFrame:
     sketches = partial.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(item, {n_tracked})").alias("sketch"), F.count("*").alias("n_rows")
     )
-    merged = sketches.agg(
+    # Grouped by a constant, a partition without sketches yields no row. Spark cannot write an empty merge.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"), F.sum("n_rows").alias("n_total")
     )
     found = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")), "n_total")

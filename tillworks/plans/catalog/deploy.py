@@ -59,12 +59,12 @@ def deploy(pages: DataFrame, spec_dir: str, mapping_path: str, store_dir: str, s
     table = stored_catalog(spark, store_dir)
     merged = merge_specs(pages, documents, table.read())
     is_deployed = F.col("action") != KEEP
-    skipped, *_ = in_parallel(
-        spark,
-        lambda: table_sink(unusable_specs(documents), filesystem.join(store_dir, "skipped")).count(),
-        lambda: table.replace(merged),
+    skipped_path = filesystem.join(store_dir, "skipped")
+    n_skipped, _ = in_parallel(
+        spark, lambda: table_sink(unusable_specs(documents), skipped_path).count(), lambda: table.replace(merged)
     )
-    log.info("Skipped %d corrupt or nameless spec files", skipped)
+    if n_skipped:
+        log.warning("Skipped %d corrupt or nameless spec files; see %s", n_skipped, skipped_path)
     in_parallel(
         spark,
         lambda: json_sink(merged.where(is_deployed), mapping_path, MAPPING),

@@ -21,6 +21,7 @@ N_PASSES = 4
 SMOOTHING_SHARE = 0.05
 PRIOR_CUSTOMERS = 50
 RANKS_PER_BLOCK = 1_024
+FIXED_POINT_SCALE = 10_000
 
 
 def training_sales(sales: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
@@ -47,7 +48,13 @@ def recommend(sales: DataFrame, n: int = 5) -> DataFrame:
 def _purchases(sales: DataFrame) -> DataFrame:
     """(cliente_id, producto, times, weight), stored in order so that sums per customer shrink before a shuffle."""
     counted = sales.groupBy("cliente_id", "producto").agg(F.count("*").alias("times"))
-    return materialize(counted.orderBy("cliente_id", "producto").withColumn("weight", F.log2(1 + F.col("times"))))
+    weight = _fixed_point(F.log2(1 + F.col("times")))
+    return materialize(counted.orderBy("cliente_id", "producto").withColumn("weight", weight))
+
+
+def _fixed_point(value: Column) -> Column:
+    """Sums of integers don't depend on their order, so the same sales always give the same offers."""
+    return (value * FIXED_POINT_SCALE).cast("long")
 
 
 def _first_tastes(purchases: DataFrame, n_customers: int) -> DataFrame:
@@ -61,12 +68,13 @@ def _first_tastes(purchases: DataFrame, n_customers: int) -> DataFrame:
 def _better_tastes(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """(cliente_id, taste, n_bought): move each customer to the taste under which their purchases are likeliest."""
     profiles = _profiles(purchases, customers, F.col("weight"))
-    smoothed = [F.col("by_taste")[taste] + F.col("overall") * SMOOTHING_SHARE / N_TASTES for taste in range(N_TASTES)]
+    floor = F.ceil(F.col("overall") * SMOOTHING_SHARE / N_TASTES)
+    smoothed = [F.col("by_taste")[taste] + floor for taste in range(N_TASTES)]
     totals = profiles.agg(*map(F.sum, smoothed)).first()
-    log_shares = F.array(*[F.ln(mass / total) for mass, total in zip(smoothed, totals)]).alias("log_shares")
+    log_shares = F.array(*[_fixed_point(F.ln(mass / total)) for mass, total in zip(smoothed, totals)])
     fits = F.array(*[F.sum(F.col("weight") * F.col("log_shares")[taste]) for taste in range(N_TASTES)])
     return (
-        skewed_join(purchases, profiles.select("producto", log_shares), "producto")
+        skewed_join(purchases, profiles.select("producto", log_shares.alias("log_shares")), "producto")
         .groupBy("cliente_id")
         .agg(fits.alias("fits"), F.count("*").alias("n_bought"))
         .select("cliente_id", (F.array_position("fits", F.array_max("fits")) - 1).alias("taste"), "n_bought")

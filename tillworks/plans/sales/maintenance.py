@@ -28,25 +28,20 @@ class IncrementalReport:
     """A report that grows by whole deliveries (``lote`` values), with a ledger of counts per delivery."""
 
     def __init__(self, spark: SparkSession, store_dir: str, threshold: float = DEFAULT_THRESHOLD):
-        self.threshold = threshold
+        self.params = ReportParameters(threshold)
         self.report = VersionedTable(spark, filesystem.join(store_dir, "report"), STORED_REPORT_SCHEMA)
         self.entries = VersionedTable(spark, filesystem.join(store_dir, "ledger"), LEDGER_SCHEMA)
 
     def extend(self, sales: DataFrame, customers: DataFrame, n_increments: int = 1) -> None:
         """Append the deliveries that the ledger lacks, in up to ``n_increments`` steps that each survive a stop."""
-        self._finish_last_increment(sales, customers)
-        done = self.entries.read().select("lote")
-        pending = sales.select("lote").distinct().join(done, "lote", "left_anti")
-        shares = [step / n_increments for step in range(1, n_increments + 1)]
-        low, highs = pending.agg(F.min("lote"), F.percentile_approx("lote", shares)).first()
-        if low is None:
-            return
-        starts = sorted({low, *[high + 1 for high in highs[:-1] if low <= high < highs[-1]]})
-        for start, stop in zip(starts, [*starts[1:], None]):
-            in_range = F.col("lote") >= start if stop is None else F.col("lote").between(start, stop - 1)
-            increment = sales.where(in_range)
-            self.entries.append(self._count(increment, customers).join(done, "lote", "left_anti"))
-            self._finish_last_increment(increment, customers)
+        version = self.entries.last_version()
+        if version > self.report.last_version():
+            unfinished = skewed_join(sales, self.entries.written_in(version).select("lote"), "lote", "left_semi")
+            self.report.append(sales_report(unfinished, customers, self.params), version)
+        for increment in self._increments(sales, n_increments):
+            version += 1
+            self.entries.append(self._count(increment, customers), version)
+            self.report.append(sales_report(increment, customers, self.params), version)
 
     def ledger(self) -> DataFrame:
         """One row per finished delivery, with the running total of reported rows."""
@@ -59,14 +54,23 @@ class IncrementalReport:
         return per_delivery.agg(
             F.count("*").alias("n_sales"),
             F.sum("weight").alias("filas_procesadas"),
-            weighted_count(reaches("monto", self.threshold)).alias("filas_filtradas"),
+            weighted_count(reaches("monto", self.params.threshold)).alias("filas_filtradas"),
         )
 
-    def _finish_last_increment(self, sales: DataFrame, customers: DataFrame) -> None:
-        version = self.entries.last_version()
-        if version > self.report.last_version():
-            due = skewed_join(sales, self.entries.written_in(version).select("lote"), "lote", "left_semi")
-            self.report.append(sales_report(due, customers, ReportParameters(self.threshold)), version)
+    def _increments(self, sales: DataFrame, n: int) -> list[DataFrame]:
+        """The sales that the ledger lacks, in up to ``n`` ranges of deliveries, which a scan can skip between."""
+        done = self.entries.read().select("lote")
+        pending = sales.select("lote").distinct().join(done, "lote", "left_anti")
+        shares = [step / n for step in range(n)]
+        first, last, quantiles = pending.agg(F.min("lote"), F.max("lote"), F.percentile_approx("lote", shares)).first()
+        if first is None:
+            return []
+        done_among_them = done.where(F.col("lote").between(first, last))
+        if not done_among_them.isEmpty():
+            sales = skewed_join(sales.where(F.col("lote").between(first, last)), done_among_them, "lote", "left_anti")
+        starts = sorted({first, *quantiles[1:]})
+        ends = [start - 1 for start in starts[1:]] + [last]
+        return [sales.where(F.col("lote").between(start, end)) for start, end in zip(starts, ends)]
 
 
 class RefreshedReport:

@@ -23,8 +23,17 @@ def will_be_broadcast(df: DataFrame) -> bool:
     return n_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def n_input_files(df: DataFrame) -> int:
+    """The number of files behind ``df``, without fetching their names."""
+    return len(df._jdf.inputFiles())
+
+
+def n_small_tasks(df: DataFrame) -> int:
+    """The number of tasks that a small table is worth."""
+    return min(df.sparkSession.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL_INPUT)
+
+
 def spread_if_small(df: DataFrame, by: str) -> DataFrame:
     """Share out a small table of few files, so that costly work on its rows does not all fall to one core."""
-    n_cores = df.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, MAX_TASKS_FOR_SMALL_INPUT)
-    return df.repartition(n_tasks, by) if is_small(df) and len(df.inputFiles()) < n_tasks else df
+    n_tasks = n_small_tasks(df)
+    return df.repartition(n_tasks, by) if is_small(df) and n_input_files(df) < n_tasks else df

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.binary import utf8_text
+from tillworks.sizes import n_input_files
 from tillworks.sources import filesystem
 from tillworks.sources.tables import FILES_SCHEMA, awaited, literal_rows, stream_parquet, table_path
 
@@ -41,7 +42,7 @@ def read_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> D
     if missing_ok and not filesystem.exists(spark, folder):
         return literal_rows(spark, [], FILES_SCHEMA)
     files, n_cores = scan_folder(spark, folder), spark.sparkContext.defaultParallelism
-    if is_packed(folder) and len(files.inputFiles()) < n_cores:
+    if is_packed(folder) and n_input_files(files) < n_cores:
         return files.repartition(n_cores, "file_name")
     return files
 

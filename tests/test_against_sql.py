@@ -46,6 +46,7 @@ STATEMENTS = {
     catalog.shadowed_jobs: catalog_sql.SHADOWED_JOBS,
     catalog.stale_mapping_audit: catalog_sql.STALE_MAPPING_AUDIT,
     catalog.mapping_history: catalog_sql.MAPPING_HISTORY,
+    catalog.spec_path_usage: catalog_sql.SPEC_PATH_USAGE,
     catalog.output_path_conflicts: catalog_sql.OUTPUT_PATH_CONFLICTS,
     catalog.unused_jobs: catalog_sql.UNUSED_JOBS,
     runs.monitor_runs: runs_sql.MONITORED_RUNS,

@@ -1,5 +1,6 @@
 import json
 import random
+import re
 import zlib
 from datetime import datetime
 
@@ -10,7 +11,7 @@ from tests import hostile, plain
 from tests.helpers import assert_same_rows, frame
 from tillworks.functions import json_values
 from tillworks.functions.amounts import discount
-from tillworks.functions.binary import after_last_line_feed, count_line_feeds, crc_shift, utf8_text
+from tillworks.functions.binary import after_last_line_feed, count_line_feeds, crc_shift, is_base64, utf8_text
 from tillworks.functions.names import Selectors, name_contains, name_equals, name_in_list, name_regex
 from tillworks.functions.times import seconds_between
 from tillworks.operators.selection import distinct_names, select_by_name, semi_join_names, threshold_filter
@@ -109,6 +110,15 @@ def test_byte_functions_cope_with_invalid_utf8(spark):
     assert_same_rows(rows.select(utf8_text("b"), count_line_feeds("b"), after_last_line_feed("b")), expected)
 
 
+def test_only_standard_padded_base64_is_accepted(spark):
+    rng = random.Random(3)
+    lengths = [rng.choice([4, 8, rng.randrange(10)]) for _ in range(20_000)]
+    texts = ["".join(rng.choices("AAAAAQQQz9+/== \n-ñ", k=length)) for length in lengths]
+    standard = re.compile("([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?")
+    result = frame(spark, zip(texts), "text string").select("text", is_base64("text"))
+    assert_same_rows(result, [(text, bool(standard.fullmatch(text))) for text in texts])
+
+
 def test_checksums_of_pieces_combine(spark):
     tails = [bytes(n) for n in (0, 1, 255, 256, 70_000, 20_000_000)]
     rows = [(zlib.crc32(b"head"), zlib.crc32(tail), len(tail)) for tail in tails]

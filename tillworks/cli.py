@@ -112,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     def command(run: Callable, reads_tables: bool = True, **options) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, **options)
         sub.set_defaults(run=run)
+        sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
         if reads_tables:
             sub.add_argument("--data", required=True, help="folder that holds the tables")
             sub.add_argument("--out", required=True, help="folder for results and stored state")
@@ -171,7 +172,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     try:
-        return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+        settings = dict(setting.split("=", 1) for setting in args.conf)
+        return args.run(SparkSession.getActiveSession() or build_session(settings=settings), args) or 0
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return EXIT_BAD_INPUT

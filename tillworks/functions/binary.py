@@ -14,10 +14,21 @@ CRC_ONE = 1 << 31
 CRC_PERIOD = 2**32 - 1
 
 
-def is_base64(col: ColumnOrName) -> Column:
-    """Standard padded base64 without white space."""
+def lenient_base64(col: ColumnOrName) -> Column:
+    """The decoded bytes, or null. Spark also accepts white space and missing padding; see ``is_base64``."""
+    return F.try_to_binary(col, F.lit("base64"))
+
+
+def is_base64(col: ColumnOrName, decoded: Column | None = None) -> Column:
+    """True for standard padded base64 without white space, which alone gives as many bytes as its length says.
+
+    Pass ``lenient_base64`` of the text as ``decoded`` if it is at hand.
+    """
     text = as_column(col)
-    return (F.octet_length(text) % 4 == 0) & text.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+    size = F.octet_length(text).cast("long")
+    n_padded = F.when(text.endswith("=="), 2).when(text.endswith("="), 1).otherwise(0)
+    n_bytes = F.octet_length(lenient_base64(text) if decoded is None else decoded)
+    return (4 * (n_bytes.cast("long") + n_padded)).eqNullSafe(3 * size)
 
 
 def utf8_text(col: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from tillworks.functions.columns import Names, as_list
 from tillworks.operators import skew
 from tillworks.scratch import checkpointed, materialize
-from tillworks.sizes import is_small, n_small_tasks
+from tillworks.sizes import n_tasks
 
 Columns = Mapping[str, Column]
 
@@ -32,8 +32,7 @@ def sorted_and_numbered(df: DataFrame, order_by: Names, name: str) -> DataFrame:
     """
     order = [*as_list(order_by), "_origin"]
     # Left to itself, Spark would merge the ranges of a flood again, because copies compress to almost nothing.
-    n_ranges = n_small_tasks(df) if is_small(df) else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_ranges, *order)
+    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_tasks(df), *order)
     rows = checkpointed(ranged.sortWithinPartitions(*order).drop("_origin"))
     place = F.monotonically_increasing_id().bitwiseAND(2**PLACE_BITS - 1)
     placed = rows.withColumns({"_partition": F.spark_partition_id(), "_place": place})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import skewed_join
+from tillworks.sizes import n_tasks
 
 
 def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
@@ -14,16 +15,15 @@ def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col:
     times as many, so it should be the smaller side. Texts share a key only if they match: the join never
     meets a block of candidates that merely begin or end alike. Keys are hashes, so each pair is checked.
     """
-    whole, place = F.col("whole"), F.col("place")
-    shortened = F.xxhash64(F.overlay("text", F.lit(""), place, 1))
+    whole, shortened, place = F.col("whole"), F.col("shortened"), F.col("place")
     replaced, inserted, deleted = F.xxhash64(shortened, place), F.xxhash64(whole, place), shortened
 
     asked_key = F.explode(F.array(replaced, inserted, deleted))
     asked = _places(left, left_col).select(whole.alias("_left"), asked_key.alias("key"))
-    offered_key = F.when(place > F.length("text"), whole).otherwise(replaced)
+    offered_key = F.when(shortened == whole, whole).otherwise(replaced)
     offered = _places(right, right_col).select(whole.alias("_right"), offered_key.alias("key"))
     # Spark's size estimate ignores the explosion into keys, and would broadcast far too much.
-    matches = asked.hint("shuffle_hash").join(offered, "key").select("_left", "_right").distinct()
+    matches = asked.hint("merge").join(offered, "key").select("_left", "_right").distinct()
 
     with_left = skewed_join(left.withColumn("_left", F.xxhash64(left_col)), matches, "_left")
     pairs = skewed_join(right.withColumn("_right", F.xxhash64(right_col)), with_left, "_right")
@@ -32,6 +32,8 @@ def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col:
 
 
 def _places(df: DataFrame, col: str) -> DataFrame:
-    """Each distinct text with its hash, once for every character and once for the place after the last."""
-    texts = df.select(F.col(col).alias("text")).distinct().withColumn("whole", F.xxhash64("text"))
-    return texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+    """For each ``place`` in each distinct text and the one after its end, the text's hash with and without it."""
+    texts = df.select(F.col(col).alias("text")).distinct().repartition(n_tasks(df), "text")
+    every_place = F.explode(F.sequence(F.lit(1), F.length("text") + 1))
+    places = texts.withColumn("whole", F.xxhash64("text")).withColumn("place", every_place)
+    return places.select("whole", "place", F.xxhash64(F.overlay("text", F.lit(""), "place", 1)).alias("shortened"))

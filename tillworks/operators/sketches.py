@@ -1,4 +1,4 @@
-"""Approximate aggregates whose state per group has a fixed size."""
+"""Percentiles and frequent values from summaries that are far smaller than the rows."""
 
 import math
 from collections.abc import Sequence
@@ -6,6 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import skewed_join
+from tillworks.operators.ordered import OrderedGroups
+from tillworks.scratch import materialize_if_large
+
 QUANTILE_ACCURACY = 1_000
 SKETCH_MERGE_GROUPS = 64
 MAP_SLOTS_PER_ERROR = 3.5
@@ -19,6 +23,21 @@ def percentiles(df: DataFrame, key: str, value: str, percents: Sequence[int]) ->
     return rows.select(key, F.get(F.lit(list(percents)), "i").cast("long").alias("pct"), "n_values", "estimate")
 
 
+def percentiles_by_counting(df: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
+    """Like ``percentiles`` for percents above 0, but exact, from the count of each distinct value.
+
+    Where values repeat, as prices do, counting them is several times faster than feeding a sketch.
+    """
+    counts = materialize_if_large(df.groupBy(key, value).count())
+    ranked = OrderedGroups(counts, key, value).scan(counts, sums={"n_below": F.col("count")})
+    sizes = counts.groupBy(key).agg(F.sum("count").alias("n_values"))
+    trials = skewed_join(ranked, sizes, key, match_nulls=True, sample_from=counts)
+    trials = trials.withColumn("pct", F.explode(F.lit(list(percents))))
+    wanted, n_below = F.col("pct") * F.col("n_values"), F.col("n_below")
+    found = trials.where((100 * n_below < wanted) & (wanted <= 100 * (n_below + F.col("count"))))
+    return found.select(key, F.col("pct").cast("long"), "n_values", F.col(value).alias("estimate"))
+
+
 def frequent_items(df: DataFrame, item: str, min_share: float) -> DataFrame:
     """(item, estimate, n_total) for every value that fills at least ``min_share`` of the rows.
 

@@ -1,4 +1,4 @@
-"""What deploying by name gets wrong over time: hidden jobs, mistyped names, idle jobs and shared outputs."""
+"""What deploying by name gets wrong over time: hidden jobs, mistyped names, idle jobs and loose paths."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from tillworks.functions.times import minus_days
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.similarity import within_one_edit
 from tillworks.plans.catalog.listing import LISTING_ORDER, distinct_pages, usable_entries
-from tillworks.plans.catalog.specs import tasks
+from tillworks.plans.catalog.specs import paths
 from tillworks.scratch import materialize, materialize_if_large
 
 UNUSED_AFTER_DAYS = 30
@@ -49,8 +49,18 @@ def unused_jobs(jobs: DataFrame, names: DataFrame, launches: DataFrame, days: in
     return marked.withColumn("has_spec", F.col("has_spec").isNotNull())
 
 
+def path_usage(specs: DataFrame) -> DataFrame:
+    """How many specs write and read each path, and its ``status``: external, contested, unread or linked."""
+    n_writers, n_readers = F.count_if("writes"), F.count_if(~F.col("writes"))
+    status = F.when(n_writers == 0, "external").when(n_writers > 1, "contested").when(n_readers == 0, "unread")
+    by_path = paths(specs).distinct().groupBy("path")
+    return by_path.agg(
+        n_writers.alias("n_writers"), n_readers.alias("n_readers"), status.otherwise("linked").alias("status")
+    )
+
+
 def output_conflicts(specs: DataFrame) -> DataFrame:
     """One row per spec and output path that another spec writes too, with the path's number of writers."""
-    writes = materialize(tasks(specs).where(F.col("output_path") != "").select("output_path", "name").distinct())
+    writes = materialize(paths(specs).where("writes").select(F.col("path").alias("output_path"), "name").distinct())
     shared = writes.groupBy("output_path").agg(F.count("*").alias("n_writers")).where(F.col("n_writers") > 1)
     return skewed_join(writes, shared, "output_path")

@@ -8,7 +8,7 @@ from tillworks.operators.graph import connected_components, follow_parents
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.lineage import lineage
 from tillworks.plans.catalog.listing import MAPPING, resolve_name, usable_entries
-from tillworks.plans.catalog.specs import tasks
+from tillworks.plans.catalog.specs import paths
 from tillworks.scratch import materialize
 
 
@@ -37,6 +37,5 @@ def identity_groups(pages: DataFrame, mapping_entries: DataFrame) -> DataFrame:
 def lineage_depth(specs: DataFrame) -> DataFrame:
     """How many specs feed each spec through its input paths, and how far it lies from the nearest source."""
     specs = materialize(specs.select("name", "spec"))
-    paths = F.explode(F.create_map(F.lit(False), "input_path", F.lit(True), "output_path")).alias("writes", "path")
-    ends = tasks(specs).select(F.col("name").alias("node"), paths).where(F.col("path") != "")
+    ends = paths(specs).withColumnRenamed("name", "node")
     return lineage(ends, specs.select(F.col("name").alias("node"))).toDF("name", "n_feeders", "depth", "source_name")

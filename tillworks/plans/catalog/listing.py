@@ -125,7 +125,7 @@ def list_and_select(
     mapping_path: str | None = None,
     n_preview: int = PREVIEW_ENTRIES,
 ) -> Selection:
-    """Write a raw snapshot of the listing, and select catalog jobs by name.
+    """Write the raw ``listing`` and its ``preview`` as JSON, and select catalog jobs by name.
 
     ``repo_only`` keeps just the jobs with a spec in ``spec_dir``. The hand-over mapping, which decides what
     is run next, is replaced with the selection only if ``write_mapping`` asks for it.
@@ -143,8 +143,12 @@ def list_and_select(
             json_sink(jobs, mapping_path or filesystem.join(out_dir, "mapping"), MAPPING)
         return jobs
 
-    exports = [partial(json_sink, flatten_pages(distinct_pages(pages)), filesystem.join(out_dir, "listing"))]
+    first_entries = preview_entries(pages, n_preview)
+    exports = [
+        partial(json_sink, flatten_pages(distinct_pages(pages)), filesystem.join(out_dir, "listing")),
+        partial(json_sink, first_entries, filesystem.join(out_dir, "preview")),
+    ]
     if write_full_mapping:
         exports.append(partial(json_sink, everything, filesystem.join(out_dir, "full_mapping"), MAPPING))
     selected, *_ = in_parallel(spark, select, *exports)
-    return Selection(selected, preview_entries(pages, n_preview))
+    return Selection(selected, first_entries)

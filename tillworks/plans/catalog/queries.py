@@ -209,6 +209,11 @@ def unused_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unused_jobs(latest_entries(spark, data_dir), names, launches)
 
 
+def spec_path_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path in the specs: fed from outside, written but never read, contested or linked."""
+    return audits.path_usage(specs.winning_specs(_spec_files(spark, data_dir)))
+
+
 def output_path_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specs that write to the same path, and so may overwrite each other's results."""
     return audits.output_conflicts(specs.winning_specs(_spec_files(spark, data_dir)))

@@ -78,3 +78,9 @@ def tasks(specs: DataFrame) -> DataFrame:
         *[json_values.json_string(json_values.member("task", path)).alias(name) for name, path in TASK_TEXTS.items()],
         json_values.json_integer(json_values.member("task", "$.timeout_seconds")).alias("timeout_seconds"),
     )
+
+
+def paths(specs: DataFrame) -> DataFrame:
+    """(name, writes, path) for every non-empty input or output path of every task."""
+    ends = F.explode(F.create_map(F.lit(False), "input_path", F.lit(True), "output_path")).alias("writes", "path")
+    return tasks(specs).select("name", ends).where(F.col("path") != "")

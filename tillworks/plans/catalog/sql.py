@@ -166,3 +166,11 @@ OUTPUT_PATH_CONFLICTS = f"""
 SELECT output_path, name, count(*) OVER (PARTITION BY output_path) AS n_writers
 FROM (SELECT DISTINCT output_path, name FROM ({SPEC_TASKS}) WHERE output_path <> '') QUALIFY n_writers > 1
 """
+
+SPEC_PATH_USAGE = f"""
+SELECT path, count(DISTINCT name) FILTER (path = output_path) AS n_writers,
+       count(DISTINCT name) FILTER (path = input_path) AS n_readers,
+       CASE WHEN n_writers = 0 THEN 'external' WHEN n_writers > 1 THEN 'contested'
+            WHEN n_readers = 0 THEN 'unread' ELSE 'linked' END AS status
+FROM (SELECT *, unnest([input_path, output_path]) AS path FROM ({SPEC_TASKS})) WHERE path <> '' GROUP BY path
+"""

@@ -7,7 +7,7 @@ row or one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.binary import character_boundary, crc_shift, is_base64, utf8_text
+from tillworks.functions.binary import character_boundary, crc_shift, is_base64, lenient_base64, utf8_text
 from tillworks.functions.columns import Names, as_list
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.scratch import in_parallel
@@ -23,10 +23,10 @@ REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 def decoded(chunks: DataFrame) -> DataFrame:
     """Replace ``data`` with its ``bytes`` and a ``status``: ok, or empty or invalid, which have no bytes."""
-    data = F.coalesce("data", F.lit(""))
-    status = F.when(data == "", "empty").when(is_base64(data), "ok").otherwise("invalid")
-    content = F.when(F.col("status") == "ok", F.unbase64("data")).otherwise(F.lit(b""))
-    return chunks.withColumn("status", status).withColumn("bytes", content).drop("data")
+    is_empty = F.coalesce("data", F.lit("")) == ""
+    status = F.when(is_empty, "empty").when(is_base64("data", F.col("bytes")), "ok").otherwise("invalid")
+    judged = chunks.withColumn("bytes", lenient_base64("data")).withColumn("status", status).drop("data")
+    return judged.withColumn("bytes", F.when(F.col("status") == "ok", F.col("bytes")).otherwise(F.lit(b"")))
 
 
 def in_log_order(chunks: DataFrame, keys: Names = LOG, order_by: Names = "seq") -> OrderedGroups:
@@ -109,9 +109,10 @@ def manifest(segments: DataFrame) -> DataFrame:
 def archive_logs(chunks: DataFrame, out_dir: str) -> DataFrame:
     """Write the tables ``archive`` (segments, sorted by log) and ``quarantine``, and return the manifest."""
     segments = decode_log_chunks(chunks).sortWithinPartitions(*LOG, "segment_no")
+    invalid = chunks.where(F.col("data").isNotNull() & ~is_base64("data")).distinct()
     stored, _ = in_parallel(
         chunks.sparkSession,
         lambda: table_sink(segments, filesystem.join(out_dir, "archive")),
-        lambda: table_sink(chunks.where(~is_base64("data")).distinct(), filesystem.join(out_dir, "quarantine")),
+        lambda: table_sink(invalid, filesystem.join(out_dir, "quarantine")),
     )
     return manifest(stored)

@@ -95,12 +95,13 @@ def search(chunks: DataFrame, phrases: Sequence[str]) -> DataFrame:
 
     is_hit = reduce(or_, [name_contains(text, phrase) for phrase in phrases])
     notes = F.array(
-        F.when(is_hit, note(0, text, F.get("lines", i - 1), F.get("lines", i + 1))),
+        F.when(F.col("is_hit"), note(0, text, F.get("lines", i - 1), F.get("lines", i + 1))),
         F.when(i == 0, note(-1, after=text)),
         F.when(i == F.size("lines") - 1, note(1, before=text)),
     )
     return (
-        lines.select(*LOG, F.inline(notes))
+        lines.withColumn("is_hit", is_hit)
+        .select(*LOG, F.inline(notes))
         .where(F.col("line_no").isNotNull())
         .groupBy(*LOG, "line_no")
         .agg(*[F.max(name).alias(name) for name in ("line", "line_before", "line_after")])

@@ -27,8 +27,9 @@ from tillworks.sources.parameters import ReportParameters, read_all_parameters
 from tillworks.sources.sinks import csv_cells, csv_report_sink, run_log_sink, table_sink
 from tillworks.sources.tables import literal_rows
 
-# Rows that are equal in these columns are one sale, whichever deliveries brought them.
-SALE_IDENTITY = ["cliente_id", "producto", "monto", "fecha"]
+# Rows that are equal in these columns are one sale, whichever deliveries brought them. The most selective
+# column comes first, because Spark sorts by the first when it groups or joins by them.
+SALE_IDENTITY = ["fecha", "cliente_id", "producto", "monto"]
 ARRIVAL_ORDER = ["lote", "pos", "nombre", "edad"]
 CONFIG_SCHEMA = f"file_name string, is_valid boolean, umbral_monto double, reporte_nombre string, {COUNTS_SCHEMA}"
 

@@ -1,4 +1,4 @@
-"""Estimates over all sales from mergeable sketches."""
+"""Estimates over all sales from mergeable summaries."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import DEFAULT_THRESHOLD, is_finite
 from tillworks.operators.selection import threshold_filter
-from tillworks.operators.sketches import frequent_items, percentiles
+from tillworks.operators.sketches import frequent_items, percentiles_by_counting
 
 HLL_LOG_BUCKETS = 13
 
@@ -29,7 +29,7 @@ def buyers_per_product(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(sales: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Percentiles of each product's finite amounts, as a guide to the report's threshold."""
-    estimates = percentiles(sales.where(is_finite("monto")), "producto", "monto", percents)
+    estimates = percentiles_by_counting(sales.where(is_finite("monto")), "producto", "monto", percents)
     return estimates.toDF("producto", "pct", "n_sales", "approx_monto")
 
 

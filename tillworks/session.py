@@ -12,8 +12,6 @@ SETTINGS = {
     # A second line of defence, for hot keys that sampling missed.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spares the large side of a join its sort if every measured partition of the other side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative and streaming jobs build many plans, and the same ones again and again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -28,12 +28,16 @@ def n_input_files(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
-def n_small_tasks(df: DataFrame) -> int:
-    """The number of tasks that a small table is worth."""
-    return min(df.sparkSession.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL_INPUT)
+def n_tasks(df: DataFrame) -> int:
+    """The number of tasks for work that costs far more than the size of its shuffle lets Spark expect."""
+    spark = df.sparkSession
+    if is_small(df):
+        return min(spark.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL_INPUT)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_if_small(df: DataFrame, by: str) -> DataFrame:
     """Share out a small table of few files, so that costly work on its rows does not all fall to one core."""
-    n_tasks = n_small_tasks(df)
-    return df.repartition(n_tasks, by) if is_small(df) and n_input_files(df) < n_tasks else df
+    if is_small(df) and n_input_files(df) < (n := n_tasks(df)):
+        return df.repartition(n, by)
+    return df

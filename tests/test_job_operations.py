@@ -63,6 +63,8 @@ def test_listing_replaces_the_hand_over_only_when_asked(spark, hostile_dir, tmp_
     arguments = ["list", *paths, "--name=Cierre Diario", "--match-case"]
     assert cli.main(arguments) == 0
     assert hand_over.read_text() == "{}" and not (tmp_path / "full_mapping").exists()
+    previewed = [json.loads(line).values() for line in "".join(part_texts(tmp_path / "preview")).splitlines()]
+    assert_same_rows(previewed, run_sql(hostile_dir, catalog_sql.LISTING_PREVIEW).fetchall())
     n_entries = len(run_sql(hostile_dir, catalog_sql.LISTED_ENTRIES).fetchall())
     assert "".join(part_texts(tmp_path / "listing")).count("\n") == n_entries
 
@@ -71,11 +73,11 @@ def test_listing_replaces_the_hand_over_only_when_asked(spark, hostile_dir, tmp_
     assert read_mapping_parts(tmp_path / "full_mapping") == dict(run_sql(hostile_dir, catalog_sql.CATALOG).fetchall())
 
 
-def test_the_snapshot_is_unescaped_json(spark, hostile_dir, tmp_path):
+def test_the_snapshot_is_unescaped_json_in_listing_order(spark, hostile_dir, tmp_path, tiny_slices):
     rows = catalog.listing_snapshot(spark, hostile_dir, tmp_path)
     text = "".join(part_texts(tmp_path / "snapshot"))
     assert "😀" in text and "ñ" in text
-    assert_same_rows([json.loads(line).values() for line in text.splitlines()], rows)
+    assert [tuple(json.loads(line).values()) for line in text.splitlines()] == sorted(rows.collect())
 
 
 def test_scans_report_the_files_they_cannot_use(spark, hostile_dir, tmp_path):

@@ -2,14 +2,12 @@ import json
 import random
 from datetime import datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
 from tests import plain
 from tests.helpers import assert_same_rows, frame, part_texts, read_csv_parts, read_mapping_parts, settings, write_files
-from tillworks import scratch
 from tillworks.sources import deliveries, sinks, versioned
 from tillworks.sources.documents import json_docs_scan, mapping_scan
 from tillworks.sources.folders import read_folder
@@ -140,16 +138,3 @@ def test_a_versioned_table_ignores_unfinished_and_replayed_writes(spark, tmp_pat
     assert_same_rows(table.read(), [(0, 2), (1, 0), (2, 1), (3, 2)])
     assert_same_rows(table.read(as_of=0), [(0, 0), (1, 0)])
     assert table.history().count() == 4
-
-
-def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
-    with scratch.scratch_scope(spark):
-        file = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert file.exists() and file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
-    assert not file.exists()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

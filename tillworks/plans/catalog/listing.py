@@ -11,7 +11,7 @@ from tillworks.functions.columns import Names, as_list
 from tillworks.functions.names import Selectors
 from tillworks.functions.text import first_non_empty
 from tillworks.operators.keyed import latest_by_key, preview
-from tillworks.operators.ordered import OrderedGroups
+from tillworks.operators.ordered import sorted_and_numbered
 from tillworks.operators.selection import select_by_name
 from tillworks.plans.catalog.specs import repository_names
 from tillworks.scratch import in_parallel, materialize
@@ -25,7 +25,6 @@ NAME_COLUMNS = ("settings.name", "name")
 LISTING_ORDER = ["page_no", "pos"]
 MAPPING = ("name", "job_id")
 PREVIEW_ENTRIES = 400
-USUAL_PAGE_ENTRIES = 50
 
 
 def flatten_pages(pages: DataFrame, array_col: str = "jobs", page_col: Names = "page_no") -> DataFrame:
@@ -70,18 +69,12 @@ def export_catalog(pages: DataFrame, path: str) -> DataFrame:
 
 
 def snapshot(pages: DataFrame) -> DataFrame:
-    """Every entry with its resolved name, whether it is usable, and its number in the whole listing."""
-    filled = pages.where(F.size("jobs") > 0).select("page_no", "jobs")
-    in_order = OrderedGroups(pages, [], "page_no", row_weight=USUAL_PAGE_ENTRIES)
-    offsets = in_order.scan(filled, sums={"n_before": F.size("jobs")}, drop_copies=True)
-    name = first_non_empty(*NAME_COLUMNS)
-    return flatten_pages(offsets, "jobs", ["page_no", "n_before"]).select(
-        *LISTING_ORDER,
-        (F.col("n_before") + F.col("pos") + 1).alias("entry_no"),
-        "job_id",
-        name.alias("name"),
-        (name.isNotNull() & (F.coalesce("job_id", F.lit(0)) != 0)).alias("usable"),
-    )
+    """Every entry in listing order, with its number, its resolved name and whether it is usable."""
+    name = first_non_empty(*NAME_COLUMNS).alias("name")
+    entries = flatten_pages(distinct_pages(pages)).select(*LISTING_ORDER, "job_id", name)
+    usable = F.col("name").isNotNull() & (F.coalesce("job_id", F.lit(0)) != 0)
+    numbered = sorted_and_numbered(entries, LISTING_ORDER, "entry_no")
+    return numbered.select(*LISTING_ORDER, "entry_no", "job_id", "name", usable.alias("usable"))
 
 
 def preview_entries(pages: DataFrame, n: int = PREVIEW_ENTRIES) -> DataFrame:

@@ -6,7 +6,7 @@ from tillworks.functions.names import Selectors, name_contains, name_equals, nam
 from tillworks.operators.keyed import preview
 from tillworks.operators.selection import select_by_name, semi_join_names
 from tillworks.plans.catalog import audits, deploy, links, listing, mappings, specs
-from tillworks.scratch import materialize, output_dir
+from tillworks.scratch import output_dir
 from tillworks.sources import filesystem
 from tillworks.sources.documents import classify_documents, json_docs_scan, mapping_scan
 from tillworks.sources.folders import read_packed
@@ -63,8 +63,8 @@ def exported_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def listing_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all listed entries, numbered and with resolved names, as JSON."""
-    entries = materialize(listing.snapshot(_pages(spark, data_dir)))
+    """Write all listed entries in order, numbered and with resolved names, as JSON."""
+    entries = listing.snapshot(_pages(spark, data_dir))
     json_sink(entries, _output(spark, out_dir, "snapshot"))
     return entries
 

@@ -3,18 +3,29 @@
 These answers only choose between plans that give the same rows.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.tillworks.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
-MAX_TASKS_FOR_SMALL_INPUT = 8
+MIN_BYTES_PER_TASK = 128 * 1024
 
 
-def is_small(df: DataFrame) -> bool:
-    """True if all the files behind ``df`` together are too small for any key to overload a task."""
+def input_bytes(df: DataFrame) -> int:
+    """The total size of the files behind ``df``, whatever it does with them."""
     scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-    return n_bytes < int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
+
+
+def n_input_files(df: DataFrame) -> int:
+    """The number of files behind ``df``, without fetching their names."""
+    return len(df._jdf.inputFiles())
+
+
+def is_small(df: DataFrame) -> bool:
+    """True if the input of ``df`` is too small for any key to overload a task."""
+    return input_bytes(df) < int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
@@ -23,17 +34,13 @@ def will_be_broadcast(df: DataFrame) -> bool:
     return n_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def n_input_files(df: DataFrame) -> int:
-    """The number of files behind ``df``, without fetching their names."""
-    return len(df._jdf.inputFiles())
-
-
 def n_tasks(df: DataFrame) -> int:
     """The number of tasks for work that costs far more than the size of its shuffle lets Spark expect."""
-    spark = df.sparkSession
-    if is_small(df):
-        return min(spark.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL_INPUT)
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not is_small(df):
+        return n_partitions
+    n_worthwhile = max(1, math.ceil(input_bytes(df) / MIN_BYTES_PER_TASK))
+    return min(n_worthwhile, n_partitions, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread_if_small(df: DataFrame, by: str) -> DataFrame:

@@ -5,14 +5,20 @@ A folder is either a real one or a packed one: a Parquet table with these two co
 files or those whose names begin with '_' or '.'.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.binary import utf8_text
-from tillworks.sizes import n_input_files
+from tillworks.sizes import input_bytes, n_input_files
 from tillworks.sources import filesystem
 from tillworks.sources.tables import FILES_SCHEMA, awaited, literal_rows, stream_parquet, table_path
 
+# A pack with less per task is not worth spreading, and one with more is split well enough by its scan.
+MIN_BYTES_PER_PARSER = 32 * 1024
+MAX_BYTES_PER_PARSER = 128 * 1024 * 1024
+
 
 def is_packed(folder: str) -> bool:
     """True for a Parquet table that stands for a folder."""
@@ -41,9 +47,11 @@ def read_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> D
     """
     if missing_ok and not filesystem.exists(spark, folder):
         return literal_rows(spark, [], FILES_SCHEMA)
-    files, n_cores = scan_folder(spark, folder), spark.sparkContext.defaultParallelism
-    if is_packed(folder) and n_input_files(files) < n_cores:
-        return files.repartition(n_cores, "file_name")
+    files = scan_folder(spark, folder)
+    n_bytes = input_bytes(files)
+    n_parsers = min(math.ceil(n_bytes / MIN_BYTES_PER_PARSER), spark.sparkContext.defaultParallelism)
+    if is_packed(folder) and n_input_files(files) < n_parsers and n_bytes < n_parsers * MAX_BYTES_PER_PARSER:
+        return files.repartition(n_parsers, "file_name")
     return files
 
 

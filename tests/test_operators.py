@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import groupby
 
@@ -13,8 +14,9 @@ from tillworks.operators.joins import inner_join, skewed_join
 from tillworks.operators.keyed import assign_ids, latest_by_key, preview, upsert_by_name
 from tillworks.operators.lineage import lineage
 from tillworks.operators.ordered import OrderedGroups
-from tillworks.operators.ranges import top_in_ranges
+from tillworks.operators.ranges import overlap_timeline, top_in_ranges
 from tillworks.operators.similarity import within_one_edit
+from tillworks.operators.sketches import percentiles_by_counting
 
 
 def test_inner_join_behaves_like_a_pandas_merge(spark):
@@ -47,6 +49,15 @@ def test_salting_changes_no_result(spark, tiny_slices, how):
     assert_same_rows(skewed_join(many, lookup, "k", how), many.join(lookup, "k", how))
 
 
+def test_a_salted_join_refuses_what_salting_would_get_wrong(spark):
+    ids = spark.range(3)
+    with pytest.raises(TypeError, match="bigint"):
+        skewed_join(ids, ids.select(F.col("id").cast("int")), "id")
+    for options in ({"how": "full"}, {"how": "left", "both_sides": True}):
+        with pytest.raises(ValueError):
+            skewed_join(ids, ids, "id", **options)
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_scans_and_spans_carry_across_cuts(spark, tiny_slices, keys):
     rng = random.Random(4)
@@ -140,6 +151,27 @@ def test_one_edit_join_finds_every_pair_once(spark):
     assert_same_rows(result, [(a, b, int(a != b)) for a in left for b in right if plain.at_most_one_edit(a, b)])
 
 
+def test_a_timeline_counts_the_ranges_open_at_each_point(spark, tiny_slices):
+    rng = random.Random(10)
+    ranges = [(rng.choice("aab"), start, start + rng.randrange(-1, 9)) for start in rng.choices(range(60), k=200)]
+    timeline = overlap_timeline(frame(spark, ranges, "k string, start int, stop int"), "k", "start", "stop")
+    points = {(key, point) for key, start, stop in ranges if start < stop for point in (start, stop)}
+    expected = [(key, at, sum(k == key and start <= at < stop for k, start, stop in ranges)) for key, at in points]
+    assert_same_rows(timeline.select("k", "since", "n_open"), expected)
+
+
+def test_percentiles_by_counting_are_exact(spark, tiny_slices):
+    rng = random.Random(11)
+    groups = {key: sorted(rng.choices(range(80), k=size)) for key, size in {None: 1, "a": 300, "b": 7}.items()}
+    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "k string, v int")
+    expected = [
+        (key, pct, len(values), values[math.ceil(len(values) * pct / 100) - 1])
+        for key, values in groups.items()
+        for pct in (1, 50, 100)
+    ]
+    assert_same_rows(percentiles_by_counting(rows, "k", "v", [1, 50, 100]), expected)
+
+
 def test_top_points_of_overlapping_ranges(spark):
     rng = random.Random(8)
     points = [(rng.choice("aab"), rank, rng.choice([256, rng.randrange(-3000, 3000)])) for rank in range(900)]

@@ -36,6 +36,7 @@ def skewed_join(
     if how not in SALTABLE_JOINS or (both_sides and how != "inner"):
         raise ValueError(f"This salted join cannot be of type {how!r}")
     keys, salts = as_list(on), []
+    _require_same_types(many, lookup, keys)
     if (both_sides or not is_small(many)) and not will_be_broadcast(lookup):
         hot_in_many = hot_keys(many if sample_from is None else sample_from, keys)
         hot_in_lookup = hot_keys(lookup, keys) if both_sides else {}
@@ -54,6 +55,14 @@ def skewed_join(
     return many.join(lookup.withColumnsRenamed(twins), matches, how).drop(*salts, *twins.values())
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: list[str]) -> None:
+    """Equal values of different types hash differently, and so would get different numbers of salts."""
+    for key in keys:
+        left_type, right_type = (df.schema[key].dataType.simpleString() for df in (left, right))
+        if left_type != right_type:
+            raise TypeError(f"The key {key} is a {left_type} on one side and a {right_type} on the other")
+
+
 def _salted(hot: DataFrame, partners: DataFrame, n_salts: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``hot`` one of its key's salts, and each row of ``partners`` all of them."""
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))

@@ -10,10 +10,9 @@ from tests import hostile
 from tests.helpers import run_query, settings
 from tillworks.operators.skew import SLICE_ROWS_SETTING
 from tillworks.session import build_session
-from tillworks.sizes import SMALL_INPUT_SETTING
 
 # Under these settings a few hundred rows take the paths of a huge table: nothing is broadcast and hot keys are split.
-TINY_SLICES = {SLICE_ROWS_SETTING: "5", SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_SLICES = {SLICE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 QUERIES_AT_ONCE = 5
 
 

@@ -46,8 +46,6 @@ def test_the_input_of_a_join_is_the_sum_of_its_files(spark, shop_dir):
     joined = sales.join(customers, sales.cliente_id == customers.id)
     n_bytes = sum(Path(file.removeprefix("file://")).stat().st_size for file in joined.inputFiles())
     assert sizes.input_bytes(joined) == n_bytes
-    with settings(spark, {sizes.SMALL_INPUT_SETTING: str(n_bytes)}):
-        assert sizes.is_small(sales) and not sizes.is_small(joined)
 
 
 def test_only_a_table_under_the_threshold_counts_as_broadcast(spark):

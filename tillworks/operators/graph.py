@@ -5,13 +5,12 @@ other. The number of passes grows with the logarithm of the longest chain.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import skewed_join
-from tillworks.scratch import materialize, materialize_if_large
+from tillworks.scratch import discard, materialize
 from tillworks.sizes import will_be_broadcast
 
 BROADCAST_JUMPS_PER_PASS = 7
@@ -27,8 +26,8 @@ def connected_components(links: DataFrame, member: str, via: str) -> DataFrame:
     links = materialize(links.select(F.col(member).alias("node"), F.col(via).alias("via")).distinct())
     # The smallest member of each value owns it, and the others get one edge each to that owner.
     owners = links.where(F.col("via").isNotNull()).groupBy("via").agg(F.min("node").alias("other"))
-    owners = materialize_if_large(owners)
-    labels = _component_labels(skewed_join(links, owners, "via").select("node", "other"))
+    owners = materialize(owners)
+    labels = component_labels(skewed_join(links, owners, "via").select("node", "other"))
 
     owned = links.select("node", F.lit(0).alias("n_owned")).union(owners.select("other", F.lit(1)))
     members = owned.groupBy("node").agg(F.sum("n_owned").alias("n_owned")).join(labels, "node", "left")
@@ -40,25 +39,27 @@ def connected_components(links: DataFrame, member: str, via: str) -> DataFrame:
     return described.select(F.col("node").alias(member), "group_id", "n_members", "n_links")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """Label each node of the edges (node, other) with one node of its component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the neighbour,
     or itself, with the lowest hash. A constant share of the nodes goes in each pass, also along chains.
     The hashes last a few passes, so that a hub first takes a low one and then absorbs all its neighbours.
     """
-    renamings = []
-    for pass_no in count():
-        proper = edges.where(F.col("node") != F.col("other"))
-        ordered = proper.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        edges = materialize(ordered.distinct())
-        if edges.isEmpty():
-            break
-        renamings.append(materialize(_lowest_neighbours(edges, seed=pass_no // PASSES_PER_SEED)))
-        edges = _renamed(edges, renamings[-1])
+    renamings, edges = [], _distinct_edges(edges)
+    while not edges.isEmpty():
+        renamings.append(materialize(_lowest_neighbours(edges, seed=len(renamings) // PASSES_PER_SEED)))
+        superseded, edges = edges, _distinct_edges(_renamed(edges, renamings[-1]))
+        discard(superseded)
     return reduce(_composed, reversed(renamings)) if renamings else edges.toDF("node", "label")
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("node") != F.col("other"))
+    ordered = proper.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+    return materialize(ordered.distinct())
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """(node, label): of each node and its neighbours, the one with the lowest hash."""
     ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("label")) for end in edges.columns]
@@ -96,7 +97,8 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     while n_open:
         # A jump through a broadcast table needs no shuffle, and so costs far less than another pass.
         n_jumps = BROADCAST_JUMPS_PER_PASS if will_be_broadcast(state) else 1
-        state = materialize(_jumped(state, n_jumps))
+        superseded, state = state, materialize(_jumped(state, n_jumps))
+        discard(superseded)
         n_arrivals = n_open - state.where(~arrived).count()
         # A chain that goes on has a node at every distance just covered. Without one, only loops are left.
         if n_arrivals < reach * n_jumps:

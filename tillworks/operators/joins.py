@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, Nume
 
 from tillworks.functions.columns import Names, as_list, verbatim
 from tillworks.operators.skew import hot_keys, key_hash
-from tillworks.sizes import is_small, will_be_broadcast
+from tillworks.sizes import will_be_broadcast
 
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -28,7 +28,7 @@ def skewed_join(
 
     A hot key's rows are salted by the input partition they come from, which also separates exact copies
     and is the same when a task is retried. Only the hot keys' ``lookup`` rows are replicated. Hot keys
-    are not looked for in a side that is small or won't be shuffled.
+    are not looked for if Spark is going to broadcast ``lookup``, since nothing is shuffled then.
 
     ``how`` is one of ``SALTABLE_JOINS``. ``sample_from`` is a cheaper table with the same hot keys as
     ``many``. An inner join with ``both_sides`` also spreads the hot keys of ``lookup``.
@@ -37,7 +37,7 @@ def skewed_join(
         raise ValueError(f"This salted join cannot be of type {how!r}")
     keys, salts = as_list(on), []
     _require_same_types(many, lookup, keys)
-    if (both_sides or not is_small(many)) and not will_be_broadcast(lookup):
+    if not will_be_broadcast(lookup):
         hot_in_many = hot_keys(many if sample_from is None else sample_from, keys)
         hot_in_lookup = hot_keys(lookup, keys) if both_sides else {}
         if hot_in_many:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.keyed import top_k
 from tillworks.operators.ordered import OrderedGroups
-from tillworks.scratch import in_parallel, materialize, materialize_if_large
+from tillworks.scratch import in_parallel, materialize
 
 BITS_PER_LEVEL = 4
 
@@ -61,7 +61,7 @@ def top_in_ranges(
     )
     candidates = skewed_join(wanted, offered, cell).select(range_id, key, rank_by)
     chosen = top_k(candidates, range_id, highest, k).drop("place")
-    return skewed_join(materialize_if_large(chosen), points, [key, rank_by])
+    return skewed_join(materialize(chosen), points, [key, rank_by])
 
 
 def _cover(top_bits: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.ordered import OrderedGroups
-from tillworks.scratch import materialize_if_large
+from tillworks.scratch import materialize
 
 QUANTILE_ACCURACY = 1_000
 SKETCH_MERGE_GROUPS = 64
@@ -28,7 +28,7 @@ def percentiles_by_counting(df: DataFrame, key: str, value: str, percents: Seque
 
     Where values repeat, as prices do, counting them is several times faster than feeding a sketch.
     """
-    counts = materialize_if_large(df.groupBy(key, value).count())
+    counts = materialize(df.groupBy(key, value).count())
     ranked = OrderedGroups(counts, key, value).scan(counts, sums={"n_below": F.col("count")})
     sizes = counts.groupBy(key).agg(F.sum("count").alias("n_values"))
     trials = skewed_join(ranked, sizes, key, match_nulls=True, sample_from=counts)

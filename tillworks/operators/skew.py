@@ -14,7 +14,6 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sizes import is_small
 
 SLICE_ROWS_SETTING = "spark.tillworks.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -48,8 +47,6 @@ def position(keys: Sequence[str], order: Sequence[str]) -> Column:
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of slices that each hot key fills, by its ``key_hash``. Takes one scan of the key columns."""
-    if is_small(df):
-        return {}
     question = tuple(keys), *_slice_limits(df)
     answers = _known_hot_keys.setdefault(df, {})
     if question not in answers:
@@ -63,8 +60,6 @@ def hot_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str], row_weigh
     Each row counts ``row_weight`` times. The sample has ``SAMPLES_PER_SLICE`` rows per slice, so its size
     has a bound that does not depend on the size of ``df``.
     """
-    if is_small(df):
-        return []
     min_rows, max_slices = _slice_limits(df, row_weight)
     n_rows = df.count()
     if n_rows < MIN_SLICES * min_rows:

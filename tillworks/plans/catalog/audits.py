@@ -8,7 +8,7 @@ from tillworks.operators.joins import skewed_join
 from tillworks.operators.similarity import within_one_edit
 from tillworks.plans.catalog.listing import LISTING_ORDER, distinct_pages, usable_entries
 from tillworks.plans.catalog.specs import paths
-from tillworks.scratch import materialize, materialize_if_large
+from tillworks.scratch import materialize
 
 UNUSED_AFTER_DAYS = 30
 
@@ -43,7 +43,7 @@ def unused_jobs(jobs: DataFrame, names: DataFrame, launches: DataFrame, days: in
     last_launches = launches.groupBy("job_id").agg(F.max("launched_ts").alias("last_launched_ts"))
     cutoff = minus_days(launches.agg(F.max("launched_ts")).scalar(), days)
     last = F.col("last_launched_ts")
-    dated = skewed_join(materialize_if_large(jobs), last_launches, "job_id", "left")
+    dated = skewed_join(materialize(jobs), last_launches, "job_id", "left")
     idle = dated.where(last.isNull() | (last < cutoff))
     marked = idle.join(names.withColumn("has_spec", F.lit(True)), "name", "left")
     return marked.withColumn("has_spec", F.col("has_spec").isNotNull())

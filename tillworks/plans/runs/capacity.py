@@ -11,7 +11,7 @@ from tillworks.operators.joins import skewed_join
 from tillworks.operators.ranges import overlap_timeline
 from tillworks.plans.catalog.specs import setting, tasks
 from tillworks.plans.runs.outcomes import DEFAULT_TIMEOUT_S, has_cluster
-from tillworks.scratch import materialize_if_large
+from tillworks.scratch import materialize
 
 TIGHT_SHARE = 0.8
 
@@ -26,7 +26,7 @@ def peak_runs(launches: DataFrame, polls: DataFrame) -> DataFrame:
 def concurrency_against_limits(jobs: DataFrame, specs: DataFrame, peaks: DataFrame) -> DataFrame:
     """Compare each deployed job's peak with the ``max_concurrent_runs`` of its spec."""
     limits = specs.select("name", json_integer(setting("$.max_concurrent_runs")).alias("max_concurrent_runs"))
-    deployed = materialize_if_large(jobs.join(limits, "name"))
+    deployed = materialize(jobs.join(limits, "name"))
     exceeded = F.coalesce(F.col("peak_runs") > F.col("max_concurrent_runs"), F.lit(False))
     return skewed_join(deployed, peaks, "job_id").select(
         "name", "job_id", "n_runs", "peak_runs", "max_concurrent_runs", exceeded.alias("exceeded")
@@ -53,7 +53,7 @@ def timeouts_against_durations(
         .when(F.col("longest_s").isNull(), "untested")
         .otherwise("ok")
     )
-    compared = skewed_join(materialize_if_large(jobs.join(budgets, "name")), longest, "job_id", "left")
+    compared = skewed_join(materialize(jobs.join(budgets, "name")), longest, "job_id", "left")
     return compared.select("name", "job_id", "allowed_s", "longest_s", verdict.alias("verdict"))
 
 
@@ -64,7 +64,7 @@ def cluster_usage(outcomes: DataFrame) -> DataFrame:
     took no time does not count.
     """
     placed = outcomes.where(F.col("cluster_id").isNotNull()).select("cluster_id", "start_ts", "end_ts")
-    timeline = overlap_timeline(materialize_if_large(placed), "cluster_id", "start_ts", "end_ts")
+    timeline = overlap_timeline(materialize(placed), "cluster_id", "start_ts", "end_ts")
     is_busy, seconds = F.col("n_open") > 0, seconds_between("since", "until")
     return timeline.groupBy("cluster_id").agg(
         F.sum("n_started").alias("n_runs"),

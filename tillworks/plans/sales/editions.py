@@ -19,8 +19,7 @@ from tillworks.plans.sales.report import (
     count_pairs,
     sales_report,
 )
-from tillworks.scratch import in_parallel, materialize, materialize_if_large
-from tillworks.sizes import spread_if_small
+from tillworks.scratch import in_parallel, materialize
 from tillworks.sources import filesystem
 from tillworks.sources.deliveries import CUSTOMER_FIELDS, SALE_FIELDS
 from tillworks.sources.parameters import ReportParameters, read_all_parameters
@@ -49,7 +48,7 @@ def _publish_all(
     """The tables are joined and formatted once, at the lowest threshold, and one aggregation gives all counts."""
     spark = sales.sparkSession
     thresholds = sorted({params.threshold for params in configs.values()})
-    widest = sales_report(spread_if_small(sales, "monto"), customers, ReportParameters(thresholds[0]))
+    widest = sales_report(sales, customers, ReportParameters(thresholds[0]))
     formatted, (n_pairs, n_kept) = in_parallel(
         spark,
         lambda: materialize(widest.select(*csv_cells(widest), F.col("monto").alias("_amount"))),
@@ -118,7 +117,7 @@ def clean_report(
 def _dropped_repeats(sales: DataFrame, distinct: DataFrame) -> DataFrame:
     """Every place that holds a repeated sale, with the number of its rows that the report does not show."""
     # Stored, the few repeated sales have a known size, which can spare the others a shuffle.
-    repeated = materialize_if_large(distinct.where(F.col("n_copies") > 1).select(*SALE_IDENTITY, "first"))
+    repeated = materialize(distinct.where(F.col("n_copies") > 1).select(*SALE_IDENTITY, "first"))
     places = skewed_join(sales, repeated, SALE_IDENTITY, match_nulls=True).groupBy(*sales.columns, "first").count()
     is_shown = F.struct("lote", "pos") == F.col("first")
     dropped = places.select(*sales.columns, (F.col("count") - is_shown.cast("int")).alias("n_dropped"))

@@ -1,25 +1,25 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sizes import is_small
 from tillworks.sources import filesystem
-from tillworks.sources.filesystem import TemporaryFolder
+from tillworks.sources.filesystem import OwnPath, TemporaryFolder
 
 MAX_PARALLEL_ACTIONS = 8
 SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_tables: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,15 +34,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """This application's part of the shared folder, which is removed when the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
+    return _application_folders[application]
+
+
+def _new_path(spark: SparkSession, label: str) -> OwnPath:
+    return OwnPath(spark, (_scope.get() or application_folder(spark)).path, label)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that lasts until the enclosing ``scratch_scope`` or, outside of one, the application ends."""
-    folder = _scope.get()
-    if folder is None:
-        application = spark.sparkContext.applicationId
-        if application not in _application_folders:
-            _application_folders[application] = TemporaryFolder(spark, shared_folder(spark))
-        folder = _application_folders[application]
-    return filesystem.join(folder.path, f"{label}-{uuid.uuid4().hex}")
+    return _new_path(spark, label).path
 
 
 @contextmanager
@@ -67,14 +73,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later steps get true sizes, column pruning and filter pushdown.
     """
-    path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(filesystem.literal_path(path))
+    folder = _new_path(df.sparkSession, "step")
+    df.write.parquet(folder.path)
+    table = df.sparkSession.read.schema(df.schema).parquet(filesystem.literal_path(folder.path))
+    _tables[table] = folder
+    return table
 
 
-def materialize_if_large(df: DataFrame) -> DataFrame:
-    """Prepare ``df`` for an operator that samples it for hot keys, which it does only to a large input."""
-    return df if is_small(df) else materialize(df)
+def discard(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _tables.pop(table).remove()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

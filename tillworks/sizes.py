@@ -1,16 +1,7 @@
-"""What Spark knows about a table's size without running a job.
-
-These answers only choose between plans that give the same rows.
-"""
-
-import math
+"""What Spark knows about a table's size without running a job."""
 
 from pyspark.sql import DataFrame
 
-SMALL_INPUT_SETTING = "spark.tillworks.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
-MIN_BYTES_PER_TASK = 128 * 1024
-
 
 def input_bytes(df: DataFrame) -> int:
     """The total size of the files behind ``df``, whatever it does with them."""
@@ -23,11 +14,6 @@ def n_input_files(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
-def is_small(df: DataFrame) -> bool:
-    """True if the input of ``df`` is too small for any key to overload a task."""
-    return input_bytes(df) < int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-
-
 def will_be_broadcast(df: DataFrame) -> bool:
     """True if ``df`` passes the size check after which Spark broadcasts it in a join."""
     n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -36,15 +22,4 @@ def will_be_broadcast(df: DataFrame) -> bool:
 
 def n_tasks(df: DataFrame) -> int:
     """The number of tasks for work that costs far more than the size of its shuffle lets Spark expect."""
-    n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if not is_small(df):
-        return n_partitions
-    n_worthwhile = max(1, math.ceil(input_bytes(df) / MIN_BYTES_PER_TASK))
-    return min(n_worthwhile, n_partitions, df.sparkSession.sparkContext.defaultParallelism)
-
-
-def spread_if_small(df: DataFrame, by: str) -> DataFrame:
-    """Share out a small table of few files, so that costly work on its rows does not all fall to one core."""
-    if is_small(df) and n_input_files(df) < (n := n_tasks(df)):
-        return df.repartition(n, by)
-    return df
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

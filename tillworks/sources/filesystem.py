@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -52,31 +52,46 @@ def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder under ``parent``. At the latest, it is removed when the application ends."""
+class OwnPath:
+    """A new, uniquely named path under ``parent``. It can hold only what its maker writes, and so is safe to remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = join(parent, f"tillworks-{uuid.uuid4().hex}")
-        self._filesystem, self._location = _locate(spark, self.path)
-        self._filesystem.mkdirs(self._location)
-        self._filesystem.deleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._spark = spark
 
     def remove(self) -> None:
-        """Remove the folder, which this object made, with all that was written into it."""
-        self._filesystem.delete(self._location, True)
-        self._filesystem.cancelDeleteOnExit(self._location)
+        """Remove all that was written to this path."""
+        filesystem, location = _locate(self._spark, self.path)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or overwrite one small UTF-8 file, and its folder if needed."""
+class TemporaryFolder(OwnPath):
+    """A new folder under ``parent``. At the latest, it is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "tillworks")
+        filesystem, location = _locate(spark, self.path)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+
+
+def write_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Create or overwrite one file, and its folder if needed. Only one piece is held at a time."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite one small UTF-8 file, and its folder if needed."""
+    write_bytes(spark, path, [text.encode()])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read back a small file made by ``write_text``."""
     filesystem, location = _locate(spark, path)

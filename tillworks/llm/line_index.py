@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.scratch import materialize
 from tillworks.sources import filesystem
 
 MIN_DOCS = 3
@@ -74,7 +75,7 @@ class LineIndex:
             n_docs, owner = F.count_distinct("doc").alias("n_docs"), F.max("doc.doc_id").cast("long").alias("owner")
             news = self._in_buckets(lines.groupBy("line_hash").agg(n_docs, owner))
             for run in runs:
-                known = self._read(run).where(F.col("n_docs") >= self.min_docs).toDF("known_hash", "n", "known_owner")
+                known = self._in_order(run).toDF("known_hash", "n", "known_owner").where(F.col("n") >= self.min_docs)
                 keeps_owner = F.col("owner").isNull() | (F.col("known_owner") >= F.col("owner"))
                 is_known = (F.col("line_hash") == F.col("known_hash")) & keeps_owner
                 news = news.join(known.hint("merge"), is_known, "left_anti")
@@ -83,18 +84,19 @@ class LineIndex:
 
     def repeated(self, among: DataFrame | None = None) -> DataFrame:
         """(line_hash, owner) of the repeated lines; with ``among``, only of those whose hash it holds."""
-        tables = [self._read(run) for run in self.runs()]
-        if not tables:
-            return self.spark.range(0).select(F.lit(b"").alias("line_hash"), F.col("id").alias("owner"))
-        if among is not None:
-            wanted = self._in_buckets(among.select("line_hash").distinct())
-            tables = [table.join(wanted.hint("merge"), "line_hash", "left_semi") for table in tables]
-        return _merged(tables).where(F.col("n_docs") >= self.min_docs).drop("n_docs")
+        runs = self.runs()
+        if among is None or not runs:
+            entries = self._entries(runs)
+        else:
+            wanted = self._in_buckets(among.select("line_hash").distinct()).hint("merge")
+            found = [self._in_order(run).join(wanted, "line_hash", "left_semi") for run in runs]
+            entries = materialize(reduce(DataFrame.union, found))
+        return _merged(entries).where(F.col("n_docs") >= self.min_docs).drop("n_docs")
 
     def _compact(self) -> None:
         """Merge full levels. Merged runs are removed if this object wrote them, and otherwise just ignored."""
         while len(newest := self.runs()[-RUNS_PER_LEVEL:]) == RUNS_PER_LEVEL and newest[0].level <= newest[-1].level:
-            merged = self._in_buckets(_merged([self._read(run) for run in newest]))
+            merged = self._in_buckets(_merged(self._entries(newest)))
             self._write(merged, newest[-1].level + 1, newest[0].first, newest[-1].last)
             for run in newest:
                 if run.path in self._written:
@@ -110,7 +112,11 @@ class LineIndex:
         self.spark.sql(f"DROP TABLE {_table_name(run.path)}")
         self._written[run.path] = run
 
-    def _read(self, run: Run) -> DataFrame:
+    def _entries(self, runs: list[Run]) -> DataFrame:
+        """One plain scan. Spark 4.1 takes a union of bucketed scans for bucketed, and then aggregates it wrongly."""
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*[filesystem.literal_path(run.path) for run in runs])
+
+    def _in_order(self, run: Run) -> DataFrame:
         """Spark learns of buckets only from its catalog. The entry is an external one, and is dropped at once."""
         name, location = _table_name(run.path), re.sub(r"(['\\])", r"\\\1", run.path)
         layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.n_buckets} BUCKETS"
@@ -124,6 +130,5 @@ def _table_name(run_path: str) -> str:
     return "line_run_" + run_path.rpartition("-")[2]
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    rows = reduce(DataFrame.union, runs)
-    return rows.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))
+def _merged(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("owner").alias("owner"))

@@ -50,12 +50,13 @@ class Pigeonring:
         return np.stack([_chains(int(ring), self.n_segments) for ring in distinct])[which, starts]
 
     def bucketed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put each (ring, fingerprint) into one bucket per start. ``head`` is the mask of the key's bits."""
+        """Put each (ring, fingerprint) into one bucket per start, keyed by its bits in the ``head`` and off the ring."""
         for batch in filter(len, batches):
             rings, fingerprints = (np.repeat(column.to_numpy(), self.n_segments) for column in batch.columns)
             starts = np.tile(np.arange(self.n_segments), len(batch))
             heads = self.chain_masks(rings, starts)[:, np.count_nonzero(self.budgets == 0) - 1]
-            yield pa.record_batch([rings, starts, heads, fingerprints & heads, fingerprints], [*BUCKET, "fingerprint"])
+            keys = fingerprints & (heads | ~rings)
+            yield pa.record_batch([rings, starts, heads, keys, fingerprints], [*BUCKET, "fingerprint"])
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows sorted by bucket, at most one link per row: to the first row that it is connected with."""

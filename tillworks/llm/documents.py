@@ -8,7 +8,7 @@ get the same results. A result column replaces an input column of the same name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName
+from tillworks.functions.columns import ColumnOrName, verbatim
 
 HASH_RANGE = 2**53
 SAMPLE_SURPLUS = 1.2
@@ -27,7 +27,7 @@ def document_key() -> Column:
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a costly struct as columns. Later filters on them don't evaluate it again."""
     names = {name.lower() for name in docs.select(result).schema[0].dataType.names}
-    others = [docs[place] for place, name in enumerate(docs.columns) if name.lower() not in names]
+    others = [verbatim(name) for name in docs.columns if name.lower() not in names]
     return docs.select(*others, F.inline(F.array(result)))
 
 

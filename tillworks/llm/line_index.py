@@ -85,14 +85,13 @@ class LineIndex:
     def repeated(self, among: DataFrame | None = None) -> DataFrame:
         """(line_hash, owner) of the repeated lines; with ``among``, only of those whose hash it holds."""
         runs = self.runs()
-        if among is None or not runs:
-            entries = self._entries(runs)
-        else:
-            wanted = self._in_buckets(among.select("line_hash").distinct()).hint("merge")
-            found = [self._in_order(run).join(wanted, "line_hash", "left_semi") for run in runs]
-            entries = materialize(reduce(DataFrame.union, found))
+        entries = self._entries(runs) if among is None or not runs else materialize(self._probed(runs, among))
         return _merged(entries).where(F.col("n_docs") >= self.min_docs).drop("n_docs")
 
+    def _probed(self, runs: list[Run], lines: DataFrame) -> DataFrame:
+        wanted = self._in_buckets(lines.select("line_hash").distinct()).hint("merge")
+        return reduce(DataFrame.union, [self._in_order(run).join(wanted, "line_hash", "left_semi") for run in runs])
+
     def _compact(self) -> None:
         """Merge full levels. Merged runs are removed if this object wrote them, and otherwise just ignored."""
         while len(newest := self.runs()[-RUNS_PER_LEVEL:]) == RUNS_PER_LEVEL and newest[0].level <= newest[-1].level:

@@ -18,6 +18,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not file.exists()
 
 
+def test_only_a_scratch_table_can_be_discarded(spark, shop_dir):
+    table = scratch.materialize(spark.range(3))
+    file = Path(table.inputFiles()[0].removeprefix("file://"))
+    scratch.discard(table)
+    assert not file.exists()
+    with pytest.raises(KeyError):
+        scratch.discard(*read_tables(spark, shop_dir, "ventas"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,7 +11,8 @@ from tests.helpers import assert_same_rows, frame, part_texts, read_csv_parts, r
 from tillworks.sources import deliveries, sinks, versioned
 from tillworks.sources.documents import json_docs_scan, mapping_scan
 from tillworks.sources.folders import read_folder
-from tillworks.sources.parameters import ReportParameters
+from tillworks.sources.inference import infer_json_records
+from tillworks.sources.parameters import ReportParameters, read_all_parameters
 from tillworks.sources.scans import csv_scan, json_array_scan
 from tillworks.sources.sinks import csv_report_sink, json_sink
 from tillworks.sources.tables import FILES_SCHEMA
@@ -81,6 +82,14 @@ def test_csv_scan_infers_wide_types_and_missing_values(spark, tmp_path):
         csv_scan(spark, folder, "edad int, id int, peso double, alta string, socio string").collect()
 
 
+@pytest.mark.parametrize("na_values", [None, ["NA"]])
+@pytest.mark.parametrize("record", ["1,Sanz, Ana,31", "1,Ana,treinta"])
+def test_csv_scan_fails_on_a_ragged_or_mistyped_record(spark, tmp_path, record, na_values):
+    folder = write_files(tmp_path, {"a.csv": f"id,nombre,edad\n{record}\n"})
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(Exception, match="Sanz|treinta"):
+        csv_scan(spark, folder, "id bigint, nombre string, edad bigint", na_values).select("edad").collect()
+
+
 def test_json_array_scan_follows_its_schema(spark, tmp_path):
     text = '[\n {"monto": 5, "producto": "a"},\n {"producto": "b"}\n]'
     folder = write_files(tmp_path, {"a.json": text, "b.json": "[]"})
@@ -88,8 +97,22 @@ def test_json_array_scan_follows_its_schema(spark, tmp_path):
 
 
 def test_a_real_folder_keeps_names_and_bodies(spark, tmp_path):
-    bodies = {"a b+c%20ñ.json": "\ufeffone\r\ntwo\n", "[x].csv": "😀"}
-    assert_same_rows(read_folder(spark, write_files(tmp_path / "in [1]", bodies)), bodies.items())
+    bodies = {"a b+c%20ñ.json": "\ufeffone\r\ntwo\n", "[x].csv": "😀", "_late.json": "[]", ".x": "", "empty": ""}
+    folder = write_files(tmp_path / "in [1]", {**bodies, "_SUCCESS": ""})
+    assert_same_rows(read_folder(spark, folder), bodies.items())
+    assert_same_rows(read_folder(spark, f"{folder}/_late.json"), [("_late.json", "[]")])
+
+
+def test_any_number_of_parameter_files_is_read(spark):
+    files = spark.range(1001).selectExpr("string(id) AS file_name", "if(id = 7, 'umbral_monto: 5', '') AS body")
+    found = read_all_parameters(files)
+    assert len(found) == 1001 and {name: params.threshold for name, params in found.items() if params} == {"7": 5}
+
+
+def test_any_number_of_fields_is_inferred(spark):
+    record = {"id": 1} | {f"field{n}": n for n in range(1000)}
+    records = infer_json_records(frame(spark, [("a.json", json.dumps([record]))], FILES_SCHEMA), ["id"])
+    assert records.first().record.asDict() == record
 
 
 def test_document_scan_fails_on_or_skips_corrupt_files(spark, tmp_path):
@@ -107,16 +130,21 @@ def test_a_large_mapping_is_written_as_several_objects(spark, tmp_path, monkeypa
     one_file = Path(json_sink(jobs, str(tmp_path / "ids.json"), ("name", "job_id"))).read_text()
     assert json.loads(one_file) == mapping and "año" in one_file
 
-    monkeypatch.setattr(sinks, "ENTRIES_PER_MAPPING_FILE", 10)
+    monkeypatch.setattr(sinks, "ENTRIES_PER_PART", 10)
     folder = json_sink(jobs, str(tmp_path / "ids"), ("name", "job_id"))
     assert len(part_texts(folder)) == 5 and read_mapping_parts(folder) == mapping
     assert_same_rows(mapping_scan(spark, folder).drop("file_name"), mapping.items())
-    with pytest.raises(ValueError):
-        json_sink(jobs, str(tmp_path / "ids.json"), ("name", "job_id"))
+    assert list(read_mapping_parts(json_sink(jobs, folder, ("name", "job_id"), "job_id"))) == list(mapping)
     with pytest.raises(FileNotFoundError):
         mapping_scan(spark, str(tmp_path / "missing"))
 
 
+def test_a_single_mapping_file_has_no_size_limit_and_keeps_its_order(spark, tmp_path):
+    jobs = spark.range(100_000, -1, -1).selectExpr("string(id) AS name", "id")
+    written = Path(json_sink(jobs, str(tmp_path / "ids.json"), ("name", "id"), order_by="id")).read_text()
+    assert list(json.loads(written).items()) == [(str(n), n) for n in range(100_001)]
+
+
 def test_random_csv_is_read_like_the_standard_library_reads_it(spark):
     rng = random.Random(9)
     pieces = ["1", "-2", "a", " ", ",", ",", "\n", "\r\n", '"', '""', '"a,\n"', "NA", "\\", "\r", "\x85"]

@@ -80,6 +80,13 @@ def is_absent(value: ColumnOrName) -> Column:
     return as_column(value).isNull() | F.is_variant_null(value)
 
 
+def json_type(value: ColumnOrName) -> Column:
+    """null, boolean, string, array, object, integer (as for ``json_integer``), or number for any other."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    names = {"void": "null", "bigint": "integer", **{name: name for name in ("boolean", "string", "array", "object")}}
+    return F.coalesce(F.create_map(*[F.lit(text) for pair in names.items() for text in pair])[kind], F.lit("number"))
+
+
 def json_string(value: ColumnOrName) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", as_column(value).cast("string"))

@@ -20,6 +20,7 @@ SALE_FIELDS = {"cliente_id": "bigint", "producto": "string", "monto": "double"}
 # For each declared type, the conversion that gives null unless the delivered value is of that type.
 FROM_CSV = {"bigint": csv_text.plain_integer, "double": csv_text.plain_number, "string": lambda text: text}
 FROM_JSON = {"bigint": json_values.json_integer, "double": json_values.json_number, "string": json_values.json_string}
+JSON_TYPES = {"bigint": ["integer"], "double": ["integer", "number"], "string": ["string"]}
 
 
 def split_csv_files(files: DataFrame, accepts: Callable[[Column], Column]) -> DataFrame:

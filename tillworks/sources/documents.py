@@ -51,10 +51,18 @@ def parse_mappings(files: DataFrame) -> DataFrame:
     return entries.select("file_name", "place", name.alias("name"), job_id.alias("job_id"), "readable")
 
 
+def placed_entries(parsed: DataFrame) -> DataFrame:
+    """(file_name, name, job_id, place) from parsed mappings, with ``place`` counting a file's entries from 1.
+
+    A name that is repeated in one file has its last id and its first place.
+    """
+    named = parsed.where(F.col("name").isNotNull()).groupBy("file_name", "name")
+    return named.agg(F.max_by("job_id", "place").alias("job_id"), (F.min("place").cast("long") + 1).alias("place"))
+
+
 def last_entries(parsed: DataFrame) -> DataFrame:
-    """(file_name, name, job_id) from parsed mappings; of a name repeated in one file the last counts."""
-    named = parsed.where(F.col("name").isNotNull())
-    return named.groupBy("file_name", "name").agg(F.max_by("job_id", "place").alias("job_id"))
+    """The ``placed_entries`` without their places."""
+    return placed_entries(parsed).drop("place")
 
 
 def mapping_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -52,6 +52,24 @@ def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
     return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
 
 
+def overlooked_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The paths, by name, of the files that Spark's readers skip: empty ones, and names that begin with '_' or '.'.
+
+    ``path`` is a folder or one file. The marker and the checksums that Spark's writers leave are not data.
+    """
+    filesystem, location = _locate(spark, path)
+    hidden = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*"))
+    empty = [status for status in filesystem.listStatus(location) if status.getLen() == 0]
+    files = [status.getPath() for status in (*hidden, *empty) if status.isFile()]
+    return {file.getName(): file.toString() for file in files if not re.fullmatch(r"_SUCCESS|\..*\.crc", file.getName())}
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also between file systems."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    hadoop.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 class OwnPath:
     """A new, uniquely named path under ``parent``. It can hold only what its maker writes, and so is safe to remove."""
 
@@ -59,6 +77,13 @@ class OwnPath:
         self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
         self._spark = spark
 
+    def publish(self, name: str, folder: str) -> None:
+        """Make a file that was written under this path appear in ``folder``, whole and at once."""
+        filesystem, target = _locate(self._spark, join(folder, name))
+        filesystem.mkdirs(target.getParent())
+        if not filesystem.rename(_locate(self._spark, join(self.path, name))[1], target):
+            raise OSError(f"Could not publish {name} in {folder}")
+
     def remove(self) -> None:
         """Remove all that was written to this path."""
         filesystem, location = _locate(self._spark, self.path)

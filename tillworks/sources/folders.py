@@ -1,8 +1,8 @@
 """Folders of documents as (file_name, body) rows.
 
 A folder is either a real one or a packed one: a Parquet table with these two columns, whose path ends in
-'.parquet'. Packing is the way to keep millions of small files. In a real folder Spark does not see empty
-files or those whose names begin with '_' or '.'.
+'.parquet'. Packing is the way to keep millions of small files. Both kinds give the same rows, also for empty
+files and for names that begin with '_' or '.', which Spark's readers skip.
 """
 
 import math
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.binary import utf8_text
+from tillworks.scratch import scratch_path
 from tillworks.sizes import input_bytes, n_input_files
 from tillworks.sources import filesystem
 from tillworks.sources.tables import FILES_SCHEMA, awaited, literal_rows, stream_parquet, table_path
@@ -37,7 +38,18 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     path = filesystem.literal_path(str(folder))
     if is_packed(folder):
         return spark.read.schema(FILES_SCHEMA).parquet(path)
-    return _as_files(spark.read.text(path, wholetext=True))
+    files, overlooked = _as_files(spark.read.text(path, wholetext=True)), filesystem.overlooked_files(spark, folder)
+    return files.union(_read_copies(spark, overlooked)) if overlooked else files
+
+
+def _read_copies(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Read files through numbered copies. An empty copy is skipped too, and so finds no body."""
+    folder = scratch_path(spark, "copies")
+    for number, path in enumerate(paths.values()):
+        filesystem.copy_file(spark, path, filesystem.join(folder, str(number)))
+    copies = _as_files(spark.read.text(filesystem.literal_path(folder), wholetext=True)).toDF("copy", "body")
+    names = literal_rows(spark, list(enumerate(paths)), "copy string, file_name string")
+    return names.join(copies, "copy", "left").select("file_name", F.coalesce("body", F.lit("")).alias("body"))
 
 
 def read_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
@@ -60,12 +72,30 @@ def read_packed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_folder(spark, table_path(data_dir, name))
 
 
-def stream_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The files of a folder as they land. The folder need not exist yet."""
+def stream_folder(
+    spark: SparkSession, folder: str, max_files: int | None = None, side_pack: str | None = None
+) -> DataFrame:
+    """The files of a folder as they land. The folder need not exist yet.
+
+    A real folder needs a ``side_pack``, a path that lasts as long as the stream's checkpoint. At every start, the
+    files that Spark's readers skip are added to it, and so join the stream.
+    """
     if is_packed(folder):
         return stream_parquet(spark, folder, FILES_SCHEMA, max_files)
+    if side_pack is None:
+        raise ValueError("A stream over a real folder needs a side_pack for the files that Spark would skip")
+    if filesystem.exists(spark, folder) and (overlooked := filesystem.overlooked_files(spark, folder)):
+        _add_to_pack(_read_copies(spark, overlooked), side_pack)
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return _as_files(reader.text(awaited(folder), wholetext=True))
+    return _as_files(reader.text(awaited(folder), wholetext=True)).union(stream_parquet(spark, side_pack, FILES_SCHEMA))
+
+
+def _add_to_pack(files: DataFrame, pack: str) -> None:
+    if filesystem.exists(files.sparkSession, pack):
+        packed = files.sparkSession.read.schema(FILES_SCHEMA).parquet(filesystem.literal_path(pack))
+        files = files.join(packed, "file_name", "left_anti")
+    if not files.isEmpty():
+        files.write.mode("append").parquet(pack)
 
 
 def _as_files(scan: DataFrame) -> DataFrame:

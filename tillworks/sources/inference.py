@@ -3,7 +3,8 @@
 The readers return records like those of ``deliveries``, with all fields in the struct ``record``. One pass
 over the files tallies the kinds of values under each name, and a second converts them. A column gets the
 narrowest type that holds all its values, so nothing is lost. Columns that the caller needs as numbers are
-the exception: a few stray texts in them mark those records as bad.
+the exception: a few stray texts in them mark those records as bad. The first of these is the join key. It stays a
+bigint, since a double would confuse large ids, and so a fraction in it marks the record as bad too.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +16,9 @@ from tillworks.functions import csv_text, json_values
 from tillworks.functions.columns import once
 from tillworks.sources.deliveries import split_csv_files, split_json_files
 
-MAX_COLUMNS = 1_000
 KINDS = ("bigint", "double", "boolean", "string")
 NUMBER_KINDS = ("bigint", "double")
+EXACT_KEY = "decimal(38,19)"
 
 
 def infer_csv_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -81,12 +82,14 @@ def _typed(
     raw: Column,
 ) -> DataFrame:
     """Convert every column, and give a reason to the records whose required numbers are something else."""
-    fields = [values[name].try_cast(types[name]).alias(alias) for name, alias in _aliases(list(types)).items()]
-    misfits = [
-        F.when(~kind_of(values[name]).isin(*NUMBER_KINDS), f"{name} is not a number")
-        for name in required
-        if types[name] in NUMBER_KINDS
-    ]
+    converted = {name: values[name].try_cast(kind) for name, kind in types.items()}
+    numbers, key = [name for name in required if types[name] in NUMBER_KINDS], required[0]
+    misfits = [F.when(~kind_of(values[name]).isin(*NUMBER_KINDS), f"{name} is not a number") for name in numbers]
+    if key in numbers:
+        exact = values[key].try_cast(EXACT_KEY)
+        converted[key] = F.when(exact % 1 == 0, exact.try_cast("bigint"))
+        misfits.append(F.when(kind_of(values[key]).isNotNull() & converted[key].isNull(), f"{key} is not a bigint"))
+    fields = [converted[name].alias(alias) for name, alias in _aliases(list(types)).items()]
     explained = records.withColumn("reason", F.coalesce("reason", *misfits))
     kept_raw = F.when(F.col("reason").isNotNull(), raw)
     return explained.select("file_name", "pos", F.struct(*fields).alias("record"), "reason", kept_raw.alias("raw"))
@@ -98,10 +101,8 @@ def _column_types(cells: DataFrame, required: Sequence[str]) -> dict[str, str]:
         cells.groupBy("name")
         .agg(F.min("place").alias("place"), *[F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS])
         .orderBy("place", "name")
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(tallies) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} different fields")
     types = {tally.name: _narrowest(tally, tally.name in required) for tally in tallies}
     return types | {name: "bigint" for name in required if name not in types}
 
@@ -115,9 +116,9 @@ def _narrowest(tally: Row, is_required: bool) -> str:
 
 def _aliases(names: list[str]) -> dict[str, str]:
     """Spark ignores case in column names. Of names that differ only in case, all but one get a number."""
-    aliases: dict[str, str] = {}
+    aliases, taken = {}, set()
     for name in sorted(names, key=lambda name: name != name.lower()):
-        taken = {alias.lower() for alias in aliases.values()}
         options = (f"{name}.{n}" if n else name for n in range(len(names) + 1))
         aliases[name] = next(option for option in options if option and option.lower() not in taken)
+        taken.add(aliases[name].lower())
     return {name: aliases[name] for name in names}

@@ -15,7 +15,6 @@ from tillworks.sources.sinks import check_output_name
 
 DEFAULT_REPORT_NAME = "reporte.csv"
 EVERYDAY_FILE = "base.yaml"
-MAX_PARAMETER_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -59,9 +58,6 @@ def load_parameters(spark: SparkSession, path: str) -> ReportParameters:
 
 def read_all_parameters(files: DataFrame) -> dict[str, ReportParameters | None]:
     """The parameters of every file by its name, None for an unusable one."""
-    rows = files.take(MAX_PARAMETER_FILES + 1)
-    if len(rows) > MAX_PARAMETER_FILES:
-        raise ValueError(f"More than {MAX_PARAMETER_FILES} parameter files; each one is a report to write")
 
     def usable(text: str) -> ReportParameters | None:
         try:
@@ -69,4 +65,4 @@ def read_all_parameters(files: DataFrame) -> dict[str, ReportParameters | None]:
         except ValueError:
             return None
 
-    return {row.file_name: usable(row.body) for row in sorted(rows)}
+    return {row.file_name: usable(row.body) for row in files.toLocalIterator()}

@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillworks.functions.columns import verbatim
 from tillworks.functions.csv_text import missing_as_null, plain_integer, plain_number
 
 Schema = StructType | str
 
+# With column pruning, the parser would not count the fields of a record.
+STRICT_CSV = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+
 
 def csv_scan(
     spark: SparkSession,
@@ -19,13 +22,13 @@ def csv_scan(
     na_values: Sequence[str] | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read CSV files with a header. A header that doesn't fit the schema is an error.
+    """Read CSV files with a header. A header, a number of fields or a value that doesn't fit is an error.
 
     Without a schema each column becomes bigint, double, boolean or string; dates stay text. Fields equal
     to one of ``na_values`` are null. ``multi_line`` allows quoted line breaks, but stops Spark from
     splitting a file between tasks.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    reader = spark.read.options(**STRICT_CSV, multiLine=multi_line)
     if schema is not None and not na_values:
         return reader.csv(path, schema=schema)
 
@@ -35,7 +38,14 @@ def csv_scan(
     tokens = ("", *(na_values or ()))
     texts = texts.select(*[missing_as_null(verbatim(name), tokens).alias(name) for name in texts.columns])
     types = {field.name: field.dataType for field in declared} if declared else _narrowest_types(texts)
-    return texts.select(*[verbatim(name).try_cast(kind).alias(name) for name, kind in types.items()])
+    return texts.select(*[_strict_cast(name, kind) for name, kind in types.items()])
+
+
+def _strict_cast(name: str, kind: DataType | str) -> Column:
+    """Fails on a value of another type, whether or not the session is in ANSI mode."""
+    text = verbatim(name)
+    failure = F.raise_error(F.concat(F.lit(f"Mistyped value in the column {name}: "), text))
+    return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), failure)).alias(name)
 
 
 def _narrowest_types(texts: DataFrame) -> dict[str, str]:

@@ -5,7 +5,7 @@ holds nothing else than the parts of an earlier write.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-ENTRIES_PER_MAPPING_FILE = 100_000
+ENTRIES_PER_PART = 100_000
 # What a finished or an interrupted write leaves in its folder.
 OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,.spark-staging-*,__magic*}"
 
@@ -113,28 +113,38 @@ def run_log_sink(counts: DataFrame, log_dir: str) -> str:
     return path
 
 
-def json_sink(df: DataFrame, path: str, as_mapping: tuple[str, str] | None = None) -> str:
+def json_sink(df: DataFrame, path: str, as_mapping: tuple[str, str] | None = None, order_by: Names = ()) -> str:
     """Write UTF-8 JSON with non-ASCII text unescaped: one object per row and line.
 
-    With ``as_mapping=(key, value)`` every part file is instead one object from key to value, of a bounded
-    size. A path ending in '.json' then asks for a single file, which is refused if it would be bigger.
+    ``as_mapping=(key, value)`` writes a mapping instead, whose form the path alone decides. One that ends in
+    '.json' is a single object of any size, streamed into one file. Any other is a folder, written in parallel, in
+    which each part is an object. With a unique ``order_by``, entries and parts are in that order.
     """
+    order = as_list(order_by)
     if as_mapping is None:
-        _replacing(df, path).json(path, ignoreNullFields=False)
-        return path
-
-    key, value = as_mapping
-    n_files = math.ceil(df.count() / ENTRIES_PER_MAPPING_FILE)
-    as_object = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))).alias("text")
-    if n_files <= 1:
-        objects = df.agg(as_object)
+        _replacing(df.orderBy(*order) if order else df, path).json(path, ignoreNullFields=False)
+    elif str(path).endswith(".json"):
+        filesystem.write_bytes(df.sparkSession, path, _as_one_object(_mapping_parts(df, *as_mapping, order)))
     else:
-        objects = df.groupBy(F.pmod(F.xxhash64(key), F.lit(n_files))).agg(as_object).select("text")
-
-    if not str(path).endswith(".json"):
-        _replacing(objects, path).option("maxRecordsPerFile", 1).text(path)
-    elif n_files <= 1:
-        filesystem.write_text(df.sparkSession, path, objects.first().text + "\n")
-    else:
-        raise ValueError(f"More than {ENTRIES_PER_MAPPING_FILE} entries don't fit {path}; name a folder instead")
+        _replacing(_mapping_parts(df, *as_mapping, order), path).option("maxRecordsPerFile", 1).text(path)
     return path
+
+
+def _mapping_parts(df: DataFrame, key: str, value: str, order: list[str]) -> DataFrame:
+    """The texts of one or more JSON objects, each with about ``ENTRIES_PER_PART`` entries at most."""
+    entries = df.select(F.struct(*order, key).alias("place"), F.struct(key, value).alias("entry"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"]
+    as_object = F.to_json(F.map_from_entries(in_order)).alias("text")
+    n_parts = math.ceil(entries.count() / ENTRIES_PER_PART)
+    if n_parts <= 1:
+        return entries.agg(as_object)
+    if order:
+        parted = entries.repartitionByRange(n_parts, "place").withColumn("part", F.spark_partition_id())
+        return parted.groupBy("part").agg(as_object).orderBy("part").select("text")
+    return entries.groupBy(F.pmod(F.xxhash64("place"), F.lit(n_parts))).agg(as_object).select("text")
+
+
+def _as_one_object(parts: DataFrame) -> Iterator[bytes]:
+    for number, (text,) in enumerate(parts.toLocalIterator()):
+        yield (("," if number else "{") + text[1:-1]).encode()
+    yield b"}\n"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, frame
-from tillworks.operators import keyed
+from tillworks.operators import keyed, routes
 from tillworks.operators.graph import connected_components, follow_parents
 from tillworks.operators.joins import inner_join, skewed_join
 from tillworks.operators.keyed import assign_ids, latest_by_key, preview, upsert_by_name
@@ -144,6 +144,41 @@ def test_lineage_counts_feeders_over_busy_paths_without_pairing_them(spark):
     assert_same_rows(result, plain.lineage(reads, writes))
 
 
+def test_a_deep_ladder_takes_far_fewer_passes_than_levels(spark, monkeypatch):
+    writes = {f"{side}{level}": {f"{side}{level}"} for side in "ab" for level in range(500)}
+    reads = {node: {f"{side}{int(node[1:]) - 1}" for side in {"a", node[0]}} for node in writes}
+    ends = [(node, path, side is writes) for side in (reads, writes) for node in side for path in side[node]]
+    passes, next_pass = [], routes._next_pass
+    monkeypatch.setattr(routes, "_next_pass", lambda *state: passes.append(1) or next_pass(*state))
+    nodes = frame(spark, zip(reads), "node string")
+    result = lineage(frame(spark, ends, "node string, path string, writes boolean"), nodes)
+    assert_same_rows(result, plain.lineage(reads, writes))
+    assert len(passes) <= 12
+
+
+def test_routes_are_shortest_through_loops_and_crowded_vertices(spark):
+    rng = random.Random(12)
+    edges = [(rng.randrange(60), rng.randrange(60), rng.randrange(1, 4)) for _ in range(130)]
+    best = starts = {0: (0, "b"), 1: (2, "a"), 99: (0, "c")}
+    for target, origin, length in edges * 60:
+        if origin in best:
+            offer = best[origin][0] + length, best[origin][1]
+            best = best | {target: min(best.get(target, offer), offer)}
+    found = routes.shortest_routes(
+        frame(spark, edges, "target int, origin int, length int"),
+        frame(spark, starts.items(), "vertex int, route struct<depth: bigint, source: string>"),
+        few=3,
+    )
+    assert_same_rows(found.select("vertex", "route.*"), [(vertex, *route) for vertex, route in best.items()])
+
+
+def test_one_edit_join_handles_very_long_texts(spark):
+    text = "".join(random.Random(13).choices("abñ", k=80_000))
+    others = [text[:40_000] + text[40_001:], text[2:], "x" + text]
+    result = within_one_edit(frame(spark, [(text,)], "l string"), frame(spark, zip(others), "r string"), "l", "r")
+    assert_same_rows(result.selectExpr("length(r)", "distance"), [(79_999, 1), (80_001, 1)])
+
+
 def test_one_edit_join_finds_every_pair_once(spark):
     rng = random.Random(7)
     left, right = (sorted({"".join(rng.choices("ab😀", k=rng.randrange(6))) for _ in range(120)}) for _ in range(2))

@@ -41,6 +41,11 @@ def preview(df: DataFrame, order_by: Names, n: int = 400, rank: str = "row_no")
     return marked.where(F.col(rank) <= n)
 
 
+def overlaid(rows: DataFrame, newer: DataFrame, key: Names) -> DataFrame:
+    """``newer`` and those of ``rows`` whose key it lacks. If ``newer`` is small, ``rows`` are not shuffled."""
+    return rows.join(newer, as_list(key), "left_anti").unionByName(newer.select(rows.columns))
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Merge two tables with one row per key, deleting nothing, and say in ``action`` what became of each.
 
@@ -94,7 +99,8 @@ def assign_ids(rows: DataFrame, key: str, id_col: str, taken: DataFrame) -> Data
     """
     rows = rows.withColumn(id_col, derived_id(F.col(key), 0))
     for attempt in count(1):
-        claims = rows.select(id_col, F.lit(True).alias("is_new")).union(taken.select(id_col, F.lit(False)))
+        rivals = taken.join(rows.select(id_col), id_col, "left_semi")
+        claims = rows.select(id_col, F.lit(True).alias("is_new")).union(rivals.select(id_col, F.lit(False)))
         clashes = (
             claims.groupBy(id_col)
             .agg(F.bool_or("is_new").alias("_is_new"), F.count("*").alias("_n_claims"))

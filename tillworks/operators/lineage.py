@@ -8,9 +8,9 @@ for all its pairs, which are never listed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.graph import follow_parents
 from tillworks.operators.joins import skewed_join
-from tillworks.scratch import in_parallel, materialize
+from tillworks.operators.routes import route, shortest_routes
+from tillworks.scratch import materialize
 
 BUSY_PATH_ENDS = 16
 
@@ -23,7 +23,7 @@ def lineage(ends: DataFrame, nodes: DataFrame, busy_above: int = BUSY_PATH_ENDS)
     """
     ends = materialize(_linking_ends(ends, busy_above))
     feeders = materialize(_feeders(ends, nodes))
-    return feeders.select("node", "n_feeders").join(_nearest_sources(ends, feeders), "node", "left")
+    return feeders.join(_nearest_sources(ends, feeders), "node", "left")
 
 
 def _linking_ends(ends: DataFrame, busy_above: int) -> DataFrame:
@@ -41,19 +41,17 @@ def _linking_ends(ends: DataFrame, busy_above: int) -> DataFrame:
 
 
 def _feeders(ends: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Count each node's distinct feeders, and name the ``parent`` of one fed by a single quiet path's writer."""
+    """Count each node's distinct feeders."""
     busy = ends.where("busy")
     classes = busy.groupBy("node").agg(_own_paths(True).alias("written"), _own_paths(False).alias("read"))
     # Mostly no path is busy. Told so, Spark plans none of the steps that deal with them.
     classes = classes.limit(0) if busy.isEmpty() else materialize(classes)
     counts = (
         nodes.select("node", F.lit(0).alias("n_feeders"))
-        .unionByName(_quiet_pairs(ends, classes).withColumn("n_feeders", F.lit(1)), allowMissingColumns=True)
-        .unionByName(_busy_counts(classes), allowMissingColumns=True)
+        .union(_quiet_pairs(ends, classes).select("node", F.lit(1)))
+        .union(_busy_counts(classes))
     )
-    n_feeders = F.sum("n_feeders")
-    only_feeder = F.when(n_feeders == 1, F.min("parent"))
-    return counts.groupBy("node").agg(n_feeders.alias("n_feeders"), only_feeder.alias("parent"))
+    return counts.groupBy("node").agg(F.sum("n_feeders").alias("n_feeders"))
 
 
 def _own_paths(writes: bool) -> Column:
@@ -87,32 +85,21 @@ def _quiet_pairs(ends: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _nearest_sources(ends: DataFrame, feeders: DataFrame) -> DataFrame:
-    """Shortest distances from the sources, by relaxing only what improved in the pass before.
+    """(node, depth, source), from shortest routes in a graph whose vertices are sets of paths.
 
-    Chains of single feeders are first collapsed onto the junction they hang from, so the number of passes
-    depends on the junctions along a route and not on its length.
+    Nodes that read the same paths are equally deep, and so share one vertex. It is as near as the nearest of its
+    paths, and the paths that its nodes write are one step further.
     """
-    chains = follow_parents(feeders)
-    junctions = feeders.where(F.col("parent").isNull())
-    inputs = ends.where(~F.col("writes")).join(junctions, "node", "left_semi").select("node", "path")
-    outputs = ends.where("writes").join(chains, "node").groupBy(F.col("root").alias("node"), "path")
-    reads, writes = in_parallel(
-        ends.sparkSession, lambda: materialize(inputs), lambda: materialize(outputs.agg(F.min("hops").alias("hops")))
-    )
 
-    sources = feeders.where(F.col("n_feeders") == 0)
-    best = sources.select("node", _route(F.lit(0), F.col("node")).alias("route"), F.lit(True).alias("improved"))
-    while not (frontier := best.where("improved")).isEmpty():
-        extended = _route(F.col("route.depth") + F.col("hops") + 1, F.col("route.source"))
-        at_paths = skewed_join(writes, frontier, "node").groupBy("path").agg(F.min(extended).alias("route"))
-        offers = skewed_join(reads, at_paths, "path").select("node", "route", F.lit(True).alias("improved"))
-        candidates = best.withColumn("improved", F.lit(False)).unionByName(offers)
-        winners = candidates.groupBy("node").agg(F.min(F.struct("route", "improved")).alias("winner"))
-        best = materialize(winners.select("node", "winner.*"))
-    reached = skewed_join(chains, best.select(F.col("node").alias("root"), "route"), "root")
-    return reached.select("node", (F.col("route.depth") + F.col("hops")).alias("depth"), "route.source")
-
-
-def _route(depth: Column, source: Column) -> Column:
-    """Routes compare by their length, and then by the name of their source."""
-    return F.struct(depth.cast("long").alias("depth"), source.alias("source"))
+    def vertex(paths: Column, name: str) -> Column:
+        return F.unhex(F.sha2(F.to_json(paths), 256)).alias(name)
+
+    sources, writes, path = feeders.where(F.col("n_feeders") == 0), ends.where("writes"), F.array("path")
+    reads = ends.where(~F.col("writes")).groupBy("node").agg(_own_paths(False).alias("read"))
+    fed = materialize(reads.join(sources, "node", "left_anti").select("*", vertex(F.col("read"), "vertex")))
+    gathered = fed.select(F.col("vertex").alias("target"), F.explode("read").alias("path"))
+    onward = writes.join(fed, "node").select(vertex(path, "target"), F.col("vertex").alias("origin"), F.lit(1))
+    edges = gathered.select("target", vertex(path, "origin"), F.lit(0).alias("length")).union(onward)
+    starts = writes.join(sources, "node").select(vertex(path, "vertex"), route(F.lit(1), F.col("node")).alias("route"))
+    reached = skewed_join(fed, shortest_routes(edges, starts), "vertex").select("node", "route.*")
+    return reached.union(sources.select("node", F.lit(0), "node"))

@@ -5,7 +5,8 @@ window runs inside each slice, and one summary row per slice carries values acro
 group this is a plain window.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from copy import copy
 from functools import reduce
 from operator import and_
 
@@ -94,6 +95,17 @@ class OrderedGroups:
         joined = scanned.join(carries, same_slice, "left")
         return joined.withColumns(completed).drop("_slice", "_is_first", "_is_last", "_carry")
 
+    def hot_apart(self, df: DataFrame, compute: Callable[[DataFrame, "OrderedGroups"], DataFrame]) -> DataFrame:
+        """Compute the hot groups and the others separately. The others stay whole, and so are shuffled only once."""
+        if not self.cuts:
+            return compute(df, self)
+        whole = copy(self)
+        whole.cuts = []
+        return compute(df.where(~self._is_hot()), whole).unionByName(compute(df.where(self._is_hot()), self))
+
+    def _is_hot(self) -> Column:
+        return skew.key_hash(self.keys).isin(sorted({cut.key_hash for cut in self.cuts}))
+
     def numbered(self, df: DataFrame, name: str) -> DataFrame:
         """Add row numbers that count from 1 in each group, without gaps."""
         return self.scan(df, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
@@ -160,7 +172,7 @@ class OrderedGroups:
         """For each slice of a hot group, what the other slices of that group hand to it."""
         order = F.struct(*self.order)
         summaries = (
-            rows.where(skew.key_hash(self.keys).isin(sorted({cut.key_hash for cut in self.cuts})))
+            rows.where(self._is_hot())
             .groupBy(*self.keys, "_slice")
             .agg(
                 *[F.sum(column).alias(name) for name, column in sums.items()],

@@ -1,5 +1,7 @@
 """Questions about many overlapping ranges, answered without pairing them with each other or with their rows."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,22 +48,45 @@ def top_in_ranges(
     range is the exact union of a few cells per level, however many points and other ranges it overlaps.
     A cell is named by ``bits``, the logarithm of its width, and by its number among the cells of that width.
     """
-    n_levels = max(1, max_width.bit_length() // BITS_PER_LEVEL)
-    levels = [level * BITS_PER_LEVEL for level in range(n_levels)]
-    each_level, cell, highest = F.explode(F.lit(levels)), [key, "bits", "cell"], [F.desc(rank_by)]
-
+    cell, highest = [key, "bits", "cell"], [F.desc(rank_by)]
     points = materialize(top_k(points, [key, "at"], highest, k, "_place").drop("_place"))
-    housed = points.withColumn("bits", each_level).withColumn("cell", F.expr("shiftright(at, bits)"))
-    best_of_cells = top_k(housed.select(*cell, rank_by), cell, highest, k).drop("place")
+    best_of_cells = top_k(_housed(points, max_width).select(*cell, rank_by), cell, highest, k).drop("place")
+    candidates = _cells_of_ranges(best_of_cells, ranges, key, range_id, max_width).select(range_id, key, rank_by)
+    chosen = top_k(candidates, range_id, highest, k).drop("place")
+    return skewed_join(materialize(chosen), points, [key, rank_by])
+
+
+def totals_in_ranges(
+    points: DataFrame, ranges: DataFrame, key: str, range_id: str, totals: Mapping[str, Callable], max_width: int
+) -> DataFrame:
+    """For each range that holds a point, aggregates of its points' columns, from the cells of ``top_in_ranges``.
+
+    ``totals`` gives each column an aggregate that can be applied to its own results, such as sum, min or max.
+    """
+    aggregates = [total(name).alias(name) for name, total in totals.items()]
+    cells = _housed(points, max_width).groupBy(key, "bits", "cell").agg(*aggregates)
+    return _cells_of_ranges(cells, ranges, key, range_id, max_width).groupBy(range_id).agg(*aggregates)
+
+
+def _levels(max_width: int) -> list[int]:
+    return [level * BITS_PER_LEVEL for level in range(max(1, max_width.bit_length() // BITS_PER_LEVEL))]
+
 
-    covers = ranges.withColumn("bits", each_level).withColumn("cell", F.explode(_cover(top_bits=levels[-1])))
+def _housed(points: DataFrame, max_width: int) -> DataFrame:
+    """Each point once per level, with the cell that holds it there."""
+    on_levels = points.withColumn("bits", F.explode(F.lit(_levels(max_width))))
+    return on_levels.withColumn("cell", F.expr("shiftright(at, bits)"))
+
+
+def _cells_of_ranges(cells: DataFrame, ranges: DataFrame, key: str, range_id: str, max_width: int) -> DataFrame:
+    """Pair each range with the rows of the cells that make it up."""
+    levels, cell = _levels(max_width), [key, "bits", "cell"]
+    covers = ranges.withColumn("bits", F.explode(F.lit(levels))).withColumn("cell", F.explode(_cover(levels[-1])))
     # Both sides are stored first: Spark's size estimate ignores their explosion, and would broadcast too much.
     wanted, offered = in_parallel(
-        points.sparkSession, lambda: materialize(covers.select(range_id, *cell)), lambda: materialize(best_of_cells)
+        cells.sparkSession, lambda: materialize(covers.select(range_id, *cell)), lambda: materialize(cells)
     )
-    candidates = skewed_join(wanted, offered, cell).select(range_id, key, rank_by)
-    chosen = top_k(candidates, range_id, highest, k).drop("place")
-    return skewed_join(materialize(chosen), points, [key, rank_by])
+    return skewed_join(wanted, offered, cell)
 
 
 def _cover(top_bits: int) -> Column:

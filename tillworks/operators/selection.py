@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.amounts import DEFAULT_THRESHOLD, reaches
+from tillworks.functions.amounts import DEFAULT_THRESHOLD, reaches, sum_if
 from tillworks.functions.columns import ColumnOrName
 from tillworks.functions.names import Selectors, fold_case
 
@@ -16,9 +16,14 @@ def threshold_filter(df: DataFrame, col: ColumnOrName, threshold: float = DEFAUL
     return df.where(reaches(col, threshold))
 
 
-def run_counts(joined: DataFrame, predicate: Column) -> DataFrame:
-    """One row: ``filas_procesadas`` counts all rows and ``filas_filtradas`` those that the predicate keeps."""
-    return joined.agg(F.count("*").alias("filas_procesadas"), F.count_if(predicate).alias("filas_filtradas"))
+def run_counts(joined: DataFrame, predicate: Column, weight: Column | None = None) -> DataFrame:
+    """One row: ``filas_procesadas`` counts all rows and ``filas_filtradas`` those that the predicate keeps.
+
+    With a ``weight``, each row stands for that many, so a join need not be formed to be counted.
+    """
+    n_rows = F.lit(1) if weight is None else weight
+    n_all, n_kept = sum_if(F.lit(True), n_rows), sum_if(predicate, n_rows)
+    return joined.agg(n_all.alias("filas_procesadas"), n_kept.alias("filas_filtradas"))
 
 
 def distinct_names(df: DataFrame, col: str) -> DataFrame:

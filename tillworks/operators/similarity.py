@@ -1,6 +1,6 @@
 """Join texts that are at most one edit apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import skewed_join
@@ -19,21 +19,40 @@ def within_one_edit(left: DataFrame, right: DataFrame, left_col: str, right_col:
     replaced, inserted, deleted = F.xxhash64(shortened, place), F.xxhash64(whole, place), shortened
 
     asked_key = F.explode(F.array(replaced, inserted, deleted))
-    asked = _places(left, left_col).select(whole.alias("_left"), asked_key.alias("key"))
+    asked = _places(left, left_col).select("text_id", "place", asked_key).toDF("_left", "in_left", "key")
     offered_key = F.when(shortened == whole, whole).otherwise(replaced)
-    offered = _places(right, right_col).select(whole.alias("_right"), offered_key.alias("key"))
+    offered = _places(right, right_col).select("text_id", "place", offered_key).toDF("_right", "in_right", "key")
     # Spark's size estimate ignores the explosion into keys, and would broadcast far too much.
-    matches = asked.hint("merge").join(offered, "key").select("_left", "_right").distinct()
+    shared_keys = asked.hint("merge").join(offered, "key")
+    matches = shared_keys.groupBy("_left", "_right").agg(F.min(F.struct("in_left", "in_right")).alias("_edit"))
 
     with_left = skewed_join(left.withColumn("_left", F.xxhash64(left_col)), matches, "_left")
     pairs = skewed_join(right.withColumn("_right", F.xxhash64(right_col)), with_left, "_right")
-    distance = F.levenshtein(left_col, right_col, 1).cast("long").alias("distance")
-    return pairs.select(*left.columns, *right.columns, distance).where(F.col("distance") >= 0)
+    left_forms, right_forms = (
+        F.array(text, F.overlay(text, F.lit(""), F.col("_edit")[side] + 1, 1))
+        for text, side in ((left_col, "in_left"), (right_col, "in_right"))
+    )
+    distance = (F.col(left_col) != F.col(right_col)).cast("long").alias("distance")
+    return pairs.where(F.arrays_overlap(left_forms, right_forms)).select(*left.columns, *right.columns, distance)
 
 
 def _places(df: DataFrame, col: str) -> DataFrame:
-    """For each ``place`` in each distinct text and the one after its end, the text's hash with and without it."""
-    texts = df.select(F.col(col).alias("text")).distinct().repartition(n_tasks(df), "text")
-    every_place = F.explode(F.sequence(F.lit(1), F.length("text") + 1))
-    places = texts.withColumn("whole", F.xxhash64("text")).withColumn("place", every_place)
-    return places.select("whole", "place", F.xxhash64(F.overlay("text", F.lit(""), "place", 1)).alias("shortened"))
+    """For each ``place`` in each distinct text and the one after its end, the text's hash with and without it.
+
+    A text's hash is the XOR of one term per place and character (Zobrist, 1970). Without a character, the later
+    ones move up a place, so two running XORs give all these hashes in time linear in the text's length.
+    """
+    texts = df.where(F.col(col).isNotNull()).select(F.xxhash64(col).alias("text_id"), F.col(col).alias("text"))
+    characters = F.array_append(F.array_remove(F.split("text", ""), ""), "")
+    spread = texts.distinct().repartition(n_tasks(df), "text_id")
+    places = spread.select("text_id", F.posexplode(characters).alias("place", "character"))
+
+    terms = (F.xxhash64(F.col("place") - shift, "character") for shift in (0, 1))
+    in_place, moved_up = (F.when(F.col("character") != "", term).otherwise(0) for term in terms)
+    in_order = Window.partitionBy("text_id").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(everywhere).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    whole = F.bit_xor(in_place).over(everywhere)
+    return places.select("text_id", "place", whole.alias("whole"), before.bitwiseXOR(after).alias("shortened"))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests import hostile
-from tests.helpers import run_query, settings
+from tests.helpers import assert_scalable, plan_of, run_query, settings
 from tillworks.operators.skew import SLICE_ROWS_SETTING
 from tillworks.session import build_session
 
@@ -16,6 +16,12 @@ TINY_SLICES = {SLICE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold":
 QUERIES_AT_ONCE = 5
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption("--data", default="sf0.01,hostile", help="folders of TEST_DATA_DIR, 'hostile' or 'empty'")
     parser.addoption("--seed", type=int, default=0, help="makes other hostile tables")
@@ -57,7 +63,7 @@ def empty_dir(spark, hostile_tables, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def shop_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -67,11 +73,26 @@ def data_dir(request, spark):
         with settings(spark, TINY_SLICES):
             yield request.getfixturevalue(f"{request.param}_dir")
     else:
-        yield str(Path(os.environ["TEST_DATA_DIR"], request.param))
+        yield given_tables(request.param)
+
+
+@pytest.fixture(scope="module")
+def scalable_writes(spark):
+    """Check every plan that is written to storage. A query that returns a stored table shows only a scan."""
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def checked_writer(df):
+        assert_scalable(plan_of(df))
+        return writer_of(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(checked_writer))
+        yield
 
 
 @pytest.fixture(scope="module")
-def started_queries(request, spark, data_dir):
+def started_queries(request, spark, data_dir, scalable_writes):
     """Small jobs leave most cores idle, so the queries of a module's selected tests run several at a time."""
     tests = [item for item in request.session.items if item.path == request.path and "result" in item.fixturenames]
     queries = dict.fromkeys(test.callspec.params["query"] for test in tests)

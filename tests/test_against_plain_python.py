@@ -183,7 +183,33 @@ def stderr_tails(data_dir):
         yield from [(run, n, cluster, text) for n, text, ts in stderr[cluster] if start <= ts <= last_read][-20:]
 
 
+def log_slices(data_dir):
+    by_log = defaultdict(list)
+    for cluster, stream, *line in lines(data_dir):
+        by_log[cluster, stream].append(line)
+    for run, outcome, start, end, _, cluster in run_sql(data_dir, runs_sql.RUN_OUTCOMES).fetchall():
+        last_read = end + timedelta(seconds=10) if outcome in ("SUCCESS", "FAILED") else start + timedelta(hours=2)
+        for stream in ("stdout", "stderr") if cluster else ():
+            own = [(n, text) for n, text, ts in by_log[cluster, stream] if start <= ts <= last_read]
+            yield run, stream, cluster, len(own), *min(own, default=(None, None)), *max(own, default=(None, None))
+
+
+def field_types(data_dir):
+    names = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
+    declared = {"cliente_id": ["integer"], "producto": ["string"], "monto": ["integer", "number"]}
+    files = defaultdict(list)
+    for file in stored_rows(data_dir, "ventas_files"):
+        for element in plain.strict_json(file["body"], list) or []:
+            for field, value in element.items() if isinstance(element, dict) else ():
+                kind = "integer" if plain.is_long(value) else names.get(type(value), "number")
+                files[field, kind].append(file["file_name"])
+    for (field, kind), found in files.items():
+        status = "extra" if field not in declared else "expected" if kind in ["null", *declared[field]] else "mistyped"
+        yield field, kind, status, len(found), len(set(found)), min(found), max(found)
+
+
 BRUTE_FORCE = {
+    sales.delivery_schema_drift: field_types,
     sales.customers_csv_load: loaded_customers,
     sales.sales_json_load: delivered_sales,
     sales.delivery_check: delivery_verdicts,
@@ -200,6 +226,7 @@ BRUTE_FORCE = {
     logs.log_search: search_hits,
     logs.log_error_signatures: error_signatures,
     logs.failed_run_log_tail: stderr_tails,
+    logs.run_log_slices: log_slices,
     streams.follow_logs: numbered_lines,
 }
 

@@ -39,6 +39,7 @@ STATEMENTS = {
     catalog.spec_tasks: catalog_sql.SPEC_TASKS,
     catalog.mapping_files_scan: catalog_sql.MAPPING_ENTRIES,
     catalog.listing_snapshot: catalog_sql.LISTING_SNAPSHOT,
+    catalog.handover_order: catalog_sql.HANDOVER_ORDER,
     catalog.listing_preview: catalog_sql.LISTING_PREVIEW,
     catalog.job_catalog: catalog_sql.CATALOG,
     catalog.name_selector_matches: catalog_sql.NAME_SELECTOR_MATCHES,

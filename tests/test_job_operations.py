@@ -12,10 +12,12 @@ from tillworks import cli
 from tillworks.plans.catalog import queries as catalog
 from tillworks.plans.catalog import sql as catalog_sql
 from tillworks.plans.catalog.deploy import deploy, stored_catalog
+from tillworks.plans.catalog.replies import archive_replies
 from tillworks.plans.logs import queries as logs
 from tillworks.plans.logs.chunks import decode_log_chunks, manifest
 from tillworks.plans.runs import queries as runs
 from tillworks.plans.runs.outcomes import run_outcomes
+from tillworks.sources import sinks
 from tillworks.sources.tables import SCHEMAS, read_table
 
 NOON = datetime(2025, 1, 6, 12)
@@ -42,6 +44,7 @@ def test_deploying_twice_changes_no_id_or_document(spark, pages, tmp_path):
     stored = stored_catalog(spark, store).read().collect()
     second = deploy(pages, specs, mapping, store)
     assert_same_rows(second.select("name", "action"), [("a", "keep"), ("año", "reset"), ("c", "reset")])
+    assert stored_catalog(spark, store).written_in(1).isEmpty()
     assert_same_rows(stored_catalog(spark, store).read(), stored)
 
     deploy(pages, str(tmp_path / "missing"), mapping, store)
@@ -49,6 +52,31 @@ def test_deploying_twice_changes_no_id_or_document(spark, pages, tmp_path):
     assert_same_rows(stored_catalog(spark, store).read(), stored)
 
 
+def test_a_deployment_hands_jobs_over_in_the_order_of_their_first_files(spark, pages, tmp_path):
+    names = {"1.json": "z", "2.json": "año", "3.json": "z", "_base.json": "b"}
+    specs = write_files(tmp_path / "specs", {file: json.dumps({"name": name}) for file, name in names.items()})
+    deploy(pages, specs, str(tmp_path / "ids.json"), str(tmp_path / "store"))
+    assert list(json.loads((tmp_path / "ids.json").read_text())) == ["z", "año", "b"]
+
+
+def test_hand_overs_read_back_with_their_places(spark, hostile_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ENTRIES_PER_PART", 5)
+    rows = catalog.handover_order(spark, hostile_dir, tmp_path).orderBy("place").collect()
+    ids = {name: job_id for name, _, job_id, _ in run_sql(hostile_dir, catalog_sql.DEPLOYMENT_PLAN).fetchall()}
+    for source in ("deploy", "listing"):
+        expected = [(row.name, ids[row.name]) for row in rows if row.source == source]
+        assert list(read_mapping_parts(tmp_path / source).items()) == expected
+
+
+def test_the_archive_keeps_fields_that_no_schema_knows(spark, tmp_path):
+    entries = [{"job_id": 7, "new": {"año": ['a\\":null', 1.5, True, None, {}], "": ""}}, None, {"job_id": "x"}]
+    bodies = [(9, json.dumps({"jobs": entries[1:]})), (2, json.dumps({"jobs": entries[:1]})), (5, "{}")] * 2
+    archived = archive_replies(frame(spark, bodies, "page_no bigint, body string"), str(tmp_path))
+    assert_same_rows(archived.drop("entry"), [(1, 2, 7, 5), (2, 9, None, 0), (3, 9, None, 1)])
+    text = "".join(part_texts(tmp_path))
+    assert list(map(json.loads, text.splitlines())) == entries and "año" in text
+
+
 def test_a_strict_deployment_stops_at_a_corrupt_spec(spark, hostile_dir, tmp_path):
     inputs = [f"--data={hostile_dir}", f"--specs={hostile_dir}/spec_files.parquet"]
     arguments = [*inputs, f"--out={tmp_path}", f"--mapping={tmp_path}/ids.json"]

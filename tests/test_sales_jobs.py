@@ -57,6 +57,26 @@ def test_report_from_files_to_files(spark, small_shop, tmp_path):
     assert_same_rows(quarantine, expected)
 
 
+def test_files_that_spark_skips_are_reported_or_quarantined(spark, small_shop, tmp_path):
+    write_files(tmp_path / "sales", {"_late.json": '[{"cliente_id": 3, "monto": 60}]', "empty.json": ""})
+    assert cli.main(small_shop) == 0
+    assert ["3", "", "60.0", "3", "Uma", "40"] in read_csv_parts(tmp_path / "reports/dia.csv")[1]
+    rejected = spark.read.parquet(str(tmp_path / "logs/quarantine")).where("pos IS NULL")
+    assert_same_rows(rejected.select("file_name"), [("cut.json",), ("empty.json",)])
+
+
+def test_a_fractional_key_does_not_make_large_inferred_keys_collide(spark, small_shop, tmp_path):
+    large = 2**53
+    write_files(tmp_path, {"c.csv": f"id,nombre\n{large},Ana\n{large + 1},Teo\n1,Inés\n2,Uma\n"})
+    sales = [{"cliente_id": key, "monto": 60} for key in (large + 1, 1.5, 2.0)]
+    write_files(tmp_path / "sales", {"a.json": json.dumps(sales)})
+    assert cli.main([*small_shop, "--infer-schema"]) == 0
+    expected = [["2", "60", "2", "Uma"], [str(large + 1), "60", str(large + 1), "Teo"]]
+    assert sorted(read_csv_parts(tmp_path / "reports/dia.csv")[1]) == expected
+    bad_records = spark.read.parquet(str(tmp_path / "logs/quarantine")).where("pos IS NOT NULL")
+    assert_same_rows(bad_records.select("pos", "reason"), [(1, "cliente_id is not a bigint")])
+
+
 def test_a_single_file_is_the_report_that_pandas_writes(spark, small_shop, tmp_path):
     sales = [{"cliente_id": n * 7 % 5, "producto": f"p{n}", "monto": 250.5 - 10 * n} for n in range(30)]
     write_files(tmp_path, {"c.csv": 'id,nombre,edad\n3,Uma,40\n1,"Sanz, Inés",31\n4,Teo,9\n3,Ana,18\n'})

@@ -13,6 +13,7 @@ from tillworks.plans.logs.lines import log_lines
 from tillworks.plans.runs import queries as runs
 from tillworks.plans.sales import queries as sales
 from tillworks.plans.sales import report
+from tillworks.scratch import materialize
 from tillworks.sources.tables import read_table, read_tables
 
 PLAIN_SHUFFLES = {
@@ -67,9 +68,18 @@ def test_a_ranking_is_cut_before_its_shuffle(spark, shop_dir, plain_shuffles):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(sales.top_customers_per_product(spark, shop_dir)))
 
 
-def test_small_input_is_not_sampled_for_hot_keys(spark):
-    unreadable = spark.range(100).selectExpr("if(id < 0, id, raise_error('was read')) AS key")
-    assert hot_keys(unreadable, ["key"]) == {} and OrderedGroups(unreadable, [], "key").cuts == []
+def test_counting_the_join_reduces_both_sides_first(spark, shop_dir, plain_shuffles):
+    plan = plan_of(sales.joined_and_kept_counts(spark, shop_dir))
+    assert plan.partition("Join")[2].count("partial_count") == 2 and plan.count("FileScan") == 2
+
+
+def test_excerpts_shuffle_polls_and_outputs_once_each(spark, shop_dir, plain_shuffles):
+    plan = plan_of(runs.failure_excerpts(spark, shop_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", plan) == [("run_id", "32")] * 2
+
+
+def test_a_hot_key_is_found_however_few_bytes_it_takes(spark):
+    assert len(hot_keys(materialize(spark.range(1_000_000).selectExpr("7 AS key")), ["key"])) == 1
 
 
 def test_only_the_hot_key_gets_slices(spark, tiny_slices, plain_shuffles):

@@ -38,6 +38,19 @@ def merge_specs(pages: DataFrame, documents: DataFrame, stored: DataFrame | None
     return upsert_by_name(target, valid_specs(documents), "name", "job_id", "file_name", listed_ids(pages))
 
 
+def deployed_jobs(merged: DataFrame, documents: DataFrame) -> DataFrame:
+    """The jobs of ``merge_specs`` that have a spec. Their ``first_file`` orders the hand-over, though the last wins."""
+    first_files = valid_specs(documents).groupBy("name").agg(F.min("file_name").alias("first_file"))
+    return merged.select(*MAPPING, "listed_job_id").join(first_files, "name")
+
+
+def _changed(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that the stored catalog lacks or holds otherwise."""
+    before = stored.select(F.struct(*stored.columns).alias("before"))
+    is_same = (F.col("name") == F.col("before.name")) & (F.struct(*stored.columns) == F.col("before"))
+    return merged.join(before, is_same, "left_anti")
+
+
 def change_report(upserted: DataFrame) -> DataFrame:
     """One ``line`` for each job that was created or reset."""
     changed = upserted.where(F.col("action") != KEEP)
@@ -47,9 +60,9 @@ def change_report(upserted: DataFrame) -> DataFrame:
 def deploy(pages: DataFrame, spec_dir: str, mapping_path: str, store_dir: str, strict: bool = False) -> DataFrame:
     """Upsert the specs and return one row per job; ``file_name`` and ``spec`` show what was deployed now.
 
-    The mapping gets the deployed jobs only, and is empty if the folder is missing. ``store_dir`` gets the
-    ``catalog``, the ``changes`` and the ``skipped`` files. If ``strict``, a corrupt file stops the job
-    before anything is deployed. Running it again changes no id and no document.
+    The mapping gets the deployed jobs only, in the order of their files, and is empty if the folder is missing.
+    ``store_dir`` gets the ``catalog``, the ``changes`` and the ``skipped`` files. If ``strict``, a corrupt file
+    stops the job before anything is deployed. Running it again changes no id and no document.
     """
     spark = pages.sparkSession
     documents = materialize(classify_documents(read_folder(spark, spec_dir, missing_ok=True)))
@@ -57,17 +70,20 @@ def deploy(pages: DataFrame, spec_dir: str, mapping_path: str, store_dir: str, s
         raise ValueError(f"Corrupt spec: {corrupt.file_name}")
 
     table = stored_catalog(spark, store_dir)
-    merged = merge_specs(pages, documents, table.read())
+    stored = table.read()
+    merged = merge_specs(pages, documents, stored)
     is_deployed = F.col("action") != KEEP
     skipped_path = filesystem.join(store_dir, "skipped")
     n_skipped, _ = in_parallel(
-        spark, lambda: table_sink(unusable_specs(documents), skipped_path).count(), lambda: table.replace(merged)
+        spark,
+        lambda: table_sink(unusable_specs(documents), skipped_path).count(),
+        lambda: table.upsert(_changed(merged, stored)),
     )
     if n_skipped:
         log.warning("Skipped %d corrupt or nameless spec files; see %s", n_skipped, skipped_path)
     in_parallel(
         spark,
-        lambda: json_sink(merged.where(is_deployed), mapping_path, MAPPING),
+        lambda: json_sink(deployed_jobs(merged, documents), mapping_path, MAPPING, "first_file"),
         lambda: text_sink(change_report(merged), filesystem.join(store_dir, "changes")),
     )
     deployed_now = [F.when(is_deployed, F.col(name)).alias(name) for name in ("file_name", "spec")]

@@ -60,6 +60,13 @@ def catalog(pages: DataFrame) -> DataFrame:
     return latest_by_key(usable_entries(pages), "name", LISTING_ORDER).select(*MAPPING)
 
 
+def placed_catalog(pages: DataFrame) -> DataFrame:
+    """The catalog with ``first_listed``, which orders a hand-over: a name keeps the place of its first entry."""
+    place = F.struct(*LISTING_ORDER)
+    by_name = usable_entries(pages).groupBy("name")
+    return by_name.agg(F.max_by("job_id", place).alias("job_id"), F.min(place).alias("first_listed"))
+
+
 def export_catalog(pages: DataFrame, path: str) -> DataFrame:
     """Write the catalog as a JSON mapping, log its size and return it."""
     stored = materialize(catalog(pages))
@@ -121,20 +128,20 @@ def list_and_select(
     """Write the raw ``listing`` and its ``preview`` as JSON, and select catalog jobs by name.
 
     ``repo_only`` keeps just the jobs with a spec in ``spec_dir``. The hand-over mapping, which decides what
-    is run next, is replaced with the selection only if ``write_mapping`` asks for it.
+    is run next, is replaced with the selection, in listing order, only if ``write_mapping`` asks for it.
     """
     spark = pages.sparkSession
     if repo_only and spec_dir is None:
         raise ValueError("repo_only needs the folder of the specs")
     allowed = repository_names(read_folder(spark, spec_dir, missing_ok=True)) if repo_only else None
-    everything = materialize(catalog(pages))
+    everything = materialize(placed_catalog(pages))
 
     def select() -> DataFrame:
         jobs = select_by_name(everything, "name", selectors, allowed)
         if write_mapping:
             jobs = materialize(jobs)
-            json_sink(jobs, mapping_path or filesystem.join(out_dir, "mapping"), MAPPING)
-        return jobs
+            json_sink(jobs, mapping_path or filesystem.join(out_dir, "mapping"), MAPPING, "first_listed")
+        return jobs.select(*MAPPING)
 
     first_entries = preview_entries(pages, n_preview)
     exports = [
@@ -142,6 +149,7 @@ def list_and_select(
         partial(json_sink, first_entries, filesystem.join(out_dir, "preview")),
     ]
     if write_full_mapping:
-        exports.append(partial(json_sink, everything, filesystem.join(out_dir, "full_mapping"), MAPPING))
+        full_path = filesystem.join(out_dir, "full_mapping")
+        exports.append(partial(json_sink, everything, full_path, MAPPING, "first_listed"))
     selected, *_ = in_parallel(spark, select, *exports)
     return Selection(selected, first_entries)

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.functions.names import Selectors, name_contains, name_equals, name_in_list, name_regex
 from tillworks.operators.keyed import preview
 from tillworks.operators.selection import select_by_name, semi_join_names
-from tillworks.plans.catalog import audits, deploy, links, listing, mappings, specs
-from tillworks.scratch import output_dir
+from tillworks.plans.catalog import audits, deploy, handover, links, listing, mappings, specs
+from tillworks.scratch import materialize, output_dir
 from tillworks.sources import filesystem
 from tillworks.sources.documents import classify_documents, json_docs_scan, mapping_scan
 from tillworks.sources.folders import read_packed
 from tillworks.sources.sinks import json_sink, table_sink
-from tillworks.sources.tables import read_table, table_path
+from tillworks.sources.tables import read_table, read_whole_table, table_path
 
 # The jobs that the shop runs every night, and a set that shows how each kind of selector behaves.
 NIGHTLY = Selectors(
@@ -101,7 +101,7 @@ def jobs_in_list(spark: SparkSession, data_dir: str, names: str = NIGHTLY.in_lis
 
 def selected_jobs(spark: SparkSession, data_dir: str, selectors: Selectors = NIGHTLY) -> DataFrame:
     """The catalog jobs that any selector picks, with or without a spec."""
-    return select_by_name(latest_entries(spark, data_dir), "name", selectors)
+    return select_by_name(materialize(latest_entries(spark, data_dir)), "name", selectors)
 
 
 def name_selector_matches(spark: SparkSession, data_dir: str, selectors: Selectors = TRIAL) -> DataFrame:
@@ -130,7 +130,7 @@ def list_and_select_jobs(
 ) -> DataFrame:
     """Select jobs by name among those with a spec, and write the listing and both mappings."""
     return listing.list_and_select(
-        _pages(spark, data_dir),
+        read_whole_table(spark, data_dir, "listing_pages"),
         output_dir(spark, out_dir),
         selectors,
         spec_dir=table_path(data_dir, "spec_files"),
@@ -173,6 +173,11 @@ def deploy_job_specs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return deploy.deploy(_pages(spark, data_dir), spec_dir, mapping_path, store)
 
 
+def handover_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the hand-overs of a deployment and of a listing, each in the order in which its jobs are started."""
+    return handover.write_hand_overs(_pages(spark, data_dir), _spec_files(spark, data_dir), output_dir(spark, out_dir))
+
+
 def mapping_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all hand-over files."""
     return mapping_scan(spark, table_path(data_dir, "mapping_files"))

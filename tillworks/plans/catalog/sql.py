@@ -88,6 +88,16 @@ JOBS_TO_RESET = f"FROM ({CATALOG}) WHERE name IN (SELECT name FROM ({NAMED_SPECS
 
 SELECTED_MANAGED_JOBS = f"FROM ({SELECTED_JOBS}) INTERSECT FROM ({REPO_MANAGED_JOBS})"
 
+HANDOVER_ORDER = f"""
+SELECT source, name, place, job_id AS listed_job_id
+FROM (SELECT 'deploy' AS source, name, row_number() OVER (ORDER BY min(file_name)) AS place
+      FROM ({NAMED_SPECS}) GROUP BY name
+      UNION ALL
+      SELECT 'listing', name, row_number() OVER (ORDER BY min(entry_no))
+      FROM ({LISTING_SNAPSHOT}) WHERE usable GROUP BY name)
+LEFT JOIN ({CATALOG}) USING (name)
+"""
+
 SPEC_FILE_STATUSES = f"""
 SELECT file_name,
        CASE WHEN NOT ends_with(file_name, '.json') THEN 'ignored' WHEN parsed IS NULL THEN 'corrupt'

@@ -52,11 +52,14 @@ def decode_log_chunks(
     """
     keys, order = as_list(keys), as_list(order_by)
     pieces = decoded(chunks).select(*keys, *order, "bytes", F.octet_length("bytes").alias("size"))
-    placed = in_log_order(chunks, keys, order).scan(pieces, sums={"offset": F.col("size")}, drop_copies=True)
+
+    def cut(rows: DataFrame, logs: OrderedGroups) -> DataFrame:
+        placed = logs.scan(rows, sums={"offset": F.col("size")}, drop_copies=True)
+        return _overlapping_segments(placed, keys, segment_bytes)
 
     start = F.when(F.col("segment_no") > 0, character_boundary("bytes", 0)).otherwise(0)
     stop = character_boundary("bytes", segment_bytes)
-    segments = _overlapping_segments(placed, keys, segment_bytes).select(
+    segments = in_log_order(chunks, keys, order).hot_apart(pieces, cut).select(
         *keys,
         "segment_no",
         "n_chunks",

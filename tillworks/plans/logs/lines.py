@@ -37,6 +37,10 @@ def line_blocks(chunks: DataFrame, logs: OrderedGroups, resume: DataFrame | None
     counted = chunks.select(*LOG, "seq", "ts", "bytes", count_line_feeds("bytes").alias("n_feeds"))
     if resume is not None:
         counted = counted.unionByName(resume, allowMissingColumns=True)
+    return logs.hot_apart(counted, _regrouped)
+
+
+def _regrouped(counted: DataFrame, logs: OrderedGroups) -> DataFrame:
     placed = logs.scan(counted, sums={"n_before": F.col("n_feeds")}, drop_copies=True)
     placed = placed.withColumn("rest", after_last_line_feed("bytes"))
     whole_lines = F.substring("bytes", 1, F.octet_length("bytes") - F.octet_length("rest"))
@@ -68,11 +72,12 @@ def _with_lines(blocks: DataFrame) -> DataFrame:
     return split.withColumn("lines", F.slice("parts", 1, n_lines))
 
 
-def block_lines(blocks: DataFrame) -> DataFrame:
+def block_lines(blocks: DataFrame, *carried: str) -> DataFrame:
     """One row per line, without its LF or CRLF: ``line_no`` from 1, and ``ts`` of the chunk it begins in."""
     lines = _with_lines(blocks).select("*", F.posexplode_outer("lines").alias("i", "line"))
     ts = F.when(F.col("i") == 0, F.col("first.ts")).otherwise(F.col("last.ts"))
-    return lines.select(*LOG, (F.col("lines_before") + F.col("i") + 1).alias("line_no"), "line", ts.alias("ts"))
+    line_no = F.col("lines_before") + F.col("i") + 1
+    return lines.select(*LOG, line_no.alias("line_no"), "line", ts.alias("ts"), *carried)
 
 
 def log_lines(chunks: DataFrame) -> DataFrame:

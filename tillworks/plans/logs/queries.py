@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans.logs import chunks, lines, templates
+from tillworks.plans.logs import chunks, lines, slices, templates
 from tillworks.plans.runs.outcomes import failed_runs
 from tillworks.scratch import output_dir
 from tillworks.sources.tables import read_table
@@ -51,6 +51,11 @@ def failed_run_log_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.stderr_tails(_failed(spark, data_dir), _chunks(spark, data_dir))
 
 
+def run_log_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's part of stdout and stderr, whatever its outcome: first line, last line and line count."""
+    return slices.run_slices(read_table(spark, data_dir, "run_polls"), _chunks(spark, data_dir))
+
+
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn message templates, and flag the rare or new ones that go with failed runs."""
     return templates.mine_templates(_chunks(spark, data_dir), _failed(spark, data_dir))

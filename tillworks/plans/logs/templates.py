@@ -13,7 +13,7 @@ from tillworks.functions.times import epoch_micros, minus_days
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.plans.logs.lines import log_lines, run_windows
-from tillworks.scratch import materialize
+from tillworks.scratch import discard, materialize
 
 VARIABLE = "<*>"
 MIN_VARIANTS = 4
@@ -82,9 +82,12 @@ def learn_templates(shapes: DataFrame, min_variants: int = MIN_VARIANTS) -> Data
     """
     state = shapes.withColumn("tokens", F.regexp_extract_all("shape", F.lit(_WORD_OR_GAP), 0))
     masked = F.transform("tokens", lambda token, i: F.when(F.array_contains("places", i), VARIABLE).otherwise(token))
+    last_pass = []
     while True:
         forms = materialize(state.withColumn("form", F.xxhash64("log_level", "tokens")))
         variables = materialize(_variable_places(forms, min_variants))
+        discard(*last_pass)
+        last_pass = [forms, variables]
         if variables.isEmpty():
             return forms.select(*SHAPE, F.array_join("tokens", "").alias("template"))
         state = skewed_join(forms, variables, "form", "left").select(*SHAPE, masked.alias("tokens"))

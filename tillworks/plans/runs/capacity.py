@@ -57,18 +57,20 @@ def timeouts_against_durations(
     return compared.select("name", "job_id", "allowed_s", "longest_s", verdict.alias("verdict"))
 
 
-def cluster_usage(outcomes: DataFrame) -> DataFrame:
-    """For each cluster, its ended runs, the most at once, and its seconds busy and idle from first to last.
+def cluster_usage(runs: DataFrame) -> DataFrame:
+    """For each cluster, its runs, the most at once, and its seconds busy and idle from first to last.
 
-    ``outcomes`` is the result of ``run_outcomes``. Time that several runs share counts once, and a run that
-    took no time does not count.
+    ``runs`` is the result of ``decided_runs``. An open run lasts until its last poll. Time that several runs
+    share counts once. A run that took no time is counted, but overlaps no other and ends no idle time.
     """
-    placed = outcomes.where(F.col("cluster_id").isNotNull()).select("cluster_id", "start_ts", "end_ts")
-    timeline = overlap_timeline(materialize(placed), "cluster_id", "start_ts", "end_ts")
+    until = F.coalesce("end_ts", "last_ts").alias("end_ts")
+    placed = materialize(runs.where(F.col("cluster_id").isNotNull()).select("cluster_id", "start_ts", until))
+    timeline = overlap_timeline(placed, "cluster_id", "start_ts", "end_ts")
+    points_and_runs = timeline.unionByName(placed, allowMissingColumns=True)
     is_busy, seconds = F.col("n_open") > 0, seconds_between("since", "until")
-    return timeline.groupBy("cluster_id").agg(
-        F.sum("n_started").alias("n_runs"),
-        F.max("n_open").alias("peak_runs"),
+    return points_and_runs.groupBy("cluster_id").agg(
+        F.count("start_ts").alias("n_runs"),
+        F.coalesce(F.max("n_open"), F.lit(1)).alias("peak_runs"),
         sum_if(is_busy, seconds).alias("busy_s"),
         sum_if(~is_busy, seconds).alias("idle_s"),
     )

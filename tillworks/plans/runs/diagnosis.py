@@ -21,18 +21,18 @@ def excerpt(n: int = EXCERPT_CHARS) -> Column:
 
 def failure_excerpts(outcomes: DataFrame, outputs: DataFrame, n: int = EXCERPT_CHARS) -> DataFrame:
     """The failed runs with the first ``n`` code points of their output. A run without output stays."""
-    excerpts = outputs.select("run_id", excerpt(n), (F.length("body") > n).alias("truncated")).distinct()
+    excerpts = outputs.select("run_id", excerpt(n), (F.length("body") > n).alias("truncated"))
     failed = outcomes.where(F.col("outcome") == FAILED)
-    return failed.join(excerpts, "run_id", "left").fillna({"truncated": False})
+    return failed.join(excerpts.dropDuplicates(["run_id"]), "run_id", "left").fillna({"truncated": False})
 
 
 def failure_reasons(failed: DataFrame, outputs: DataFrame, launches: DataFrame) -> DataFrame:
     """Failed runs grouped by the shape of the error in their output; null if it names none."""
     json_values.allow_repeated_keys(outputs.sparkSession)
     errors = outputs.select("run_id", once(json_values.strict_field("body", "error")["value"]).alias("error"))
-    reasons = errors.select("run_id", mask_digits(json_values.json_string("error")).alias("reason")).distinct()
+    reasons = errors.select("run_id", mask_digits(json_values.json_string("error")).alias("reason"))
     return (
-        failed.join(reasons, "run_id", "left")
+        failed.join(reasons.dropDuplicates(["run_id"]), "run_id", "left")
         .join(launches, "run_id", "left")
         .groupBy("reason")
         .agg(F.count("*").alias("n_runs"), F.count_distinct("job_id").alias("n_jobs"), F.max("end_ts").alias("last_ts"))

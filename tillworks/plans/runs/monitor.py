@@ -87,7 +87,7 @@ def monitor(
 
 
 def _with_excerpts(runs: DataFrame, outputs: DataFrame) -> DataFrame:
-    joined = runs.join(outputs.select("run_id", excerpt()).distinct(), "run_id", "left")
+    joined = runs.join(outputs.select("run_id", excerpt()).dropDuplicates(["run_id"]), "run_id", "left")
     if_failed = F.when(F.col("outcome") == FAILED, F.col("excerpt")).alias("excerpt")
     return joined.select(*MAPPING_ENTRY, "run_id", "job_id", "outcome", "cluster_id", if_failed)
 
@@ -95,19 +95,20 @@ def _with_excerpts(runs: DataFrame, outputs: DataFrame) -> DataFrame:
 def jobs_to_resume(entries: DataFrame, runs: DataFrame) -> DataFrame:
     """What is left of each started hand-over: its entries that have neither succeeded nor a run still open.
 
-    The runner gives up at the first bad run, and starting the file again would repeat all jobs before it.
-    ``runs`` is the result of ``launch_outcomes``.
+    The runner gives up at the first bad run, and starting the file again would repeat all jobs before it. It
+    takes the jobs by ``place``, so the lowest one left is the next. ``entries`` is the result of
+    ``placed_entries``, and ``runs`` that of ``launch_outcomes``.
     """
     attempts = runs.groupBy(*MAPPING_ENTRY).agg(
         F.count("*").alias("n_attempts"),
-        F.bool_or(F.col("outcome") == SUCCESS).alias("succeeded"),
-        F.max_by("outcome", F.struct(*LAUNCH_ORDER)).alias("outcome"),
+        F.bool_and(is_bad()).alias("all_bad"),
+        F.max_by("outcome", F.struct(*LAUNCH_ORDER)).alias("last_outcome"),
     )
     handed = entries.withColumnRenamed("file_name", "mapping_file").where(F.col("job_id").isNotNull())
     started = skewed_join(handed, runs.select("mapping_file").distinct(), "mapping_file", "left_semi")
-    tried = started.join(attempts, MAPPING_ENTRY, "left").fillna({"n_attempts": 0, "outcome": NOT_LAUNCHED})
-    left = tried.where((F.col("n_attempts") == 0) | (is_bad() & ~F.col("succeeded")))
-    return left.select(*MAPPING_ENTRY, "job_id", "n_attempts", F.col("outcome").alias("last_outcome"))
+    untried = {"n_attempts": 0, "all_bad": True, "last_outcome": NOT_LAUNCHED}
+    left = started.join(attempts, MAPPING_ENTRY, "left").fillna(untried).where("all_bad")
+    return left.select(*MAPPING_ENTRY, "job_id", "n_attempts", "last_outcome", "place")
 
 
 def release_report(

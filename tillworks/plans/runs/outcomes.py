@@ -23,6 +23,9 @@ DEFAULT_LOG_BASE = "dbfs:/cluster-logs"
 
 # The fields of a cluster's log settings that may name its log folder, in order of preference.
 LOG_BASE_FIELDS = ("dbfs.destination", "dbfs.path", "s3.destination", "s3.path", "volumes.destination", "volumes.path")
+
+# Where a cluster keeps its two logs, below its own folder.
+LOG_FOLDER = "driver"
 LOG_STREAMS = ("stdout", "stderr")
 
 
@@ -80,13 +83,18 @@ def run_outcomes(polls: DataFrame, as_of: datetime | None = None, timeout_s: flo
     result, else FAILED. Without one it is TIMEOUT once ``as_of`` is past the deadline, else ACTIVE.
     ``as_of`` is a timestamp without zone, after which polls are ignored; the default is the newest poll.
     """
+    decided = decided_runs(polls, as_of, timeout_s)
+    return decided.select("run_id", "outcome", "start_ts", "end_ts", "result_state", "cluster_id")
+
+
+def decided_runs(polls: DataFrame, as_of: datetime | None = None, timeout_s: float = DEFAULT_TIMEOUT_S) -> DataFrame:
+    """Like ``run_outcomes``, but with the ``summary_columns`` too."""
     if as_of is None:
         clock = polls.agg(F.max("ts")).scalar()
     else:
         clock = instant(as_of)
         polls = polls.where(F.col("ts") <= clock)
-    decided = decide(polls.groupBy("run_id").agg(*summary_columns()), clock, timeout_s)
-    return decided.select("run_id", "outcome", "start_ts", "end_ts", "result_state", "cluster_id")
+    return decide(polls.groupBy("run_id").agg(*summary_columns()), clock, timeout_s)
 
 
 def failed_runs(polls: DataFrame, timeout_s: float = DEFAULT_TIMEOUT_S) -> DataFrame:
@@ -104,12 +112,17 @@ def launch_outcomes(launches: DataFrame, polls: DataFrame, timeout_s: float = DE
     return joined.withColumns({"outcome": F.coalesce("outcome", F.lit(UNPOLLED)), "duration_s": duration})
 
 
-def resolve_log_paths(polls: DataFrame, default_base: str = DEFAULT_LOG_BASE) -> DataFrame:
-    """The stdout and stderr paths of each run, from its first poll that names a cluster."""
+def run_locations(polls: DataFrame, default_base: str = DEFAULT_LOG_BASE) -> DataFrame:
+    """(run_id, logs_base, cluster_id) from each run's first poll that names a cluster."""
     configured = [f"cluster_spec.new_cluster.cluster_log_conf.{field}" for field in LOG_BASE_FIELDS]
     base = F.coalesce(first_non_empty(*configured), F.lit(default_base)).alias("base")
     placings = polls.where(has_cluster()).groupBy("run_id")
     placed = placings.agg(F.min(F.struct("ts", "seq", "cluster_instance.cluster_id", base)).alias("placing"))
-    streams = placed.withColumn("stream", F.explode(F.lit(list(LOG_STREAMS))))
-    path = F.concat_ws("/", F.rtrim("placing.base", F.lit("/")), "placing.cluster_id", F.lit("driver"), "stream")
-    return streams.select("run_id", "stream", "placing.cluster_id", path.alias("log_path"))
+    return placed.select("run_id", F.rtrim("placing.base", F.lit("/")).alias("logs_base"), "placing.cluster_id")
+
+
+def resolve_log_paths(polls: DataFrame, default_base: str = DEFAULT_LOG_BASE) -> DataFrame:
+    """The stdout and stderr paths at each run's location."""
+    streams = run_locations(polls, default_base).withColumn("stream", F.explode(F.lit(list(LOG_STREAMS))))
+    path = F.concat_ws("/", "logs_base", "cluster_id", F.lit(LOG_FOLDER), "stream")
+    return streams.select("run_id", "stream", "cluster_id", path.alias("log_path"))

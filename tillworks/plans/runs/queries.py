@@ -8,7 +8,7 @@ from tillworks.plans.catalog.specs import winning_specs
 from tillworks.plans.runs import capacity, diagnosis, monitor, outcomes, reliability
 from tillworks.scratch import output_dir
 from tillworks.sources import filesystem
-from tillworks.sources.documents import mapping_scan
+from tillworks.sources.documents import parse_mappings, placed_entries
 from tillworks.sources.folders import read_packed
 from tillworks.sources.tables import read_table, read_tables, table_path
 
@@ -49,7 +49,8 @@ def monitor_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def jobs_to_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs of each started hand-over that still have to run, so that a retry can skip the others."""
-    return monitor.jobs_to_resume(mapping_scan(spark, table_path(data_dir, "mapping_files")), _runs(spark, data_dir))
+    entries = placed_entries(parse_mappings(read_packed(spark, data_dir, "mapping_files")))
+    return monitor.jobs_to_resume(entries, _runs(spark, data_dir))
 
 
 def deploy_then_monitor(
@@ -120,7 +121,7 @@ def task_timeout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each cluster was busy and idle, and how many runs it carried at once."""
-    return capacity.cluster_usage(run_outcomes(spark, data_dir))
+    return capacity.cluster_usage(outcomes.decided_runs(_polls(spark, data_dir)))
 
 
 def shared_cluster_groups(spark: SparkSession, data_dir: str) -> DataFrame:

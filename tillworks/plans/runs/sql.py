@@ -70,11 +70,13 @@ WHERE NOT EXISTS (FROM run_launches l WHERE l.mapping_file = m.file_name AND l.n
 
 JOBS_TO_RESUME = f"""
 SELECT file_name AS mapping_file, m.name, m.job_id, count(run_id) AS n_attempts,
-       coalesce(last(outcome ORDER BY launched_ts, run_id), 'NOT_LAUNCHED') AS last_outcome
-FROM ({MAPPING_ENTRIES}) m LEFT JOIN ({LAUNCH_OUTCOMES}) l ON l.mapping_file = m.file_name AND l.name = m.name
+       coalesce(last(outcome ORDER BY launched_ts, run_id), 'NOT_LAUNCHED') AS last_outcome,
+       list_position(json_keys(any_value(body)), m.name)::BIGINT AS place
+FROM ({MAPPING_ENTRIES}) m JOIN mapping_files USING (file_name)
+LEFT JOIN ({LAUNCH_OUTCOMES}) l ON l.mapping_file = m.file_name AND l.name = m.name
 WHERE m.job_id IS NOT NULL AND file_name IN (SELECT mapping_file FROM run_launches)
 GROUP BY file_name, m.name, m.job_id
-HAVING count(*) FILTER (outcome = 'SUCCESS') = 0 AND last_outcome IN ('FAILED', 'TIMEOUT', 'NOT_LAUNCHED')
+HAVING count(*) FILTER (outcome IN ('SUCCESS', 'ACTIVE', 'UNPOLLED')) = 0
 """
 
 RELEASE_REPORT = f"""
@@ -169,15 +171,22 @@ LEFT JOIN (SELECT job_id, max(duration_s) AS longest_s FROM ({LAUNCH_OUTCOMES})
 """
 
 CLUSTER_USAGE = f"""
-WITH lives AS (
-    SELECT cluster_id, epoch_us(start_ts) AS start, epoch_us(end_ts) AS stop,
-           max(epoch_us(end_ts)) OVER (
-               PARTITION BY cluster_id ORDER BY start_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
-    FROM ({_RUNS}) WHERE cluster_id IS NOT NULL AND start_ts < end_ts)
-SELECT cluster_id, count(*) AS n_runs,
-       max((SELECT count(*) FROM lives b
-            WHERE b.cluster_id = a.cluster_id AND b.start <= a.start AND a.start < b.stop)) AS peak_runs,
-       sum(greatest(stop - greatest(start, busy_until), 0)) / 1e6 AS busy_s,
-       sum(greatest(start - busy_until, 0)) / 1e6 AS idle_s
-FROM lives a GROUP BY cluster_id
+WITH runs AS (
+    SELECT cluster_id, epoch_us(start_ts) AS start, epoch_us(coalesce(end_ts, last_ts)) AS stop
+    FROM ({_RUNS}) JOIN (SELECT run_id, max(ts) AS last_ts FROM run_polls GROUP BY run_id) USING (run_id)
+    WHERE cluster_id IS NOT NULL),
+lives AS (
+    SELECT *, max(stop) OVER (
+               PARTITION BY cluster_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+    FROM runs WHERE start < stop),
+loads AS (
+    SELECT cluster_id,
+           max((SELECT count(*) FROM lives b
+                WHERE b.cluster_id = a.cluster_id AND b.start <= a.start AND a.start < b.stop)) AS peak_runs,
+           sum(greatest(stop - greatest(start, busy_until), 0)) / 1e6 AS busy_s,
+           sum(greatest(start - busy_until, 0)) / 1e6 AS idle_s
+    FROM lives a GROUP BY cluster_id)
+SELECT cluster_id, n_runs, coalesce(peak_runs, 1) AS peak_runs, coalesce(busy_s, 0) AS busy_s,
+       coalesce(idle_s, 0) AS idle_s
+FROM (SELECT cluster_id, count(*) AS n_runs FROM runs GROUP BY cluster_id) LEFT JOIN loads USING (cluster_id)
 """

@@ -1,8 +1,11 @@
 """Check delivered files and load them into typed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.json_values import json_type
 from tillworks.scratch import in_parallel, materialize
 from tillworks.sources import deliveries, filesystem
 from tillworks.sources.sinks import table_sink
@@ -77,3 +80,26 @@ def check_deliveries(customer_files: DataFrame, sales_files: DataFrame) -> DataF
 
     customers = verdicts("clientes", deliveries.csv_records(customer_files))
     return customers.unionByName(verdicts("ventas", deliveries.json_records(sales_files)))
+
+
+def schema_drift(files: DataFrame, schema: Mapping[str, str] = deliveries.SALE_FIELDS) -> DataFrame:
+    """One row per field and JSON type in the objects of JSON array files, with how often and where it occurs.
+
+    A single stray field or type changes the columns of a report with an inferred schema. The ``status`` is
+    expected, mistyped, or extra for a field that ``schema`` lacks.
+    """
+    fields = F.try_variant_get("element", "$", "map<string,variant>")
+    values = deliveries.split_json_files(files).select("file_name", F.explode(fields).alias("field", "value"))
+    tallies = values.groupBy("field", json_type("value").alias("json_type")).agg(
+        F.count("*").alias("n_values"),
+        F.count_distinct("file_name").alias("n_files"),
+        F.min("file_name").alias("first_file"),
+        F.max("file_name").alias("last_file"),
+    )
+
+    def verdict(kind: str) -> Column:
+        return F.when(F.col("json_type").isin("null", *deliveries.JSON_TYPES[kind]), "expected").otherwise("mistyped")
+
+    declared = [F.when(F.col("field") == name, verdict(kind)) for name, kind in schema.items()]
+    status = F.coalesce(*declared, F.lit("extra")).alias("status")
+    return tallies.select("field", "json_type", status, "n_values", "n_files", "first_file", "last_file")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.amounts import discount, reaches
-from tillworks.operators.joins import inner_join
+from tillworks.operators.joins import inner_join, join_multiplicity
 from tillworks.operators.selection import run_counts, threshold_filter
 from tillworks.plans.sales import audits, customers, editions, estimates, loads, maintenance, report, summaries
 from tillworks.plans.sales.report import ReportFolders
@@ -113,7 +113,10 @@ def sales_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_and_kept_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the join gives, and how many of them reach the threshold."""
-    return run_counts(sales_with_customers(spark, data_dir), reaches("monto"))
+    sales, buyers = _sales_and_customers(spark, data_dir)
+    per_buyer = sales.groupBy("cliente_id", reaches("monto").alias("is_kept")).count()
+    weighed = join_multiplicity(per_buyer, buyers, "cliente_id", "id")
+    return run_counts(weighed, weighed["is_kept"], weighed["count"] * weighed["n_matches"])
 
 
 def sales_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,6 +148,11 @@ def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.check_deliveries(*[read_packed(spark, data_dir, name) for name in ("clientes_files", "ventas_files")])
 
 
+def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type in the delivered sales, and the first and last file that has it."""
+    return loads.schema_drift(read_packed(spark, data_dir, "ventas_files"))
+
+
 def customers_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge delivered customer files into the stored customers by id."""
     loaded, files = read_table(spark, data_dir, "clientes"), read_packed(spark, data_dir, "clientes_files")

@@ -93,14 +93,18 @@ def publish_report(
     check_output_name(params.report_name)
     require_columns(sales, "monto")
     report = sales_report(sales, customers, params)
-    shown = report.drop(*one_file_by)
 
-    def write_report() -> None:
-        csv_report_sink(report, folders.reports, params.report_name, one_file_by, bool(one_file_by), shown.columns)
+    def write_report() -> DataFrame:
+        rows = materialize(report)
+        shown = rows.drop(*one_file_by)
+        csv_report_sink(rows, folders.reports, params.report_name, one_file_by, bool(one_file_by), shown.columns)
+        return as_written(shown)
 
-    _, counts = in_parallel(sales.sparkSession, write_report, lambda: report_counts(sales, customers, params.threshold))
+    written, counts = in_parallel(
+        sales.sparkSession, write_report, lambda: report_counts(sales, customers, params.threshold)
+    )
     run_log_sink(counts, folders.logs)
-    return as_written(shown)
+    return written
 
 
 def report_from_files(
@@ -126,12 +130,17 @@ def report_from_files(
     )
     bad_customers = deliveries.quarantined(customers).select(F.lit("clientes").alias("kind"), "*")
     bad_sales = deliveries.quarantined(sales).select(F.lit("ventas").alias("kind"), "*")
-    table_sink(bad_customers.unionByName(bad_sales), folders.quarantine)
 
     place = [F.struct("file_name", "pos").alias("_place")] if single_file else []
     good_sales = deliveries.good_records(sales).select("record.*", *place)
     good_customers = deliveries.good_records(customers).select("record.*", *place)
-    return publish_report(good_sales, good_customers, params, folders, ["_place_x", "_place_y"] if single_file else [])
+    one_file_by = ["_place_x", "_place_y"] if single_file else []
+    written, _ = in_parallel(
+        spark,
+        lambda: publish_report(good_sales, good_customers, params, folders, one_file_by),
+        lambda: table_sink(bad_customers.unionByName(bad_sales), folders.quarantine),
+    )
+    return written
 
 
 def _customer_records(files: DataFrame, infer_schema: bool) -> DataFrame:

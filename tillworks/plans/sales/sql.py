@@ -143,7 +143,8 @@ GROUP BY CUBE (producto, age_band) HAVING count(*) > 0
 TOP_CUSTOMERS_PER_PRODUCT = f"""
 SELECT producto, row_number() OVER (PARTITION BY producto ORDER BY total_monto DESC, id) AS place,
        id, nombre, n_sales, total_monto
-FROM (SELECT producto, id, nombre, count(*) AS n_sales, round(sum(monto::DECIMAL(30, 7)), 2)::DOUBLE AS total_monto
+FROM (SELECT producto, id, nombre, count(*) AS n_sales,
+             round(sum(monto::VARCHAR::DECIMAL(38, 18)), 2)::DOUBLE AS total_monto
       FROM ventas JOIN {_CURRENT_CUSTOMERS} ON cliente_id = id
       WHERE producto IS NOT NULL AND {_KEPT} GROUP BY producto, id, nombre)
 QUALIFY place <= 10

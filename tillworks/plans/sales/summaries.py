@@ -13,6 +13,8 @@ from tillworks.plans.sales.customers import current_customers
 from tillworks.plans.sales.weights import weighted_count, weighted_sum, with_weights
 
 AGE_BAND_YEARS = 10
+# An amount too large for this type, such as infinity, has no cents as a double either.
+EXACT_AMOUNT = "decimal(38,18)"
 CANDIDATE_THRESHOLDS = (0, 10, 25, 50, 75, 100, 250, 500, 1000)
 
 
@@ -125,8 +127,10 @@ def top_customers_per_product(
     sales: DataFrame, customers: DataFrame, k: int = 10, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """The ``k`` current customers who spent most on each product, in sales that reach the threshold."""
-    # Float noise goes first, so that the order of summing cannot tip a total that ends in half a cent.
-    in_cents = F.round(F.round(F.sum("monto"), 7), 2)
+    # Decimals add up exactly, so the order of summing cannot tip a total that ends in half a cent.
+    exact = F.col("monto").try_cast(EXACT_AMOUNT)
+    exact_total = F.when(F.count(exact) == F.count("*"), F.round(F.try_sum(exact), 2).cast("double"))
+    in_cents = F.coalesce(exact_total, F.sum("monto"))
     totals = (
         threshold_filter(sales, "monto", threshold)
         .where(F.col("producto").isNotNull())

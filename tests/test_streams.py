@@ -6,14 +6,16 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests import hostile, plain
-from tests.helpers import Stopped, assert_same_rows, run_sql, stop_before, stored_rows, write_files
+from tests.helpers import Stopped, assert_same_rows, frame, plan_of, run_sql, stop_before, stored_rows, write_files
 from tillworks import cli
 from tillworks.plans.sales import sql as sales_sql
+from tillworks.sources.documents import mapping_scan
 from tillworks.sources.folders import stream_folder
-from tillworks.sources.tables import read_table, stream_table, table_path
-from tillworks.streaming import sql
+from tillworks.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from tillworks.streaming import queries, sql
 from tillworks.streaming.catalog import CatalogStream, DeployStream
-from tillworks.streaming.logs import LogFollower, RolledLogs, tail_logs
+from tillworks.streaming.log_files import FileFollower, RolledLogs, follow_run_logs, tail_logs
+from tillworks.streaming.logs import LogFollower
 from tillworks.streaming.runs import FailureAlerts, OutcomeStream, StatusBoard
 from tillworks.streaming.sales import DailyCountsStream, DedupStream, ReportStream
 
@@ -90,6 +92,48 @@ def test_chunks_within_the_settling_time_deliver_each_line_once(spark, shop_dir,
     for _ in range(2):
         follower.catch_up(stream_of(spark, tmp_path, "log_chunks"))
     assert_same_rows(follower.lines.history().drop("version"), [line[:4] for line in plain.log_lines(chunks)])
+    assert "Exchange" not in plan_of(follower.read())
+
+
+def test_a_resumed_query_returns_an_unfinished_line_but_stores_it_once(spark, tmp_path):
+    for seq, (data, lines) in enumerate([(b"one\ntw", ["one", "tw"]), (b"o\nend", ["one", "two", "end"])]):
+        hostile.write_part([("c", "stdout", seq, NOON, base64.b64encode(data).decode())], tmp_path, "log_chunks", seq)
+        result = queries.follow_logs(spark, tmp_path, tmp_path / "store", drain=seq == 1)
+        assert_same_rows(result.select("line_no", "line"), enumerate(lines, 1))
+    follower = LogFollower(spark, tmp_path / "store")
+    assert_same_rows(follower.lines.history().select("line_no", "line"), enumerate(lines, 1))
+    assert follower.corrections.last_version() == -1
+
+
+def test_resumed_queries_store_one_outcome_and_one_alert_for_a_late_ending(spark, tmp_path):
+    def poll(run, minutes, stage):
+        return run, minutes, NOON + timedelta(minutes=minutes), {"life_cycle_state": stage, "result_state": "FAILED"}
+
+    def resume(**options):
+        outcomes = queries.run_outcomes_stream(spark, tmp_path, tmp_path / "outcomes", **options)
+        alerts = queries.failure_alerts_stream(spark, tmp_path, tmp_path / "alerts", **options)
+        return dict(outcomes.select("run_id", "outcome").collect()), dict(alerts.select("run_id", "excerpt").collect())
+
+    hostile.write_part([], tmp_path, "run_launches", 0)
+    early = [poll(1, 0, "RUNNING"), poll(2, 0, "TERMINATED"), poll(3, 130, "RUNNING")]
+    hostile.write_part(early, tmp_path, "run_polls", 0)
+    assert resume() == ({1: "TIMEOUT", 2: "FAILED"}, {2: None})
+    hostile.write_part([poll(1, 110, "TERMINATED")], tmp_path, "run_polls", 1)
+    hostile.write_part([(2, "{}")], tmp_path, "run_outputs", 0)
+    assert resume(drain=True) == ({1: "FAILED", 2: "FAILED"}, {1: None, 2: "{}"})
+    for store in ("outcomes", "alerts"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{store}/announced/*").select("run_id"), [(1,), (2,)])
+
+
+def test_continuous_deployment_sees_the_files_that_spark_skips(spark, tmp_path):
+    job = DeployStream(frame(spark, [], SCHEMAS["listing_pages"]), tmp_path / "store")
+    for bodies in ({"_base.json": '{"name": "a"}', "empty.json": ""}, {"b.json": '{"name": "b"}'}):
+        folder = write_files(tmp_path / "specs", bodies)
+        deployed = job.catch_up(stream_folder(spark, folder, side_pack=str(tmp_path / "side.parquet")))
+    assert_same_rows(deployed.select("name", "n_files"), [("a", 1), ("b", 1)])
+    assert_same_rows(job.quarantine.read(), [("empty.json", "corrupt", "")])
+    mapping = mapping_scan(spark, str(tmp_path / "store/mapping"))
+    assert_same_rows(mapping.drop("file_name"), deployed.select("name", "job_id"))
 
 
 def test_a_running_follower_holds_back_an_unfinished_line(spark, tmp_path):
@@ -119,7 +163,7 @@ def test_a_release_does_not_read_batches_that_are_done(spark, tmp_path):
 
 
 def test_the_tail_command_drains_the_logs_when_its_time_is_up(spark, hostile_dir, tmp_path):
-    assert cli.main(["tail", f"--data={hostile_dir}", f"--out={tmp_path}", "--seconds=1"]) == 0
+    assert cli.main(["tail", f"--data={hostile_dir}", f"--out={tmp_path}", "--seconds=1", "--drain"]) == 0
     expected = [line[:4] for line in plain.log_lines(stored_rows(hostile_dir, "log_chunks"))]
     assert_same_rows(LogFollower(spark, tmp_path).read(), expected)
 
@@ -145,7 +189,28 @@ def test_rolled_files_are_read_once_and_may_appear_later(spark, tmp_path):
         return RolledLogs(spark, tmp_path / "store").catch_up(tail_logs(spark, str(tmp_path / "logs")))
 
     assert restart().isEmpty()
-    write_files(tmp_path / "logs", {"stdout.1": "a\na\n"})
+    write_files(tmp_path / "logs/c1/driver", {"stdout": "a\na\r\n", "notes.txt": "not a log"})
     restart()
-    write_files(tmp_path / "logs", {"stdout.2": "\nñ"})
-    assert_same_rows(restart(), [("stdout.1", "a"), ("stdout.1", "a"), ("stdout.2", ""), ("stdout.2", "ñ")])
+    write_files(tmp_path / "logs/c 2/driver", {"stderr.1": "\n10%\r20%\rñ"})
+    expected = [("c1", "stdout", "a")] * 2 + [("c 2", "stderr", ""), ("c 2", "stderr", "10%\r20%\rñ")]
+    assert_same_rows(restart(), expected)
+
+
+def test_logs_are_followed_at_the_locations_that_polls_name(spark, tmp_path):
+    elsewhere = {"new_cluster": {"cluster_log_conf": {"volumes": {"path": "/other//"}}}}
+    poll = {"seq": 0, "ts": NOON, "cluster_instance": {"cluster_id": "c1"}}
+    rows = [poll | {"run_id": 1}, poll | {"run_id": 2}, poll | {"run_id": 3, "cluster_spec": elsewhere}]
+
+    def resume(files, **options):
+        for name, content in files.items():
+            (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "logs" / name).write_bytes(content)
+        polls = frame(spark, rows, SCHEMAS["run_polls"])
+        return follow_run_logs(polls, tmp_path / "logs", tmp_path / "store", "usual", **options).drop("cluster_id")
+
+    assert resume({}).isEmpty()
+    first = resume({"usual%2F/c1/driver/stdout": b"1\r2\r\na\xc3", "usual%2F/unnamed/driver/stdout": b"x\n"})
+    assert_same_rows(first, [("usual", "stdout", 1, "1\r2"), ("usual", "stdout", 2, "a\ufffd")])
+    last = resume({"usual%2F/c1/driver/stdout.1": b"\xb1o\n", "%2Fother%2F/c1/driver/stderr": b"end"}, drain=True)
+    assert_same_rows(last, [("usual", "stdout", 1, "1\r2"), ("usual", "stdout", 2, "año"), ("/other", "stderr", 1, "end")])
+    assert FileFollower(spark, tmp_path / "store").corrections.last_version() == -1

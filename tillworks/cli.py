@@ -20,14 +20,15 @@ from tillworks.plans.sales import report
 from tillworks.session import build_session
 from tillworks.sources import filesystem
 from tillworks.sources.sinks import table_sink
-from tillworks.sources.tables import read_table, read_tables, stream_table
+from tillworks.sources.tables import read_table, read_tables, read_whole_table, stream_table
 from tillworks.streaming import queries as stream_queries
-from tillworks.streaming.jobs import DEFAULT_INTERVAL
+from tillworks.streaming.jobs import DEFAULT_INTERVAL, DEFAULT_SETTLE
 from tillworks.streaming.logs import LogFollower
 
 log = logging.getLogger("tillworks")
 
 EXIT_BAD_INPUT = 2
+DRAIN_HELP = "for the last run of a stream: also write the rows that have not settled"
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -58,7 +59,7 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> None:
 def _list(spark: SparkSession, args: argparse.Namespace) -> None:
     """Preview the job listing and select jobs by name."""
     selection = listing.list_and_select(
-        read_table(spark, args.data, "listing_pages"),
+        read_whole_table(spark, args.data, "listing_pages"),
         args.out,
         Selectors(args.name, args.contains, args.regex, args.in_list, not args.match_case),
         spec_dir=args.specs,
@@ -86,7 +87,7 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow the log chunks into the line table OUT/lines, and drain the logs when the time is up."""
+    """Follow the log chunks into the line table OUT/lines. A later call with the same OUT resumes."""
     follower = LogFollower(spark, args.out, timedelta(seconds=args.settle))
     chunks = stream_table(spark, args.data, "log_chunks", stream_queries.FILES_PER_BATCH)
     running = follower.follow(chunks, interval=args.interval)
@@ -94,13 +95,14 @@ def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
         running.awaitTermination(args.seconds)
     finally:
         running.stop()
-    log.info("The logs have %d lines", follower.catch_up(chunks).count())
+    log.info("The logs have %d lines", follower.resume(chunks, drain=args.drain).count())
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any named query, store its rows in OUT/result and show the first of them."""
     query = named_queries()[args.name]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(query).parameters else {}
+    offered = {"out_dir": args.out, "drain": args.drain}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     table_sink(query(spark, args.data, **options), filesystem.join(args.out, "result")).show()
 
 
@@ -157,12 +159,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(_tail)
     sub.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between looks for new chunks")
-    sub.add_argument("--settle", type=float, default=0, help="seconds to wait for late chunks before writing a line")
+    sub.add_argument("--settle", type=float, default=DEFAULT_SETTLE.total_seconds(), help="seconds a chunk may lag")
+    sub.add_argument("--drain", action="store_true", help=DRAIN_HELP)
     sub.add_argument("--seconds", type=int, help="how long to follow (default: until stopped)")
 
     purposes = "\n".join(f"{name}: {query.__doc__}" for name, query in named_queries().items())
     sub = command(_query, epilog=purposes, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub.add_argument("name", choices=named_queries(), metavar="NAME")
+    sub.add_argument("--drain", action="store_true", help=DRAIN_HELP)
     return parser
 
 

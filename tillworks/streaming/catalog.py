@@ -37,7 +37,8 @@ class CatalogStream(StreamJob):
 class DeployStream(StreamJob):
     """Deploys each spec file as it lands. A name keeps its first id, and its greatest file name wins.
 
-    Corrupt and nameless files go to the table ``quarantine``, and the folder ``mapping`` follows every batch.
+    Corrupt and nameless files go to the table ``quarantine``. Each batch adds the ids of its names to the folder
+    ``mapping`` as one finished file. The listing is reduced once per start, and a batch only probes the result.
     """
 
     def __init__(self, pages: DataFrame, store_dir: str):
@@ -48,18 +49,31 @@ class DeployStream(StreamJob):
         self.quarantine = self.table("quarantine", "file_name string, status string, document string")
 
     def transform(self, files: DataFrame) -> DataFrame:
-        """Check each file and find its name."""
+        """Store what the listing says now. Then check each file and find its name."""
+        self.listed, self.listed_ids = in_parallel(
+            self.spark,
+            lambda: materialize(catalog(self.pages).toDF("name", "listed_job_id")),
+            lambda: materialize(listed_ids(self.pages).distinct()),
+        )
         return classify_documents(files)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Quarantine the unusable files, upsert the others and rewrite the mapping."""
+        """Quarantine the unusable files, upsert the others and extend the mapping."""
         documents = materialize(batch)
         in_parallel(
             self.spark,
             lambda: self.quarantine.append(unusable_specs(documents), batch_id),
             lambda: self.deployed.upsert(self._merged(valid_specs(documents), batch_id - 1), batch_id),
         )
-        json_sink(self.deployed.read(), filesystem.join(self.store_dir, "mapping"), MAPPING)
+        self._publish_ids(batch_id)
+
+    def _publish_ids(self, batch_id: int) -> None:
+        folder, file_name = filesystem.join(self.store_dir, "mapping"), f"{batch_id:010d}.json"
+        if not filesystem.exists(self.spark, filesystem.join(folder, file_name)):
+            draft = filesystem.OwnPath(self.spark, self.store_dir, "draft")
+            json_sink(self.deployed.written_in(batch_id), filesystem.join(draft.path, file_name), MAPPING)
+            draft.publish(file_name, folder)
+            draft.remove()
 
     def _merged(self, specs: DataFrame, as_of: int) -> DataFrame:
         """The new rows of the names in ``specs``."""
@@ -71,9 +85,9 @@ class DeployStream(StreamJob):
             F.max_by("spec", "file_name").alias("spec"),
             F.sum("n_files").alias("n_files"),
         )
-        listed = winners.join(catalog(self.pages).toDF("name", "listed_job_id"), "name", "left")
+        listed = winners.join(self.listed.join(specs.select("name").distinct(), "name", "left_semi"), "name", "left")
         jobs = materialize(listed.withColumn("job_id", F.coalesce("job_id", "listed_job_id")))
-        taken = listed_ids(self.pages).union(self.deployed.history(as_of).select("job_id"))
+        taken = self.listed_ids.union(self.deployed.history(as_of).select("job_id"))
         is_new = F.col("job_id").isNull()
         return jobs.where(~is_new).unionByName(assign_ids(jobs.where(is_new), "name", "job_id", taken))
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, stored tables, and two ways to run."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -13,12 +14,10 @@ from tillworks.functions.columns import Names
 from tillworks.scratch import scratch_scope
 from tillworks.session import default_settings
 from tillworks.sources import filesystem
-from tillworks.sources.tables import literal_rows
 from tillworks.sources.versioned import VersionedTable
 
 DEFAULT_INTERVAL = "10 seconds"
 DEFAULT_SETTLE = timedelta(days=3)
-RELEASE_SCHEMA = "last_batch bigint, first_open bigint, clock timestamp_ntz, horizon timestamp_ntz, is_drain boolean"
 
 # State lies on disk, not on the heap. Counting its rows for the metrics would cost one more read per write.
 STATE_SETTINGS = {
@@ -116,12 +115,20 @@ class SettlingJob(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str, settle: timedelta = DEFAULT_SETTLE):
         super().__init__(spark, store_dir)
         self.settle = settle
-        self.releases = self.table("releases", RELEASE_SCHEMA)
+        self._releases_dir = filesystem.join(self.store_dir, "releases")
 
     @abstractmethod
     def write_release(self, release: Release, before: Release | None) -> None:
         """Write what became due since ``before`` under the release's version, unless that is done already."""
 
+    @abstractmethod
+    def read_after(self, release: Release, before: Release | None) -> DataFrame:
+        """What ``read`` would return after that release, without writing it."""
+
+    def arranged(self, batch: DataFrame) -> DataFrame:
+        """A batch as it is to be stored among the arrivals."""
+        return batch
+
     def pending(self, release: Release, before: Release | None) -> DataFrame:
         """The arrivals in the batches that are new or were left open, so that a release need not read all."""
         return self.arrivals.history(as_of=release.last_batch, since=before.first_open if before else 0)
@@ -138,18 +145,28 @@ class SettlingJob(StreamJob):
             self._release(drain)
         return self.read()
 
+    def resume(self, *streams: DataFrame, drain: bool = False) -> DataFrame:
+        """Catch up, and return the result as it will be if nothing more arrives.
+
+        Without ``drain``, rows that have not settled are added to the result but not written, since a late row may
+        still change them.
+        """
+        written = self.catch_up(*streams, drain=drain)
+        before, _ = self._last_two_releases()
+        return written if drain or not before else self.read_after(self._next_release(before, drain=True), before)
+
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.arrivals.append(batch, batch_id):
+        if not self.arrivals.append(self.arranged(batch), batch_id):
             run_through(batch)
 
     def _release(self, drain: bool) -> None:
         """A release is recorded before it is written, so that one cut short is completed with the same bounds."""
-        version = self.releases.last_version()
-        before = self._recorded(version)
+        before, earlier = self._last_two_releases()
         if before:
-            self.write_release(before, self._recorded(version - 1))
+            self.write_release(before, earlier)
         if release := self._next_release(before, drain):
-            self.releases.replace(literal_rows(self.spark, [release[1:]], RELEASE_SCHEMA), release.version)
+            record = json.dumps(release._asdict(), default=datetime.isoformat)
+            filesystem.write_text(self.spark, filesystem.join(self._releases_dir, f"{release.version:010d}"), record)
             self.write_release(release, before)
 
     def _next_release(self, before: Release | None, drain: bool) -> Release | None:
@@ -167,5 +184,14 @@ class SettlingJob(StreamJob):
         version = before.version + 1 if before else 0
         return Release(version, self.arrivals.last_version(), first_open, clock, horizon, drain)
 
-    def _recorded(self, version: int) -> Release | None:
-        return Release(version, *self.releases.written_in(version).first()) if version >= 0 else None
+    def _last_two_releases(self) -> tuple[Release | None, Release | None]:
+        """The newest first. A record that a stop cut short was never acted on, and does not count."""
+        names = filesystem.names_from_last(self.spark, self._releases_dir)
+        texts = (filesystem.read_text(self.spark, filesystem.join(self._releases_dir, name)) for name in names)
+        releases = (_parsed_release(text) for text in texts if text.endswith("}"))
+        return next(releases, None), next(releases, None)
+
+
+def _parsed_release(text: str) -> Release:
+    fields = json.loads(text)
+    return Release(**fields | {name: datetime.fromisoformat(fields[name]) for name in ("clock", "horizon")})

@@ -1,48 +1,26 @@
-"""Follow logs as they grow: from rolled files, or from chunks that come late, twice and out of order."""
+"""Follow logs as they grow, from chunks that come late, twice and out of order."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.binary import count_line_feeds, utf8_text
+from tillworks.functions.binary import count_line_feeds
 from tillworks.functions.times import instant
 from tillworks.operators.joins import skewed_join
+from tillworks.operators.keyed import overlaid
 from tillworks.plans.logs.chunks import LOG, decoded, in_log_order
 from tillworks.plans.logs.lines import block_lines, line_blocks
 from tillworks.scratch import materialize
-from tillworks.sources.folders import scanned_file_name
-from tillworks.sources.tables import awaited
-from tillworks.streaming.jobs import DEFAULT_SETTLE, Release, SettlingJob, StreamJob
+from tillworks.streaming.jobs import DEFAULT_SETTLE, Release, SettlingJob
 
 LOG_SCHEMA = "cluster_id string, stream string"
+CHUNK_SCHEMA = f"{LOG_SCHEMA}, seq bigint, ts timestamp_ntz, bytes binary, bucket int"
+LINE_SCHEMA = f"{LOG_SCHEMA}, line_no bigint, line string"
+LINE_KEY = [*LOG, "line_no"]
 # A cursor is owed while its unfinished line, in ``bytes``, has not been delivered by a drain.
-CURSOR_SCHEMA = f"{LOG_SCHEMA}, seq bigint, n_feeds bigint, bytes binary, is_owed boolean"
-
-
-def tail_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of (file_name, line) over a folder of rolled log files, which need not exist yet.
-
-    Each file is read once, so a file must be complete when it appears.
-    """
-    lines = spark.readStream.text(awaited(folder))
-    return lines.select(scanned_file_name().alias("file_name"), utf8_text("value").alias("line"))
-
-
-class RolledLogs(StreamJob):
-    """Appends the lines of ``tail_logs`` to a table, each once across restarts."""
-
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
-        self.lines = self.table("lines", "file_name string, line string")
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the lines of the new files."""
-        self.lines.append(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        """(file_name, line) for every line read so far."""
-        return self.lines.read()
+CURSOR_SCHEMA = f"{LOG_SCHEMA}, seq bigint, n_feeds bigint, bytes binary, is_owed boolean, n_delivered bigint"
+LOG_BUCKETS = 1024
 
 
 class LogFollower(SettlingJob):
@@ -50,54 +28,84 @@ class LogFollower(SettlingJob):
 
     A cursor per log holds its last chunk, its number of whole lines and the unfinished line after them, so
     a release handles only new chunks. A drain also delivers the unfinished lines. If a chunk turns up behind
-    its cursor, that log alone is read again, and its lines are written anew from that chunk on.
+    its cursor, that log alone is read again.
+
+    The table ``lines`` only grows, and has each line number once. A delivered line that changes after all goes
+    to the small table ``corrections``.
     """
 
     time_column = "ts"
 
     def __init__(self, spark: SparkSession, store_dir: str, settle: timedelta = DEFAULT_SETTLE):
         super().__init__(spark, store_dir, settle)
-        self.arrivals = self.table("chunks", f"{LOG_SCHEMA}, seq bigint, ts timestamp_ntz, bytes binary")
-        self.lines = self.table("lines", f"{LOG_SCHEMA}, line_no bigint, line string", [*LOG, "line_no"])
+        self.arrivals = self.table("chunks", CHUNK_SCHEMA)
+        self.lines = self.table("lines", LINE_SCHEMA)
+        self.corrections = self.table("corrections", LINE_SCHEMA, LINE_KEY)
         self.cursors = self.table("cursors", CURSOR_SCHEMA, LOG)
 
     def transform(self, chunks: DataFrame) -> DataFrame:
         """Chunks are decoded once, as they arrive."""
         return decoded(chunks)
 
+    def arranged(self, batch: DataFrame) -> DataFrame:
+        """Sorted by a bucket of their log, so that Parquet's statistics lead to one log's chunks."""
+        return batch.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")
+
     def write_release(self, release: Release, before: Release | None) -> None:
         """Write the lines that became due, and then move the cursors past them."""
         if self.cursors.last_version() >= release.version:
             return
-        settled = _settled(self.pending(release, before), release)
-        blocks = materialize(self._continued(settled, release, before) if before else _blocks(settled))
-
+        blocks = self._due_blocks(release, before)
         is_finished = F.substring("bytes", -1, 1) == F.lit(b"\n")
-        self.lines.append(block_lines(blocks if release.is_drain else blocks.where(is_finished)), release.version)
+        lines = block_lines(blocks if release.is_drain else blocks.where(is_finished), "n_delivered")
+        is_new = F.col("line_no") > F.col("n_delivered")
+        self.lines.append(lines.where(is_new), release.version)
+        if before and not lines.where(~is_new).isEmpty():
+            self.corrections.upsert(lines.where(~is_new), release.version)
+
+        n_feeds, has_rest = F.max(F.col("lines_before") + count_line_feeds("bytes")), F.bool_or(~is_finished)
+        n_written = n_feeds + (has_rest & F.lit(release.is_drain)).cast("int")
         cursors = blocks.groupBy(*LOG).agg(
             F.max("last.seq").alias("seq"),
-            F.max(F.col("lines_before") + count_line_feeds("bytes")).alias("n_feeds"),
+            n_feeds.alias("n_feeds"),
             F.max(F.when(is_finished, F.lit(b"")).otherwise(F.col("bytes"))).alias("bytes"),
-            (F.bool_or(~is_finished) & F.lit(not release.is_drain)).alias("is_owed"),
+            (has_rest & F.lit(not release.is_drain)).alias("is_owed"),
+            F.greatest(F.max("n_delivered"), n_written).alias("n_delivered"),
         )
         self.cursors.upsert(cursors, release.version)
 
-    def _continued(self, settled: DataFrame, release: Release, before: Release) -> DataFrame:
-        """The blocks to write: those after each cursor, and those that a chunk behind a cursor changes."""
+    def read(self) -> DataFrame:
+        """(cluster_id, stream, line_no, line) for every delivered line."""
+        if self.corrections.last_version() < 0:
+            return self.lines.read()
+        return overlaid(self.lines.read(), self.corrections.read(), LINE_KEY)
+
+    def read_after(self, release: Release, before: Release | None) -> DataFrame:
+        """The delivered lines, and those that a drain would deliver."""
+        return overlaid(self.read(), block_lines(self._due_blocks(release, before)), LINE_KEY)
+
+    def _due_blocks(self, release: Release, before: Release | None) -> DataFrame:
+        """The blocks to write, each with the number of its log's lines that were delivered before."""
+        settled = _settled(self.pending(release, before), release)
+        if before is None:
+            return materialize(_blocks(settled)).withColumn("n_delivered", F.lit(0))
         due = materialize(self._due(settled, before))
         firsts = due.groupBy(*LOG).agg(F.min("seq").alias("first_new_seq"))
         cursors = self.cursors.read() if release.is_drain else self.cursors.lookup(firsts)
         has_work = F.col("first_new_seq").isNotNull() | F.col("is_owed")
         cursors = materialize(cursors.join(firsts, list(LOG), "left").where(has_work))
+        blocks, delivered = self._continued(due, cursors, before), cursors.select(*LOG, "n_delivered")
+        return materialize(skewed_join(blocks, delivered, LOG, "left", sample_from=due).fillna({"n_delivered": 0}))
 
+    def _continued(self, due: DataFrame, cursors: DataFrame, before: Release) -> DataFrame:
+        """The blocks after each cursor, and those that a chunk behind a cursor changes."""
         is_overtaken = F.coalesce(F.col("first_new_seq") < F.col("seq"), F.lit(False))
         resume = cursors.where(~is_overtaken).select(*LOG, "seq", "n_feeds", "bytes")
         overtaken = cursors.where(is_overtaken).select(*LOG, "first_new_seq")
         if overtaken.isEmpty():
             return _blocks(due, resume)
-        released = self._released(before)
-        blocks = _blocks(due.unionByName(skewed_join(released, overtaken, LOG, "left_semi")), resume)
-        marked = skewed_join(blocks, overtaken, LOG, "left", sample_from=due.unionByName(released))
+        chunks = due.unionByName(self._released(before, overtaken))
+        marked = skewed_join(_blocks(chunks, resume), overtaken, LOG, "left", sample_from=chunks)
         return marked.where(F.coalesce(F.col("last.seq") >= F.col("first_new_seq"), F.lit(True))).drop("first_new_seq")
 
     def _due(self, settled: DataFrame, before: Release) -> DataFrame:
@@ -106,16 +114,18 @@ class LogFollower(SettlingJob):
         overdue = settled.where(was_ripe & (F.col("version") > before.last_batch))
         if overdue.isEmpty():
             return settled.where(~was_ripe)
-        seen = self._released(before).select(*LOG, "seq").distinct()
+        seen = self._released(before, overdue).select(*LOG, "seq").distinct()
         return settled.where(~was_ripe).unionByName(overdue.distinct().join(seen, seen.columns, "left_anti"))
 
-    def _released(self, release: Release) -> DataFrame:
-        """All chunks up to a release. Only a chunk that breaks the order makes the job look this far back."""
-        return _settled(self.arrivals.history(as_of=release.last_batch), release)
+    def _released(self, release: Release, logs: DataFrame) -> DataFrame:
+        """All chunks of some logs up to a release. Only their buckets are read."""
+        buckets = [bucket for (bucket,) in logs.select(_bucket()).distinct().collect()]
+        history = self.arrivals.history(as_of=release.last_batch).where(F.col("bucket").isin(buckets))
+        return skewed_join(_settled(history, release), materialize(logs.select(*LOG).distinct()), LOG, "left_semi")
 
-    def read(self) -> DataFrame:
-        """(cluster_id, stream, line_no, line) for every delivered line."""
-        return self.lines.read()
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*LOG), F.lit(LOG_BUCKETS)).cast("int")
 
 
 def _settled(chunks: DataFrame, release: Release) -> DataFrame:

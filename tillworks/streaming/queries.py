@@ -1,6 +1,8 @@
 """The streaming jobs over a data folder: each catches up with its tables and returns its result.
 
-Calling one again with the same ``out_dir`` resumes from its checkpoint and reads only new files.
+Calling one again with the same ``out_dir`` resumes from its checkpoint and reads only new files. The three
+jobs that wait for late rows always return their whole result, but write what has not settled only if they ``drain``.
+Set that on the last call. A call without ``out_dir`` cannot be resumed, and so is the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +39,12 @@ def sales_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return DedupStream(spark, output_dir(spark, out_dir)).catch_up(_stream(spark, data_dir, "ventas"))
 
 
-def run_outcomes_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_outcomes_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drain: bool = False
+) -> DataFrame:
     """Announce each run when it has terminated or timed out."""
-    return OutcomeStream(spark, output_dir(spark, out_dir)).catch_up(_stream(spark, data_dir, "run_polls"))
+    job = OutcomeStream(spark, output_dir(spark, out_dir))
+    return job.resume(_stream(spark, data_dir, "run_polls"), drain=drain or out_dir is None)
 
 
 def run_status_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,10 +52,13 @@ def run_status_board_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return StatusBoard(spark, output_dir(spark, out_dir)).catch_up(_stream(spark, data_dir, "run_polls"))
 
 
-def failure_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def failure_alerts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, drain: bool = False
+) -> DataFrame:
     """Raise one alert per failed run, with the start of its output if that ever arrives."""
     job = FailureAlerts(read_table(spark, data_dir, "run_launches"), output_dir(spark, out_dir))
-    return job.catch_up(_stream(spark, data_dir, "run_polls"), _stream(spark, data_dir, "run_outputs"))
+    streams = [_stream(spark, data_dir, name) for name in ("run_polls", "run_outputs")]
+    return job.resume(*streams, drain=drain or out_dir is None)
 
 
 def job_catalog_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,9 +69,11 @@ def job_catalog_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 def deploy_specs_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deploy each spec file as it lands."""
     job = DeployStream(read_table(spark, data_dir, "listing_pages"), output_dir(spark, out_dir))
-    return job.catch_up(stream_folder(spark, table_path(data_dir, "spec_files"), FILES_PER_BATCH))
+    side_pack = table_path(job.store_dir, "overlooked_files")
+    return job.catch_up(stream_folder(spark, table_path(data_dir, "spec_files"), FILES_PER_BATCH, side_pack))
 
 
-def follow_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def follow_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None, drain: bool = False) -> DataFrame:
     """Tail all cluster logs, delivering each line once, and drain them at the end."""
-    return LogFollower(spark, output_dir(spark, out_dir)).catch_up(_stream(spark, data_dir, "log_chunks"))
+    job = LogFollower(spark, output_dir(spark, out_dir))
+    return job.resume(_stream(spark, data_dir, "log_chunks"), drain=drain or out_dir is None)

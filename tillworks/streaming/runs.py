@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import instant, plus_seconds
-from tillworks.operators.keyed import latest_by_key
+from tillworks.operators.keyed import latest_by_key, overlaid
 from tillworks.plans.runs.diagnosis import excerpt
 from tillworks.plans.runs.outcomes import DEFAULT_TIMEOUT_S, FAILED, decide, first_poll, has_cluster, summary_columns
 from tillworks.streaming.jobs import DEFAULT_SETTLE, Release, SettlingJob, StreamJob, run_through
@@ -74,8 +74,14 @@ class OutcomeStream(SettlingJob):
 
     def write_release(self, release: Release, before: Release | None) -> None:
         """Announce the runs that ended by the horizon, unless the same was announced before."""
-        if self.announced.last_version() >= release.version:
-            return
+        if self.announced.last_version() < release.version:
+            self.announced.upsert(self._news(release, before), release.version)
+
+    def read_after(self, release: Release, before: Release | None) -> DataFrame:
+        """The announcements so far, and those that the release would make."""
+        return self.shown(overlaid(self.announced.read(), self._news(release, before), "run_id"))
+
+    def _news(self, release: Release, before: Release | None) -> DataFrame:
         summaries = self.pending(release, before)
         if before:
             # A run that was not due last time has its deadline after that horizon, or has changed since.
@@ -88,7 +94,7 @@ class OutcomeStream(SettlingJob):
         content = F.struct(*earlier.columns)
         compared = due.join(earlier.select("run_id", content.alias("earlier")), "run_id", "left")
         is_news = F.when(F.col("earlier").isNull(), self.is_wanted()).otherwise(content != F.col("earlier"))
-        self.announced.upsert(compared.where(is_news), release.version)
+        return compared.where(is_news)
 
     def describe(self, runs: DataFrame) -> DataFrame:
         """Add any further columns of an announcement."""
@@ -98,9 +104,13 @@ class OutcomeStream(SettlingJob):
         """Which runs get a first announcement."""
         return F.lit(True)
 
+    def shown(self, announced: DataFrame) -> DataFrame:
+        """What a reader gets of the announcements."""
+        return announced
+
     def read(self) -> DataFrame:
-        """One row per run that is no longer active."""
-        return self.announced.read()
+        """One row per announced run."""
+        return self.shown(self.announced.read())
 
 
 class FailureAlerts(OutcomeStream):
@@ -137,6 +147,6 @@ class FailureAlerts(OutcomeStream):
         """Only failures raise an alert."""
         return F.col("outcome") == FAILED
 
-    def read(self) -> DataFrame:
+    def shown(self, announced: DataFrame) -> DataFrame:
         """The alerts that stand."""
-        return super().read().where(self.is_wanted()).drop("outcome")
+        return announced.where(self.is_wanted()).drop("outcome")

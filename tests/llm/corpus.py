@@ -19,7 +19,7 @@ ODD_ROWS = [
     (6, "and with a second"),
     (None, "The same words, in the same order, twice."),
     (None, "A text without an id"),
-    (-7, "ÉCOLE école İ ß 😀\x00 x y 123"),
+    (-7, "ÉCOLE école İ ß 😀\x00\u00a0x\u2028y 123"),
     (2**62, "12 + 34"),
     (8, LONG_TEXT),
     (9, LONG_TEXT),

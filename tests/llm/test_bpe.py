@@ -15,7 +15,7 @@ from tillworks.llm.merges import id_lists, vocabulary_of
 from tillworks.llm.transducer import Transducer, compile_transducer
 from tillworks.llm.words import BYTE_CHARACTERS, read_tokenizer, split_words
 
-FRAGMENTS = [*" \n\t'stremlvdS1!é٣  \x1c\x85́😀", "  ", "'re", "'ll", "the"]
+FRAGMENTS = [*" \n\t'stremlvdS1!é٣\u00a0\u2003\x1c\x85\u0301😀", "  ", "'re", "'ll", "the"]
 END_OF_TEXT = "<|endoftext|>"
 
 
@@ -60,7 +60,8 @@ def test_the_transducer_shares_endings_and_knows_only_its_words(tmp_path):
 def test_the_lexicon_holds_the_most_frequent_words_of_all_rows(spark, tmp_path):
     docs = corpus(spark, enumerate([" often"] * 5 + [" tied also"] * 3 + [" once"]))
     transducer = mapped(tmp_path, bpe.compile_lexicon(docs, max_words=2).transducer)
-    assert transducer.look_up(binaries([" often", " tied", " also", " once"]))[0].tolist() == [True, False, False, False]
+    is_known, _ = transducer.look_up(binaries([" often", " tied", " also", " once"]))
+    assert is_known.tolist() == [True, False, False, False]
 
 
 @pytest.mark.parametrize("lexicon_rows", [0, 1000])

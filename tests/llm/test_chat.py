@@ -76,12 +76,13 @@ def test_forged_control_strings_neither_split_turns_nor_get_lost(spark):
         assert learned == "".join(turn.text for turn in turns if turn.role == "assistant")
 
 
-def test_parts_of_odd_conversations_add_up_to_the_whole(spark):
+def test_parts_of_odd_conversations_add_up_to_the_whole(spark, tiny_slices):
     long = [(1, turn, "assistant" if turn % 2 else "user", f"é{turn}") for turn in range(-5, 40)]
     odd = [(2, 0, None, "b"), (2, 0, "assistant", None), (2, 1, "user", "a"), (2, 1, "user", "a"), (2, None, "x", "z")]
     conversations = [long, odd, [(None, 0, "assistant", LONG_TEXT)]]
     shuffled = random.Random(14).sample(sum(conversations, []), sum(map(len, conversations)))
-    parts = conversation_parts(frame(spark, shuffled, ROWS).selectExpr("*", "0 AS part", "0 AS turns"), turns_per_part=8)
+    table = frame(spark, shuffled, ROWS).selectExpr("*", "0 AS part", "0 AS turns", "0 AS place")
+    parts = conversation_parts(table, turns_per_part=8)
     assert parts.agg(F.max(F.size("turns"))).first()[0] == 8
 
     def digests(rows):

@@ -34,7 +34,8 @@ def test_overlapping_windows_match_a_plain_search_with_one_automaton_or_several(
     def text(n_words):
         return "".join(rng.choice(["a", "A", "aa", "é", "É", "1"]) + rng.choice(" _\n") for _ in range(n_words))
 
-    items = [(n * 5, text(n)) for n in (2, 3, 4, 6, 9, 12)] + [(None, "same WORDS"), (1, None), (2, "?!"), (3, "123")] * 2
+    items = [(n * 5, text(n)) for n in (2, 3, 4, 6, 9, 12)]
+    items += [(None, "same WORDS"), (1, None), (2, "?!"), (3, "123")] * 2
     rows = ODD_ROWS + [(100 + n, text(rng.randrange(90))) for n in range(150)]
     docs = corpus(spark, rows, odd_corpus(spark, "spans", "n_hit", "n_words").columns[2:])
     windows = benchmark_windows(frame(spark, items, ITEMS), window_words=4)

@@ -30,7 +30,7 @@ def plain_dedup(rows):
 def random_rows(n_docs):
     rng = random.Random(7)
     lines = [f"A shared line, number {n}" for n in range(n_docs)] + ["é" * 19, "é" * 20, "É" * 20, ""] * 3
-    variants = [str, str.lower, " \t{}\r".format, "\x0b{}\x0c".format, " {}".format]
+    variants = [str, str.lower, " \t{}\r".format, "\x0b{}\x0c".format, "\u00a0{}".format]
     texts = ["\n".join(rng.choice(variants)(line) for line in rng.choices(lines, k=5) * 2) for _ in range(n_docs)]
     return list(zip(rng.sample(range(100, 1000), n_docs), texts))
 

@@ -29,7 +29,8 @@ def test_only_a_pair_table_explains_an_interaction():
     labels = features[:, 1] * features[:, 3] > 0
     alone, paired = (fit_additive_model(features[:3000], labels[:3000], n_pairs=n) for n in (0, 1))
     assert (1, 3) in paired.tables
-    assert accuracy(alone, features[3000:], labels[3000:]) < 0.6 < 0.9 < accuracy(paired, features[3000:], labels[3000:])
+    assert accuracy(alone, features[3000:], labels[3000:]) < 0.6
+    assert accuracy(paired, features[3000:], labels[3000:]) > 0.9
 
 
 def test_odd_rows_are_learned_from_and_scored(spark):

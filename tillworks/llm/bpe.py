@@ -87,8 +87,8 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     file_name, tokenizer = PurePosixPath(path).name, spark.sparkContext.broadcast(lexicon.tokenizer)
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        vocabulary, transducer = vocabulary_of(tokenizer.value), Transducer(SparkFiles.get(file_name))
-        return encode_by_word(texts, vocabulary.added_tokens, lambda words: _encode_words(words, vocabulary, transducer))
+        vocabulary, mapped = vocabulary_of(tokenizer.value), Transducer(SparkFiles.get(file_name))
+        return encode_by_word(texts, vocabulary.added_tokens, lambda words: _encode_words(words, vocabulary, mapped))
 
     return docs.withColumn("token_ids", map_slices(spark, ids_of, utf8_bytes(), "array<int>"))
 

@@ -22,8 +22,8 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """One row of ``DIGESTS`` per conversation, from rows (conv_id, part, formatted, loss_spans).
 
     ``turns_sha256`` covers role, LF, text, LF of every turn, and ``loss_sha256`` the restored text under the mask.
-    Parts are read back in parallel. A SHA-256 cannot be split, so they then stream through it in order, the null
-    part last, without being gathered. A part that was not formatted counts as empty.
+    Parts are read back in parallel. A SHA-256 cannot be split, so they then stream through it in order, without
+    being gathered. A part that was not formatted counts as empty.
     """
     ship_library(parts.sparkSession)
     formatted = F.coalesce("formatted", F.lit(""))
@@ -39,7 +39,7 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         while done := list(islice(digests, ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*done))), schema=schema)
 
-    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(digest_all, DIGESTS)
 
 

@@ -1,6 +1,6 @@
 """Convert JSON training records of mixed layouts into canonical turns, by schema fingerprinting.
 
-A record's fingerprint is the hash of the nested field paths at which it holds text, such as ``messages[].role``.
+A record's fingerprint is the hash of the nested field paths at which it holds values, such as ``messages[].role``.
 Each fingerprint selects, once, the declarative layout that explains most of its paths. Layouts are compiled into
 column expressions, so Python only reads the paths. Nothing is shuffled.
 """
@@ -19,9 +19,12 @@ from tillworks.functions.columns import verbatim
 from tillworks.functions.text import empty_as_null
 from tillworks.llm.documents import with_fields
 from tillworks.llm.workers import map_slices
+from tillworks.operators.ordered import OrderedGroups
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 TURNS_PER_PART = 256
+# A turn is as much work as this many ordinary rows.
+TURN_WEIGHT = 20
 REMEMBERED_FINGERPRINTS = 100_000
 
 # What some collections call the canonical roles.
@@ -191,10 +194,19 @@ def layout_census(converted: DataFrame) -> DataFrame:
 def conversation_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Gather a table of (conv_id, turn, role, text) into (conv_id, part, turns), the lists of (role, text).
 
-    A part covers ``turns_per_part`` turn numbers, so that no task gathers a huge conversation. Every row is a
-    turn, repeated ones too. Ties are ordered by role and text, rows without a number form the null part, which is
-    the last, and a null role or text becomes empty.
+    Parts count from 0 and hold at most ``turns_per_part`` turns, so that no task gathers a huge conversation. Every
+    row is a turn, repeated ones too. Rows without a number come last, ties are ordered by role and then by the
+    length and hash of their texts, and a null role or text becomes empty.
     """
-    part = (F.col("turn") - F.pmod("turn", F.lit(turns_per_part))).alias("part")
-    numbered = F.struct("turn", _turn(F.col("role"), F.col("text")).alias("said"))
-    return rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(numbered))["said"].alias("turns"))
+    said = _turn(F.col("role"), F.col("text"))
+    order = {
+        "is_unnumbered": F.col("turn").isNull(),
+        "turn": F.col("turn"),
+        "role": said["role"],
+        "length": F.octet_length(said["text"]),
+        "text_hash": F.xxhash64(said["text"]),
+    }
+    turns = rows.select("conv_id", said.alias("said"), *[value.alias(name) for name, value in order.items()])
+    numbered = OrderedGroups(turns, "conv_id", list(order), TURN_WEIGHT).numbered(turns, "place")
+    by_part = numbered.groupBy("conv_id", F.expr(f"(place - 1) div {turns_per_part}").alias("part"))
+    return by_part.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))

@@ -69,5 +69,5 @@ def parsed_turns(formatted: Column) -> Column:
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All that the mask covers, restored and joined with nothing between."""
-    covered = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    covered = F.transform(loss_spans, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
     return F.array_join(F.transform(covered, _restored), "")

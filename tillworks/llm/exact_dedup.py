@@ -36,7 +36,7 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         finished.append(named.where(F.col("last_place") == 0).select("doc", identity.alias("identity")))
         unfinished = named.where(F.col("last_place") > 0)
         units, n_open = _pairs(unfinished), unfinished.count() // 2
-    identities = materialize(reduce(DataFrame.union, finished))
+    identities = materialize(reduce(DataFrame.union, finished).distinct())
     discard(*levels)
     return identities
 
@@ -87,7 +87,7 @@ def copy_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     Of the documents with one text, that with the largest id is kept; a null id is the smallest. Null and empty
     texts are one group, repeated rows count once, and an empty table gives an empty result.
     """
-    members = materialize(text_identities(docs, block_bytes).distinct())
+    members = text_identities(docs, block_bytes)
     groups = members.groupBy("identity").agg(F.max("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     kept = F.col("doc.doc_id").eqNullSafe(F.col("keep_id"))
     described = skewed_join(members, materialize(groups), "identity")

@@ -80,7 +80,7 @@ def _readable_bytes() -> Column:
 
 
 def _training_sample(labelled: DataFrame, lang_col: str, max_rows: int) -> pa.Table:
-    """(lang, excerpt) of at most ``max_rows`` rows, shared equally among the languages as far as they have rows."""
+    """(lang, excerpt) of at most ``max_rows`` distinct texts, with an equal share for each language."""
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), "text").where(F.col("lang").isNotNull())
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_rows)
     if not counts:
@@ -90,7 +90,7 @@ def _training_sample(labelled: DataFrame, lang_col: str, max_rows: int) -> pa.Ta
     texts = drawn.select("lang", "turn", _readable_bytes().alias("bytes")).where(F.length("bytes") > 0)
     start = lottery("bytes", "lang") * F.greatest(F.length("bytes") - EXCERPT_BYTES + 1, F.lit(1))
     excerpt = F.substring("bytes", start.cast("int") + 1, F.lit(EXCERPT_BYTES))
-    excerpts = texts.select("turn", "lang", excerpt.alias("excerpt"))
+    excerpts = texts.select("turn", "lang", excerpt.alias("excerpt")).distinct()
     return excerpts.orderBy(*excerpts.columns).limit(max_rows).drop("turn").toArrow()
 
 

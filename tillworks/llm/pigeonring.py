@@ -50,7 +50,7 @@ class Pigeonring:
         return np.stack([_chains(int(ring), self.n_segments) for ring in distinct])[which, starts]
 
     def bucketed(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put each (ring, fingerprint) into one bucket per start, keyed by its bits in the ``head`` and off the ring."""
+        """Put each (ring, fingerprint) into one bucket per start, keyed by its bits in ``head`` and off the ring."""
         for batch in filter(len, batches):
             rings, fingerprints = (np.repeat(column.to_numpy(), self.n_segments) for column in batch.columns)
             starts = np.tile(np.arange(self.n_segments), len(batch))

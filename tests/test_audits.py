@@ -64,7 +64,8 @@ def test_paths_are_told_apart_by_their_writers_and_readers(spark):
     def task(read, written):
         return {"notebook_task": {"base_parameters": {"input_path": read, "output_path": written}}}
 
-    specs = specs_of(spark, a=[task("raw", "clean")] * 2, b=[task("clean", "out")], c=[task("", "out"), task(None, "x")])
+    without_input = [task("", "out"), task(None, "x")]
+    specs = specs_of(spark, a=[task("raw", "clean")] * 2, b=[task("clean", "out")], c=without_input)
     expected = [("raw", 0, 1, "external"), ("clean", 1, 1, "linked"), ("out", 2, 0, "contested"), ("x", 1, 0, "unread")]
     assert_same_rows(path_usage(specs), expected)
     assert_same_rows(output_conflicts(specs), [("out", "b", 2), ("out", "c", 2)])

@@ -50,13 +50,6 @@ def test_defaults_give_way_to_the_session_and_leave_no_trace(spark):
         assert (spark.conf.get("shop.own"), spark.conf.get("shop.other", None)) == ("mine", None)
 
 
-def test_the_input_of_a_join_is_the_sum_of_its_files(spark, shop_dir):
-    sales, customers = read_tables(spark, shop_dir, "ventas", "clientes")
-    joined = sales.join(customers, sales.cliente_id == customers.id)
-    n_bytes = sum(Path(file.removeprefix("file://")).stat().st_size for file in joined.inputFiles())
-    assert sizes.input_bytes(joined) == n_bytes
-
-
 def test_only_a_table_under_the_threshold_counts_as_broadcast(spark):
     assert sizes.will_be_broadcast(spark.range(10)) and not sizes.will_be_broadcast(spark.range(10**9))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

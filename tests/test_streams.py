@@ -212,5 +212,6 @@ def test_logs_are_followed_at_the_locations_that_polls_name(spark, tmp_path):
     first = resume({"usual%2F/c1/driver/stdout": b"1\r2\r\na\xc3", "usual%2F/unnamed/driver/stdout": b"x\n"})
     assert_same_rows(first, [("usual", "stdout", 1, "1\r2"), ("usual", "stdout", 2, "a\ufffd")])
     last = resume({"usual%2F/c1/driver/stdout.1": b"\xb1o\n", "%2Fother%2F/c1/driver/stderr": b"end"}, drain=True)
-    assert_same_rows(last, [("usual", "stdout", 1, "1\r2"), ("usual", "stdout", 2, "año"), ("/other", "stderr", 1, "end")])
+    usual = [("usual", "stdout", 1, "1\r2"), ("usual", "stdout", 2, "año")]
+    assert_same_rows(last, [*usual, ("/other", "stderr", 1, "end")])
     assert FileFollower(spark, tmp_path / "store").corrections.last_version() == -1

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.joins import skewed_join
 from tillworks.scratch import discard, materialize
-from tillworks.sizes import will_be_broadcast
 
-BROADCAST_JUMPS_PER_PASS = 7
 PASSES_PER_SEED = 4
 
 
@@ -82,7 +80,7 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     """Follow (node, parent) rows to the node without a parent. Every parent must be a node itself.
 
     Returns (node, root, hops); the last two are null for a node whose chain runs into a loop. Pointer
-    jumping at least doubles the ``reach`` in each pass: all nodes fewer hops from a root have arrived.
+    jumping doubles the ``reach`` in each pass: all nodes fewer hops from a root have arrived.
     """
     arrived = F.col("arrived")
     state = materialize(
@@ -95,27 +93,23 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     )
     reach, n_open = 1, state.where(~arrived).count()
     while n_open:
-        # A jump through a broadcast table needs no shuffle, and so costs far less than another pass.
-        n_jumps = BROADCAST_JUMPS_PER_PASS if will_be_broadcast(state) else 1
-        superseded, state = state, materialize(_jumped(state, n_jumps))
+        superseded, state = state, materialize(_jumped(state))
         discard(superseded)
         n_arrivals = n_open - state.where(~arrived).count()
         # A chain that goes on has a node at every distance just covered. Without one, only loops are left.
-        if n_arrivals < reach * n_jumps:
+        if n_arrivals < reach:
             break
-        reach, n_open = reach * (n_jumps + 1), n_open - n_arrivals
+        reach, n_open = 2 * reach, n_open - n_arrivals
     root, hops = F.when(arrived, F.col("ahead")), F.when(arrived, F.col("hops"))
     return state.select("node", root.alias("root"), hops.alias("hops"))
 
 
-def _jumped(state: DataFrame, n_jumps: int) -> DataFrame:
-    """Move every pointer on to where its target pointed, ``n_jumps`` times. A root points at itself."""
+def _jumped(state: DataFrame) -> DataFrame:
+    """Move every pointer on to where its target pointed. A root points at itself."""
     jumps = state.toDF("ahead", "beyond", "length", "ends_at_root")
-    for _ in range(n_jumps):
-        state = skewed_join(state, jumps, "ahead", "left").select(
-            "node",
-            F.col("beyond").alias("ahead"),
-            (F.col("hops") + F.col("length")).alias("hops"),
-            F.col("ends_at_root").alias("arrived"),
-        )
-    return state
+    return skewed_join(state, jumps, "ahead", "left").select(
+        "node",
+        F.col("beyond").alias("ahead"),
+        (F.col("hops") + F.col("length")).alias("hops"),
+        F.col("ends_at_root").alias("arrived"),
+    )

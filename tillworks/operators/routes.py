@@ -27,7 +27,7 @@ def shortest_routes(edges: DataFrame, starts: DataFrame, few: int = FEW_INPUTS)
     edges = materialize(proper.agg(F.min("length").cast("long").alias("length")))
     crowded = materialize(edges.groupBy("vertex").count().where(F.col("count") > few))
     fixed = materialize(skewed_join(edges, crowded, "vertex", "left_semi"))
-    movable = skewed_join(edges, crowded, "vertex", "left_anti").select("vertex", _input(F.col("origin")).alias("input"))
+    movable = skewed_join(edges, crowded, "vertex", "left_anti").withColumn("input", _input(F.col("origin")))
     vertices = movable.unionByName(starts, allowMissingColumns=True).unionByName(crowded, allowMissingColumns=True)
     inputs = F.when(F.max("count").isNull(), F.collect_list("input")).alias("inputs")
     state = materialize(vertices.groupBy("vertex").agg(F.min("route").alias("route"), inputs))
@@ -61,9 +61,10 @@ def _next_pass(state: DataFrame, fixed: DataFrame, few: int) -> DataFrame:
         return (edge["origin"] != F.col("vertex")) & ~edge["origin"].eqNullSafe(F.get("beyond", place - 1)["origin"])
 
     jumped, best = F.col("jumped"), F.least("route", "offer")
+    can_jump = F.col("inputs").isNotNull() & (F.size(jumped) <= few)
     return merged.withColumn("jumped", once(F.filter("beyond", is_shortest))).select(
         "vertex",
         best.alias("route"),
-        F.when(F.col("inputs").isNotNull() & (F.size(jumped) <= few), jumped).otherwise(F.col("inputs")).alias("inputs"),
+        F.when(can_jump, jumped).otherwise(F.col("inputs")).alias("inputs"),
         (~best.eqNullSafe(F.col("route"))).alias("improved"),
     )

@@ -16,7 +16,6 @@ from tillworks.plans.runs.outcomes import (
     FAILED,
     LAUNCH_ORDER,
     NOT_LAUNCHED,
-    SUCCESS,
     is_bad,
     launch_outcomes,
     resolve_log_paths,

@@ -3,17 +3,6 @@
 from pyspark.sql import DataFrame
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The total size of the files behind ``df``, whatever it does with them."""
-    scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(i).stats().sizeInBytes() for i in range(scans.size()))
-
-
-def n_input_files(df: DataFrame) -> int:
-    """The number of files behind ``df``, without fetching their names."""
-    return len(df._jdf.inputFiles())
-
-
 def will_be_broadcast(df: DataFrame) -> bool:
     """True if ``df`` passes the size check after which Spark broadcasts it in a join."""
     n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
+WRITER_FILES = re.compile(r"_SUCCESS|\..*\.crc")
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` under a folder, which may be a URI."""
@@ -61,7 +63,7 @@ def overlooked_files(spark: SparkSession, path: str) -> dict[str, str]:
     hidden = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*"))
     empty = [status for status in filesystem.listStatus(location) if status.getLen() == 0]
     files = [status.getPath() for status in (*hidden, *empty) if status.isFile()]
-    return {file.getName(): file.toString() for file in files if not re.fullmatch(r"_SUCCESS|\..*\.crc", file.getName())}
+    return {file.getName(): file.toString() for file in files if not WRITER_FILES.fullmatch(file.getName())}
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:

@@ -5,21 +5,14 @@ A folder is either a real one or a packed one: a Parquet table with these two co
 files and for names that begin with '_' or '.', which Spark's readers skip.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.binary import utf8_text
 from tillworks.scratch import scratch_path
-from tillworks.sizes import input_bytes, n_input_files
 from tillworks.sources import filesystem
 from tillworks.sources.tables import FILES_SCHEMA, awaited, literal_rows, stream_parquet, table_path
 
-# A pack with less per task is not worth spreading, and one with more is split well enough by its scan.
-MIN_BYTES_PER_PARSER = 32 * 1024
-MAX_BYTES_PER_PARSER = 128 * 1024 * 1024
-
 
 def is_packed(folder: str) -> bool:
     """True for a Parquet table that stands for a folder."""
@@ -31,9 +24,11 @@ def scanned_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of ``folder``, which may also be a single file."""
+def read_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
+    """One row per file of ``folder``, which may also be a single file. With ``missing_ok``, a missing one has none."""
     if not filesystem.exists(spark, folder):
+        if missing_ok:
+            return literal_rows(spark, [], FILES_SCHEMA)
         raise FileNotFoundError(folder)
     path = filesystem.literal_path(str(folder))
     if is_packed(folder):
@@ -52,21 +47,6 @@ def _read_copies(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return names.join(copies, "copy", "left").select("file_name", F.coalesce("body", F.lit("")).alias("body"))
 
 
-def read_folder(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
-    """The files of a folder, ready to be parsed. With ``missing_ok``, a missing folder has none.
-
-    Parsing costs far more than reading, so a pack of few Parquet files is spread over all cores first.
-    """
-    if missing_ok and not filesystem.exists(spark, folder):
-        return literal_rows(spark, [], FILES_SCHEMA)
-    files = scan_folder(spark, folder)
-    n_bytes = input_bytes(files)
-    n_parsers = min(math.ceil(n_bytes / MIN_BYTES_PER_PARSER), spark.sparkContext.defaultParallelism)
-    if is_packed(folder) and n_input_files(files) < n_parsers and n_bytes < n_parsers * MAX_BYTES_PER_PARSER:
-        return files.repartition(n_parsers, "file_name")
-    return files
-
-
 def read_packed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A packed folder that lies among the tables."""
     return read_folder(spark, table_path(data_dir, name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import DEFAULT_THRESHOLD
 from tillworks.sources import filesystem
-from tillworks.sources.folders import is_packed, scan_folder
+from tillworks.sources.folders import is_packed, read_folder
 from tillworks.sources.sinks import check_output_name
 
 DEFAULT_REPORT_NAME = "reporte.csv"
@@ -50,7 +50,7 @@ def load_parameters(spark: SparkSession, path: str) -> ReportParameters:
     """
     is_folder = is_packed(path) or not filesystem.is_file(spark, path)
     file_name = EVERYDAY_FILE if is_folder else str(path).rpartition("/")[2]
-    found = scan_folder(spark, path).where(F.col("file_name") == file_name).first()
+    found = read_folder(spark, path).where(F.col("file_name") == file_name).first()
     if found is None:
         raise FileNotFoundError(f"No parameter file named {file_name}")
     return ReportParameters.from_yaml(found.body)

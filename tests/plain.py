@@ -64,6 +64,17 @@ def customer_file(body):
     return [record(row) for row in rows[1:]]
 
 
+def customer_ids(body):
+    """The whole or missing ids of a file with any header that has this column."""
+    text = body.removeprefix("\ufeff")
+    header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+    if "id" not in header or not has_valid_quoting(text):
+        return []
+    fields = [dict(zip(header, row)).get("id", "") for row in rows if len(row) <= len(header)]
+    numbers = [int(found[1]) for field in fields if (found := re.fullmatch(r"(-?[0-9]+)(\.0*)?", field))]
+    return [*filter(is_long, numbers), *(None for field in fields if field in MISSING)]
+
+
 def sales_file(body):
     def record(element):
         if not isinstance(element, dict):

@@ -1,12 +1,14 @@
 """What the sales jobs write, and how they behave when they are stopped or run again."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests import plain
 from tests.helpers import (
     Stopped,
     assert_same_rows,
@@ -15,6 +17,7 @@ from tests.helpers import (
     read_csv_parts,
     run_sql,
     stop_before,
+    stored_rows,
     write_files,
 )
 from tillworks import cli
@@ -25,7 +28,7 @@ from tillworks.plans.sales.loads import SalesLoader
 from tillworks.plans.sales.maintenance import IncrementalReport, RefreshedReport
 from tillworks.plans.sales.report import ReportFolders
 from tillworks.sources.folders import read_packed
-from tillworks.sources.parameters import ReportParameters
+from tillworks.sources.parameters import ReportParameters, load_parameters
 from tillworks.sources.scans import csv_scan
 from tillworks.sources.tables import read_table, read_tables
 
@@ -96,12 +99,19 @@ def test_inferred_report_passes_extra_fields_through(spark, small_shop, tmp_path
     assert spark.read.parquet(str(tmp_path / "logs/quarantine")).count() == 2
 
 
-def test_inferred_report_holds_every_row_of_the_declared_one(spark, data_dir):
-    def pairs(rows):
-        return rows.select(F.col("cliente_id").cast("double"), F.col("monto").cast("double"))
-
+def test_inferred_report_pairs_every_record_with_a_usable_key_and_amount(spark, data_dir):
+    threshold = load_parameters(spark, f"{data_dir}/param_files.parquet").threshold
+    ids = Counter(key for file in stored_rows(data_dir, "clientes_files") for key in plain.customer_ids(file["body"]))
+    arrays = [plain.strict_json(file["body"], list) or [] for file in stored_rows(data_dir, "ventas_files")]
+    sales = [(sale.get("cliente_id"), sale.get("monto")) for array in arrays for sale in array if type(sale) is dict]
+    expected = [
+        (None if key is None else int(key), float(amount))
+        for key, amount in sales
+        if type(key) in (int, float, type(None)) and type(amount) in (int, float) and amount >= threshold
+        for _ in range(ids[key])
+    ]
     inferred = queries.sales_report_inferred_schema(spark, data_dir)
-    assert pairs(queries.sales_report_from_files(spark, data_dir)).exceptAll(pairs(inferred)).collect() == []
+    assert_same_rows(inferred.select("cliente_id", F.col("monto").cast("double")), expected)
 
 
 @pytest.mark.parametrize("parameters", ["reporte_nombre: '..'", "umbral_monto: mucho", "# nothing"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.binary import utf8_text
 from tillworks.scratch import scratch_path
 from tillworks.sources import filesystem
-from tillworks.sources.tables import FILES_SCHEMA, awaited, literal_rows, stream_parquet, table_path
+from tillworks.sources.tables import FILES_SCHEMA, awaited, file_stream, literal_rows, stream_parquet, table_path
 
 
 def is_packed(folder: str) -> bool:
@@ -66,8 +66,8 @@ def stream_folder(
         raise ValueError("A stream over a real folder needs a side_pack for the files that Spark would skip")
     if filesystem.exists(spark, folder) and (overlooked := filesystem.overlooked_files(spark, folder)):
         _add_to_pack(_read_copies(spark, overlooked), side_pack)
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return _as_files(reader.text(awaited(folder), wholetext=True)).union(stream_parquet(spark, side_pack, FILES_SCHEMA))
+    files = _as_files(file_stream(spark, max_files).text(awaited(folder), wholetext=True))
+    return files.union(stream_parquet(spark, side_pack, FILES_SCHEMA))
 
 
 def _add_to_pack(files: DataFrame, pack: str) -> None:

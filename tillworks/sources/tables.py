@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from tillworks.sources import filesystem
@@ -52,10 +53,15 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spark.read.parquet(filesystem.literal_path(table_path(data_dir, name)))
 
 
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of at most ``max_files`` per micro-batch. Spark's own would ignore a file a week behind the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Follow a Parquet file or folder, which need not exist yet. ``max_files`` bounds a micro-batch."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(awaited(path))
+    return file_stream(spark, max_files).schema(schema).parquet(awaited(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from tillworks.operators.joins import skewed_join
 from tillworks.plans.runs.outcomes import DEFAULT_LOG_BASE, LOG_FOLDER, LOG_STREAMS, run_locations
 from tillworks.scratch import materialize
 from tillworks.sources import filesystem
+from tillworks.sources.tables import file_stream
 from tillworks.streaming.jobs import StreamJob
 from tillworks.streaming.logs import LOG_SCHEMA, LogFollower
 
@@ -22,8 +23,6 @@ from tillworks.streaming.logs import LOG_SCHEMA, LogFollower
 LOG_FILE = rf"([^/]*)/([^/]+)/{LOG_FOLDER}/({'|'.join(LOG_STREAMS)})(?:\.([0-9]+))?\z"
 BASE, CLUSTER, STREAM, ROLL = range(1, 5)
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default Spark ignores a file that is a week older than the newest one.
-ANY_AGE = {"maxFileAge": "36500d"}
 FILES_SETTLE = timedelta(minutes=10)
 
 
@@ -53,7 +52,7 @@ def tail_logs(spark: SparkSession, base: str) -> DataFrame:
     Lines end at LF or CRLF, and a lone CR stays inside its line. Files must be rolled between lines; for numbered
     lines, or files that are cut anywhere, see ``follow_run_logs``.
     """
-    lines = spark.readStream.options(**ANY_AGE).text(_log_folders(base, "*"), lineSep="\n")
+    lines = file_stream(spark).text(_log_folders(base, "*"), lineSep="\n")
     cluster_id = F.coalesce(F.try_url_decode(_path_part(CLUSTER)), _path_part(CLUSTER))
     line = F.regexp_replace(utf8_text("value"), r"\r\z", "")
     described = lines.select(cluster_id.alias("cluster_id"), _path_part(STREAM).alias("stream"), line.alias("line"))
@@ -107,7 +106,7 @@ def follow_run_logs(
     last should ``drain``, which also stores what has not settled or lacks its line end.
     """
     spark = polls.sparkSession
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_AGE)
+    reader = file_stream(spark).format("binaryFile").schema(BINARY_FILE_SCHEMA)
     lines = FileFollower(spark, store_dir, settle).resume(reader.load(_log_folders(log_store, "*", "*")), drain=drain)
     locations = run_locations(polls, default_base).drop("run_id").distinct().withColumn("folder", location_folder())
     located = skewed_join(lines.withColumnRenamed("cluster_id", "folder"), materialize(locations), "folder")

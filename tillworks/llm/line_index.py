@@ -43,7 +43,8 @@ class LineIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = MIN_DOCS, n_buckets: int | None = None):
-        self.spark, self.folder, self.min_docs = spark, folder, min_docs
+        # The catalog would look for a relative path in the warehouse.
+        self.spark, self.folder, self.min_docs = spark, filesystem.qualified(spark, folder), min_docs
         self._written: dict[str, filesystem.OwnPath] = {}
         settings_path = filesystem.join(folder, SETTINGS_FILE)
         if not self.runs():

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, plan_of, settings
+from tests.helpers import assert_same_rows, forget_shuffle_output, plan_of, settings
 from tillworks.operators.joins import inner_join, skewed_join
 from tillworks.operators.ordered import OrderedGroups, sorted_and_numbered
 from tillworks.operators.skew import hot_keys
@@ -41,12 +41,6 @@ def with_a_hot_third(spark):
     return spark.range(30_000, numPartitions=16).withColumn("key", key)
 
 
-def forget_shuffle_output(spark):
-    """Make Spark believe that the executor which held all shuffle files is gone."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 def test_the_threshold_reaches_the_scan(spark, shop_dir, plain_shuffles):
     plan = plan_of(report.sales_report(*read_tables(spark, shop_dir, "ventas", "clientes")))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(monto,50.0\)", plan)

@@ -8,8 +8,9 @@ corpus are shuffled once; each further level moves at most half as many names as
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworks.llm.documents import document_key, lottery, only_documents, whole_text
 from tillworks.operators.joins import skewed_join
@@ -19,7 +20,7 @@ from tillworks.sizes import n_tasks
 BLOCK_BYTES = 1024
 SORT_BUCKETS = 2**24
 RANK_BITS = 32
-MAX_HOT_CONTENTS = 4096
+MAX_HOT_CONTENTS = 1024
 SAMPLES_PER_TASK = 20
 HOT_SAMPLES = 5
 
@@ -64,7 +65,7 @@ def _named(units: DataFrame, n_units: int) -> DataFrame:
     The hash only picks the bucket. Contents frequent enough to overload a task are sorted beforehand and get
     negative names; their rows cross the shuffle empty, and scattered over all buckets.
     """
-    marked = units.join(F.broadcast(_hot_names(units, n_units)), "content", "left")
+    marked = units.withColumn("hot_name", _hot_name(units, n_units))
     is_cold = F.col("hot_name").isNull()
     dealt_by = F.when(is_cold, F.xxhash64("content")).otherwise(F.xxhash64("doc", "place"))
     dealt = marked.withColumns({"bucket": F.pmod(dealt_by, SORT_BUCKETS), "content": F.when(is_cold, F.col("content"))})
@@ -73,12 +74,16 @@ def _named(units: DataFrame, n_units: int) -> DataFrame:
     return dealt.select("doc", "place", "last_place", name.alias("name"))
 
 
-def _hot_names(units: DataFrame, n_units: int) -> DataFrame:
-    """Names for at most ``MAX_HOT_CONTENTS`` contents that repeat in a sample. All others are named anyway."""
+def _hot_name(units: DataFrame, n_units: int) -> Column:
+    """The name of a content that repeats in a sample, for ``MAX_HOT_CONTENTS`` at most. Null for any other."""
     sample = units.where(lottery("doc", "place") < SAMPLES_PER_TASK * n_tasks(units) / max(1, n_units))
     frequent = sample.groupBy("content").count().where(F.col("count") >= HOT_SAMPLES)
     hottest = frequent.orderBy(F.desc("count"), "content").limit(MAX_HOT_CONTENTS)
-    return hottest.select("content", (-F.row_number().over(Window.orderBy("content"))).alias("hot_name"))
+    in_order = F.to_json(F.sort_array(F.collect_list("content")))
+    contents, hashes = hottest.agg(in_order, F.collect_list(F.xxhash64("content"))).first()
+    rank = F.array_position(F.from_json(F.lit(contents), ArrayType(units.schema["content"].dataType)), F.col("content"))
+    # The hashes only spare most rows the search.
+    return F.when(F.xxhash64("content").isin(hashes) & (rank > 0), -rank)
 
 
 def copy_groups(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

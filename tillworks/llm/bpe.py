@@ -5,6 +5,7 @@ transducer. Encoding looks words up in that file, which executors memory-map, an
 ids are those of the tokenizers library whatever the lexicon holds, so one lexicon can serve later corpora.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -17,10 +18,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import once
 from tillworks.llm.merges import SHORT_WORD_BYTES, Vocabulary, id_lists, vocabulary_of
 from tillworks.llm.transducer import Transducer, compile_transducer
 from tillworks.llm.words import encode_by_word, read_tokenizer, split_words, utf8_bytes
-from tillworks.llm.workers import binary_array, bytes_of, map_slices, offsets_of, share_file, ship_library, slices_of
+from tillworks.llm.workers import map_slices, offsets_of, prepare_workers, share_file, slices_of
 from tillworks.scratch import discard, materialize
 
 LEXICON_WORDS = 50_000
@@ -36,7 +38,7 @@ class Lexicon:
 
 def word_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(word, count) over all texts, for the words short enough for a lexicon. Batches are counted before shuffling."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     added_tokens = list(vocabulary_of(tokenizer).added_tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,13 +100,8 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     A null list is empty. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    spark, known = encoded.sparkSession, vocabulary_of(read_tokenizer(tokenizer_file)).token_bytes
-    n_known, tokens = len(known), spark.sparkContext.broadcast(pa.concat_arrays([known, pa.array([b""])]))
-
-    def bytes_for(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(n_known).to_numpy()
-        pieces = tokens.value.take(np.where((ids >= 0) & (ids < n_known), ids, n_known))
-        return binary_array(bytes_of(pieces), offsets_of(pieces)[offsets_of(lists)])
-
-    decoded = map_slices(spark, bytes_for, F.coalesce("token_ids", F.array()), "binary")
-    return encoded.withColumn("decoded", F.make_valid_utf8(decoded.cast("string")))
+    # Latin-1 lets one character stand for each byte, so that Spark itself can join the tokens.
+    spellings = [token.decode("latin-1") for token in vocabulary_of(read_tokenizer(tokenizer_file)).token_bytes]
+    tokens = F.from_json(F.lit(json.dumps(spellings)), "array<string>")
+    joined = F.concat_ws("", F.transform("token_ids", lambda token_id: F.get(tokens, token_id)))
+    return encoded.withColumn("decoded", once(F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))))

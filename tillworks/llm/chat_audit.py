@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.chat_template import parsed_turns, text_under_loss
-from tillworks.llm.workers import ship_library
+from tillworks.llm.workers import prepare_workers
 
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 ROWS_PER_BATCH = 10_000
@@ -25,7 +25,7 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     Parts are read back in parallel. A SHA-256 cannot be split, so they then stream through it in order, without
     being gathered. A part that was not formatted counts as empty.
     """
-    ship_library(parts.sparkSession)
+    prepare_workers(parts.sparkSession)
     formatted = F.coalesce("formatted", F.lit(""))
     loss = F.coalesce(text_under_loss(formatted, F.col("loss_spans")), F.lit("")).alias("loss")
     read = parts.select("conv_id", "part", parsed_turns(formatted).alias("turns"), loss, F.length(formatted).alias("n"))

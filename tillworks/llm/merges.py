@@ -29,7 +29,7 @@ class Vocabulary:
         to_bytes = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
         tokens = {token_id: token.translate(to_bytes).encode("latin-1", "replace") for token, token_id in ids.items()}
         tokens |= {token_id: token for token, token_id in self.added_tokens.items()}
-        self.token_bytes = pa.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)], pa.binary())
+        self.token_bytes = [tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)]
 
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in parts["model"]["merges"]]
         self._merged_ids = np.array([ids[left + right] for left, right in pairs], np.int64)

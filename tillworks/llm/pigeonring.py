@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.workers import ship_library
+from tillworks.llm.workers import prepare_workers
 from tillworks.operators.joins import skewed_join
 from tillworks.scratch import discard, materialize
 
@@ -123,7 +123,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_bucket: int =
     """
     if not 0 <= max_distance < 32:
         raise ValueError("The distance must be at least 0 and less than half of a fingerprint's 64 bits")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     chains, rest = Pigeonring(max_distance), F.col("ring").bitwiseXOR(F.col("head"))
     # With fewer bits left than segments, a bucket is bounded by the number of values of those bits.
     is_crowded = (F.col("count") > max_bucket) & (F.bit_count(rest) >= chains.n_segments)

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tillworks.llm.merges import SHORT_WORD_BYTES
 from tillworks.llm.words import BYTE_CHARACTERS, encode_by_word, read_tokenizer, utf8_bytes
-from tillworks.llm.workers import offsets_of, running_offsets, ship_library, slices_of
+from tillworks.llm.workers import offsets_of, running_offsets, prepare_workers, slices_of
 from tillworks.sources import filesystem
 
 CACHED_WORDS = 400_000
@@ -114,7 +114,7 @@ def write_tokens(
     shards as shuffle partitions. Texts are sorted before they are encoded, so each is encoded once.
     """
     spark, options = docs.sparkSession, layout.options()
-    ship_library(spark)
+    prepare_workers(spark)
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), utf8_bytes().alias("text"))

@@ -16,6 +16,7 @@ from tillworks.scratch import application_folder
 from tillworks.sources import filesystem
 
 SLICE_SIZE = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _applications_with_code: set[str] = set()
 _shipping = Lock()
@@ -28,7 +29,14 @@ def share_file(spark: SparkSession, label: str, suffix: str, content: bytes) ->
     return path
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code and, unless the session has a limit of its own, keep the batches sent to Python small."""
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_SIZE))
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. One that was imported from an archive came with spark-submit."""
     context, root = spark.sparkContext, Path(tillworks.__file__).parent
     with _shipping:
@@ -50,7 +58,7 @@ def slices_of(values: pa.Array) -> Iterator[pa.Array]:
 
 def map_slices(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """Apply ``compute`` to the ``slices_of`` a binary or array column that has no nulls."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

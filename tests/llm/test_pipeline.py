@@ -3,7 +3,7 @@ import random
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.helpers import arrow_table, assert_same_rows
+from tests.helpers import arrow_table, assert_same_rows, forget_shuffle_output
 from tests.llm.corpus import ODD_ROWS, prose, sha256
 
 SCHEMAS = {
@@ -19,7 +19,7 @@ def data_folder(folder, **tables):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, library_tokenizer):
+def test_each_stage_removes_only_its_own_cases_also_after_a_lost_executor(spark, tmp_path, library_tokenizer):
     rng = random.Random(16)
     clean, item = {n: prose(rng, rng.randint(60, 150)) for n in range(60)}, prose(rng, 30)
     junk = {100 + n: text.upper().replace(" ", "!! ") for n, text in clean.items()}
@@ -32,7 +32,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, libr
     docs = original = spark.read.parquet(f"{folder}/documents.parquet")
     *filters, (_, tokenize) = corpus_pipeline.STAGES
     for (name, stage), removed in zip(filters, [junk, copies, near_copies, leaks], strict=True):
-        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        kept = stage(spark, docs, folder)
+        before = kept.collect()
+        forget_shuffle_output(spark)
+        assert_same_rows(kept, before)
+        kept.write.parquet(f"{folder}/{name}")
         docs, texts = spark.read.parquet(f"{folder}/{name}"), {key: texts[key] for key in texts.keys() - removed}
         assert docs.schema == original.schema
         assert_same_rows(docs.select("doc_id", "text"), texts.items())

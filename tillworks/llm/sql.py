@@ -35,9 +35,11 @@ items AS (FROM (SELECT item_id::VARCHAR AS item, {_WORDS} AS words FROM benchmar
 windows AS (
     SELECT item, unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS passage FROM items),
 passages AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS first,
-           unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT len(passage) AS size FROM windows)),
+    SELECT doc_id, size, first,
+           list(word) OVER (PARTITION BY doc_id, size ORDER BY first ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING)
+               AS passage
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs),
+         (SELECT DISTINCT len(passage) AS size FROM windows)),
 hits AS (SELECT doc_id, item, unnest(range(first, first + size)) AS word FROM passages JOIN windows USING (passage))
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,

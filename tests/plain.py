@@ -71,7 +71,7 @@ def customer_ids(body):
     if "id" not in header or not has_valid_quoting(text):
         return []
     fields = [dict(zip(header, row)).get("id", "") for row in rows if len(row) <= len(header)]
-    numbers = [int(found[1]) for field in fields if (found := re.fullmatch(r"(-?[0-9]+)(\.0*)?", field))]
+    numbers = [int(found[1]) for field in fields if (found := re.fullmatch(r"([-+]?[0-9]+)(\.0*)?", field))]
     return [*filter(is_long, numbers), *(None for field in fields if field in MISSING)]
 
 

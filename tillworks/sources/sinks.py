@@ -118,7 +118,7 @@ def json_sink(df: DataFrame, path: str, as_mapping: tuple[str, str] | None = Non
 
     ``as_mapping=(key, value)`` writes a mapping instead, whose form the path alone decides. One that ends in
     '.json' is a single object of any size, streamed into one file. Any other is a folder, written in parallel, in
-    which each part is an object. With a unique ``order_by``, entries and parts are in that order.
+    which each part is an object. Entries and parts are in the order of ``order_by``, and then of the key.
     """
     order = as_list(order_by)
     if as_mapping is None:
@@ -138,10 +138,8 @@ def _mapping_parts(df: DataFrame, key: str, value: str, order: list[str]) -> Dat
     n_parts = math.ceil(entries.count() / ENTRIES_PER_PART)
     if n_parts <= 1:
         return entries.agg(as_object)
-    if order:
-        parted = entries.repartitionByRange(n_parts, "place").withColumn("part", F.spark_partition_id())
-        return parted.groupBy("part").agg(as_object).orderBy("part").select("text")
-    return entries.groupBy(F.pmod(F.xxhash64("place"), F.lit(n_parts))).agg(as_object).select("text")
+    parted = entries.repartitionByRange(n_parts, "place").withColumn("part", F.spark_partition_id())
+    return parted.groupBy("part").agg(as_object).orderBy("part").select("text")
 
 
 def _as_one_object(parts: DataFrame) -> Iterator[bytes]:

@@ -8,23 +8,24 @@ Row groups and pages have a set size, and Parquet's page indexes record the rang
 are sorted, so a filter on them reads only the pages concerned, and a query of counts reads no token at all.
 """
 
-from array import array
-from collections.abc import Callable, Iterator
+from codecs import charmap_decode
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.merges import SHORT_WORD_BYTES
 from tillworks.llm.words import BYTE_CHARACTERS, encode_by_word, read_tokenizer, utf8_bytes
-from tillworks.llm.workers import offsets_of, running_offsets, prepare_workers, slices_of
+from tillworks.llm.workers import offsets_of, prepare_workers, slices_of
 from tillworks.sources import filesystem
 
-CACHED_WORDS = 400_000
+REMEMBERED_BYTES = 32 * 1024 * 1024
+ID_LIST = pa.list_(pa.int32())
 ENCODED_SCHEMA = "doc_id long, n_tokens long, shard_start long, shard_end long, token_ids array<int>"
 TOKENS_SCHEMA = f"{ENCODED_SCHEMA}, shard int"
 SHARDS_SCHEMA = "shard int, n_docs long, n_tokens long, offset long"
@@ -62,26 +63,42 @@ class FileLayout:
         }
 
 
-@lru_cache(maxsize=1)
-def _library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """Encodes texts with the tokenizers library, which is asked only about words that it has not seen lately."""
-    tokenizer = Tokenizer.from_str(definition)
-    added = {token.content.encode(): [token_id] for token_id, token in tokenizer.get_added_tokens_decoder().items()}
-    tokenize = tokenizer.model.tokenize
+class _LibraryEncoder:
+    """Encodes texts with the tokenizers library, and remembers up to ``REMEMBERED_BYTES`` of its answers by word."""
 
-    def packed_ids(word: bytes) -> bytes:
-        ids = added.get(word) or [token.id for token in tokenize(word.decode("latin-1").translate(BYTE_CHARACTERS))]
-        return array("i", ids).tobytes()
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        self._tokenize = tokenizer.model.tokenize
+        self._added = {token.content.encode(): [at] for at, token in tokenizer.get_added_tokens_decoder().items()}
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LIST)
 
-    remembered = lru_cache(CACHED_WORDS)(packed_ids)
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return encode_by_word(texts, self._added, self._encode_words)
 
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        distinct = words.to_numpy(zero_copy_only=False)
-        packed = [remembered(word) if len(word) <= SHORT_WORD_BYTES else packed_ids(word) for word in distinct]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays((running_offsets(list(map(len, packed))) // ids.itemsize).astype(np.int32), ids)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        # Only the few words of this slice are put into a hash table, and the many known ones probe it.
+        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unseen = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(unseen))
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids = pa.concat_arrays([self._ids, self._ask_library(unseen)])
+        ids = self._ids.take(rows)
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids
 
-    return partial(encode_by_word, added_tokens=list(added), encode_words=encode_words)
+    def _ask_library(self, words: pa.Array) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            spelled, _ = charmap_decode(word, "strict", BYTE_CHARACTERS)
+            ids += self._added.get(word) or [token.id for token in self._tokenize(spelled)]
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.int32))
+
+
+_library_encoder = lru_cache(maxsize=1)(_LibraryEncoder)
 
 
 def _encoded_shard(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -120,7 +137,8 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), utf8_bytes().alias("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = ordered.mapInArrow(lambda batches: _encoded_shard(batches, tokenizer.value, end_id), ENCODED_SCHEMA)
-    encoded.withColumn("shard", F.spark_partition_id()).write.options(**options).parquet(filesystem.join(folder, "tokens"))
+    sharded = encoded.withColumn("shard", F.spark_partition_id())
+    sharded.write.options(**options).parquet(filesystem.join(folder, "tokens"))
 
     written = _read(spark, folder, "tokens", TOKENS_SCHEMA)
     shards = written.groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))

@@ -6,12 +6,22 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests import hostile, plain
-from tests.helpers import Stopped, assert_same_rows, frame, plan_of, run_sql, stop_before, stored_rows, write_files
+from tests.helpers import (
+    Stopped,
+    assert_same_rows,
+    frame,
+    plan_of,
+    run_sql,
+    settings,
+    stop_before,
+    stored_rows,
+    write_files,
+)
 from tillworks import cli
 from tillworks.plans.sales import sql as sales_sql
 from tillworks.sources.documents import mapping_scan
 from tillworks.sources.folders import stream_folder
-from tillworks.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from tillworks.sources.tables import FILES_SCHEMA, SCHEMAS, read_table, stream_table, table_path
 from tillworks.streaming import queries, sql
 from tillworks.streaming.catalog import CatalogStream, DeployStream
 from tillworks.streaming.log_files import FileFollower, RolledLogs, follow_run_logs, tail_logs
@@ -162,6 +172,24 @@ def test_a_release_does_not_read_batches_that_are_done(spark, tmp_path):
     assert_same_rows(follower.read().select("line_no", "line"), [(1, "0"), (2, "1"), (3, "2")])
 
 
+def test_an_overdue_chunk_asks_the_scan_for_its_bucket_only(spark, hostile_dir, tmp_path):
+    follower = LogFollower(spark, tmp_path)
+    one_log = follower.catch_up(stream_table(spark, hostile_dir, "log_chunks")).limit(1)
+    release, _ = follower._last_two_releases()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(bucket," in plan_of(follower._released(release, one_log))
+
+
+def test_a_deployment_batch_does_not_read_the_listing_again(spark, tmp_path):
+    hostile.write_part([{"page_no": 0, "jobs": [{"job_id": 7, "name": "a"}]}], tmp_path, "listing_pages", 0)
+    job = DeployStream(read_table(spark, tmp_path, "listing_pages"), tmp_path / "store")
+    batch = job.transform(frame(spark, [("a.json", '{"name": "a"}')], FILES_SCHEMA))
+    # Damage made up for the test: reading the listing again would fail.
+    (tmp_path / "listing_pages.parquet/0.parquet").write_bytes(b"damaged")
+    job.on_batch(batch, 0)
+    assert_same_rows(job.read(), [("a", 7, 7, "a.json", 1)])
+
+
 def test_the_tail_command_drains_the_logs_when_its_time_is_up(spark, hostile_dir, tmp_path):
     assert cli.main(["tail", f"--data={hostile_dir}", f"--out={tmp_path}", "--seconds=1", "--drain"]) == 0
     expected = [line[:4] for line in plain.log_lines(stored_rows(hostile_dir, "log_chunks"))]

@@ -100,6 +100,12 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, tiny_slices, plain_shuffle
     assert numbered.where("n <> if(key = -1, id / 3 + 1, 1)").isEmpty()
 
 
+def test_ties_in_a_hot_group_follow_a_column_that_is_not_sampled(spark, tiny_slices, plain_shuffles):
+    rows = with_a_hot_third(spark).selectExpr("*", "-(id div 100) AS coarse", "-id AS fine")
+    numbered = OrderedGroups(rows.drop("fine"), "key", "coarse").numbered(rows, "n", then_by="fine")
+    assert numbered.where("n <> if(key = -1, 10000 - id / 3, 1)").isEmpty()
+
+
 def test_a_flood_of_copies_is_sorted_by_many_tasks(spark, tiny_slices):
     keys = with_a_hot_third(spark).drop("id")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):

@@ -66,15 +66,17 @@ class OrderedGroups:
         previous: Columns | None = None,
         following: Columns | None = None,
         drop_copies: bool = False,
+        then_by: Names = (),
     ) -> DataFrame:
         """Add one column per entry.
 
         ``sums`` holds the total over the group's earlier rows, 0 for the first. ``previous`` and
         ``following`` hold the value at the adjacent row, null at the ends; they need a unique order.
-        ``drop_copies`` first keeps one of the rows that are equal in keys and order.
+        ``drop_copies`` first keeps one of the rows that are equal in keys and order. ``then_by`` orders rows
+        that tie. No cut divides those, so its values are never sampled and may be of any size.
         """
         sums, previous, following = sums or {}, previous or {}, following or {}
-        window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order, *as_list(then_by))
         rows = self._without_copies(df, window) if drop_copies else self._sliced(df)
         local = _window_columns(window, sums, previous, following)
         if not self.cuts:
@@ -106,9 +108,9 @@ class OrderedGroups:
     def _is_hot(self) -> Column:
         return skew.key_hash(self.keys).isin(sorted({cut.key_hash for cut in self.cuts}))
 
-    def numbered(self, df: DataFrame, name: str) -> DataFrame:
-        """Add row numbers that count from 1 in each group, without gaps."""
-        return self.scan(df, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+    def numbered(self, df: DataFrame, name: str, then_by: Names = ()) -> DataFrame:
+        """Add row numbers that count from 1 in each group, without gaps. ``then_by`` orders rows that tie."""
+        return self.scan(df, sums={name: F.lit(1)}, then_by=then_by).withColumn(name, F.col(name) + 1)
 
     def spans(self, df: DataFrame, value: str, drop_copies: bool = False) -> DataFrame:
         """One row per maximal stretch of rows with the same ``value``; null is a value.

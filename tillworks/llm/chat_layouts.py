@@ -25,6 +25,8 @@ SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 TURNS_PER_PART = 256
 # A turn is as much work as this many ordinary rows.
 TURN_WEIGHT = 20
+# This much of a text may decide where a huge conversation is cut. The order itself uses all of it.
+CUT_CHARS = 32
 REMEMBERED_FINGERPRINTS = 100_000
 
 # What some collections call the canonical roles.
@@ -195,18 +197,17 @@ def conversation_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     """Gather a table of (conv_id, turn, role, text) into (conv_id, part, turns), the lists of (role, text).
 
     Parts count from 0 and hold at most ``turns_per_part`` turns, so that no task gathers a huge conversation. Every
-    row is a turn, repeated ones too. Rows without a number come last, ties are ordered by role and then by the
-    length and hash of their texts, and a null role or text becomes empty.
+    row is a turn, repeated ones too. Rows without a number come last, ties are ordered by role and then by text,
+    and a null role or text becomes empty.
     """
     said = _turn(F.col("role"), F.col("text"))
     order = {
         "is_unnumbered": F.col("turn").isNull(),
         "turn": F.col("turn"),
         "role": said["role"],
-        "length": F.octet_length(said["text"]),
-        "text_hash": F.xxhash64(said["text"]),
+        "opening": F.substring(said["text"], 1, CUT_CHARS),
     }
     turns = rows.select("conv_id", said.alias("said"), *[value.alias(name) for name, value in order.items()])
-    numbered = OrderedGroups(turns, "conv_id", list(order), TURN_WEIGHT).numbered(turns, "place")
+    numbered = OrderedGroups(turns, "conv_id", list(order), TURN_WEIGHT).numbered(turns, "place", then_by="said")
     by_part = numbered.groupBy("conv_id", F.expr(f"(place - 1) div {turns_per_part}").alias("part"))
     return by_part.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))

@@ -76,6 +76,12 @@ def test_forged_control_strings_neither_split_turns_nor_get_lost(spark):
         assert learned == "".join(turn.text for turn in turns if turn.role == "assistant")
 
 
+def digests(rows):
+    learned = "".join(text or "" for *_, role, text in rows if role == "assistant")
+    said = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in rows)
+    return rows[0][0], len(rows), sha256(said), len(learned), sha256(learned), len(said) + 22 * len(rows)
+
+
 def test_parts_of_odd_conversations_add_up_to_the_whole(spark, tiny_slices):
     long = [(1, turn, "assistant" if turn % 2 else "user", f"é{turn}") for turn in range(-5, 40)]
     odd = [(2, 0, None, "b"), (2, 0, "assistant", None), (2, 1, "user", "a"), (2, 1, "user", "a"), (2, None, "x", "z")]
@@ -84,15 +90,24 @@ def test_parts_of_odd_conversations_add_up_to_the_whole(spark, tiny_slices):
     table = frame(spark, shuffled, ROWS).selectExpr("*", "0 AS part", "0 AS turns", "0 AS place")
     parts = conversation_parts(table, turns_per_part=8)
     assert parts.agg(F.max(F.size("turns"))).first()[0] == 8
+    assert_same_rows(conversation_digests(format_chats(parts)), map(digests, conversations))
 
-    def digests(rows):
-        learned = "".join(text or "" for *_, role, text in rows if role == "assistant")
-        said = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in rows)
-        return rows[0][0], len(rows), sha256(said), len(learned), sha256(learned), len(said) + 22 * len(rows)
 
+def test_conversations_around_the_size_of_a_part_get_their_digests(spark):
+    roles = ["user", "assistant"]
+    conversations = [[(size, turn, roles[turn % 2], f"😀{turn}") for turn in range(size)] for size in range(1, 10)]
+    parts = conversation_parts(frame(spark, sum(conversations, []), ROWS), turns_per_part=4)
+    assert_same_rows(parts.where("is_whole").select("conv_id"), zip([1, 2, 3]))
     assert_same_rows(conversation_digests(format_chats(parts)), map(digests, conversations))
 
 
+def test_tied_turns_are_ordered_by_their_whole_texts(spark, tiny_slices):
+    texts = sorted([opening + str(n) for opening in ("", "é", "😀", "same " * 50) for n in range(12)])
+    rows = [(1, 0, "assistant", text) for text in texts]
+    parts = conversation_parts(frame(spark, rows[::-1], ROWS), turns_per_part=5)
+    assert_same_rows(conversation_digests(format_chats(parts)), [digests(rows)])
+
+
 def test_empty_tables_stay_empty(spark):
     assert canonical_turns(frame(spark, [], "record string")).isEmpty()
     assert conversation_digests(format_chats(conversation_parts(frame(spark, [], ROWS)))).isEmpty()

@@ -6,7 +6,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,18 +19,14 @@ ROWS_PER_BATCH = 10_000
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
-    """One row of ``DIGESTS`` per conversation, from rows (conv_id, part, formatted, loss_spans).
+    """One row of ``DIGESTS`` per conversation, from rows (conv_id, part, is_whole, formatted, loss_spans).
 
     ``turns_sha256`` covers role, LF, text, LF of every turn, and ``loss_sha256`` the restored text under the mask.
-    Parts are read back in parallel. A SHA-256 cannot be split, so they then stream through it in order, without
-    being gathered. A part that was not formatted counts as empty.
+    Parts are read back in parallel, and a whole conversation is digested on the spot. A SHA-256 cannot be split, so
+    the parts of any other are shuffled and stream through it in order, without being gathered. A part that was not
+    formatted counts as empty.
     """
     prepare_workers(parts.sparkSession)
-    formatted = F.coalesce("formatted", F.lit(""))
-    loss = F.coalesce(text_under_loss(formatted, F.col("loss_spans")), F.lit("")).alias("loss")
-    read = parts.select("conv_id", "part", parsed_turns(formatted).alias("turns"), loss, F.length(formatted).alias("n"))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    texts = read.withColumns({"n_turns": F.size("turns"), "turns": F.array_join(lines, "")})
     schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,17 +35,41 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         while done := list(islice(digests, ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*done))), schema=schema)
 
-    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = _read_back(parts).repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(digest_all, DIGESTS)
 
 
+def _read_back(parts: DataFrame) -> DataFrame:
+    """Each part's counts, and its texts ``turns`` and ``loss``. For a whole conversation these are the digests."""
+    formatted = F.coalesce("formatted", F.lit(""))
+    loss = F.coalesce(text_under_loss(formatted, F.col("loss_spans")), F.lit(""))
+    read = parts.withColumns({"turns": parsed_turns(formatted), "loss": loss})
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    return read.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        F.size("turns").alias("n_turns"),
+        digest_if_whole(F.array_join(lines, "")).alias("turns"),
+        F.length("loss").alias("loss_chars"),
+        digest_if_whole(F.col("loss")).alias("loss"),
+        F.length(formatted).alias("formatted_chars"),
+    )
+
+
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
+        if part["is_whole"]:
+            return conv_id, part["n_turns"], part["turns"], part["loss_chars"], part["loss"], part["formatted_chars"]
         turns.update(part["turns"].encode())
         loss.update(part["loss"].encode())
         n_turns += part["n_turns"]
-        loss_chars += len(part["loss"])
-        formatted_chars += part["n"]
+        loss_chars += part["loss_chars"]
+        formatted_chars += part["formatted_chars"]
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

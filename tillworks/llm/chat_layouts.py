@@ -194,11 +194,12 @@ def layout_census(converted: DataFrame) -> DataFrame:
 
 
 def conversation_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Gather a table of (conv_id, turn, role, text) into (conv_id, part, turns), the lists of (role, text).
+    """Gather a table of (conv_id, turn, role, text) into (conv_id, part, is_whole, turns), lists of (role, text).
 
-    Parts count from 0 and hold at most ``turns_per_part`` turns, so that no task gathers a huge conversation. Every
-    row is a turn, repeated ones too. Rows without a number come last, ties are ordered by role and then by text,
-    and a null role or text becomes empty.
+    Parts count from 0 and hold at most ``turns_per_part`` turns, so that no task gathers a huge conversation.
+    ``is_whole`` marks a first part with room to spare, which must be the only one. Every row is a turn, repeated
+    ones too. Rows without a number come last, ties are ordered by role and then by text, and a null role or text
+    becomes empty.
     """
     said = _turn(F.col("role"), F.col("text"))
     order = {
@@ -208,6 +209,12 @@ def conversation_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
         "opening": F.substring(said["text"], 1, CUT_CHARS),
     }
     turns = rows.select("conv_id", said.alias("said"), *[value.alias(name) for name, value in order.items()])
-    numbered = OrderedGroups(turns, "conv_id", list(order), TURN_WEIGHT).numbered(turns, "place", then_by="said")
-    by_part = numbered.groupBy("conv_id", F.expr(f"(place - 1) div {turns_per_part}").alias("part"))
-    return by_part.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
+
+    def gathered(some: DataFrame, conversations: OrderedGroups) -> DataFrame:
+        numbered = conversations.numbered(some, "place", then_by="said")
+        by_part = numbered.groupBy("conv_id", F.expr(f"(place - 1) div {turns_per_part}").alias("part"))
+        return by_part.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
+
+    parts = OrderedGroups(turns, "conv_id", list(order), TURN_WEIGHT).hot_apart(turns, gathered)
+    is_whole = (F.col("part") == 0) & (F.size("turns") < turns_per_part)
+    return parts.select("conv_id", "part", is_whole.alias("is_whole"), "turns")

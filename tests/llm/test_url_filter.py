@@ -73,6 +73,19 @@ def test_a_long_history_of_a_hot_host_matches_a_replay(spark, tiny_slices):
     assert_same_rows(result, [(*capture, verdict(*capture)) for capture in captures])
 
 
+def test_intervals_from_a_microsecond_to_decades_hold_up_to_their_edges(spark, tiny_slices):
+    tick, start = timedelta(microseconds=1), datetime(1969, 12, 31, 23, 59, 59, 999_993)
+    ends = {f"h{n}.example": start + n * tick for bits in range(1, 51) for n in (2**bits - 1, 2**bits, 2**bits + 1)}
+    entries = [("spam", host, "block", start, end) for host, end in ends.items()]
+    expected = [
+        (host, time, "blocked" if start <= time < end else "unlisted")
+        for host, end in ends.items()
+        for time in (start - tick, start, start + (end - start) // 2, end - tick, end)
+    ]
+    expected += [expected[1], (None, None, "invalid")] * 400
+    assert_same_rows(judged(spark, expected, entries).select("url", "fetched_at", "verdict"), expected)
+
+
 def test_empty_tables_block_nothing(spark):
     assert [row.verdict for row in judged(spark, [("a.example", hour(0))], []).collect()] == ["unlisted"]
     assert judged(spark, [], [("spam", "a.example", "block", hour(0))]).isEmpty()

@@ -4,15 +4,17 @@ A list entry has a ``pattern``. One without a path, such as 'example.com', cover
 with a path, such as 'example.com/ads', covers that path and all below it on exactly that host. Scheme, user,
 port, query and fragment don't count, nor do a leading 'www.', the case of a host or empty path segments.
 
-Dated entries become validity intervals. A capture is looked up under each pattern that could cover it, by an
-equi-join on pattern and day, so it meets only the few intervals of that day however long a list's history is.
+Dated entries become validity intervals. Time is divided into cells of several widths, and an interval is filed in
+one or two cells of the smallest width that is at least its length. A capture is looked up under each pattern that
+could cover it, by an equi-join on pattern and cell. A list's intervals for a pattern don't overlap, so a capture
+meets at most 17 of them per width, however long or dense the list's history is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, as_column, once, verbatim
-from tillworks.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
+from tillworks.functions.times import epoch_micros
 from tillworks.operators.joins import skewed_join
 from tillworks.operators.ordered import OrderedGroups
 from tillworks.scratch import discard, materialize
@@ -23,7 +25,8 @@ BLOCKED, ALLOWED, UNLISTED, INVALID = "blocked", "allowed", "unlisted", "invalid
 # Of entries for one list, pattern and time, the action that comes last here counts.
 ACTIONS = (REMOVE, ALLOW, BLOCK)
 BEGINNING, END_OF_TIME = -(2**62), 2**62
-MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+# A cell is 2**bits microseconds wide, and each width is 16 times the one before.
+BITS_PER_WIDTH, MAX_BITS = 4, 63
 
 # An optional scheme and user, the host (group 1), an optional port, the path (group 2), and the rest.
 URL_PARTS = (
@@ -90,31 +93,37 @@ def _depth() -> tuple[Column, Column]:
 
 
 def _lookups(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
-    """(fetch, day, pattern) for every pattern that covers a fetch and is no deeper than the deepest listed."""
+    """(fetch, pattern) for every pattern that covers a fetch and is no deeper than the deepest listed."""
     most_labels, most_segments = (n or 0 for n in intervals.agg(*map(F.max, _depth())).first())
     labels, segments = F.col("address.labels"), F.col("address.segments")
     hosts = F.transform(F.slice(labels, 1, most_labels), lambda _, i: F.array_join(F.slice(labels, -i - 1, i + 1), "."))
     paths = F.transform(F.slice(segments, 1, most_segments), lambda _, i: _pattern(labels, F.slice(segments, 1, i + 1)))
-    day = F.col("fetch.at") - F.pmod("fetch.at", F.lit(MICROS_PER_DAY))
     parsed = fetches.withColumn("address", once(_address("fetch.url")))
-    return parsed.select("fetch", day.alias("day"), F.explode(F.concat(hosts, paths)).alias("pattern"))
+    return parsed.select("fetch", F.explode(F.concat(hosts, paths)).alias("pattern"))
+
+
+def _in_cells(intervals: DataFrame) -> DataFrame:
+    """Each interval once per cell that it touches, with the ``bits`` of the width and the number of the ``cell``."""
+    needed = F.length(F.bin(F.col("valid_to") - 1 - F.col("valid_from")))
+    bits = F.least(F.ceil(needed / BITS_PER_WIDTH).cast("int") * BITS_PER_WIDTH, F.lit(MAX_BITS))
+    cells = F.expr("sequence(shiftright(valid_from, bits), shiftright(valid_to - 1, bits))")
+    return intervals.withColumn("bits", bits).withColumn("cell", F.explode(cells))
 
 
 def _rulings(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     """(fetch, ruling) for each fetch that an active entry covers: the as-of join, and the choice among its matches."""
-    intervals = materialize(intervals)
+    intervals = materialize(_in_cells(intervals))
     lookups = materialize(_lookups(fetches, intervals))
-    overlaps = (F.col("valid_from") < F.col("day") + MICROS_PER_DAY) & (F.col("valid_to") > F.col("day"))
-    asked = materialize(lookups.select("pattern", "day").distinct())
-    by_day = materialize(skewed_join(intervals, asked, "pattern").where(overlaps))
+    by_width = skewed_join(lookups, intervals.select("pattern", "bits").distinct(), "pattern")
+    probes = materialize(by_width.withColumn("cell", F.expr("shiftright(fetch.at, bits)")))
 
     is_active = (F.col("valid_from") <= F.col("fetch.at")) & (F.col("fetch.at") < F.col("valid_to"))
-    active = skewed_join(lookups, by_day, ["pattern", "day"]).where(is_active)
+    active = skewed_join(probes, intervals, ["pattern", "bits", "cell"]).where(is_active)
     n_labels, n_segments = _depth()
     blocks = (F.col("action") == BLOCK).alias("blocks")
     ruling = F.struct((n_labels + n_segments).alias("depth"), blocks, "list_name", "pattern")
     rulings = materialize(active.groupBy("fetch").agg(F.max(ruling).alias("ruling")))
-    discard(intervals, lookups, asked, by_day)
+    discard(intervals, lookups, probes)
     return rulings
 
 
@@ -128,18 +137,18 @@ def judge_captures(
     allowed and unlisted captures are kept. A capture without a time is judged by the entries that never end.
     """
     at = F.coalesce(_micros(captures, time_col), F.lit(END_OF_TIME - 1))
-    fetch = F.struct(verbatim(url_col).alias("url"), at.alias("at"))
-    rulings = _rulings(captures.select(fetch.alias("fetch")).distinct(), intervals).alias("rulings")
+    fetch = F.struct(verbatim(url_col).alias("url"), at.alias("at")).alias("fetch")
+    rulings = _rulings(captures.select(fetch).distinct(), intervals)
 
-    ruling = F.col("rulings.ruling")
+    ruling = F.col("ruling")
     verdict = (
-        F.when(F.size(_address(verbatim(url_col))["labels"]) == 0, INVALID)
+        F.when(F.size(_address("fetch.url")["labels"]) == 0, INVALID)
         .when(ruling.isNull(), UNLISTED)
         .when(ruling["blocks"], BLOCKED)
         .otherwise(ALLOWED)
     )
-    rows = captures.drop("verdict", "kept", "list_name", "pattern").alias("captures")
-    judged = rows.join(rulings, fetch == F.col("rulings.fetch"), "left").select(
-        "captures.*", verdict.alias("verdict"), "rulings.ruling.list_name", "rulings.ruling.pattern"
+    rows = captures.drop("verdict", "kept", "list_name", "pattern").select(fetch, F.struct("*").alias("row"))
+    judged = skewed_join(rows, rulings, "fetch", "left").select(
+        "row.*", verdict.alias("verdict"), "ruling.list_name", "ruling.pattern"
     )
     return judged.withColumn("kept", F.col("verdict").isin(ALLOWED, UNLISTED))

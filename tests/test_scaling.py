@@ -1,11 +1,12 @@
 """What keeps the jobs working on large input: pushdown, split hot keys, and results that survive lost executors."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, forget_shuffle_output, plan_of, settings
+from tests.helpers import assert_same_rows, forget_shuffle_output, frame, plan_of, settings
 from tillworks.operators.joins import inner_join, skewed_join
 from tillworks.operators.ordered import OrderedGroups, sorted_and_numbered
 from tillworks.operators.skew import hot_keys
@@ -14,7 +15,8 @@ from tillworks.plans.runs import queries as runs
 from tillworks.plans.sales import queries as sales
 from tillworks.plans.sales import report
 from tillworks.scratch import materialize
-from tillworks.sources.tables import read_table, read_tables
+from tillworks.sources.deliveries import csv_records, json_records
+from tillworks.sources.tables import FILES_SCHEMA, read_table, read_tables
 
 PLAIN_SHUFFLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -106,6 +108,15 @@ def test_ties_in_a_hot_group_follow_a_column_that_is_not_sampled(spark, tiny_sli
     assert numbered.where("n <> if(key = -1, 10000 - id / 3, 1)").isEmpty()
 
 
+def test_one_large_delivery_is_typed_by_many_tasks(spark, plain_shuffles):
+    ids = range(20_000)
+    bodies = {csv_records: "id\n" + "\n".join(map(str, ids)), json_records: json.dumps([{"id": n} for n in ids])}
+    for read, body in bodies.items():
+        records = read(frame(spark, [("large", body)], FILES_SCHEMA), {"id": "bigint"})
+        assert largest_partition_share(records) < 1 / 8
+        assert_same_rows(records.select("pos", "id"), zip(ids, ids))
+
+
 def test_a_flood_of_copies_is_sorted_by_many_tasks(spark, tiny_slices):
     keys = with_a_hot_third(spark).drop("id")
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):

@@ -3,6 +3,8 @@
 Both readers return one row per record: ``file_name``, its place ``pos`` from 0, the typed fields, and for
 a bad record a ``reason`` and its ``raw`` text. A file without records gives one row with null ``pos``,
 which has a reason if the file was rejected.
+
+One task splits a file into records. These are then dealt out in blocks, so that many tasks type a large file.
 """
 
 from collections.abc import Callable, Mapping
@@ -16,6 +18,7 @@ from tillworks.functions.text import without_bom
 
 CUSTOMER_FIELDS = {"id": "bigint", "nombre": "string", "edad": "bigint"}
 SALE_FIELDS = {"cliente_id": "bigint", "producto": "string", "monto": "double"}
+RECORDS_PER_BLOCK = 256
 
 # For each declared type, the conversion that gives null unless the delivered value is of that type.
 FROM_CSV = {"bigint": csv_text.plain_integer, "double": csv_text.plain_number, "string": lambda text: text}
@@ -23,6 +26,10 @@ FROM_JSON = {"bigint": json_values.json_integer, "double": json_values.json_numb
 JSON_TYPES = {"bigint": ["integer"], "double": ["integer", "number"], "string": ["string"]}
 
 
+def _dealt_out(records: DataFrame) -> DataFrame:
+    return records.repartition("file_name", F.expr(f"pos div {RECORDS_PER_BLOCK}"))
+
+
 def split_csv_files(files: DataFrame, accepts: Callable[[Column], Column]) -> DataFrame:
     """(file_name, header, rejection, pos, raw, fields) per record of the files whose header ``accepts`` takes."""
     text = without_bom("body")
@@ -38,7 +45,7 @@ def split_csv_files(files: DataFrame, accepts: Callable[[Column], Column]) -> Da
     body = F.when(F.col("rejection").isNull(), F.slice("lines", 2, F.size("lines")))
     records = judged.select("file_name", "header", "rejection", F.posexplode_outer(body).alias("pos", "raw"))
     fields = F.transform(csv_text.fields("raw"), lambda field: csv_text.missing_as_null(field))
-    return records.withColumn("fields", once(fields))
+    return _dealt_out(records).withColumn("fields", once(fields))
 
 
 def split_json_files(files: DataFrame) -> DataFrame:
@@ -46,7 +53,7 @@ def split_json_files(files: DataFrame) -> DataFrame:
     json_values.allow_repeated_keys(files.sparkSession)
     parsed = files.select("file_name", once(json_values.strict_elements("body")).alias("elements"))
     judged = parsed.withColumn("rejection", F.when(F.col("elements").isNull(), "not a JSON array"))
-    return judged.select("file_name", "rejection", F.posexplode_outer("elements").alias("pos", "element"))
+    return _dealt_out(judged.select("file_name", "rejection", F.posexplode_outer("elements").alias("pos", "element")))
 
 
 def csv_records(files: DataFrame, schema: Mapping[str, str] = CUSTOMER_FIELDS) -> DataFrame:

@@ -144,6 +144,17 @@ def test_lineage_counts_feeders_over_busy_paths_without_pairing_them(spark):
     assert_same_rows(result, plain.lineage(reads, writes))
 
 
+def test_feeders_count_once_however_many_busy_paths_they_share(spark, tiny_slices):
+    rng, paths = random.Random(21), [f"p{n}" for n in range(14)]
+    nodes = [f"n{n}" for n in range(150)]
+    reads, writes = ({node: set(rng.sample(paths, rng.randrange(10))) for node in nodes} for _ in range(2))
+    ends = [(node, path, side is writes) for side in (reads, writes) for node in nodes for path in side[node]]
+    table = frame(spark, ends, "node string, path string, writes boolean")
+    found = lineage(table, frame(spark, zip(nodes), "node string"))
+    expected = [(node, sum(bool(reads[node] & writes[other]) for other in nodes if other != node)) for node in nodes]
+    assert_same_rows(found.select("node", "n_feeders"), expected)
+
+
 def test_a_deep_ladder_takes_far_fewer_passes_than_levels(spark, monkeypatch):
     writes = {f"{side}{level}": {f"{side}{level}"} for side in "ab" for level in range(500)}
     reads = {node: {f"{side}{int(node[1:]) - 1}" for side in {"a", node[0]}} for node in writes}

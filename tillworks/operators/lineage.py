@@ -13,6 +13,8 @@ from tillworks.operators.routes import route, shortest_routes
 from tillworks.scratch import materialize
 
 BUSY_PATH_ENDS = 16
+# A set of up to this many busy paths is narrow: it has at most 63 subsets to be counted by.
+NARROW_PATHS = 6
 
 
 def lineage(ends: DataFrame, nodes: DataFrame, busy_above: int = BUSY_PATH_ENDS) -> DataFrame:
@@ -60,15 +62,42 @@ def _own_paths(writes: bool) -> Column:
 
 
 def _busy_counts(classes: DataFrame) -> DataFrame:
-    """Feeders over busy paths. Nodes with the same busy paths form a class, and the classes' sizes are added up."""
-    writers = classes.groupBy("written").count().withColumn("path", F.explode("written"))
-    readers = classes.select("read").distinct().withColumn("path", F.explode("read"))
-    feeding = skewed_join(readers, writers, "path", both_sides=True).drop("path").distinct()
+    """Feeders over busy paths. Nodes with the same busy paths form a class, and the classes' sizes are added up.
+
+    Narrow classes are never paired with each other. Only one with too many subsets meets its partners one by one.
+    """
+    writers = classes.where(F.size("written") > 0).groupBy("written").count()
+    readers = classes.where(F.size("read") > 0).select("read").distinct()
+    writes_few, reads_few = F.size("written") <= NARROW_PATHS, F.size("read") <= NARROW_PATHS
+    feeding = (
+        _counts_by_subsets(readers.where(reads_few), writers.where(writes_few))
+        .union(_counts_by_pairs(readers.where(reads_few), writers.where(~writes_few)))
+        .union(_counts_by_pairs(readers.where(~reads_few), writers))
+    )
     totals = feeding.groupBy("read").agg(F.sum("count").alias("n_writers"))
     feeds_itself = F.arrays_overlap("read", "written").cast("int")
     return skewed_join(classes, totals, "read").select("node", (F.col("n_writers") - feeds_itself).alias("n_feeders"))
 
 
+def _counts_by_subsets(readers: DataFrame, writers: DataFrame) -> DataFrame:
+    """(read, count) rows whose sum, by inclusion and exclusion, is the number of nodes that write any of ``read``."""
+    holders = writers.withColumn("paths", _subsets("written")).groupBy("paths").agg(F.sum("count").alias("count"))
+    signed = F.when(F.size("paths") % 2 == 1, F.col("count")).otherwise(-F.col("count")).alias("count")
+    return skewed_join(readers.withColumn("paths", _subsets("read")), holders, "paths").select("read", signed)
+
+
+def _subsets(paths: str) -> Column:
+    """Generator: every non-empty subset of a non-empty list, in the list's order."""
+    masks = F.expr(f"sequence(1, shiftleft(1, size({paths})) - 1)")
+    return F.explode(F.transform(masks, lambda mask: F.filter(paths, lambda _, place: F.getbit(mask, place) == 1)))
+
+
+def _counts_by_pairs(readers: DataFrame, writers: DataFrame) -> DataFrame:
+    """(read, count) for each class of writers that shares a path with ``read``."""
+    readers, writers = readers.withColumn("path", F.explode("read")), writers.withColumn("path", F.explode("written"))
+    return skewed_join(readers, writers, "path", both_sides=True).drop("path").distinct().select("read", "count")
+
+
 def _quiet_pairs(ends: DataFrame, classes: DataFrame) -> DataFrame:
     """The distinct (node, parent) pairs that a quiet path links and no busy one does."""
     quiet = ends.where(~F.col("busy")).join(classes, "node", "left")

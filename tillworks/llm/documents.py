@@ -34,17 +34,16 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, which has at most one row per ``doc``. They are null where it has none."""
     added = [name for name in facts.columns if name != "doc"]
-    return _joined(docs.drop(*added), facts, "left").select("corpus.*", *[f"facts.{name}" for name in added])
+    joined = docs.drop(*added).alias("corpus").join(facts.alias("facts"), document_key() == F.col("facts.doc"), "left")
+    return joined.select("corpus.*", *[f"facts.{name}" for name in added])
 
 
 def only_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, unchanged, for each ``doc`` in ``keys``."""
-    rows = _joined(docs, keys.select("doc"), "inner").select("facts.doc", F.struct("corpus.*").alias("row"))
-    return rows.dropDuplicates(["doc"]).select("row.*")
-
-
-def _joined(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    return docs.alias("corpus").join(facts.alias("facts"), document_key() == F.col("facts.doc"), how)
+    """One row of ``docs``, unchanged, for each ``doc`` in ``keys``. Repeated rows collapse before the one shuffle."""
+    # A cast that is left to the join, if only of nullability, would shuffle the texts a second time.
+    key = document_key().cast(keys.schema["doc"].dataType).alias("doc")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["doc"])
+    return rows.join(keys.select("doc"), "doc", "left_semi").select("row.*")
 
 
 def lottery(*columns: ColumnOrName) -> Column:

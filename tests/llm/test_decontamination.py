@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tests.helpers import assert_same_rows, frame, plan_of, run_sql
-from tests.llm.corpus import ODD_ROWS, corpus, odd_corpus
+from tests.llm.corpus import ODD_ROWS, corpus, odd_corpus, prose
 from tillworks.llm import queries, sql
 from tillworks.llm.decontamination import WORD, benchmark_windows, drop_contaminated, find_contamination
 
@@ -52,6 +52,23 @@ def test_spans_point_at_the_original_characters_of_question_and_answer(spark):
     assert [text[span.start : span.end] for span in row.spans] == ["QUé -- color:\n\tazul"] and row.item_ids == ["q1"]
 
 
+def test_spans_stop_at_the_ends_of_texts_that_are_scanned_together(spark):
+    texts = ["é x y", "X Y é", "", "😀 x", "y x-y x y"]
+    windows = benchmark_windows(frame(spark, [(1, "x y")], ITEMS))
+    rows = sorted(find_contamination(corpus(spark, enumerate(texts)).repartition(1).sort("doc_id"), windows).collect())
+    covered = [[row.text[span.start : span.end] for span in row.spans] for row in rows]
+    assert covered == [["x y"], ["X Y"], [], [], ["x-y x y"]]
+
+
+def test_a_benchmark_of_thousands_of_items_takes_one_pass(spark):
+    rng = random.Random(17)
+    items = [(item_id, prose(rng, 60)) for item_id in range(3000)]
+    docs = frame(spark, [(1, f"Zzz {items[2999][1]}"), (2, prose(rng, 60))], "doc_id bigint, text string")
+    found = find_contamination(docs, benchmark_windows(frame(spark, items, ITEMS)))
+    assert "Exchange" not in plan_of(found)
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(1, 60, ["2999"]), (2, 0, [])])
+
+
 def test_one_word_in_twenty_is_the_limit_and_other_rows_stay_unchanged(spark):
     rows = [(1, "leak" + " x" * 19), (2, "leak" + " x" * 20), (3, None)]
     windows = benchmark_windows(frame(spark, [(1, "Leak")], ITEMS))

@@ -1,33 +1,36 @@
-"""Find benchmark passages in a corpus with one Aho-Corasick automaton (Aho and Corasick, 1975).
+"""Find benchmark passages in a corpus with one Aho-Corasick automaton over words.
 
 Items and documents are normalised alike: A-Z is lower-cased, and words are the runs of digits, letters a-z and
-characters beyond ASCII. Every window of consecutive item words is a pattern, with a space at both ends so that it
-matches whole words only. Each text is scanned once, and its hits are mapped back to the original characters. The
-corpus is not shuffled.
+characters beyond ASCII. Every window of consecutive item words is a pattern. The automaton's symbols are the numbers
+of the benchmark's words, so it has a state per word and not per character. Each text is scanned once, and its hits
+are mapped back to the original characters. The corpus is not shuffled.
 
-The patterns' size is checked before they are broadcast. A benchmark too large for one automaton is split among
-several, each of which takes its own pass; the result is the same.
+The patterns' size is checked before they are broadcast. A benchmark too large for one automaton, by default one of
+over 800,000 windows or so, is split among several, each of which takes its own pass; the result is the same.
 """
 
 import math
 import string
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import once
+from tillworks.llm.automaton import NO_SYMBOL, Automaton
 from tillworks.llm.documents import document_key, whole_text, with_facts, with_fields
-from tillworks.llm.workers import map_slices
+from tillworks.llm.workers import binary_array, bytes_of, map_slices, offsets_of, running_offsets
 from tillworks.scratch import materialize
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
-MAX_PATTERN_BYTES = 4 * 1024 * 1024
+MAX_PATTERN_BYTES = 64 * 1024 * 1024
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPACE = ord(" ")
 
@@ -36,8 +39,6 @@ NORMAL_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for by
 SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 SPANS_DDL = f"array<struct<{', '.join(f'{name}: long' for name in SPAN_FIELDS)}>>"
 HITS_DDL = f"n_words long, spans {SPANS_DDL}, item_ids array<string>"
-SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in SPAN_FIELDS]))
-HITS = pa.struct([("n_words", pa.int64()), ("spans", SPANS), ("item_ids", pa.list_(pa.string()))])
 
 
 def benchmark_windows(
@@ -56,50 +57,73 @@ def benchmark_windows(
     return items.select(F.explode(windows).alias("window"), "item_id").distinct()
 
 
-def _automaton(windows: DataFrame) -> ahocorasick.Automaton:
-    """Patterns are UTF-8 bytes read as Latin-1. Each carries its number of words and its items."""
-    automaton = ahocorasick.Automaton()
-    for window, item_id in windows.select(F.col("window").cast("binary"), "item_id").collect():
-        pattern = f" {window.decode('latin-1')} "
-        if pattern not in automaton:
-            automaton.add_word(pattern, (pattern.count(" ") - 1, []))
-        if item_id is not None:
-            automaton.get(pattern)[1].append(item_id)
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple], list[str]]:
-    blanked = text.translate(NORMAL_BYTES)
-    words = blanked.split()
-    normal = f" {b' '.join(words).decode('latin-1')} "
-    stretches, item_ids, scanned, n_passed = [], set(), 0, 0
-    for last, (n_words, items) in automaton.iter(normal) if len(automaton) else ():
-        n_passed, scanned = n_passed + normal.count(" ", scanned, last), last
-        first = n_passed - n_words
-        while stretches and stretches[-1][1] >= first:
-            first = min(first, stretches.pop()[0])
-        stretches.append((first, n_passed))
-        item_ids.update(items)
-    return len(words), _located(stretches, blanked) if stretches else [], sorted(item_ids)
-
-
-def _located(stretches: list[tuple[int, int]], blanked: bytes) -> list[tuple]:
-    """Extend each (first word, end word) by where it starts and ends in the original text, in code points."""
-    data = np.frombuffer(blanked, np.uint8)
-    in_word = data[data & 0xC0 != 0x80] != SPACE
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    return [(first, end, edges[2 * first], edges[2 * end - 1]) for first, end in stretches]
+class _Words(NamedTuple):
+    """The normalised words of texts that lie end to end, their ranges of bytes, and each text's first word."""
 
+    spellings: pa.Array
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
 
-def _hits(windows: DataFrame) -> Column:
-    """What the automaton of these windows finds in the column ``text``."""
-    automaton = windows.sparkSession.sparkContext.broadcast(_automaton(windows))
 
-    def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_scan(text, automaton.value) for text in texts.to_pylist()], HITS)
+def _runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the maximal runs of marked places start and end. No run reaches over one of the ``offsets``."""
+    before, after = np.append(False, marked), np.append(marked, False)
+    is_edge = before != after
+    is_edge[offsets] = True
+    return np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
+
+
+def _words_of(texts: pa.Array) -> _Words:
+    blanked, offsets = bytes_of(texts).tobytes().translate(NORMAL_BYTES), offsets_of(texts)
+    starts, ends = _runs(np.frombuffer(blanked, np.uint8) != SPACE, offsets)
+    spellings = binary_array(np.frombuffer(blanked.translate(None, b" "), np.uint8), running_offsets(ends - starts))
+    return _Words(spellings, starts, ends, np.searchsorted(starts, offsets))
+
+
+def _spans(texts: pa.Array, words: _Words, firsts: np.ndarray, lasts: np.ndarray) -> pa.Array:
+    """For each text, the stretches that occurrences from ``firsts`` to ``lasts`` cover, in words and code points."""
+    opened, closed = (np.bincount(places, minlength=len(words.starts) + 1) for places in (firsts, lasts + 1))
+    starts, ends = _runs(np.cumsum(opened - closed)[:-1] > 0, words.offsets)
+    owners = np.searchsorted(words.offsets, starts, "right") - 1
+    in_bytes = np.stack([offsets_of(texts)[owners], words.starts[starts], words.ends[ends - 1]])
+    continuation_bytes = np.flatnonzero(bytes_of(texts) & 0xC0 == 0x80)
+    origin, start, end = in_bytes - np.searchsorted(continuation_bytes, in_bytes)
+    fields = [starts - words.offsets[owners], ends - words.offsets[owners], start - origin, end - origin]
+    offsets = np.searchsorted(starts, words.offsets).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, SPAN_FIELDS))
+
 
-    return map_slices(windows.sparkSession, scan, F.make_valid_utf8(whole_text()).cast("binary"), HITS_DDL)
+class _Scanner:
+    """The automaton of distinct windows, with the words that its symbols stand for and the items of each window."""
+
+    def __init__(self, windows: pa.Array, item_ids: pa.ListArray):
+        words = _words_of(windows)
+        numbered = words.spellings.dictionary_encode()
+        self._vocabulary, self._item_ids = numbered.dictionary, item_ids
+        self._automaton = Automaton(numbered.indices.to_numpy(), words.offsets)
+
+    def hits(self, texts: pa.Array) -> pa.Array:
+        """The fields of ``HITS_DDL`` for each text."""
+        words = _words_of(texts)
+        symbols = pc.index_in(words.spellings, self._vocabulary).fill_null(NO_SYMBOL).to_numpy()
+        lasts, windows = self._automaton.occurrences(symbols, words.offsets)
+        spans = _spans(texts, words, lasts + 1 - self._automaton.lengths[windows], lasts)
+        by_text = (windows[start:end] for start, end in pairwise(np.searchsorted(lasts, words.offsets)))
+        item_ids = pa.array(map(self._items_of, by_text), pa.list_(pa.string()))
+        return pa.StructArray.from_arrays([np.diff(words.offsets), spans, item_ids], ["n_words", "spans", "item_ids"])
+
+    def _items_of(self, windows: np.ndarray) -> list[str]:
+        return sorted(self._item_ids.take(np.unique(windows)).flatten().unique().to_pylist()) if len(windows) else []
+
+
+def _hits(windows: DataFrame) -> Column:
+    """What the automaton of these windows finds in the column ``text``. The caller has checked their size."""
+    spark = windows.sparkSession
+    patterns = windows.groupBy(F.col("window").cast("binary")).agg(F.collect_list("item_id")).toArrow()
+    scanner = spark.sparkContext.broadcast(_Scanner(*(column.combine_chunks() for column in patterns.columns)))
+    texts = F.make_valid_utf8(whole_text()).cast("binary")
+    return map_slices(spark, lambda some: scanner.value.hits(some), texts, HITS_DDL)
 
 
 def _united(spans: Column) -> Column:
@@ -139,7 +163,7 @@ def find_contamination(
     ``windows`` comes from ``benchmark_windows``. ``spans`` are the maximal stretches of words inside occurrences,
     as half-open ranges from 0 of words and of the original code points. A document is contaminated if it has a hit,
     and at least one per ``words_per_hit`` words. A null text has no words. An item with a null id marks words but
-    is not listed, and an empty benchmark marks nothing. An automaton takes about 50 times ``max_pattern_bytes``.
+    is not listed, and an empty benchmark marks nothing. An automaton takes about three times its patterns' bytes.
     """
     no_words = F.lit(0).cast("long")
     n_hit = F.aggregate("spans", no_words, lambda total, span: total + span["end_word"] - span["first_word"])

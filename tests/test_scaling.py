@@ -108,6 +108,16 @@ def test_ties_in_a_hot_group_follow_a_column_that_is_not_sampled(spark, tiny_sli
     assert numbered.where("n <> if(key = -1, 10000 - id / 3, 1)").isEmpty()
 
 
+@pytest.mark.parametrize("block_rows", [7, 1000])
+def test_a_hot_group_is_gathered_in_whole_blocks_wherever_it_is_cut(spark, tiny_slices, plain_shuffles, block_rows):
+    rows = with_a_hot_third(spark)
+    blocks = OrderedGroups(rows, "key", "id").blocks(rows, "id", block_rows)
+    hot = list(range(0, 30_000, 3))
+    expected = [(-1, start // block_rows, hot[start : start + block_rows]) for start in range(0, len(hot), block_rows)]
+    assert_same_rows(blocks, expected + [(key, 0, [key]) for key in range(30_000) if key % 3])
+    assert re.search(r"ReusedExchange .*hashpartitioning\(key#\w+, _slice", plan_of(blocks))
+
+
 def test_one_large_delivery_is_typed_by_many_tasks(spark, plain_shuffles):
     ids = range(20_000)
     bodies = {csv_records: "id\n" + "\n".join(map(str, ids)), json_records: json.dumps([{"id": n} for n in ids])}

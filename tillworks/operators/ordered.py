@@ -85,16 +85,13 @@ class OrderedGroups:
         is_first = F.lag("_slice").over(window).isNull()
         is_last = F.lead("_slice").over(window).isNull()
         scanned = rows.withColumns({**local, "_is_first": is_first, "_is_last": is_last})
-        # Only hot groups carry anything, and they have fewer than 2 * MAX_SLICES slices in all.
-        carries = F.broadcast(self._carries(rows, sums, previous, following))
-        same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in [*self.keys, "_slice"]]
         carry = F.col("_carry")
         completed = {
             **{name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in sums},
             **{name: F.when(F.col("_is_first"), carry[name]).otherwise(F.col(name)) for name in previous},
             **{name: F.when(F.col("_is_last"), carry[name]).otherwise(F.col(name)) for name in following},
         }
-        joined = scanned.join(carries, same_slice, "left")
+        joined = self._with_carry(scanned, self._carries(rows, sums, previous, following))
         return joined.withColumns(completed).drop("_slice", "_is_first", "_is_last", "_carry")
 
     def hot_apart(self, df: DataFrame, compute: Callable[[DataFrame, "OrderedGroups"], DataFrame]) -> DataFrame:
@@ -112,6 +109,27 @@ class OrderedGroups:
         """Add row numbers that count from 1 in each group, without gaps. ``then_by`` orders rows that tie."""
         return self.scan(df, sums={name: F.lit(1)}, then_by=then_by).withColumn(name, F.col(name) + 1)
 
+    def blocks(self, df: DataFrame, value: str, block_rows: int) -> DataFrame:
+        """Gather each group's sorted values into lists of ``block_rows``: the keys, ``block_no`` from 0, ``values``.
+
+        ``value`` is never null, and the order columns must not contradict its order. They only place the cuts, and
+        are not shuffled. A value is shuffled once, and again only in a block that a hot group's slice leaves open.
+        """
+        return self.hot_apart(df, lambda rows, groups: groups._blocks(rows, value, block_rows))
+
+    def _blocks(self, df: DataFrame, value: str, block_rows: int) -> DataFrame:
+        rows = self._sliced(df)
+        placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*self.keys, "_slice").orderBy(value)))
+        if self.cuts:
+            placed = self._with_carry(placed, self._carries(rows, {"n_before": F.lit(1)}, {}, {}))
+            placed = placed.withColumn("_place", F.col("_place") + F.col("_carry.n_before"))
+        by_block = placed.groupBy(*self.keys, "_slice", F.expr(f"(_place - 1) div {block_rows}").alias("block_no"))
+        pieces = by_block.agg(F.sort_array(F.collect_list(value)).alias("values")).drop("_slice")
+        if not self.cuts:
+            return pieces
+        is_full, rejoined = F.size("values") == block_rows, F.sort_array(F.flatten(F.collect_list("values")))
+        return pieces.where(is_full).union(pieces.where(~is_full).groupBy(*self.keys, "block_no").agg(rejoined))
+
     def spans(self, df: DataFrame, value: str, drop_copies: bool = False) -> DataFrame:
         """One row per maximal stretch of rows with the same ``value``; null is a value.
 
@@ -186,6 +204,11 @@ class OrderedGroups:
         handed = summaries.withColumns(_window_columns(Window.partitionBy(*self.keys).orderBy("_slice"), *by_name))
         return handed.select(F.struct("*").alias("_carry"))
 
+    def _with_carry(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
+        """Only hot groups carry anything, and they have fewer than 2 * ``MAX_SLICES`` slices to broadcast."""
+        same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in [*self.keys, "_slice"]]
+        return rows.join(F.broadcast(carries), same_slice, "left")
+
 
 def _window_columns(window: WindowSpec, sums: Columns, previous: Columns, following: Columns) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

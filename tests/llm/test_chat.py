@@ -108,6 +108,13 @@ def test_tied_turns_are_ordered_by_their_whole_texts(spark, tiny_slices):
     assert_same_rows(conversation_digests(format_chats(parts)), [digests(rows)])
 
 
+def test_parts_that_were_not_formatted_count_as_empty(spark):
+    schema = "conv_id bigint, part bigint, is_whole boolean, turns array<struct<role: string, text: string>>"
+    parts = frame(spark, [(1, 0, False, None), (1, 1, False, EXCHANGE), (1, 2, False, []), (2, 0, True, None)], schema)
+    expected = [digests([(1, *turn) for turn in EXCHANGE]), (2, 0, sha256(""), 0, sha256(""), 0)]
+    assert_same_rows(conversation_digests(format_chats(parts)), expected)
+
+
 def test_empty_tables_stay_empty(spark):
     assert canonical_turns(frame(spark, [], "record string")).isEmpty()
     assert conversation_digests(format_chats(conversation_parts(frame(spark, [], ROWS)))).isEmpty()

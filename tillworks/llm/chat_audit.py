@@ -6,7 +6,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from tillworks.llm.workers import prepare_workers
 
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 ROWS_PER_BATCH = 10_000
+CODEC = "zstd"
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
@@ -23,8 +24,8 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, LF, text, LF of every turn, and ``loss_sha256`` the restored text under the mask.
     Parts are read back in parallel, and a whole conversation is digested on the spot. A SHA-256 cannot be split, so
-    the parts of any other are shuffled and stream through it in order, without being gathered. A part that was not
-    formatted counts as empty.
+    the parts of any other are compressed, shuffled, and stream through it in order, without being gathered. A part
+    that was not formatted counts as empty.
     """
     prepare_workers(parts.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(DIGESTS))
@@ -35,41 +36,50 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         while done := list(islice(digests, ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*done))), schema=schema)
 
-    ordered = _read_back(parts).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    read = _read_back(parts)
+    ordered = read.mapInArrow(_compressed, read.schema).repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(digest_all, DIGESTS)
 
 
 def _read_back(parts: DataFrame) -> DataFrame:
-    """Each part's counts, and its texts ``turns`` and ``loss``. For a whole conversation these are the digests."""
+    """Each part's counts, and its digests if it is whole. If not, ``texts`` is its turns and then its loss text."""
     formatted = F.coalesce("formatted", F.lit(""))
     loss = F.coalesce(text_under_loss(formatted, F.col("loss_spans")), F.lit(""))
     read = parts.withColumns({"turns": parsed_turns(formatted), "loss": loss})
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-
-    def digest_if_whole(text: Column) -> Column:
-        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
-
-    return read.select(
+    is_whole = F.col("is_whole")
+    return read.withColumn("said", F.array_join(lines, "")).select(
         "conv_id",
         "part",
-        "is_whole",
         F.size("turns").alias("n_turns"),
-        digest_if_whole(F.array_join(lines, "")).alias("turns"),
+        F.when(is_whole, F.sha2("said", 256)).alias("turns_sha256"),
         F.length("loss").alias("loss_chars"),
-        digest_if_whole(F.col("loss")).alias("loss"),
+        F.when(is_whole, F.sha2("loss", 256)).alias("loss_sha256"),
         F.length(formatted).alias("formatted_chars"),
+        F.when(~is_whole, F.array(F.octet_length("said"), F.octet_length("loss"))).alias("sizes"),
+        F.when(~is_whole, F.concat("said", "loss").cast("binary")).alias("texts"),
     )
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The loss text repeats turns from further back than a shuffle's codec looks, and so costs next to nothing here."""
+    for batch in batches:
+        at = batch.schema.get_field_index("texts")
+        packed = [None if texts is None else pa.compress(texts, CODEC, asbytes=True) for texts in batch[at].to_pylist()]
+        yield batch.set_column(at, "texts", pa.array(packed, batch[at].type))
+
+
 def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
-        if part["is_whole"]:
-            return conv_id, part["n_turns"], part["turns"], part["loss_chars"], part["loss"], part["formatted_chars"]
-        turns.update(part["turns"].encode())
-        loss.update(part["loss"].encode())
         n_turns += part["n_turns"]
         loss_chars += part["loss_chars"]
         formatted_chars += part["formatted_chars"]
+        if part["texts"] is None:
+            return conv_id, n_turns, part["turns_sha256"], loss_chars, part["loss_sha256"], formatted_chars
+        turn_bytes, loss_bytes = part["sizes"]
+        texts = pa.decompress(part["texts"], turn_bytes + loss_bytes, CODEC, asbytes=True)
+        turns.update(texts[:turn_bytes])
+        loss.update(texts[turn_bytes:])
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

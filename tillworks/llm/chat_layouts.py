@@ -202,19 +202,11 @@ def conversation_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     becomes empty.
     """
     said = _turn(F.col("role"), F.col("text"))
-    order = {
-        "is_unnumbered": F.col("turn").isNull(),
-        "turn": F.col("turn"),
-        "role": said["role"],
-        "opening": F.substring(said["text"], 1, CUT_CHARS),
-    }
-    turns = rows.select("conv_id", said.alias("said"), *[value.alias(name) for name, value in order.items()])
-
-    def gathered(some: DataFrame, conversations: OrderedGroups) -> DataFrame:
-        numbered = conversations.numbered(some, "place", then_by="said")
-        by_part = numbered.groupBy("conv_id", F.expr(f"(place - 1) div {turns_per_part}").alias("part"))
-        return by_part.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
-
-    parts = OrderedGroups(turns, "conv_id", list(order), TURN_WEIGHT).hot_apart(turns, gathered)
+    place = [F.col("turn").isNull().alias("is_unnumbered"), "turn", said["role"].alias("role")]
+    opening = F.substring(said["text"], 1, CUT_CHARS).alias("opening")
+    placed = rows.select("conv_id", *place, opening, F.struct(*place, said["text"].alias("text")).alias("said"))
+    conversations = OrderedGroups(placed, "conv_id", ["is_unnumbered", "turn", "role", "opening"], TURN_WEIGHT)
+    parts = conversations.blocks(placed, "said", turns_per_part).toDF("conv_id", "part", "turns")
     is_whole = (F.col("part") == 0) & (F.size("turns") < turns_per_part)
-    return parts.select("conv_id", "part", is_whole.alias("is_whole"), "turns")
+    turns = F.transform("turns", lambda turn: _turn(turn["role"], turn["text"]))
+    return parts.select("conv_id", "part", is_whole.alias("is_whole"), turns.alias("turns"))

@@ -2,8 +2,13 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with the labels and the benchmark. All
 but the last return the rows that stay, unchanged.
+
+    spark-submit corpus_pipeline.py --data DATA --out OUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.llm.decontamination import benchmark_windows, drop_contaminated
@@ -12,6 +17,8 @@ from tillworks.llm.quality import drop_low_quality
 from tillworks.llm.queries import encoded_and_decoded, learned_quality_model
 from tillworks.llm.simhash import drop_near_duplicates
 from tillworks.scratch import discard, materialize
+from tillworks.session import build_session
+from tillworks.sources import filesystem
 from tillworks.sources.tables import read_whole_table
 
 
@@ -57,3 +64,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*written)
         written = [docs]
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Like ``run``, but every stage's table is kept under ``out_dir``. Returns their paths by stage name.
+
+    A job that was stopped goes on after its last finished stage, so one ``out_dir`` belongs to one input. Each
+    attempt at a stage writes a folder of its own, and an unfinished one is ignored and left where it is.
+    """
+    docs, paths = read_whole_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = filesystem.join(out_dir, name)
+        attempts = (filesystem.join(folder, attempt) for attempt in filesystem.names_from_last(spark, folder))
+        path = next((attempt for attempt in attempts if filesystem.is_finished(spark, attempt)), None)
+        if path is None:
+            path, writer = filesystem.OwnPath(spark, folder, "attempt").path, stage(spark, docs, sf_dir).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        docs, paths[name] = spark.read.parquet(filesystem.literal_path(path)), path
+    return paths
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, the number of rows that it kept, and their path."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="folder for the stages' tables; name it again to resume")
+    options, spark = parser.parse_args(argv), build_session()
+    for name, path in resume(spark, options.data, options.out).items():
+        print(name, spark.read.parquet(filesystem.literal_path(path)).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.helpers import arrow_table, assert_same_rows, forget_shuffle_output
@@ -51,3 +52,25 @@ def test_odd_rows_pass_through_without_labels_or_benchmark(spark, tmp_path):
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path)).isEmpty()
+
+
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(condition):
+        def stage(_spark, docs, _folder):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    folder, out_dir = data_folder(tmp_path, documents=[(n, "text") for n in range(6)]), tmp_path / "out [1]"
+    first, broken, mended = "doc_id > 1", "assert_true(doc_id < 5, 'stopped') IS NULL", "doc_id < 4"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(first)), ("second", keeping(broken))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.resume(spark, folder, str(out_dir))
+
+    corpus_pipeline.STAGES[1] = "second", keeping(mended)
+    paths = corpus_pipeline.resume(spark, folder, str(out_dir))
+    assert corpus_pipeline.resume(spark, folder, str(out_dir)) == paths and started == [first, broken, mended]
+    assert sorted(pq.read_table(paths["second"])["doc_id"].to_pylist()) == [2, 3]

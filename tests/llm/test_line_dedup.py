@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import Stopped, assert_same_rows, assert_scalable, plan_of, run_sql, settings
@@ -81,5 +83,24 @@ def test_known_boilerplate_is_not_stored_again_and_runs_are_not_shuffled(spark,
         assert plan_of(index._probed(index.runs(), later)).count("Bucketed: true") == 2
 
 
+def test_runs_are_stored_in_order_and_merged_without_being_shuffled_or_sorted_again(spark, tmp_path, monkeypatch):
+    plans, write = [], LineIndex._write
+
+    def recorded(index, rows, *place):
+        plans.append(plan_of(rows))
+        write(index, rows, *place)
+
+    monkeypatch.setattr(LineIndex, "_write", recorded)
+    index, rows = LineIndex(spark, str(tmp_path), n_buckets=2), random_rows(60)
+    for batch_no in range(4):
+        index.add(batch_no, hashed_lines(corpus(spark, rows[batch_no::4])))
+    assert "SortMergeJoin" in plans[-1] and not any("Sort [known_hash" in plan for plan in plans)
+    assert not any("hashpartitioning(known_hash" in plan for plan in plans)
+    for run in index.runs():
+        files = (tmp_path / Path(run.path).name).glob("part-*")
+        buckets = [pq.read_table(file)["line_hash"].to_pylist() for file in files]
+        assert len(buckets) == 2 and buckets == list(map(sorted, buckets))
+
+
 def test_the_query_matches_its_statement(spark, shop_dir):
     assert_same_rows(queries.repeated_lines(spark, shop_dir), run_sql(shop_dir, sql.REPEATED_LINES).fetchall())

@@ -2,7 +2,7 @@
 
 A run is an immutable Parquet table (line_hash, n_docs, owner), bucketed and sorted by hash, that covers a range
 of batches. Each batch adds a run to level 0, and a full level is merged into one run of the next. All runs have
-the same buckets, so joins with them shuffle only the batch, never the history.
+the same buckets, so joins with them shuffle and sort only the batch, never the history.
 
 A run counts once Spark has marked it as finished, and until a merged run covers its batches. A job that is
 stopped at any point can therefore be started again with the same batches.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.scratch import materialize
+from tillworks.session import default_settings
 from tillworks.sources import filesystem
 
 MIN_DOCS = 3
@@ -24,6 +25,8 @@ RUNS_PER_LEVEL = 3
 RUN_SCHEMA = "line_hash binary, n_docs bigint, owner bigint"
 RUN_NAME = re.compile(r"level(\d+)-(\d+)-(\d+)-[0-9a-f]+")
 SETTINGS_FILE = "settings.json"
+# Without this, Spark disregards the order within buckets, and sorts every run again for each join.
+SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class Run(NamedTuple):
@@ -74,19 +77,22 @@ class LineIndex:
         runs = self.runs()
         if not runs or batch_no > runs[-1].last:
             n_docs, owner = F.count_distinct("doc").alias("n_docs"), F.max("doc.doc_id").cast("long").alias("owner")
-            news = self._in_buckets(lines.groupBy("line_hash").agg(n_docs, owner))
+            # Catalyst would push the joins below a bare repartition, and shuffle the runs. The aggregate stops that.
+            news = _merged(self._in_buckets(lines.groupBy("line_hash").agg(n_docs, owner)))
             for run in runs:
                 known = self._in_order(run).toDF("known_hash", "n", "known_owner").where(F.col("n") >= self.min_docs)
                 keeps_owner = F.col("owner").isNull() | (F.col("known_owner") >= F.col("owner"))
                 is_known = (F.col("line_hash") == F.col("known_hash")) & keeps_owner
                 news = news.join(known.hint("merge"), is_known, "left_anti")
-            self._write(news, 0, batch_no, batch_no)
+            with default_settings(self.spark, SORTED_SCANS):
+                self._write(news, 0, batch_no, batch_no)
         self._compact()
 
     def repeated(self, among: DataFrame | None = None) -> DataFrame:
         """(line_hash, owner) of the repeated lines; with ``among``, only of those whose hash it holds."""
         runs = self.runs()
-        entries = self._entries(runs) if among is None or not runs else materialize(self._probed(runs, among))
+        with default_settings(self.spark, SORTED_SCANS):
+            entries = self._entries(runs) if among is None or not runs else materialize(self._probed(runs, among))
         return _merged(entries).where(F.col("n_docs") >= self.min_docs).drop("n_docs")
 
     def _probed(self, runs: list[Run], lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import assert_same_rows, settings, stored_rows
 from tests.llm.corpus import ODD_ROWS, corpus, odd_corpus, prose
 from tillworks.llm import queries
-from tillworks.llm.token_store import FileLayout, read_token_range, read_tokens, write_tokens
+from tillworks.llm.token_store import FileLayout, read_documents, read_token_range, read_tokens, write_tokens
 
 END = 2
 ALL_SHARDS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -60,6 +60,21 @@ def test_a_selective_read_skips_the_pages_of_other_documents(spark, tmp_path, li
     assert len(stored.drop("token_ids").collect()) == len(texts)
 
 
+def test_a_selective_read_opens_only_the_files_of_its_shards(spark, tmp_path):
+    folder = str(tmp_path / "store [1]")
+    with settings(spark, {**ALL_SHARDS, "spark.sql.files.maxRecordsPerFile": "3"}):
+        write_tokens(corpus(spark, [(None, "a"), *((doc_id, "a") for doc_id in range(80))]), folder, END)
+
+    def n_files(read):
+        return sum("/tokens/" in path for path in read.inputFiles())
+
+    assert n_files(read_tokens(spark, folder)) == 8
+    assert n_files(read_documents(spark, folder, 40, 40)) == n_files(read_token_range(spark, folder, 82, 84)) == 1
+    some = read_documents(spark, folder, -5, 33).select("doc_id", "start")
+    assert_same_rows(some, [(doc_id, 2 + 2 * doc_id) for doc_id in range(34)])
+    assert read_documents(spark, folder, 80, 90).isEmpty()
+
+
 def test_an_empty_store_is_readable_but_never_replaced(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_tokens(spark, str(tmp_path))

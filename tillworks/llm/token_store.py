@@ -2,7 +2,8 @@
 
 A store is a folder with two tables. ``tokens`` has one file per shard, with the documents in ascending id order:
 doc_id, shard, n_tokens, shard_start and shard_end (token offsets within the shard), and the list token_ids.
-``shards`` is written last, and has one row per shard with its offset in the whole store.
+``shards`` is written last, and has one row per shard with its file, its range of ids and its offset in the whole
+store. A selective read looks there first, and opens no other shard's file.
 
 Row groups and pages have a set size, and Parquet's page indexes record the range of every page. Ids and offsets
 are sorted, so a filter on them reads only the pages concerned, and a query of counts reads no token at all.
@@ -16,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,7 +29,7 @@ REMEMBERED_BYTES = 32 * 1024 * 1024
 ID_LIST = pa.list_(pa.int32())
 ENCODED_SCHEMA = "doc_id long, n_tokens long, shard_start long, shard_end long, token_ids array<int>"
 TOKENS_SCHEMA = f"{ENCODED_SCHEMA}, shard int"
-SHARDS_SCHEMA = "shard int, n_docs long, n_tokens long, offset long"
+SHARDS_SCHEMA = "shard int, file string, first_id long, last_id long, n_docs long, n_tokens long, offset long"
 
 # Parquet writer settings for each encoding of the ids. Without a dictionary, version 2 packs integer deltas.
 ENCODINGS = {
@@ -138,10 +139,15 @@ def write_tokens(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encoded = ordered.mapInArrow(lambda batches: _encoded_shard(batches, tokenizer.value, end_id), ENCODED_SCHEMA)
     sharded = encoded.withColumn("shard", F.spark_partition_id())
-    sharded.write.options(**options).parquet(filesystem.join(folder, "tokens"))
+    sharded.write.options(**options, maxRecordsPerFile=0).parquet(filesystem.join(folder, "tokens"))
 
     written = _read(spark, folder, "tokens", TOKENS_SCHEMA)
-    shards = written.groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+    shards = written.groupBy("shard", F.col("_metadata.file_name").alias("file")).agg(
+        F.min("doc_id").alias("first_id"),
+        F.max("doc_id").alias("last_id"),
+        F.count("*").alias("n_docs"),
+        F.sum("n_tokens").alias("n_tokens"),
+    )
     offset = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("offset", offset).write.parquet(filesystem.join(folder, "shards"))
 
@@ -164,19 +170,32 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return _with_starts(_read(spark, folder, "tokens", TOKENS_SCHEMA), _read(spark, folder, "shards", SHARDS_SCHEMA))
 
 
+def _chosen_shards(spark: SparkSession, folder: str, is_wanted: Column) -> tuple[DataFrame, DataFrame, list[Row]]:
+    """The tokens in the wanted shards, those shards, and their rows in order."""
+    shards = _read(spark, folder, "shards", SHARDS_SCHEMA).where(is_wanted)
+    listed = sorted(shards.select("shard", "file", "offset").collect())
+    paths = [filesystem.literal_path(filesystem.join(folder, "tokens", shard.file)) for shard in listed]
+    return spark.read.schema(TOKENS_SCHEMA).parquet(*paths), shards, listed
+
+
+def read_documents(spark: SparkSession, folder: str, first_id: int, last_id: int) -> DataFrame:
+    """Like ``read_tokens`` for the documents from ``first_id`` to ``last_id``, both included. No range has null ids."""
+    tokens, shards, _ = _chosen_shards(spark, folder, (F.col("first_id") <= last_id) & (F.col("last_id") >= first_id))
+    return _with_starts(tokens.where(F.col("doc_id").between(first_id, last_id)), shards)
+
+
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
     """Like ``read_tokens`` for the ids from ``start`` up to ``end``, with the documents at the edges cut to fit."""
-    shards = _read(spark, folder, "shards", SHARDS_SCHEMA)
-    touched = shards.where((F.col("offset") < end) & (F.col("offset") + F.col("n_tokens") > start))
-    first, last = touched.agg(*[extreme(F.struct("shard", "offset")) for extreme in (F.min, F.max)]).first()
-    if first is None or start >= end:
-        return read_tokens(spark, folder).limit(0)
+    is_touched = (F.col("offset") < end) & (F.col("offset") + F.col("n_tokens") > start)
+    tokens, shards, listed = _chosen_shards(spark, folder, is_touched)
+    if not listed or start >= end:
+        return _with_starts(tokens, shards).limit(0)
 
     # Literal bounds on stored columns reach the page indexes.
-    shard = F.col("shard")
+    shard, first, last = F.col("shard"), listed[0], listed[-1]
     from_first = (shard > first.shard) | ((shard == first.shard) & (F.col("shard_end") > start - first.offset))
     to_last = (shard < last.shard) | ((shard == last.shard) & (F.col("shard_start") < end - last.offset))
-    docs = _with_starts(_read(spark, folder, "tokens", TOKENS_SCHEMA).where(from_first & to_last), touched)
+    docs = _with_starts(tokens.where(from_first & to_last), shards)
     low, high = F.greatest("start", F.lit(start)), F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
     ids = F.slice("token_ids", (low - F.col("start") + 1).cast("int"), (high - low).cast("int"))
     return docs.select("doc_id", low.alias("start"), (high - low).alias("n_tokens"), ids.alias("token_ids"))

@@ -16,13 +16,14 @@ from tillworks.plans.runs.outcomes import DEFAULT_LOG_BASE, LOG_FOLDER, LOG_STRE
 from tillworks.scratch import materialize
 from tillworks.sources import filesystem
 from tillworks.sources.tables import file_stream
+from tillworks.sources.trees import ANY_FOLDER, stream_files
 from tillworks.streaming.jobs import StreamJob
 from tillworks.streaming.logs import LOG_SCHEMA, LogFollower
 
+LOG_NAME = rf"({'|'.join(LOG_STREAMS)})(?:\.([0-9]+))?"
 # The end of a log file's path: the folders of base and cluster, the stream, and the number of the roll.
-LOG_FILE = rf"([^/]*)/([^/]+)/{LOG_FOLDER}/({'|'.join(LOG_STREAMS)})(?:\.([0-9]+))?\z"
+LOG_FILE = rf"([^/]*)/([^/]+)/{LOG_FOLDER}/{LOG_NAME}\z"
 BASE, CLUSTER, STREAM, ROLL = range(1, 5)
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 FILES_SETTLE = timedelta(minutes=10)
 
 
@@ -38,8 +39,7 @@ def location_folder() -> Column:
 
 
 def _path_part(group: int) -> Column:
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.regexp_extract(path, LOG_FILE, group)
+    return F.regexp_extract(F.substring_index("path", "/", -4), LOG_FILE, group)
 
 
 def _log_folders(folder: str, *levels: str) -> str:
@@ -53,6 +53,7 @@ def tail_logs(spark: SparkSession, base: str) -> DataFrame:
     lines, or files that are cut anywhere, see ``follow_run_logs``.
     """
     lines = file_stream(spark).text(_log_folders(base, "*"), lineSep="\n")
+    lines = lines.withColumn("path", F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
     cluster_id = F.coalesce(F.try_url_decode(_path_part(CLUSTER)), _path_part(CLUSTER))
     line = F.regexp_replace(utf8_text("value"), r"\r\z", "")
     described = lines.select(cluster_id.alias("cluster_id"), _path_part(STREAM).alias("stream"), line.alias("line"))
@@ -80,7 +81,7 @@ class FileFollower(LogFollower):
 
     def transform(self, files: DataFrame) -> DataFrame:
         """A file's time is that of its last change."""
-        since_epoch = F.unix_micros("modificationTime") * F.lit(timedelta(microseconds=1))
+        since_epoch = F.col("modified_us") * F.lit(timedelta(microseconds=1))
         chunks = files.select(
             F.concat_ws("/", _path_part(BASE), _path_part(CLUSTER)).alias("cluster_id"),
             _path_part(STREAM).alias("stream"),
@@ -90,6 +91,15 @@ class FileFollower(LogFollower):
         )
         return chunks.where(F.col("stream") != "")
 
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """A trigger that finds no new file writes nothing."""
+        if not batch.isEmpty():
+            super().on_batch(batch, batch_id)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """A replay may hold new files, so it is stored too. Chunks that come twice count once."""
+        self.arrivals.append(self.arranged(batch))
+
 
 def follow_run_logs(
     polls: DataFrame,
@@ -106,8 +116,8 @@ def follow_run_logs(
     last should ``drain``, which also stores what has not settled or lacks its line end.
     """
     spark = polls.sparkSession
-    reader = file_stream(spark).format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    lines = FileFollower(spark, store_dir, settle).resume(reader.load(_log_folders(log_store, "*", "*")), drain=drain)
+    files = stream_files(spark, log_store, [ANY_FOLDER, ANY_FOLDER, LOG_FOLDER], LOG_NAME)
+    lines = FileFollower(spark, store_dir, settle).resume(files, drain=drain)
     locations = run_locations(polls, default_base).drop("run_id").distinct().withColumn("folder", location_folder())
     located = skewed_join(lines.withColumnRenamed("cluster_id", "folder"), materialize(locations), "folder")
     return located.select("logs_base", "cluster_id", "stream", "line_no", "line")

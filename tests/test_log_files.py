@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import Stopped, assert_same_rows, frame, write_files
 from tillworks.sources.tables import SCHEMAS
+from tillworks.sources.trees import ANY_FOLDER, stream_lines
 from tillworks.sources.versioned import VersionedTable
-from tillworks.streaming.log_files import follow_run_logs
+from tillworks.streaming.log_files import RolledLogs, follow_run_logs, tail_logs
 
 BASE = "usual%2F"
 N_CLUSTERS = 300
@@ -23,7 +24,11 @@ def at_run_locations(spark, logs, store):
     return lines.select("cluster_id", "line")
 
 
-@pytest.fixture(params=[at_run_locations])
+def under_one_base(spark, logs, store):
+    return RolledLogs(spark, store).catch_up(tail_logs(spark, f"{logs}/{BASE}")).select("cluster_id", "line")
+
+
+@pytest.fixture(params=[at_run_locations, under_one_base])
 def follow(request):
     return request.param
 
@@ -83,3 +88,25 @@ def test_a_store_that_only_hadoop_reaches_is_followed(spark, tmp_path, follow):
     expected, mount = write_logs(tmp_path / "logs", [0, 1]), f"store{uuid.uuid4().hex}"
     spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
     assert_same_rows(follow(spark, f"viewfs://{mount}/data/logs", tmp_path / "store"), expected)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 4])
+def test_a_file_read_in_pieces_has_the_lines_that_spark_reads(spark, tmp_path, piece_bytes):
+    # The broken UTF-8 is made up for the test.
+    contents = [b"\xef\xbb\xbfa\n\na\r\na\xc3\xb1o largo\n\xef\xbb\xbf\xc3\n\xff\rend", b"abc\nabc\n", b"\n", b""]
+    (tmp_path / "tree/a").mkdir(parents=True)
+    for n, content in enumerate(contents):
+        (tmp_path / f"tree/a/{n}").write_bytes(content)
+    lines = stream_lines(spark, tmp_path / "tree", [ANY_FOLDER], "[0-9]", piece_bytes)
+    writer = lines.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "lines")).awaitTermination()
+    expected = spark.read.text(str(tmp_path / "tree/a"), lineSep="\n").selectExpr("make_valid_utf8(value)")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "lines")).select("line"), expected)
+
+
+def test_an_equal_line_in_a_later_file_counts_and_an_idle_run_writes_nothing(spark, tmp_path):
+    for files in ({"stdout": "again\n"}, {}, {"stdout.1": "again\n"}):
+        write_files(tmp_path / "logs" / BASE / "c0/driver", files)
+        lines = under_one_base(spark, tmp_path / "logs", tmp_path / "store")
+    assert_same_rows(lines, [("c0", "again")] * 2)
+    assert len(list((tmp_path / "store/lines").iterdir())) == 2

@@ -10,6 +10,7 @@ that computes a replay must therefore store what it adds.
 
 import os
 import re
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 
@@ -27,6 +28,7 @@ ANY_FOLDER = "*"
 MOUNTED = "file:"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_BYTES = 1 << 21
+PIECE_BYTES = 1 << 22
 
 
 def stream_files(spark: SparkSession, root: str, levels: Sequence[str], names: str) -> DataFrame:
@@ -48,6 +50,35 @@ def stream_files(spark: SparkSession, root: str, levels: Sequence[str], names: s
     return contents.withColumn("path", utf8_text("path"))
 
 
+def stream_lines(
+    spark: SparkSession, root: str, levels: Sequence[str], names: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """(path, line) for the files that ``stream_files`` would give. Only LF ends a line, and a leading BOM is dropped.
+
+    A large file is shared between tasks: each reads the lines that begin within its pieces.
+    """
+    if not _is_mounted(spark, root):
+        scan = file_stream(spark).text(_glob(root, levels), lineSep="\n")
+        return _scanned(scan, names, utf8_text("value").alias("line"))
+
+    def read(path: bytes, start: int, stop: int) -> Iterator[tuple]:
+        with open(path, "rb") as file:
+            if start:
+                file.seek(start - 1)
+                file.readline(stop - start + 1)
+            piece = file.read(stop - file.tell())
+            if piece and not piece.endswith(b"\n"):
+                piece += file.readline()
+        if piece := piece if start else piece.removeprefix(BOM_UTF8):
+            yield path, piece.removesuffix(b"\n")
+
+    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes)))
+    stop = F.least(F.col("start") + piece_bytes, "size").alias("stop")
+    pieces = _new_files(spark, root, levels, names).withColumn("start", start).select("path", "start", stop)
+    texts = _flat_map(_spread(pieces), read, "path binary, text binary").withColumn("path", utf8_text("path"))
+    return texts.select("path", F.explode(F.split(utf8_text("text"), "\n")).alias("line"))
+
+
 def _is_mounted(spark: SparkSession, root: str) -> bool:
     return filesystem.qualified(spark, root).startswith(MOUNTED)
 

@@ -9,14 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.binary import utf8_text
 from tillworks.functions.times import instant
 from tillworks.operators.joins import skewed_join
 from tillworks.plans.runs.outcomes import DEFAULT_LOG_BASE, LOG_FOLDER, LOG_STREAMS, run_locations
 from tillworks.scratch import materialize
-from tillworks.sources import filesystem
-from tillworks.sources.tables import file_stream
-from tillworks.sources.trees import ANY_FOLDER, stream_files
+from tillworks.sources.trees import ANY_FOLDER, stream_files, stream_lines
 from tillworks.streaming.jobs import StreamJob
 from tillworks.streaming.logs import LOG_SCHEMA, LogFollower
 
@@ -42,20 +39,15 @@ def _path_part(group: int) -> Column:
     return F.regexp_extract(F.substring_index("path", "/", -4), LOG_FILE, group)
 
 
-def _log_folders(folder: str, *levels: str) -> str:
-    return filesystem.join(filesystem.literal_path(str(folder)), *levels, LOG_FOLDER)
-
-
 def tail_logs(spark: SparkSession, base: str) -> DataFrame:
     """A stream of (cluster_id, stream, line) over the logs under one base, which need not exist yet.
 
     Lines end at LF or CRLF, and a lone CR stays inside its line. Files must be rolled between lines; for numbered
     lines, or files that are cut anywhere, see ``follow_run_logs``.
     """
-    lines = file_stream(spark).text(_log_folders(base, "*"), lineSep="\n")
-    lines = lines.withColumn("path", F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+    lines = stream_lines(spark, base, [ANY_FOLDER, LOG_FOLDER], LOG_NAME)
     cluster_id = F.coalesce(F.try_url_decode(_path_part(CLUSTER)), _path_part(CLUSTER))
-    line = F.regexp_replace(utf8_text("value"), r"\r\z", "")
+    line = F.regexp_replace("line", r"\r\z", "")
     described = lines.select(cluster_id.alias("cluster_id"), _path_part(STREAM).alias("stream"), line.alias("line"))
     return described.where(F.col("stream") != "")
 
@@ -65,15 +57,21 @@ class RolledLogs(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.lines = self.table("lines", f"{LOG_SCHEMA}, line string")
+        self.lines = self.table("lines", f"{LOG_SCHEMA}, line string, batch_id bigint")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the lines of the new files."""
-        self.lines.append(batch, batch_id)
+        """Append the lines of the new files. Of a replay, which may hold more files, only what it adds is stored."""
+        if batch.isEmpty():
+            return
+        lines = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        is_of_batch = F.col("batch_id") == batch_id
+        if not self.lines.written_in(self.lines.last_version()).where(is_of_batch).isEmpty():
+            lines = lines.exceptAll(self.lines.read().where(is_of_batch))
+        self.lines.append(lines)
 
     def read(self) -> DataFrame:
         """(cluster_id, stream, line) for every line read so far."""
-        return self.lines.read()
+        return self.lines.read().drop("batch_id")
 
 
 class FileFollower(LogFollower):

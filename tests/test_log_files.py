@@ -67,17 +67,32 @@ def test_many_logs_do_not_take_a_task_each(spark, tmp_path, follow):
     assert max(sizes) < N_CLUSTERS
 
 
+def test_a_batch_that_is_replayed_twice_is_stored_once(spark, tmp_path, monkeypatch):
+    on_batch = RolledLogs.on_batch
+
+    def stop(job, batch, batch_id):
+        on_batch(job, batch, batch_id)
+        raise Stopped
+
+    expected = write_logs(tmp_path / "logs", [0])
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+            patch.setattr(RolledLogs, "on_batch", stop)
+            under_one_base(spark, tmp_path / "logs", tmp_path / "store")
+    assert_same_rows(under_one_base(spark, tmp_path / "logs", tmp_path / "store"), expected)
+
+
 @pytest.mark.parametrize("is_stored", [False, True])
 def test_a_log_that_appears_before_a_replay_is_delivered_once(spark, tmp_path, monkeypatch, follow, is_stored):
     append = VersionedTable.append
 
-    def stop(table, rows, version):
+    def stop(table, rows, version=None):
         if is_stored:
             append(table, rows, version)
         raise Stopped
 
     expected = write_logs(tmp_path / "logs", [0])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(VersionedTable, "append", stop)
         follow(spark, tmp_path / "logs", tmp_path / "store")
     expected += write_logs(tmp_path / "logs", [1])

@@ -61,13 +61,13 @@ class RolledLogs(StreamJob):
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the lines of the new files. Of a replay, which may hold more files, only what it adds is stored."""
-        if batch.isEmpty():
-            return
         lines = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         is_of_batch = F.col("batch_id") == batch_id
+        # No version is empty, so the last one tells whether this batch was stored before.
         if not self.lines.written_in(self.lines.last_version()).where(is_of_batch).isEmpty():
-            lines = lines.exceptAll(self.lines.read().where(is_of_batch))
-        self.lines.append(lines)
+            lines = materialize(lines.exceptAll(self.lines.read().where(is_of_batch)))
+        if not lines.isEmpty():
+            self.lines.append(lines)
 
     def read(self) -> DataFrame:
         """(cluster_id, stream, line) for every line read so far."""

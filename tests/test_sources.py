@@ -44,6 +44,18 @@ def test_ordered_csv_parts_follow_their_names(spark, tmp_path):
     assert read_csv_parts(path) == (["x"], [[str(-n)] for n in range(1000)])
 
 
+def test_a_large_csv_report_is_shared_between_its_readers(spark, tmp_path):
+    n_rows = 600_000
+    rows = spark.range(n_rows, numPartitions=1).selectExpr("id", r"'a\nb' AS text")
+    path = csv_report_sink(rows, tmp_path, "parts")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        tasks = csv_scan(spark, path, rows.schema, multi_line=True).selectExpr("spark_partition_id() AS task")
+        shares = [share for _, share in tasks.groupBy("task").count().collect()]
+    assert sum(shares) == n_rows and max(shares) < n_rows / 2
+    assert read_csv_parts(path) == (["id", "text"], [[str(n), "a\nb"] for n in range(n_rows)])
+    assert len(part_texts(csv_report_sink(rows, tmp_path, "whole", single_file=True))) == 1
+
+
 def test_an_output_replaces_only_an_earlier_output(spark, tmp_path):
     csv_report_sink(spark.range(50), tmp_path, "r.csv")
     assert read_csv_parts(csv_report_sink(spark.range(0), tmp_path, "r.csv")) == (["id"], [])

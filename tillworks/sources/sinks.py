@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A CSV file may hold quoted line breaks, so its readers cannot split it between tasks.
+ROWS_PER_PART = 250_000
 ENTRIES_PER_PART = 100_000
 # What a finished or an interrupted write leaves in its folder.
 OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,.spark-staging-*,__magic*}"
@@ -71,7 +73,8 @@ def csv_report_sink(
     """Write the CSV folder ``out_dir/name`` and return its path. Even an empty report has its header.
 
     With ``order_by`` the part files, taken in name order, hold the rows in that order; ``columns`` can
-    leave the order columns out. ``single_file`` writes one part, and so uses one task.
+    leave the order columns out. A part holds at most ``ROWS_PER_PART`` rows, but ``single_file`` writes
+    one part of any size, and so uses one task.
     """
     path = filesystem.join(out_dir, check_output_name(name))
     order = as_list(order_by or [])
@@ -79,7 +82,8 @@ def csv_report_sink(
         df = df.repartition(1).sortWithinPartitions(*order) if order else df.repartition(1)
     elif order:
         df = df.orderBy(*order)
-    _replacing(df.select(*csv_cells(df, columns)), path).options(**CSV_OPTIONS).csv(path)
+    writer = _replacing(df.select(*csv_cells(df, columns)), path)
+    writer.options(**CSV_OPTIONS, maxRecordsPerFile=0 if single_file else ROWS_PER_PART).csv(path)
     return path
 
 

@@ -10,7 +10,7 @@ from tests import plain
 from tests.helpers import assert_same_rows, frame
 from tillworks.operators import keyed, routes
 from tillworks.operators.graph import connected_components, follow_parents
-from tillworks.operators.joins import inner_join, skewed_join
+from tillworks.operators.joins import co_located, inner_join, join_multiplicity, skewed_join
 from tillworks.operators.keyed import assign_ids, latest_by_key, preview, upsert_by_name
 from tillworks.operators.lineage import lineage
 from tillworks.operators.ordered import OrderedGroups
@@ -30,6 +30,27 @@ def test_inner_join_behaves_like_a_pandas_merge(spark):
     assert_same_rows(joined.select("`a.b_x`", "`a.b_y`"), merged[["a.b_x", "a.b_y"]].values)
 
 
+@pytest.mark.parametrize(
+    "kind, refs",
+    [
+        ("bigint", [1] * 40 + [None] * 30 + [0, 2, 9]),
+        ("int", [0, 1, 1, None, 9]),
+        ("double", [1.0] * 40 + [0.0, -0.0, 2.5, None, float("nan")]),
+        ("bigint", []),
+    ],
+)
+def test_co_located_tables_give_the_same_pairs(spark, tiny_slices, kind, refs):
+    ids = [1] * 20 + [None, None, 0, 2, 2, 4]
+    left = frame(spark, list(enumerate(refs)), f"`a.b` bigint, ref {kind}")
+    right = frame(spark, list(enumerate(ids)), "`a.b` bigint, id bigint")
+    stored = co_located(left, right, "ref", "id")
+    for match_nulls in (False, True):
+        joined, expected = (inner_join(*tables, "ref", "id", match_nulls) for tables in (stored, (left, right)))
+        assert joined.dtypes == expected.dtypes
+        assert_same_rows(joined, expected)
+    assert sum(row.n_matches for row in join_multiplicity(*stored, "ref", "id").collect()) == expected.count()
+
+
 def test_inner_join_options_and_checks(spark):
     ids = frame(spark, [(1,), (None,)], "id bigint")
     assert inner_join(ids, ids, "id", "id").count() == 2

@@ -2,19 +2,21 @@
 
 import json
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, forget_shuffle_output, frame, plan_of, settings
-from tillworks.operators.joins import inner_join, skewed_join
+from tests.helpers import assert_same_rows, forget_shuffle_output, frame, plan_of, read_csv_parts, settings
+from tillworks.operators.joins import co_located, inner_join, skewed_join
 from tillworks.operators.ordered import OrderedGroups, sorted_and_numbered
 from tillworks.operators.skew import hot_keys
 from tillworks.plans.logs.lines import log_lines
 from tillworks.plans.runs import queries as runs
 from tillworks.plans.sales import queries as sales
 from tillworks.plans.sales import report
-from tillworks.scratch import materialize
+from tillworks.plans.sales.editions import config_folders, report_per_config
+from tillworks.scratch import MAX_OPEN_BUCKETS, materialize, materialize_in_buckets, scratch_scope
 from tillworks.sources.deliveries import csv_records, json_records
 from tillworks.sources.tables import FILES_SCHEMA, read_table, read_tables
 
@@ -142,3 +144,55 @@ def test_split_keys_give_the_same_rows_when_shuffles_are_computed_again(spark, h
         before = result.collect()
         forget_shuffle_output(spark)
         assert_same_rows(result, before)
+
+
+def test_reports_per_config_are_written_without_shuffling_a_sale(spark, plain_shuffles, tmp_path, monkeypatch):
+    sold = spark.range(300).selectExpr("nullif(id % 12, 0) AS cliente_id", "double(id) AS monto")
+    buyers = spark.range(20).selectExpr("nullif(id % 10, 0) AS id", "concat('n', id) AS nombre")
+    thresholds = {"low.yaml": 20, "high.yaml": 250, "again.yaml": 250, "none.yaml": 900}
+    configs = frame(spark, [(name, f"umbral_monto: {amount}") for name, amount in thresholds.items()], FILES_SCHEMA)
+    plans, writer_of = [], type(sold).write.fget
+
+    def recorded_writer(df):
+        plans.append(plan_of(df))
+        return writer_of(df)
+
+    monkeypatch.setattr(type(sold), "write", property(recorded_writer))
+    summary = {row.file_name: row for row in report_per_config(configs, sold, buyers, tmp_path).collect()}
+    assert plans and not [plan for plan in plans if "Exchange" in plan]
+
+    pairs = [(sale, buyer) for sale in range(300) for buyer in range(20) if sale % 12 == buyer % 10]
+    for name, threshold in thresholds.items():
+        kept = [(f"{s % 12 or ''}", f"{s}.0", f"{b % 10 or ''}", f"n{b}") for s, b in pairs if s >= threshold]
+        header, records = read_csv_parts(Path(config_folders(tmp_path, name).reports, "reporte.csv"))
+        assert header == ["cliente_id", "monto", "id", "nombre"]
+        assert_same_rows(records, kept)
+        assert (summary[name].filas_procesadas, summary[name].filas_filtradas) == (len(pairs), len(kept))
+
+
+def test_co_located_pairs_are_counted_in_their_buckets(spark, plain_shuffles):
+    sold = spark.range(300).selectExpr("id % 12 AS cliente_id", "double(id) AS monto")
+    counts = report.count_pairs(*co_located(sold, spark.range(6), "cliente_id", "id"), [0, 240])
+    assert "Exchange hashpartitioning" not in plan_of(counts)
+    assert tuple(counts.first()) == (150, [150, 30])
+
+
+def test_a_hot_key_is_spread_over_buckets(spark, tiny_slices):
+    many = spark.range(4000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 7) AS ref")
+    stored, partners = co_located(many, spark.range(4000), "ref", "id")
+    assert stored.where("ref = 7").distinct().count() >= 8
+    assert inner_join(stored, partners, "ref", "id").count() == 4000
+
+
+def test_many_buckets_take_one_file_each_and_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll, spark.catalog.listTables(), spark.catalog.listTables("global_temp")
+    table = materialize_in_buckets(spark.range(5000, numPartitions=4), "id", MAX_OPEN_BUCKETS + 1)
+    assert len(table.inputFiles()) == MAX_OPEN_BUCKETS + 1
+    assert_same_rows(table, spark.range(5000))
+    assert (spark.conf.getAll, spark.catalog.listTables(), spark.catalog.listTables("global_temp")) == before
+
+
+def test_buckets_can_lie_in_a_folder_with_wildcards_in_its_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworks.scratch.shared_folder", lambda _: str(tmp_path / "it's [a] {b}"))
+    with scratch_scope(spark):
+        assert_same_rows(materialize_in_buckets(spark.range(10), "id", 2), spark.range(10))

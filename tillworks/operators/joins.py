@@ -1,18 +1,26 @@
 """Equi-joins in which one key may hold a large share of the rows.
 
 Neither side is assumed to be small. Spark broadcasts one only after checking its size, and otherwise
-shuffles both.
+shuffles both. Tables that are joined again and again can be stored side by side instead: see ``co_located``.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NumericType
 
 from tillworks.functions.columns import Names, as_list, verbatim
 from tillworks.operators.skew import hot_keys, key_hash
-from tillworks.sizes import will_be_broadcast
+from tillworks.scratch import in_parallel, materialize_in_buckets
+from tillworks.sizes import estimated_bytes, n_tasks, will_be_broadcast
 
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+# The column that ``co_located`` adds: a struct of the key and its salts, in which null equals null.
+BUCKET_KEY = "_bucket_key"
+BUCKET_BYTES = 128 << 20
+# A hash table cannot spill, so larger buckets of the right table are joined by sorting.
+HASHED_BUCKET_BYTES = 32 << 20
 
 
 def skewed_join(
@@ -28,7 +36,8 @@ def skewed_join(
 
     A hot key's rows are salted by the input partition they come from, which also separates exact copies
     and is the same when a task is retried. Only the hot keys' ``lookup`` rows are replicated. Hot keys
-    are not looked for if Spark is going to broadcast ``lookup``, since nothing is shuffled then.
+    are not looked for if Spark is going to broadcast ``lookup``, since nothing is shuffled then, nor in
+    ``BUCKET_KEY``, which is salted already.
 
     ``how`` is one of ``SALTABLE_JOINS``. ``sample_from`` is a cheaper table with the same hot keys as
     ``many``. An inner join with ``both_sides`` also spreads the hot keys of ``lookup``.
@@ -37,15 +46,8 @@ def skewed_join(
         raise ValueError(f"This salted join cannot be of type {how!r}")
     keys, salts = as_list(on), []
     _require_same_types(many, lookup, keys)
-    if not will_be_broadcast(lookup):
-        hot_in_many = hot_keys(many if sample_from is None else sample_from, keys)
-        hot_in_lookup = hot_keys(lookup, keys) if both_sides else {}
-        if hot_in_many:
-            many, lookup = _salted(many, lookup, _number_of_salts(keys, hot_in_many), "_salt")
-            salts.append("_salt")
-        if hot_in_lookup:
-            lookup, many = _salted(lookup, many, _number_of_salts(keys, hot_in_lookup), "_second_salt")
-            salts.append("_second_salt")
+    if BUCKET_KEY not in keys and not will_be_broadcast(lookup):
+        many, lookup, salts = _spread_hot_keys(many, lookup, keys, sample_from, both_sides)
 
     twins = {name: f"_lookup_{name}" for name in keys + salts}
     matches = [
@@ -63,6 +65,22 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: list[str]) -> N
             raise TypeError(f"The key {key} is a {left_type} on one side and a {right_type} on the other")
 
 
+def _spread_hot_keys(
+    many: DataFrame, lookup: DataFrame, keys: list[str], sample_from: DataFrame | None = None, both_sides: bool = False
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with the salts that their hot keys need, and the names of these columns."""
+    hot_in_many = hot_keys(many if sample_from is None else sample_from, keys)
+    hot_in_lookup = hot_keys(lookup, keys) if both_sides else {}
+    salts = []
+    if hot_in_many:
+        many, lookup = _salted(many, lookup, _number_of_salts(keys, hot_in_many), "_salt")
+        salts.append("_salt")
+    if hot_in_lookup:
+        lookup, many = _salted(lookup, many, _number_of_salts(keys, hot_in_lookup), "_second_salt")
+        salts.append("_second_salt")
+    return many, lookup, salts
+
+
 def _salted(hot: DataFrame, partners: DataFrame, n_salts: Column, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``hot`` one of its key's salts, and each row of ``partners`` all of them."""
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
@@ -75,6 +93,40 @@ def _number_of_salts(keys: list[str], slices: dict[int, int]) -> Column:
     return F.when(key_hash(keys).isin(list(slices)), F.element_at(by_key, key_hash(keys))).otherwise(1)
 
 
+def co_located(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> list[DataFrame]:
+    """Store two tables in matching buckets, which ``inner_join`` and ``join_multiplicity`` read without a shuffle.
+
+    Compressed columns take a fraction of the bytes of shuffled rows, or of the stored pairs. Both tables gain
+    ``BUCKET_KEY``. The partners of a hot key are replicated, so the two serve only to be joined by these keys.
+    """
+    spark, key_type = left.sparkSession, common_key_type(left, right, left_on, right_on)
+    n_filled = math.ceil((estimated_bytes(left) + estimated_bytes(right)) / BUCKET_BYTES)
+    n_buckets = min(max(n_filled, spark.sparkContext.defaultParallelism), n_tasks(left))
+    method = "shuffle_hash" if estimated_bytes(right) <= n_buckets * HASHED_BUCKET_BYTES else "merge"
+
+    def keyed(df: DataFrame, on: str) -> DataFrame:
+        key = _comparable(verbatim(on), key_type)
+        # Spark disregards buckets of floating-point keys. Adding zero gives -0.0 the text of 0.0.
+        return df.select("*", ((key + 0.0).cast("string") if key_type == DoubleType() else key).alias("_key"))
+
+    many, lookup, salts = _spread_hot_keys(keyed(left, left_on), keyed(right, right_on), ["_key"], both_sides=True)
+
+    def stored(df: DataFrame, on: str) -> DataFrame:
+        rows = df.withColumn(BUCKET_KEY, F.struct("_key", *salts)).drop("_key", *salts)
+        if df.schema[on].dataType != df.schema["_key"].dataType:
+            return materialize_in_buckets(rows, BUCKET_KEY, n_buckets)
+        # A key that is compared as it is need not be stored twice.
+        table = materialize_in_buckets(rows.drop(on), BUCKET_KEY, n_buckets)
+        return table.withColumn(on, F.col(BUCKET_KEY)["_key"]).select(*map(verbatim, rows.columns))
+
+    return in_parallel(spark, lambda: stored(many, left_on), lambda: stored(lookup, right_on).hint(method))
+
+
+def bucket_columns(df: DataFrame) -> list[str]:
+    """What a grouping must keep for a ``co_located`` table to stay in its buckets. Nothing for any other table."""
+    return [BUCKET_KEY] if BUCKET_KEY in df.columns else []
+
+
 def inner_join(
     left: DataFrame,
     right: DataFrame,
@@ -90,13 +142,16 @@ def inner_join(
     """
     key_type = common_key_type(left, right, left_on, right_on)
     right_names = [name for name in right.columns if not name == left_on == right_on]
-    shared = {name.lower() for name in left.columns} & {name.lower() for name in right_names}
+    shared = {name.lower() for name in left.columns} & {name.lower() for name in right_names if name != BUCKET_KEY}
 
     def keyed(df: DataFrame, key: str, names: list[str], suffix: str) -> DataFrame:
         columns = [verbatim(name).alias(name + suffix if name.lower() in shared else name) for name in names]
         return df.select(*columns, _comparable(verbatim(key), key_type).alias("_key"))
 
     many, lookup = keyed(left, left_on, left.columns, suffixes[0]), keyed(right, right_on, right_names, suffixes[1])
+    if bucket_columns(left):
+        matchable = many if match_nulls else many.where(F.col("_key").isNotNull())
+        return skewed_join(matchable, lookup, BUCKET_KEY).drop("_key", BUCKET_KEY)
     return skewed_join(many, lookup, "_key", match_nulls=match_nulls, both_sides=True).drop("_key")
 
 
@@ -134,6 +189,11 @@ def join_multiplicity(
     ``left`` is expected to be aggregated already, so that none of its keys is hot.
     """
     key_type = common_key_type(left, right, left_on, right_on)
-    counts = right.groupBy(_comparable(verbatim(right_on), key_type).alias("_key")).agg(F.count("*").alias(name))
-    matched = left.join(counts, _comparable(verbatim(left_on), key_type).eqNullSafe(F.col("_key")), "left")
+    if bucket_columns(right):
+        key, matches = F.col(BUCKET_KEY), F.col(BUCKET_KEY) == F.col("_key")
+    else:
+        key = _comparable(verbatim(right_on), key_type)
+        matches = _comparable(verbatim(left_on), key_type).eqNullSafe(F.col("_key"))
+    counts = right.groupBy(key.alias("_key")).agg(F.count("*").alias(name))
+    matched = left.join(counts, matches, "left")
     return matched.withColumn(name, F.coalesce(name, F.lit(0))).drop("_key")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.amounts import DEFAULT_THRESHOLD, discount
-from tillworks.operators.joins import skewed_join
+from tillworks.operators.joins import co_located, skewed_join
 from tillworks.operators.ordered import sorted_and_numbered
 from tillworks.operators.selection import threshold_filter
 from tillworks.plans.sales.customers import current_customers
@@ -19,11 +19,11 @@ from tillworks.plans.sales.report import (
     count_pairs,
     sales_report,
 )
-from tillworks.scratch import in_parallel, materialize
+from tillworks.scratch import in_parallel, materialize, scratch_scope
 from tillworks.sources import filesystem
 from tillworks.sources.deliveries import CUSTOMER_FIELDS, SALE_FIELDS
 from tillworks.sources.parameters import ReportParameters, read_all_parameters
-from tillworks.sources.sinks import csv_cells, csv_report_sink, run_log_sink, table_sink
+from tillworks.sources.sinks import csv_report_sink, run_log_sink, table_sink
 from tillworks.sources.tables import literal_rows
 
 # Rows that are equal in these columns are one sale, whichever deliveries brought them. The most selective
@@ -38,26 +38,26 @@ def report_per_config(param_files: DataFrame, sales: DataFrame, customers: DataF
     configs = read_all_parameters(param_files)
     usable = {name: params for name, params in configs.items() if params}
     refused = [(name, False) for name in configs if name not in usable]
-    published = _publish_all(usable, sales, customers, out_dir) if usable else []
+    published = []
+    if usable:
+        with scratch_scope(sales.sparkSession):
+            published = _publish_all(usable, sales, customers, out_dir)
     return literal_rows(sales.sparkSession, refused + published, CONFIG_SCHEMA)
 
 
 def _publish_all(
     configs: dict[str, ReportParameters], sales: DataFrame, customers: DataFrame, out_dir: str
 ) -> list[tuple]:
-    """The tables are joined and formatted once, at the lowest threshold, and one aggregation gives all counts."""
+    """The tables are stored once, by customer. Each report, and one aggregation for all counts, joins them in place."""
     spark = sales.sparkSession
     thresholds = sorted({params.threshold for params in configs.values()})
+    sales, customers = co_located(sales, customers, "cliente_id", "id")
     widest = sales_report(sales, customers, ReportParameters(thresholds[0]))
-    formatted, (n_pairs, n_kept) = in_parallel(
-        spark,
-        lambda: materialize(widest.select(*csv_cells(widest), F.col("monto").alias("_amount"))),
-        lambda: count_pairs(sales, customers, thresholds).first(),
-    )
+    n_pairs, n_kept = count_pairs(sales, customers, thresholds).first()
 
     def publish(name: str, params: ReportParameters) -> tuple:
         folders = config_folders(out_dir, name)
-        rows = threshold_filter(formatted, "_amount", params.threshold).drop("_amount")
+        rows = threshold_filter(widest, "monto", params.threshold)
         counts = n_pairs, n_kept[thresholds.index(params.threshold)]
         csv_report_sink(rows, folders.reports, params.report_name)
         run_log_sink(literal_rows(spark, [counts], COUNTS_SCHEMA), folders.logs)

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from tillworks.functions.amounts import DEFAULT_THRESHOLD, reaches
 from tillworks.functions.columns import verbatim
 from tillworks.functions.text import empty_as_null
-from tillworks.operators.joins import inner_join, join_multiplicity, require_columns
+from tillworks.operators.joins import bucket_columns, inner_join, join_multiplicity, require_columns
 from tillworks.operators.selection import threshold_filter
 from tillworks.scratch import in_parallel, materialize
 from tillworks.sources import deliveries, filesystem
@@ -56,7 +56,7 @@ def count_pairs(sales: DataFrame, customers: DataFrame, thresholds: list[float])
     Sales are counted per customer and multiplied by that customer's rows, so no pair is ever formed.
     """
     kept = {f"kept_{i}": F.count_if(reaches("monto", threshold)) for i, threshold in enumerate(thresholds)}
-    per_buyer = sales.groupBy("cliente_id").agg(
+    per_buyer = sales.groupBy("cliente_id", *bucket_columns(sales)).agg(
         F.count("*").alias("n_sales"), *[count.alias(name) for name, count in kept.items()]
     )
 

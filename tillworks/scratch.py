@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,11 +12,13 @@ from weakref import WeakKeyDictionary
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import session_with
 from tillworks.sources import filesystem
 from tillworks.sources.filesystem import OwnPath, TemporaryFolder
 
 MAX_PARALLEL_ACTIONS = 8
 SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
+MAX_OPEN_BUCKETS = 64
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
@@ -80,6 +83,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_in_buckets(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like ``materialize``, but a later join or grouping by ``key`` needs no shuffle.
+
+    Each task keeps a file open per bucket, and so neither sorts nor shuffles its rows. Beyond ``MAX_OPEN_BUCKETS``
+    that would make too many files, and the rows are shuffled once.
+    """
+    spark = df.sparkSession
+    path, view = scratch_path(spark, "buckets"), f"tillworks_{uuid.uuid4().hex}"
+    writing = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_BUCKETS + 1)})
+    rows = df if n_buckets <= MAX_OPEN_BUCKETS else df.repartition(n_buckets, key)
+    # Spark learns of buckets only from its catalog. The entry is an external one, and is dropped at once.
+    table = f"`{spark.catalog.currentDatabase()}`.{view}"
+    # Not every catalog accepts every column name.
+    names = [f"c{i}" for i in range(len(df.columns))]
+    rows.toDF(*names).createGlobalTempView(view)
+    try:
+        writer = writing.table(f"global_temp.{view}").write.bucketBy(n_buckets, names[df.columns.index(key)])
+        # The one path is both written and read, so its wildcards cannot be escaped.
+        writer.option("__globPaths__", False).saveAsTable(table, format="parquet", path=path, compression="zstd")
+        return spark.table(table).toDF(*df.columns)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the files of tables that ``materialize`` returned. Nothing may read them afterwards."""
     for table in tables:

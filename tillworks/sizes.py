@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size by which Spark plans. For a stored table it is that of the files; if unknown, it is huge."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
     """True if ``df`` passes the size check after which Spark broadcasts it in a join."""
-    n_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def n_tasks(df: DataFrame) -> int:
